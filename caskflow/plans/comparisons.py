@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from caskflow.functions import pct, ratio, text_key
 from caskflow.operators import grand_total, materialize, median_of, sales_against_purchases
 from caskflow.plans.data import RetailData
+from caskflow.plans.sql_prelude import with_loaded_tables
 from caskflow.plans.sales import PRODUCT, VENDOR, named_vendors
 
 SUMS = ["sales_quantity", "sales_revenue", "purchase_quantity", "purchase_spending"]
@@ -205,6 +206,50 @@ def segment_leaders(store_seg: DataFrame, product_seg: DataFrame, vendor_seg: Da
         .select("dimension", "segment", "rank", "member", "sales_revenue", "purchase_spending")
 
 
+# Reference SQL (DuckDB) for the comparisons.
+_ALIGN_BY_STORE = """
+, a AS (SELECT store_number, CAST(SUM(sq) AS BIGINT) AS sales_quantity,
+               CAST(SUM(sr) AS DECIMAL(38,2)) AS sales_revenue,
+               CAST(SUM(pq) AS BIGINT) AS purchase_quantity,
+               CAST(SUM(ps) AS DECIMAL(38,2)) AS purchase_spending
+        FROM (SELECT store_number, sales_quantity AS sq, sales_dollars AS sr, 0 AS pq,
+                     CAST(0 AS DECIMAL(18,2)) AS ps FROM sales
+              UNION ALL
+              SELECT store_number, 0, CAST(0 AS DECIMAL(18,2)), quantity, dollars FROM purchases)
+        GROUP BY store_number)
+"""
+
+STORE_PURCHASE_VS_SALES_SQL = with_loaded_tables(_ALIGN_BY_STORE + """
+SELECT store_number, sales_quantity, sales_revenue, purchase_quantity, purchase_spending,
+       sales_quantity - purchase_quantity AS quantity_difference,
+       CAST(sales_revenue - purchase_spending AS DECIMAL(38,2)) AS amount_difference,
+       CAST(sales_quantity AS DOUBLE) / NULLIF(CAST(purchase_quantity AS DOUBLE), 0) AS quantity_ratio,
+       CAST(sales_revenue AS DOUBLE) / NULLIF(CAST(purchase_spending AS DOUBLE), 0) AS value_ratio,
+       100.0 * CAST(sales_revenue AS DOUBLE)
+         / NULLIF((SELECT CAST(SUM(sales_revenue) AS DOUBLE) FROM a), 0) AS sales_share,
+       100.0 * CAST(purchase_spending AS DOUBLE)
+         / NULLIF((SELECT CAST(SUM(purchase_spending) AS DOUBLE) FROM a), 0) AS purchase_share,
+       (SELECT CAST(SUM(sales_quantity) AS DOUBLE) / NULLIF(CAST(SUM(purchase_quantity) AS DOUBLE), 0)
+        FROM a) AS overall_quantity_ratio,
+       (SELECT CAST(SUM(sales_revenue) AS DOUBLE) / NULLIF(CAST(SUM(purchase_spending) AS DOUBLE), 0)
+        FROM a) AS overall_value_ratio
+FROM a""")
+
+STORE_SEGMENTATION_SQL = with_loaded_tables(_ALIGN_BY_STORE + """
+, m AS (SELECT quantile_cont(CAST(sales_revenue AS DOUBLE), 0.5) AS mr,
+               quantile_cont(CAST(purchase_spending AS DOUBLE), 0.5) AS mp FROM a)
+SELECT store_number, sales_quantity, sales_revenue, purchase_quantity, purchase_spending,
+       sales_quantity - purchase_quantity AS quantity_gap,
+       100.0 * CAST(sales_revenue AS DOUBLE)
+         / NULLIF((SELECT CAST(SUM(sales_revenue) AS DOUBLE) FROM a), 0) AS sales_share,
+       100.0 * CAST(purchase_spending AS DOUBLE)
+         / NULLIF((SELECT CAST(SUM(purchase_spending) AS DOUBLE) FROM a), 0) AS purchase_share,
+       (CASE WHEN CAST(sales_revenue AS DOUBLE) >= (SELECT mr FROM m) THEN 'High Sales'
+             ELSE 'Lower Sales' END) || ' / ' ||
+       (CASE WHEN CAST(purchase_spending AS DOUBLE) >= (SELECT mp FROM m) THEN 'High Purchase'
+             ELSE 'Lower Purchase' END) AS segment
+FROM a""")
+
 # Jobs over a folder of raw exports.
 
 def _sides(spark, raw_dir):

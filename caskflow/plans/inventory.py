@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from caskflow.functions import money_sum, pct, qty_sum, text_key
 from caskflow.operators import align, exact_quantiles, grand_total, materialize
 from caskflow.plans.data import RetailData
+from caskflow.plans.sql_prelude import with_loaded_tables
 
 ATTRIBUTES = ["store_number", "city", "brand", "description", "size"]
 STOCK_KINDS = {"begin_quantity": "long", "end_quantity": "long",
@@ -167,6 +168,38 @@ def inventory_risk(products: DataFrame, thresholds: DataFrame) -> DataFrame:
         .withColumn("multiple_risk", F.col("risk_count") >= 2)
 
 
+# Reference SQL (DuckDB) for stock movement.
+INVENTORY_BEGIN_VS_END_SQL = with_loaded_tables("""
+SELECT COALESCE(e.inventory_id, b.inventory_id) AS inventory_id,
+       CASE WHEN e.inventory_id IS NOT NULL THEN e.store_number ELSE b.store_number END AS store_number,
+       CASE WHEN e.inventory_id IS NOT NULL THEN e.city ELSE b.city END AS city,
+       CASE WHEN e.inventory_id IS NOT NULL THEN e.brand ELSE b.brand END AS brand,
+       CASE WHEN e.inventory_id IS NOT NULL THEN e.description ELSE b.description END AS description,
+       CASE WHEN e.inventory_id IS NOT NULL THEN e.size ELSE b.size END AS size,
+       COALESCE(b.on_hand, 0) AS begin_quantity, COALESCE(e.on_hand, 0) AS end_quantity,
+       COALESCE(e.on_hand, 0) - COALESCE(b.on_hand, 0) AS quantity_change,
+       CAST(COALESCE(b.on_hand * b.price, 0) AS DECIMAL(38,2)) AS begin_value,
+       CAST(COALESCE(e.on_hand * e.price, 0) AS DECIMAL(38,2)) AS end_value,
+       CAST(COALESCE(e.on_hand * e.price, 0) - COALESCE(b.on_hand * b.price, 0) AS DECIMAL(38,2))
+         AS value_change,
+       CASE WHEN b.inventory_id IS NOT NULL AND e.inventory_id IS NOT NULL THEN 'Present in both'
+            WHEN b.inventory_id IS NOT NULL THEN 'Beginning only' ELSE 'Ending only' END AS status
+FROM begin_inventory b FULL OUTER JOIN end_inventory e ON b.inventory_id = e.inventory_id""")
+
+STORE_INVENTORY_SQL = with_loaded_tables("""
+, a AS (SELECT store_number, CAST(SUM(bq) AS BIGINT) AS begin_quantity,
+               CAST(SUM(eq) AS BIGINT) AS end_quantity,
+               CAST(SUM(bv) AS DECIMAL(38,2)) AS begin_value, CAST(SUM(ev) AS DECIMAL(38,2)) AS end_value
+        FROM (SELECT store_number, on_hand AS bq, 0 AS eq, on_hand * price AS bv, 0 AS ev
+              FROM begin_inventory
+              UNION ALL SELECT store_number, 0, on_hand, 0, on_hand * price FROM end_inventory)
+        GROUP BY store_number)
+SELECT store_number, begin_quantity, end_quantity, end_quantity - begin_quantity AS quantity_change,
+       begin_value, end_value, CAST(end_value - begin_value AS DECIMAL(38,2)) AS value_change,
+       100.0 * CAST(end_value AS DOUBLE)
+         / NULLIF((SELECT CAST(SUM(end_value) AS DOUBLE) FROM a), 0) AS end_value_share
+FROM a""")
+
 # Jobs over a folder of raw exports.
 
 def _snapshots(spark, raw_dir):

@@ -16,6 +16,7 @@ from caskflow.functions import (LOOSE, money_sum, pct, qty_sum, ratio, ratio_or_
 from caskflow.operators import grand_total, materialize, median_of, sales_against_purchases
 from caskflow.plans.comparisons import quadrant
 from caskflow.plans.data import RetailData
+from caskflow.plans.sql_prelude import with_loaded_tables
 from caskflow.plans.sales import PRODUCT, VENDOR
 from caskflow.sources import TableStore, export_csv
 
@@ -251,6 +252,51 @@ def save_mart(spark, raw_dir: str, name: str, mart: DataFrame) -> DataFrame:
     return mart
 
 
+# Reference SQL (DuckDB) for the marts.
+VENDOR_INTELLIGENCE_SQL = with_loaded_tables("""
+, a AS (SELECT vendor_number, vendor_name, CAST(SUM(sq) AS BIGINT) AS sales_quantity,
+               CAST(SUM(sr) AS DECIMAL(38,2)) AS sales_revenue,
+               CAST(SUM(pq) AS BIGINT) AS purchase_quantity,
+               CAST(SUM(ps) AS DECIMAL(38,2)) AS purchase_spending
+        FROM (SELECT vendor_number, vendor_name, sales_quantity AS sq, sales_dollars AS sr,
+                     0 AS pq, CAST(0 AS DECIMAL(18,2)) AS ps FROM sales
+              UNION ALL
+              SELECT vendor_number, vendor_name, 0, CAST(0 AS DECIMAL(18,2)), quantity, dollars
+              FROM purchases)
+        GROUP BY vendor_number, vendor_name),
+m AS (SELECT quantile_cont(CAST(sales_revenue AS DOUBLE), 0.5) AS mr,
+             quantile_cont(CAST(purchase_spending AS DOUBLE), 0.5) AS mp,
+             CAST(SUM(sales_revenue) AS DOUBLE) AS tr, CAST(SUM(purchase_spending) AS DOUBLE) AS tp
+      FROM a)
+SELECT vendor_number, vendor_name, sales_quantity, sales_revenue, purchase_quantity,
+       purchase_spending,
+       COALESCE(100.0 * CAST(sales_revenue AS DOUBLE) / NULLIF((SELECT tr FROM m), 0), 0)
+         AS sales_contribution_percent,
+       COALESCE(100.0 * CAST(purchase_spending AS DOUBLE) / NULLIF((SELECT tp FROM m), 0), 0)
+         AS purchase_contribution_percent,
+       purchase_quantity - sales_quantity AS quantity_balance,
+       COALESCE(CAST(sales_revenue AS DOUBLE) / NULLIF(CAST(purchase_spending AS DOUBLE), 0), 0)
+         AS sales_purchase_value_ratio,
+       COALESCE(CAST(sales_revenue AS DOUBLE) / NULLIF(CAST(sales_quantity AS DOUBLE), 0), 0)
+         AS average_sales_value,
+       COALESCE(CAST(purchase_spending AS DOUBLE) / NULLIF(CAST(purchase_quantity AS DOUBLE), 0), 0)
+         AS average_purchase_cost,
+       COALESCE(100.0 * CAST(purchase_quantity - sales_quantity AS DOUBLE)
+         / NULLIF(CAST(purchase_quantity AS DOUBLE), 0), 0) AS quantity_balance_percent,
+       (CASE WHEN CAST(sales_revenue AS DOUBLE) >= (SELECT mr FROM m) THEN 'High Sales'
+             ELSE 'Lower Sales' END) || ' / ' ||
+       (CASE WHEN CAST(purchase_spending AS DOUBLE) >= (SELECT mp FROM m) THEN 'High Purchase'
+             ELSE 'Lower Purchase' END) AS vendor_segment
+FROM a""")
+
+HEADLINE_KPIS_SQL = with_loaded_tables("""
+SELECT (SELECT CAST(COALESCE(SUM(sales_dollars), 0) AS DECIMAL(38,2)) FROM sales) AS sales_revenue,
+       (SELECT CAST(COALESCE(SUM(sales_quantity), 0) AS BIGINT) FROM sales) AS sales_quantity,
+       (SELECT CAST(COALESCE(SUM(dollars), 0) AS DECIMAL(38,2)) FROM purchases) AS purchase_spending,
+       (SELECT CAST(COALESCE(SUM(quantity), 0) AS BIGINT) FROM purchases) AS purchase_quantity,
+       (SELECT CAST(COALESCE(SUM(on_hand), 0) AS BIGINT) FROM begin_inventory) AS begin_quantity,
+       (SELECT CAST(COALESCE(SUM(on_hand), 0) AS BIGINT) FROM end_inventory) AS end_quantity""")
+
 # Jobs over a folder of raw exports.
 
 def overall_kpis_from_raw(spark, raw_dir):

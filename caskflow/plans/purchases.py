@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from caskflow.functions import money_sum, pct, qty_sum, ratio, ratio_or_zero
 from caskflow.operators import grand_total, purchase_sums, rank_by, summarise
 from caskflow.plans.data import RetailData
+from caskflow.plans.sql_prelude import with_loaded_tables
 from caskflow.plans.sales import PRODUCT, VENDOR, named_vendors
 
 
@@ -114,6 +115,22 @@ def classification_purchase_performance(purchases: DataFrame) -> DataFrame:
     return _performance(grouped, ["classification"])
 
 
+# Reference SQL (DuckDB) for the purchase reports.
+PURCHASE_KPIS_SQL = with_loaded_tables("""
+SELECT COUNT(*) AS row_count, CAST(COALESCE(SUM(quantity), 0) AS BIGINT) AS purchase_quantity,
+       CAST(COALESCE(SUM(dollars), 0) AS DECIMAL(38,2)) AS purchase_spending
+FROM purchases""")
+
+PURCHASE_BY_STORE_SQL = with_loaded_tables("""
+, s AS (SELECT store_number, CAST(SUM(quantity) AS BIGINT) AS q,
+               CAST(SUM(dollars) AS DECIMAL(38,2)) AS d, COUNT(dollars) AS line_count
+        FROM purchases GROUP BY 1)
+SELECT store_number, q AS purchase_quantity, d AS purchase_spending, line_count,
+       100.0 * CAST(d AS DOUBLE) / NULLIF((SELECT CAST(SUM(d) AS DOUBLE) FROM s), 0) AS spending_share,
+       100.0 * CAST(q AS DOUBLE) / NULLIF((SELECT CAST(SUM(q) AS DOUBLE) FROM s), 0) AS quantity_share,
+       CAST(DENSE_RANK() OVER (ORDER BY d DESC) AS INTEGER) AS spending_rank
+FROM s""")
+
 # Jobs over a folder of raw exports.
 
 def _purchases(spark, raw_dir) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from caskflow.functions import clean_text, money_sum, parse_date, qty_sum, text_key
 from caskflow.plans.comparisons import classification_sales_vs_purchase
 from caskflow.plans.data import RetailData
+from caskflow.plans.sql_prelude import with_loaded_tables
 from caskflow.plans.marts import store_intelligence, vendor_intelligence
 from caskflow.sources import (BEGIN_INVENTORY, END_INVENTORY, PURCHASES, RAW_TABLES, SALES,
                               VENDOR_INVOICES, missing_headers, rule_checks)
@@ -294,6 +295,23 @@ def mart_invariants(mart: DataFrame) -> DataFrame:
         "r.*", (F.col("r.failing_rows") == 0).alias("passed"))
 
 
+# Reference SQL (DuckDB) for the checks.
+STOCK_FLOW_CHECK_SQL = with_loaded_tables("""
+, t AS (SELECT (SELECT CAST(COALESCE(SUM(on_hand), 0) AS BIGINT) FROM begin_inventory) AS o,
+               (SELECT CAST(COALESCE(SUM(quantity), 0) AS BIGINT) FROM purchases) AS p,
+               (SELECT CAST(COALESCE(SUM(sales_quantity), 0) AS BIGINT) FROM sales) AS s,
+               (SELECT CAST(COALESCE(SUM(on_hand), 0) AS BIGINT) FROM end_inventory) AS c)
+SELECT o AS opening_quantity, p AS purchase_quantity, s AS sales_quantity, c AS closing_quantity,
+       o + p - s AS expected_closing, c - (o + p - s) AS gap, c - (o + p - s) = 0 AS passed
+FROM t""")
+
+PRICE_LIST_COVERAGE_SQL = with_loaded_tables("""
+, b AS (SELECT brand, vendor_number, COUNT(*) AS purchase_lines FROM purchases
+        WHERE brand IS NOT NULL AND vendor_number IS NOT NULL GROUP BY 1, 2),
+l AS (SELECT DISTINCT brand, vendor_number FROM price_list_clean)
+SELECT b.brand, b.vendor_number, b.purchase_lines, l.brand IS NOT NULL AS matched
+FROM b LEFT JOIN l ON b.brand = l.brand AND b.vendor_number = l.vendor_number""")
+
 # Jobs over a folder of raw exports.
 
 def _raw(spark, raw_dir) -> dict[str, DataFrame]:

@@ -14,6 +14,7 @@ from caskflow.functions import money_sum, pct, qty_sum, ratio, ratio_or_zero
 from caskflow.operators import sales_sums, concentration, grand_total, rank_by, summarise
 from caskflow.operators.quantiles import exact_quantiles
 from caskflow.plans.data import RetailData
+from caskflow.plans.sql_prelude import with_loaded_tables
 
 PRODUCT = ["brand", "description", "size"]
 VENDOR = ["vendor_number", "vendor_name"]
@@ -236,6 +237,100 @@ def sales_concentration(sales: DataFrame) -> DataFrame:
     return out
 
 
+# Reference SQL (DuckDB) for the sales reports.
+STORE_SALES_SQL = with_loaded_tables("""
+SELECT store_number, CAST(SUM(sales_quantity) AS BIGINT) AS sales_quantity,
+       CAST(COALESCE(SUM(sales_dollars), 0) AS DECIMAL(38,2)) AS sales_revenue
+FROM sales GROUP BY store_number""")
+
+STORE_ASP_SQL = with_loaded_tables("""
+, s AS (SELECT store_number, CAST(SUM(sales_quantity) AS BIGINT) AS q,
+               CAST(SUM(sales_dollars) AS DECIMAL(38,2)) AS r FROM sales GROUP BY 1)
+SELECT store_number, q AS sales_quantity, r AS sales_revenue,
+       CAST(r AS DOUBLE) / NULLIF(CAST(q AS DOUBLE), 0) AS asp,
+       (SELECT CAST(SUM(r) AS DOUBLE) / NULLIF(CAST(SUM(q) AS DOUBLE), 0) FROM s) AS overall_asp
+FROM s""")
+
+STORE_QUANTITY_REVENUE_SQL = with_loaded_tables("""
+, s AS (SELECT store_number, CAST(SUM(sales_quantity) AS BIGINT) AS q,
+               CAST(SUM(sales_dollars) AS DECIMAL(38,2)) AS r FROM sales GROUP BY 1)
+SELECT store_number, q AS sales_quantity, r AS sales_revenue,
+       CAST(r AS DOUBLE) / NULLIF(CAST(q AS DOUBLE), 0) AS asp,
+       CAST(RANK() OVER (ORDER BY q DESC) AS INTEGER) AS quantity_rank,
+       CAST(RANK() OVER (ORDER BY r DESC) AS INTEGER) AS revenue_rank,
+       CAST(RANK() OVER (ORDER BY q DESC) - RANK() OVER (ORDER BY r DESC) AS INTEGER) AS rank_gap
+FROM s""")
+
+PRODUCT_SALES_CONTRIBUTION_SQL = with_loaded_tables("""
+, s AS (SELECT brand, description, size, COUNT(*) AS line_count,
+               CAST(SUM(sales_quantity) AS BIGINT) AS q,
+               CAST(SUM(sales_dollars) AS DECIMAL(38,2)) AS r FROM sales GROUP BY 1, 2, 3)
+SELECT brand, description, size, line_count, q AS sales_quantity, r AS sales_revenue,
+       100.0 * CAST(r AS DOUBLE) / NULLIF((SELECT CAST(SUM(r) AS DOUBLE) FROM s), 0) AS revenue_share,
+       100.0 * CAST(q AS DOUBLE) / NULLIF((SELECT CAST(SUM(q) AS DOUBLE) FROM s), 0) AS quantity_share,
+       CAST(DENSE_RANK() OVER (ORDER BY r DESC) AS INTEGER) AS revenue_rank
+FROM s""")
+
+VENDOR_SALES_SQL = with_loaded_tables("""
+SELECT vendor_number, vendor_name, CAST(SUM(sales_quantity) AS BIGINT) AS sales_quantity,
+       CAST(SUM(sales_dollars) AS DECIMAL(38,2)) AS sales_revenue
+FROM sales GROUP BY 1, 2""")
+
+MONTHLY_SALES_GROWTH_SQL = with_loaded_tables("""
+, m AS (SELECT strftime(sales_date, '%Y-%m') AS month, CAST(SUM(sales_quantity) AS BIGINT) AS q,
+               CAST(SUM(sales_dollars) AS DECIMAL(38,2)) AS r FROM sales GROUP BY 1)
+SELECT month, q AS sales_quantity, r AS sales_revenue,
+       LAG(r) OVER (ORDER BY month) AS previous_revenue,
+       CAST(r - LAG(r) OVER (ORDER BY month) AS DECIMAL(38,2)) AS revenue_change,
+       100.0 * CAST(r - LAG(r) OVER (ORDER BY month) AS DOUBLE)
+         / NULLIF(CAST(LAG(r) OVER (ORDER BY month) AS DOUBLE), 0) AS growth_percent
+FROM m""")
+
+SALES_BY_WEEKDAY_SQL = with_loaded_tables("""
+, w AS (SELECT CAST(isodow(sales_date) - 1 AS INTEGER) AS weekday, dayname(sales_date) AS weekday_name,
+               CAST(SUM(sales_quantity) AS BIGINT) AS q, CAST(SUM(sales_dollars) AS DECIMAL(38,2)) AS r
+        FROM sales GROUP BY 1, 2)
+SELECT weekday, weekday_name, q AS sales_quantity, r AS sales_revenue,
+       CAST(r AS DOUBLE) / NULLIF(CAST(q AS DOUBLE), 0) AS asp,
+       100.0 * CAST(r AS DOUBLE) / NULLIF((SELECT CAST(SUM(r) AS DOUBLE) FROM w), 0) AS revenue_share,
+       100.0 * CAST(q AS DOUBLE) / NULLIF((SELECT CAST(SUM(q) AS DOUBLE) FROM w), 0) AS quantity_share
+FROM w""")
+
+CLASSIFICATION_SALES_PERFORMANCE_SQL = with_loaded_tables("""
+, c AS (SELECT classification, CAST(SUM(sales_quantity) AS BIGINT) AS q,
+               CAST(SUM(sales_dollars) AS DECIMAL(38,2)) AS r
+        FROM sales WHERE classification IS NOT NULL GROUP BY 1)
+SELECT classification, q AS sales_quantity, r AS sales_revenue,
+       CAST(r AS DOUBLE) / NULLIF(CAST(q AS DOUBLE), 0) AS asp,
+       100.0 * CAST(r AS DOUBLE) / NULLIF((SELECT CAST(SUM(r) AS DOUBLE) FROM c), 0) AS revenue_share,
+       100.0 * CAST(q AS DOUBLE) / NULLIF((SELECT CAST(SUM(q) AS DOUBLE) FROM c), 0) AS quantity_share
+FROM c""")
+
+SALES_DISTRIBUTION_SQL = with_loaded_tables("""
+, v AS (SELECT 'sales_quantity' AS measure, CAST(sales_quantity AS DOUBLE) AS x FROM sales
+        UNION ALL SELECT 'sales_dollars', CAST(sales_dollars AS DOUBLE) FROM sales
+        UNION ALL SELECT 'sales_price', CAST(sales_price AS DOUBLE) FROM sales)
+SELECT measure, COUNT(x) AS n, AVG(x) AS mean, STDDEV_SAMP(x) AS std, MIN(x) AS min,
+       quantile_cont(x, 0.25) AS p25, quantile_cont(x, 0.5) AS p50, quantile_cont(x, 0.75) AS p75,
+       quantile_cont(x, 0.9) AS p90, quantile_cont(x, 0.95) AS p95, quantile_cont(x, 0.99) AS p99,
+       MAX(x) AS max
+FROM v GROUP BY measure""")
+
+SALES_OUTLIERS_SQL = with_loaded_tables("""
+, q AS (SELECT 'quantity' AS list, COUNT(*) OVER () AS above_count,
+               CAST(ROW_NUMBER() OVER (ORDER BY sales_quantity DESC, sales_date, inventory_id,
+                    store_number, sales_dollars DESC) AS INTEGER) AS rank,
+               inventory_id, store_number, brand, description, size, sales_date, sales_quantity,
+               sales_dollars
+        FROM sales WHERE sales_quantity > 18),
+a AS (SELECT 'amount' AS list, COUNT(*) OVER () AS above_count,
+             CAST(ROW_NUMBER() OVER (ORDER BY sales_dollars DESC, sales_date, inventory_id,
+                  store_number, sales_quantity DESC) AS INTEGER) AS rank,
+             inventory_id, store_number, brand, description, size, sales_date, sales_quantity,
+             sales_dollars
+      FROM sales WHERE sales_dollars > 275.88)
+SELECT * FROM q WHERE rank <= 20 UNION ALL SELECT * FROM a WHERE rank <= 20""")
+
 # Jobs over a folder of raw exports.
 
 def _sales(spark: SparkSession, raw_dir: str) -> DataFrame:
