@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from caskflow.functions import LOOSE, STRICT, money_sum, qty_sum, text_key, with_product_key
 from caskflow.plans.data import RetailData
+from caskflow.plans.sql_prelude import loose_key_sql, strict_key_sql, with_loaded_tables
 
 PRODUCT = ["brand", "description", "size"]
 
@@ -149,6 +150,17 @@ def incomplete_source_products(sales: DataFrame, purchases: DataFrame, begin: Da
         money_sum("_v").alias("value"))
 
 
+# Reference SQL (DuckDB) for the product keys.
+NORMALIZE_PRODUCT_KEYS_SQL = with_loaded_tables(f"""
+, spellings AS (
+  SELECT brand, description, size FROM sales UNION SELECT brand, description, size FROM purchases
+  UNION SELECT brand, description, size FROM begin_inventory
+  UNION SELECT brand, description, size FROM end_inventory
+  UNION SELECT brand, description, size FROM price_list_clean)
+SELECT brand, description, size, {loose_key_sql('brand', 'description', 'size')} AS loose_key,
+       {strict_key_sql('brand', 'description', 'size')} AS strict_key
+FROM spellings""")
+
 # Jobs over a folder of raw exports.
 
 def _fact_sources(data: RetailData) -> dict[str, DataFrame]:

@@ -18,6 +18,7 @@ from caskflow.functions import STRICT, pct, ratio
 from caskflow.operators import materialize, median_of
 from caskflow.plans.comparisons import quadrant
 from caskflow.plans.data import RetailData
+from caskflow.plans.sql_prelude import STRICT_FACTS_SQL, with_loaded_tables
 from caskflow.plans.inventory import RISK_FLAGS, risk_count
 from caskflow.plans.marts import PRODUCT_ATTRIBUTES, keyed_product_facts, save_mart
 
@@ -306,6 +307,52 @@ def priority_counts(feed: DataFrame) -> DataFrame:
     return feed.groupBy("recommendation_priority").agg(F.count(F.lit(1)).alias("products"))
 
 
+# Reference SQL (DuckDB) for the strict-key risk view and the opportunity rules.
+INVENTORY_RISK_CATEGORIES_SQL = with_loaded_tables(STRICT_FACTS_SQL + """
+SELECT strict_key, sales_quantity, sales_revenue, purchase_quantity, in_begin, in_end,
+       end_quantity, end_value, quantity_change, value_change, zero_ending_inventory,
+       large_quantity_decrease, large_quantity_increase, large_value_decrease,
+       large_value_increase, high_ending_inventory_value, risk_count,
+       CASE WHEN risk_count >= 3 THEN 'Multiple Risk Signals'
+            WHEN zero_ending_inventory THEN 'Zero Ending Inventory'
+            WHEN large_quantity_decrease THEN 'Large Quantity Decrease'
+            WHEN large_quantity_increase THEN 'Large Quantity Increase'
+            WHEN large_value_decrease THEN 'Large Value Decrease'
+            WHEN large_value_increase THEN 'Large Value Increase'
+            WHEN high_ending_inventory_value THEN 'High Inventory Value'
+            ELSE 'No Major Risk Signal' END AS risk_category
+FROM counted""")
+
+OPPORTUNITY_RECOMMENDATIONS_SQL = with_loaded_tables(STRICT_FACTS_SQL + """
+, med AS (SELECT quantile_cont(CAST(sales_revenue AS DOUBLE), 0.5) AS rm,
+                 (SELECT quantile_cont(CAST(end_value AS DOUBLE), 0.5) FROM counted WHERE in_end) AS sm
+          FROM counted),
+ruled AS (
+  SELECT strict_key, CASE
+    WHEN sales_quantity > 0 AND in_end AND end_value = 0 THEN 1
+    WHEN CAST(sales_revenue AS DOUBLE) >= (SELECT rm FROM med) AND sales_quantity > 0
+         AND in_begin AND in_end AND quantity_change < 0 THEN 2
+    WHEN CAST(sales_revenue AS DOUBLE) < (SELECT rm FROM med) AND in_end
+         AND CAST(end_value AS DOUBLE) >= (SELECT sm FROM med) THEN 3
+    WHEN purchase_quantity > sales_quantity AND quantity_change > 0 THEN 4
+    WHEN risk_count >= 3 THEN 5 WHEN risk_count >= 1 THEN 6
+    WHEN sales_revenue > 0 THEN 7 ELSE 8 END AS r
+  FROM counted)
+SELECT strict_key,
+  ['Potential Replenishment Signal', 'High Sales With Declining Inventory',
+   'Lower Sales With Higher Inventory', 'Increasing Supply Exposure',
+   'Multiple Inventory Risk Signals', 'Inventory Risk Signal', 'Active Product',
+   'Limited Activity'][r] AS opportunity_signal,
+  ['Review First', 'Review First', 'Review', 'Review', 'Review', 'Monitor', 'Normal Monitoring',
+   'Low Activity'][r] AS opportunity_priority,
+  ['Replenishment', 'Inventory Replenishment', 'Inventory Optimization', 'Purchasing Review',
+   'Risk Investigation', 'Risk Monitoring', 'Performance Monitoring',
+   'Low Activity Review'][r] AS recommendation_category,
+  ['High', 'High', 'Medium', 'Medium', 'High', 'Medium', 'Normal', 'Low'][r]
+    AS recommendation_priority,
+  CAST([3, 3, 2, 2, 3, 2, 1, 0][r] AS INTEGER) AS recommendation_score
+FROM ruled""")
+
 # Jobs over a folder of raw exports.
 
 def strict_facts_from_raw(spark, raw_dir) -> DataFrame:

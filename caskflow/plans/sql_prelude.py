@@ -78,3 +78,85 @@ price_list_clean AS (
 
 def with_loaded_tables(select: str) -> str:
     return LOADED_TABLES_SQL + select
+
+
+def _missing(expr: str, placeholder: str) -> str:
+    return f"CASE WHEN ({expr}) IS NULL OR ({expr}) = '' THEN '{placeholder}' ELSE ({expr}) END"
+
+
+def strict_key_sql(brand: str, description: str, size: str) -> str:
+    """DuckDB form of the strict product key."""
+    desc = f"regexp_replace(upper(trim({description})), '\\s+', ' ', 'g')"
+    text = f"regexp_replace(lower(trim({size})), '\\s+', '', 'g')"
+    litres = f"regexp_extract({text}, '^(\\d+(?:\\.\\d+)?)l$', 1)"
+    millis = f"regexp_extract({text}, '^(\\d+(?:\\.\\d+)?)ml$', 1)"
+    norm = (f"CASE WHEN {litres} <> '' THEN CAST(CAST(round_even(CAST({litres} AS DOUBLE) * 1000, 0)"
+            f" AS BIGINT) AS VARCHAR) || 'ml' WHEN {millis} <> '' THEN "
+            f"printf('%.6g', CAST({millis} AS DOUBLE)) || 'ml' ELSE {text} END")
+    return (f"COALESCE(CAST({brand} AS VARCHAR), '__MISSING_BRAND__') || '|' || "
+            f"{_missing(desc, '__MISSING_DESCRIPTION__')} || '|' || "
+            f"{_missing(norm, '__MISSING_SIZE__')}")
+
+
+def loose_key_sql(brand: str, description: str, size: str) -> str:
+    """DuckDB form of the loose product key."""
+    desc = f"trim(regexp_replace(lower({description}), '[^a-z0-9]+', ' ', 'g'))"
+    text = f"lower(trim({size}))"
+    number = "([+-]?(?:\\d+\\.?\\d*|\\.\\d+)(?:e[+-]?\\d+)?)"
+    litres = f"TRY_CAST(NULLIF(regexp_extract({text}, '^{number}\\s*l$', 1), '') AS DOUBLE)"
+    millis = f"TRY_CAST(NULLIF(regexp_extract({text}, '^{number}\\s*ml$', 1), '') AS DOUBLE)"
+    norm = (f"CASE WHEN {text} IN ('liter', 'liters', 'litre', 'litres') THEN '1000ml' "
+            f"WHEN {litres} IS NOT NULL THEN "
+            f"CAST(CAST(round_even({litres} * 1000, 0) AS BIGINT) AS VARCHAR) || 'ml' "
+            f"WHEN {millis} IS NOT NULL THEN "
+            f"CAST(CAST(round_even({millis}, 0) AS BIGINT) AS VARCHAR) || 'ml' ELSE {text} END")
+    return (f"COALESCE(CAST({brand} AS VARCHAR), '__MISSING_BRAND__') || '|' || "
+            f"{_missing(desc, '__MISSING_DESCRIPTION__')} || '|' || "
+            f"{_missing(norm, '__MISSING_SIZE__')}")
+
+
+# Per strict key: sums, snapshot presence and stock totals over the product
+# master and the four fact tables.
+STRICT_FACTS_SQL = f"""
+, stacked AS (
+  SELECT brand, description, size, NULL::BIGINT AS sq, NULL::DECIMAL(18,2) AS sr,
+         NULL::BIGINT AS pq, NULL::BIGINT AS bq, NULL::DECIMAL(38,2) AS bv, NULL::BIGINT AS eq,
+         NULL::DECIMAL(38,2) AS ev, false AS inb, false AS ine
+  FROM (SELECT DISTINCT brand, description, size FROM price_list_clean)
+  UNION ALL SELECT brand, description, size, sales_quantity, sales_dollars, NULL, NULL, NULL,
+         NULL, NULL, false, false FROM sales
+  UNION ALL SELECT brand, description, size, NULL, NULL, quantity, NULL, NULL, NULL, NULL,
+         false, false FROM purchases
+  UNION ALL SELECT brand, description, size, NULL, NULL, NULL, on_hand, on_hand * price, NULL,
+         NULL, true, false FROM begin_inventory
+  UNION ALL SELECT brand, description, size, NULL, NULL, NULL, NULL, NULL, on_hand,
+         on_hand * price, false, true FROM end_inventory),
+keyed AS (SELECT {strict_key_sql('brand', 'description', 'size')} AS strict_key, * FROM stacked),
+facts AS (
+  SELECT strict_key, CAST(COALESCE(SUM(sq), 0) AS BIGINT) AS sales_quantity,
+         CAST(COALESCE(SUM(sr), 0) AS DECIMAL(38,2)) AS sales_revenue,
+         CAST(COALESCE(SUM(pq), 0) AS BIGINT) AS purchase_quantity,
+         CAST(COALESCE(SUM(bq), 0) AS BIGINT) AS bq, CAST(COALESCE(SUM(bv), 0) AS DECIMAL(38,2)) AS bv,
+         CAST(COALESCE(SUM(eq), 0) AS BIGINT) AS eq, CAST(COALESCE(SUM(ev), 0) AS DECIMAL(38,2)) AS ev,
+         bool_or(inb) AS in_begin, bool_or(ine) AS in_end
+  FROM keyed GROUP BY strict_key),
+risk AS (
+  SELECT strict_key, sales_quantity, sales_revenue, purchase_quantity, in_begin, in_end,
+         CASE WHEN in_end THEN eq END AS end_quantity, CASE WHEN in_end THEN ev END AS end_value,
+         CASE WHEN in_begin AND in_end THEN eq - bq END AS quantity_change,
+         CAST(CASE WHEN in_begin AND in_end THEN ev - bv END AS DECIMAL(38,2)) AS value_change
+  FROM facts),
+flagged AS (
+  SELECT *, COALESCE(in_end AND end_quantity = 0, false) AS zero_ending_inventory,
+         COALESCE(quantity_change <= -1174, false) AS large_quantity_decrease,
+         COALESCE(quantity_change >= 1876, false) AS large_quantity_increase,
+         COALESCE(value_change <= -17226.41, false) AS large_value_decrease,
+         COALESCE(value_change >= 29500.03, false) AS large_value_increase,
+         COALESCE(in_end AND end_value >= 76636.53, false) AS high_ending_inventory_value
+  FROM risk),
+counted AS (
+  SELECT *, CAST(zero_ending_inventory::INT + large_quantity_decrease::INT
+           + large_quantity_increase::INT + large_value_decrease::INT
+           + large_value_increase::INT + high_ending_inventory_value::INT AS INTEGER) AS risk_count
+  FROM flagged)
+"""
