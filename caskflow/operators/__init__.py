@@ -1,13 +1,15 @@
 """Reusable DataFrame operators: grouping kernels, ranks, quantiles and audits."""
 
 from caskflow.operators.aggregate import (PURCHASE_SIDE, purchase_sums, SALES_PURCHASE_KINDS,
-                                          SALES_SIDE, sales_sums, align, grand_total, materialize,
-                                          sales_against_purchases, share, summarise, with_shares)
+                                          SALES_SIDE, Totals, align, grand_total, grand_totals,
+                                          materialize, sales_against_purchases, sales_sums,
+                                          summarise, with_shares)
 from caskflow.operators.quantiles import exact_quantiles, median_of
 from caskflow.operators.ranking import concentration, rank_by, top_n
 
 __all__ = [
-    "align", "grand_total", "materialize", "sales_against_purchases", "share", "summarise", "with_shares",
+    "align", "grand_total", "grand_totals", "Totals", "materialize", "sales_against_purchases",
+    "summarise", "with_shares",
     "sales_sums", "purchase_sums", "SALES_SIDE", "PURCHASE_SIDE", "SALES_PURCHASE_KINDS",
     "exact_quantiles", "median_of", "concentration", "rank_by", "top_n",
 ]

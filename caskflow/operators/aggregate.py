@@ -64,19 +64,43 @@ def align(sides: list[tuple[DataFrame, dict[str, Column | str]]], keys: list[str
     return stacked.groupBy(*keys).agg(*aggs)
 
 
-def grand_total(df: DataFrame, column: str) -> Column:
-    """The column's total over ``df``, as a scalar subquery."""
-    return df.agg(F.sum(column)).scalar()
+class Totals:
+    """Grand totals of several columns of one DataFrame, fetched by a single
+    scalar subquery.  Because the subquery aggregates every column the main
+    plan also reads, adaptive execution reuses the main plan's shuffle for it
+    instead of scanning the inputs again."""
+
+    def __init__(self, df: DataFrame, columns: list[str]):
+        self.columns = list(dict.fromkeys(columns))
+        self._row = df.agg(F.struct(*[F.sum(c).alias(c) for c in self.columns])).scalar()
+
+    def __getitem__(self, column: str) -> Column:
+        return self._row.getField(column)
+
+    def share(self, column: str) -> Column:
+        """100 * value / total; NULL when the total is 0."""
+        return pct(F.col(column), self[column])
+
 
+def numeric_columns(df: DataFrame) -> list[str]:
+    return [f.name for f in df.schema.fields
+            if f.dataType.typeName() in ("long", "integer", "decimal", "double")]
 
-def share(df: DataFrame, column: str) -> Column:
-    """100 * value / total of the column over ``df``; NULL when the total is 0."""
-    return pct(F.col(column), grand_total(df, column))
+
+def grand_totals(df: DataFrame) -> Totals:
+    """Totals of every numeric column of ``df``."""
+    return Totals(df, numeric_columns(df))
+
+
+def grand_total(df: DataFrame, column: str) -> Column:
+    """The column's total over ``df``, as a scalar subquery."""
+    return Totals(df, [column])[column]
 
 
 def with_shares(df: DataFrame, shares: dict[str, str]) -> DataFrame:
     """Add ``{share column: measure}`` shares of the grand total."""
-    return df.select("*", *[share(df, measure).alias(name) for name, measure in shares.items()])
+    totals = Totals(df, list(shares.values()))
+    return df.select("*", *[totals.share(m).alias(n) for n, m in shares.items()])
 
 
 def sales_sums() -> dict[str, Column]:

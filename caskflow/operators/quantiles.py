@@ -1,11 +1,16 @@
 """Exact quantiles and medians computed across the cluster.
 
 The values are first reduced to a histogram (value, count) with map-side
-combining, then range-bucketed as in :mod:`caskflow.operators.ranking`; running
-counts inside each bucket plus the bucket offsets give every distinct value
-its span of sorted positions.  Only the few values covering the wanted
-positions are kept, so no task ever holds the whole column.  A q quantile of n
-values interpolates linearly at position (n - 1) * q, counted from 0."""
+combining and written once, then range-bucketed as in
+:mod:`caskflow.operators.ranking`; running counts inside each bucket plus the
+bucket offsets give every distinct value its span of sorted positions.  Only
+the few values covering the wanted positions are kept, so no task ever holds
+the whole column.  A q quantile of n values interpolates linearly at position
+(n - 1) * q, counted from 0.
+
+:func:`exact_quantiles_by` does the same for a handful of groups at once (for
+example several measures stacked in one column), sharing one histogram pass;
+each group's bucket bounds are fetched to the driver, so groups must be few."""
 
 from __future__ import annotations
 
@@ -15,46 +20,73 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caskflow.operators.aggregate import materialize
-from caskflow.operators.ranking import bucket_count, range_bucket, sketch_bounds
+from caskflow.operators.ranking import bucket_count, range_bucket
 
+_GROUP = "_group"
 
-def exact_quantiles(df: DataFrame, column: str, probs: dict[str, float]) -> DataFrame:
-    """One row with a double column per entry of ``probs`` (NULL when empty)."""
-    hist = (df.select(F.col(column).cast("double").alias("_x"))
-              .where(F.col("_x").isNotNull() & ~F.isnan("_x"))
-              .groupBy("_x").agg(F.count(F.lit(1)).alias("_n")))
-    hist = materialize(hist)
-    bounds, count = sketch_bounds(hist, "_x", bucket_count(df), weight="_n")
-    if count == 0:
-        return df.sparkSession.range(1).select(*[F.lit(None).cast("double").alias(n)
-                                                 for n in probs])
-    bucketed = hist.withColumn("_bucket", range_bucket(F.col("_x"), bounds))
-    per_bucket = bucketed.groupBy("_bucket").agg(F.sum("_n").alias("_in"))
-    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_bucket.select("_bucket", F.coalesce(F.sum("_in").over(before), F.lit(0))
+
+def exact_quantiles_by(df: DataFrame, group: str, column: str,
+                       probs: dict[str, float]) -> DataFrame:
+    """One row per group that has values: the group and a double column per
+    entry of ``probs``."""
+    hist = materialize(
+        df.select(F.col(group).alias(_GROUP), F.col(column).cast("double").alias("_x"))
+          .where(F.col("_x").isNotNull() & ~F.isnan("_x"))
+          .groupBy(_GROUP, "_x").agg(F.count(F.lit(1)).alias("_n")))
+    n_buckets = bucket_count(df)
+    sketch = [i / n_buckets for i in range(1, n_buckets)]
+    stats = {r[_GROUP]: (sorted(set(r["b"] or [])), int(r["n"])) for r in hist.groupBy(_GROUP).agg(
+        F.percentile_approx("_x", sketch, 10000).alias("b"), F.sum("_n").alias("n")).collect()}
+    if not stats:
+        return hist.select(F.col(_GROUP).alias(group),
+                           *[F.lit(None).cast("double").alias(n) for n in probs])
+
+    def per_group(values: dict) -> Column:
+        chain = None
+        for key, value in values.items():
+            cond = F.col(_GROUP).eqNullSafe(F.lit(key))
+            chain = F.when(cond, value) if chain is None else chain.when(cond, value)
+        return chain
+
+    bucket = per_group({k: range_bucket(F.col("_x"), bounds) for k, (bounds, _) in stats.items()})
+    bucketed = hist.withColumn("_bucket", bucket)
+    per_bucket = bucketed.groupBy(_GROUP, "_bucket").agg(F.sum("_n").alias("_in"))
+    before = Window.partitionBy(_GROUP).orderBy("_bucket") \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_bucket.select(_GROUP, "_bucket", F.coalesce(F.sum("_in").over(before), F.lit(0))
                                 .alias("_offset"))
-    running = Window.partitionBy("_bucket").orderBy("_x").rowsBetween(Window.unboundedPreceding, 0)
-    spans = (bucketed.join(F.broadcast(offsets), "_bucket")
-             .select("_x", (F.col("_offset") + F.sum("_n").over(running)).alias("_end"), "_n")
+    running = Window.partitionBy(_GROUP, "_bucket").orderBy("_x") \
+        .rowsBetween(Window.unboundedPreceding, 0)
+    spans = (bucketed.join(offsets, [_GROUP, "_bucket"])
+             .select(_GROUP, "_x", (F.col("_offset") + F.sum("_n").over(running)).alias("_end"),
+                     "_n")
              .withColumn("_start", F.col("_end") - F.col("_n")))
 
-    positions = {name: (count - 1) * q for name, q in probs.items()}
-    low = {name: math.floor(p) for name, p in positions.items()}
-    high = {name: math.ceil(p) for name, p in positions.items()}
-    wanted = sorted(set(low.values()) | set(high.values()))
+    positions = {k: {n: (count - 1) * q for n, q in probs.items()} for k, (_, count) in stats.items()}
+    low = {n: per_group({k: F.lit(math.floor(positions[k][n])) for k in stats}) for n in probs}
+    high = {n: per_group({k: F.lit(math.ceil(positions[k][n])) for k in stats}) for n in probs}
+    frac = {n: per_group({k: F.lit(positions[k][n] - math.floor(positions[k][n])) for k in stats})
+            for n in probs}
     covers = F.lit(False)
-    for pos in wanted:
-        covers = covers | ((F.col("_start") <= pos) & (F.col("_end") > pos))
-    covering = spans.where(covers)
+    for n in probs:
+        for pos in (low[n], high[n]):
+            covers = covers | ((F.col("_start") <= pos) & (F.col("_end") > pos))
 
-    def value_at(pos: int) -> Column:
+    def value_at(pos: Column) -> Column:
         return F.max(F.when((F.col("_start") <= pos) & (F.col("_end") > pos), F.col("_x")))
 
-    picked = covering.agg(*[value_at(low[n]).alias(f"_lo_{n}") for n in probs],
-                          *[value_at(high[n]).alias(f"_hi_{n}") for n in probs])
-    return picked.select(*[
-        (F.col(f"_lo_{n}") + (F.col(f"_hi_{n}") - F.col(f"_lo_{n}"))
-         * F.lit(positions[n] - low[n])).alias(n) for n in probs])
+    picked = spans.where(covers).groupBy(_GROUP).agg(
+        *[value_at(low[n]).alias(f"_lo_{n}") for n in probs],
+        *[value_at(high[n]).alias(f"_hi_{n}") for n in probs])
+    return picked.select(F.col(_GROUP).alias(group), *[
+        (F.col(f"_lo_{n}") + (F.col(f"_hi_{n}") - F.col(f"_lo_{n}")) * frac[n]).alias(n)
+        for n in probs])
+
+
+def exact_quantiles(df: DataFrame, column: str, probs: dict[str, float]) -> DataFrame:
+    """One row with a double column per entry of ``probs`` (NULL when empty)."""
+    grouped = exact_quantiles_by(df.withColumn("_one", F.lit(1)), "_one", column, probs)
+    return grouped.groupBy().agg(*[F.max(n).alias(n) for n in probs])
 
 
 def median_of(df: DataFrame, column: str) -> Column:

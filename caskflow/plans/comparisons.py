@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caskflow.functions import pct, ratio, text_key
-from caskflow.operators import grand_total, materialize, median_of, sales_against_purchases
+from caskflow.operators import grand_totals, materialize, median_of, sales_against_purchases
 from caskflow.plans.data import RetailData
 from caskflow.plans.sql_prelude import with_loaded_tables
 from caskflow.plans.sales import PRODUCT, VENDOR, named_vendors
@@ -35,16 +35,16 @@ def _ratios() -> list[Column]:
 
 
 def _shares(aligned: DataFrame) -> list[Column]:
-    return [pct("sales_revenue", grand_total(aligned, "sales_revenue")).alias("sales_share"),
-            pct("purchase_spending", grand_total(aligned, "purchase_spending"))
+    return [pct("sales_revenue", grand_totals(aligned)["sales_revenue"]).alias("sales_share"),
+            pct("purchase_spending", grand_totals(aligned)["purchase_spending"])
             .alias("purchase_share")]
 
 
 def _overall(aligned: DataFrame) -> list[Column]:
-    totals = aligned.agg(F.struct(*[F.sum(c).alias(c) for c in SUMS])).scalar()
-    return [ratio(totals.getField("sales_quantity"), totals.getField("purchase_quantity"))
+    totals = grand_totals(aligned)
+    return [ratio(totals["sales_quantity"], totals["purchase_quantity"])
             .alias("overall_quantity_ratio"),
-            ratio(totals.getField("sales_revenue"), totals.getField("purchase_spending"))
+            ratio(totals["sales_revenue"], totals["purchase_spending"])
             .alias("overall_value_ratio")]
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caskflow.functions import money_sum, pct, qty_sum, text_key
-from caskflow.operators import align, exact_quantiles, grand_total, materialize
+from caskflow.operators import align, exact_quantiles, grand_totals, materialize
 from caskflow.plans.data import RetailData
 from caskflow.plans.sql_prelude import with_loaded_tables
 
@@ -107,7 +107,7 @@ def _with_changes(aligned: DataFrame, keys: list[str]) -> DataFrame:
         (F.col("end_quantity") - F.col("begin_quantity")).alias("quantity_change"),
         "begin_value", "end_value",
         (F.col("end_value") - F.col("begin_value")).cast("decimal(38,2)").alias("value_change"),
-        pct("end_value", grand_total(aligned, "end_value")).alias("end_value_share"))
+        pct("end_value", grand_totals(aligned)["end_value"]).alias("end_value_share"))
 
 
 def store_inventory(begin: DataFrame, end: DataFrame) -> DataFrame:

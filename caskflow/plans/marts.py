@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from caskflow.functions import (LOOSE, money_sum, pct, qty_sum, ratio, ratio_or_zero,
                                 with_product_key)
-from caskflow.operators import grand_total, materialize, median_of, sales_against_purchases
+from caskflow.operators import grand_totals, materialize, median_of, sales_against_purchases
 from caskflow.plans.comparisons import quadrant
 from caskflow.plans.data import RetailData
 from caskflow.plans.sql_prelude import with_loaded_tables
@@ -84,9 +84,9 @@ def _balance() -> Column:
 
 
 def _contributions(aligned: DataFrame) -> list[Column]:
-    return [F.coalesce(pct("sales_revenue", grand_total(aligned, "sales_revenue")), F.lit(0.0))
+    return [F.coalesce(pct("sales_revenue", grand_totals(aligned)["sales_revenue"]), F.lit(0.0))
             .alias("sales_contribution_percent"),
-            F.coalesce(pct("purchase_spending", grand_total(aligned, "purchase_spending")),
+            F.coalesce(pct("purchase_spending", grand_totals(aligned)["purchase_spending"]),
                        F.lit(0.0)).alias("purchase_contribution_percent")]
 
 
@@ -229,10 +229,10 @@ def product_intelligence(master: DataFrame, sales: DataFrame, purchases: DataFra
     value_change = F.col("end_inventory_value") - F.col("begin_inventory_value")
     return facts.select(
         "product_key", *PRODUCT_ATTRIBUTES, *STOCK_SUMS,
-        pct("sales_revenue", grand_total(facts, "sales_revenue")).alias("sales_contribution_percent"),
-        pct("purchase_spending", grand_total(facts, "purchase_spending"))
+        pct("sales_revenue", grand_totals(facts)["sales_revenue"]).alias("sales_contribution_percent"),
+        pct("purchase_spending", grand_totals(facts)["purchase_spending"])
         .alias("purchase_contribution_percent"),
-        pct("end_inventory_value", grand_total(facts, "end_inventory_value"))
+        pct("end_inventory_value", grand_totals(facts)["end_inventory_value"])
         .alias("inventory_value_contribution_percent"),
         balance.alias("quantity_balance"),
         ratio("sales_revenue", "purchase_spending").alias("sales_purchase_value_ratio"),
@@ -247,9 +247,13 @@ def product_intelligence(master: DataFrame, sales: DataFrame, purchases: DataFra
 
 
 def save_mart(spark, raw_dir: str, name: str, mart: DataFrame) -> DataFrame:
-    """Write the mart as headered CSV in the table store and return it."""
-    export_csv(mart, TableStore.for_source(spark, raw_dir).path(f"marts/{name}"))
-    return mart
+    """Compute the mart once into the table store, export it as headered CSV
+    next to it, and return the stored copy."""
+    store = TableStore.for_source(spark, raw_dir)
+    store.replace(mart, f"marts/{name}/parquet")
+    saved = store.read(f"marts/{name}/parquet").select(*mart.columns)
+    export_csv(saved, store.path(f"marts/{name}/csv"))
+    return saved
 
 
 # Reference SQL (DuckDB) for the marts.

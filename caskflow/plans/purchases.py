@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from caskflow.functions import money_sum, pct, qty_sum, ratio, ratio_or_zero
-from caskflow.operators import grand_total, purchase_sums, rank_by, summarise
+from caskflow.operators import grand_totals, purchase_sums, rank_by, summarise
 from caskflow.plans.data import RetailData
 from caskflow.plans.sql_prelude import with_loaded_tables
 from caskflow.plans.sales import PRODUCT, VENDOR, named_vendors
@@ -47,9 +47,9 @@ def monthly_purchase_trend(purchases: DataFrame) -> DataFrame:
 def _by(purchases: DataFrame, keys: list[str]) -> DataFrame:
     grouped = summarise(purchases, keys, {**purchase_sums(), "line_count": _lines()})
     shared = grouped.select(
-        "*", pct("purchase_spending", grand_total(grouped, "purchase_spending"))
+        "*", pct("purchase_spending", grand_totals(grouped)["purchase_spending"])
         .alias("spending_share"),
-        pct("purchase_quantity", grand_total(grouped, "purchase_quantity")).alias("quantity_share"))
+        pct("purchase_quantity", grand_totals(grouped)["purchase_quantity"]).alias("quantity_share"))
     return rank_by(shared, "purchase_spending", "spending_rank", dense=True).select(
         *keys, "purchase_quantity", "purchase_spending", "line_count", "spending_share",
         "quantity_share", "spending_rank")
@@ -79,14 +79,14 @@ def purchase_price_analysis(purchases: DataFrame) -> DataFrame:
         *VENDOR, ratio("_value", "_units").alias("weighted_price"),
         overall.alias("overall_weighted_price"), "line_count", "distinct_descriptions",
         "purchase_spending",
-        pct("purchase_spending", grand_total(grouped, "purchase_spending")).alias("spending_share"))
+        pct("purchase_spending", grand_totals(grouped)["purchase_spending"]).alias("spending_share"))
 
 
 def store_purchase_performance(purchases: DataFrame) -> DataFrame:
     grouped = summarise(purchases, ["store_number"], purchase_sums())
     shared = grouped.select(
         "*", ratio("purchase_spending", "purchase_quantity").alias("unit_cost"),
-        pct("purchase_spending", grand_total(grouped, "purchase_spending")).alias("spending_share"))
+        pct("purchase_spending", grand_totals(grouped)["purchase_spending"]).alias("spending_share"))
     return rank_by(shared, "purchase_spending", "spending_rank", dense=True).select(
         "store_number", "purchase_quantity", "purchase_spending", "unit_cost", "spending_share",
         "spending_rank")
@@ -96,8 +96,8 @@ def _performance(grouped: DataFrame, keys: list[str], cost_zero: bool = False) -
     cost = (ratio_or_zero if cost_zero else ratio)("purchase_spending", "purchase_quantity")
     return grouped.select(
         *keys, "purchase_quantity", "purchase_spending", cost.alias("unit_cost"),
-        pct("purchase_spending", grand_total(grouped, "purchase_spending")).alias("spending_share"),
-        pct("purchase_quantity", grand_total(grouped, "purchase_quantity")).alias("quantity_share"))
+        pct("purchase_spending", grand_totals(grouped)["purchase_spending"]).alias("spending_share"),
+        pct("purchase_quantity", grand_totals(grouped)["purchase_quantity"]).alias("quantity_share"))
 
 
 def product_purchase_performance(purchases: DataFrame) -> DataFrame:

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from caskflow.functions import money_sum, pct, qty_sum, ratio, ratio_or_zero
-from caskflow.operators import sales_sums, concentration, grand_total, rank_by, summarise
-from caskflow.operators.quantiles import exact_quantiles
+from caskflow.operators import sales_sums, concentration, grand_totals, rank_by, summarise
+from caskflow.operators.quantiles import exact_quantiles_by
 from caskflow.plans.data import RetailData
 from caskflow.plans.sql_prelude import with_loaded_tables
 
@@ -30,8 +30,8 @@ def store_sales(sales: DataFrame) -> DataFrame:
 
 def store_asp(sales: DataFrame) -> DataFrame:
     per_store = store_sales(sales)
-    totals = per_store.agg(F.sum("sales_revenue").alias("r"), F.sum("sales_quantity").alias("q"))
-    overall = totals.select(ratio("r", "q")).scalar()
+    totals = grand_totals(per_store)
+    overall = ratio(totals["sales_revenue"], totals["sales_quantity"])
     return per_store.select("*", ratio("sales_revenue", "sales_quantity").alias("asp"),
                             overall.alias("overall_asp"))
 
@@ -48,8 +48,8 @@ def store_quantity_revenue(sales: DataFrame) -> DataFrame:
 def _contribution(sales: DataFrame, keys: list[str]) -> DataFrame:
     grouped = summarise(sales, keys, {"line_count": F.count(F.lit(1)), **sales_sums()})
     shared = grouped.select(
-        "*", pct("sales_revenue", grand_total(grouped, "sales_revenue")).alias("revenue_share"),
-        pct("sales_quantity", grand_total(grouped, "sales_quantity")).alias("quantity_share"))
+        "*", pct("sales_revenue", grand_totals(grouped)["sales_revenue"]).alias("revenue_share"),
+        pct("sales_quantity", grand_totals(grouped)["sales_quantity"]).alias("quantity_share"))
     return rank_by(shared, "sales_revenue", "revenue_rank", dense=True).select(
         *keys, "line_count", "sales_quantity", "sales_revenue", "revenue_share",
         "quantity_share", "revenue_rank")
@@ -63,7 +63,7 @@ def store_sales_performance(sales: DataFrame) -> DataFrame:
     grouped = store_sales(sales)
     shared = grouped.select(
         "*", ratio("sales_revenue", "sales_quantity").alias("asp"),
-        pct("sales_revenue", grand_total(grouped, "sales_revenue")).alias("revenue_share"))
+        pct("sales_revenue", grand_totals(grouped)["sales_revenue"]).alias("revenue_share"))
     return rank_by(shared, "sales_revenue", "revenue_rank", dense=True).select(
         "store_number", "sales_quantity", "sales_revenue", "asp", "revenue_share", "revenue_rank")
 
@@ -80,8 +80,8 @@ def _performance(grouped: DataFrame, keys: list[str], asp_zero: bool = False) ->
     asp = (ratio_or_zero if asp_zero else ratio)("sales_revenue", "sales_quantity")
     return grouped.select(
         *keys, "sales_quantity", "sales_revenue", asp.alias("asp"),
-        pct("sales_revenue", grand_total(grouped, "sales_revenue")).alias("revenue_share"),
-        pct("sales_quantity", grand_total(grouped, "sales_quantity")).alias("quantity_share"))
+        pct("sales_revenue", grand_totals(grouped)["sales_revenue"]).alias("revenue_share"),
+        pct("sales_quantity", grand_totals(grouped)["sales_quantity"]).alias("quantity_share"))
 
 
 def product_sales_performance(sales: DataFrame) -> DataFrame:
@@ -133,8 +133,8 @@ def monthly_seasonality(sales: DataFrame) -> DataFrame:
     mean = grouped.agg(F.avg(F.col("sales_revenue").cast("double"))).scalar()
     return grouped.select(
         "month_number", "month_name", "sales_quantity", "sales_revenue",
-        pct("sales_revenue", grand_total(grouped, "sales_revenue")).alias("revenue_share"),
-        pct("sales_quantity", grand_total(grouped, "sales_quantity")).alias("quantity_share"),
+        pct("sales_revenue", grand_totals(grouped)["sales_revenue"]).alias("revenue_share"),
+        pct("sales_quantity", grand_totals(grouped)["sales_quantity"]).alias("quantity_share"),
         pct(F.col("sales_revenue").cast("double") - mean, mean).alias("percent_vs_mean"))
 
 
@@ -161,40 +161,42 @@ DISTRIBUTION_MEASURES = ["sales_quantity", "sales_dollars", "sales_price"]
 QUANTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p90": 0.9, "p95": 0.95, "p99": 0.99}
 
 
-def _distribution(sales: DataFrame, quantile_of) -> DataFrame:
+def _stacked_measures(sales: DataFrame) -> DataFrame:
+    pairs = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("x"))
+                      for m in DISTRIBUTION_MEASURES])
+    return sales.select(F.explode(pairs).alias("p")).select("p.measure", "p.x")
+
+
+def _distribution(sales: DataFrame, quantiles: DataFrame) -> DataFrame:
     stats = sales.agg(*[e for m in DISTRIBUTION_MEASURES for e in (
         F.count(m).alias(f"{m}_n"), F.avg(m).cast("double").alias(f"{m}_mean"),
         F.stddev_samp(F.col(m).cast("double")).alias(f"{m}_std"),
         F.min(m).cast("double").alias(f"{m}_min"), F.max(m).cast("double").alias(f"{m}_max"))])
-    rows = []
-    for m in DISTRIBUTION_MEASURES:
-        q = quantile_of(m)
-        rows.append(F.struct(
-            F.lit(m).alias("measure"), F.col(f"{m}_n").cast("long").alias("n"),
-            F.col(f"{m}_mean").alias("mean"), F.col(f"{m}_std").alias("std"),
-            F.col(f"{m}_min").alias("min"), *[q.getField(k).alias(k) for k in QUANTILES],
-            F.col(f"{m}_max").alias("max")))
-    return stats.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+    rows = F.array(*[F.struct(
+        F.lit(m).alias("measure"), F.col(f"{m}_n").cast("long").alias("n"),
+        F.col(f"{m}_mean").alias("mean"), F.col(f"{m}_std").alias("std"),
+        F.col(f"{m}_min").alias("min"), F.col(f"{m}_max").alias("max"))
+        for m in DISTRIBUTION_MEASURES])
+    per_measure = stats.select(F.explode(rows).alias("r")).select("r.*")
+    joined = per_measure.join(F.broadcast(quantiles), "measure", "left")
+    return joined.select("measure", "n", "mean", "std", "min", *QUANTILES, "max")
 
 
 def sales_distribution(sales: DataFrame) -> DataFrame:
-    """Exact statistics; quantiles interpolate at (n - 1) * q."""
-    def exact(m: str):
-        return exact_quantiles(sales, m, QUANTILES).select(F.struct("*")).scalar()
-    return _distribution(sales, exact)
+    """Exact statistics; quantiles interpolate at (n - 1) * q.  The three
+    measures share one histogram pass of the quantile kernel."""
+    return _distribution(sales, exact_quantiles_by(_stacked_measures(sales), "measure", "x",
+                                                   QUANTILES))
 
 
 def sales_distribution_approx(sales: DataFrame, accuracy: int = 10000) -> DataFrame:
     """As :func:`sales_distribution` with quantiles from Spark's bounded-memory
     quantile sketch (rank error at most n / accuracy)."""
     probs = list(QUANTILES.values())
-
-    def approx(m: str):
-        values = sales.agg(F.percentile_approx(F.col(m).cast("double"), probs, accuracy)
-                           .alias("v"))
-        return values.select(F.struct(*[F.col("v")[i].alias(k) for i, k in enumerate(QUANTILES)])
-                             ).scalar()
-    return _distribution(sales, approx)
+    sketch = _stacked_measures(sales).groupBy("measure").agg(
+        F.percentile_approx("x", probs, accuracy).alias("v"))
+    quantiles = sketch.select("measure", *[F.col("v")[i].alias(k) for i, k in enumerate(QUANTILES)])
+    return _distribution(sales, quantiles)
 
 
 OUTLIER_COLUMNS = ["inventory_id", "store_number", "brand", "description", "size", "sales_date",
