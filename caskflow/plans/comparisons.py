@@ -250,6 +250,42 @@ SELECT store_number, sales_quantity, sales_revenue, purchase_quantity, purchase_
              ELSE 'Lower Purchase' END) AS segment
 FROM a""")
 
+VENDOR_SEGMENTATION_SQL = with_loaded_tables("""
+, a AS (SELECT vendor_number, vendor_name, CAST(SUM(sq) AS BIGINT) AS sales_quantity,
+               CAST(SUM(sr) AS DECIMAL(38,2)) AS sales_revenue,
+               CAST(SUM(pq) AS BIGINT) AS purchase_quantity,
+               CAST(SUM(ps) AS DECIMAL(38,2)) AS purchase_spending
+        FROM (SELECT vendor_number, COALESCE(vendor_name, 'UNKNOWN') AS vendor_name,
+                     sales_quantity AS sq, sales_dollars AS sr, 0 AS pq,
+                     CAST(0 AS DECIMAL(18,2)) AS ps FROM sales WHERE vendor_number IS NOT NULL
+              UNION ALL
+              SELECT vendor_number, COALESCE(vendor_name, 'UNKNOWN'), 0, CAST(0 AS DECIMAL(18,2)),
+                     quantity, dollars FROM purchases WHERE vendor_number IS NOT NULL)
+        GROUP BY 1, 2),
+m AS (SELECT quantile_cont(CAST(sales_revenue AS DOUBLE), 0.5) AS mr,
+             quantile_cont(CAST(purchase_spending AS DOUBLE), 0.5) AS mp FROM a),
+r AS (
+  SELECT *, sales_quantity - purchase_quantity AS quantity_gap,
+         CAST(sales_quantity AS DOUBLE) / NULLIF(CAST(purchase_quantity AS DOUBLE), 0) AS quantity_ratio,
+         CAST(sales_revenue AS DOUBLE) / NULLIF(CAST(purchase_spending AS DOUBLE), 0) AS value_ratio,
+         100.0 * CAST(sales_revenue AS DOUBLE)
+           / NULLIF((SELECT CAST(SUM(sales_revenue) AS DOUBLE) FROM a), 0) AS sales_share,
+         100.0 * CAST(purchase_spending AS DOUBLE)
+           / NULLIF((SELECT CAST(SUM(purchase_spending) AS DOUBLE) FROM a), 0) AS purchase_share,
+         CASE WHEN CAST(sales_revenue AS DOUBLE) >= (SELECT mr FROM m) THEN 'High Sales'
+              ELSE 'Lower Sales' END AS sales_scale,
+         CASE WHEN CAST(purchase_spending AS DOUBLE) >= (SELECT mp FROM m) THEN 'High Purchase'
+              ELSE 'Lower Purchase' END AS purchase_scale
+  FROM a)
+SELECT vendor_number, vendor_name, sales_quantity, sales_revenue, purchase_quantity,
+       purchase_spending, quantity_gap, quantity_ratio, value_ratio, sales_share, purchase_share,
+       sales_scale, purchase_scale, sales_scale || ' / ' || purchase_scale AS segment,
+       CASE WHEN quantity_ratio IS NULL THEN 'No Purchase Data'
+            WHEN quantity_ratio > 1 THEN 'Sales > Purchases'
+            WHEN quantity_ratio < 1 THEN 'Sales < Purchases' ELSE 'Sales = Purchases' END
+         AS balance_label
+FROM r""")
+
 # Jobs over a folder of raw exports.
 
 def _sides(spark, raw_dir):

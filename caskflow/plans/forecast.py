@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from caskflow.plans.data import RetailData
 from caskflow.plans.sales import monthly_sales
+from caskflow.plans.sql_prelude import with_loaded_tables
 
 
 def monthly_revenue(sales: DataFrame, by: list[str] | None = None) -> DataFrame:
@@ -91,6 +92,22 @@ def store_sales_forecast(sales: DataFrame, periods: int = 3,
     return _future(_line(points, by), by, periods)
 
 
+# Reference SQL (DuckDB) for the per-store forecast.
+STORE_SALES_FORECAST_SQL = with_loaded_tables("""
+, m AS (SELECT store_number, strftime(sales_date, '%Y-%m') AS month, SUM(sales_dollars) AS r
+        FROM sales GROUP BY 1, 2),
+p AS (SELECT store_number, month, CAST(r AS DOUBLE) AS y,
+             ROW_NUMBER() OVER (PARTITION BY store_number ORDER BY month) AS x FROM m),
+f AS (SELECT store_number, COALESCE(regr_slope(y, x), 0) AS slope,
+             COALESCE(regr_intercept(y, x), AVG(y)) AS intercept, COUNT(*) AS n,
+             MAX(month) AS last_month FROM p GROUP BY 1),
+k AS (SELECT range AS k FROM range(1, 4)),
+d AS (SELECT f.*, k.k, CAST(CAST(last_month || '-01' AS DATE) + to_months(CAST(k.k AS INTEGER))
+                          AS DATE) AS date FROM f, k)
+SELECT store_number, date, strftime(date, '%B %Y') AS forecast_month,
+       intercept + slope * (n + k) AS forecast_sales_revenue, slope, intercept
+FROM d""")
+
 # Jobs over a folder of raw exports.
 
 def _fit(spark, raw_dir) -> DataFrame:

@@ -200,6 +200,34 @@ SELECT store_number, begin_quantity, end_quantity, end_quantity - begin_quantity
          / NULLIF((SELECT CAST(SUM(end_value) AS DOUBLE) FROM a), 0) AS end_value_share
 FROM a""")
 
+_PRODUCT_STOCK = """
+, a AS (SELECT brand, description, size, CAST(SUM(bq) AS BIGINT) AS begin_quantity,
+               CAST(SUM(eq) AS BIGINT) AS end_quantity, CAST(SUM(bv) AS DECIMAL(38,2)) AS begin_value,
+               CAST(SUM(ev) AS DECIMAL(38,2)) AS end_value
+        FROM (SELECT brand, COALESCE(description, '') AS description, COALESCE(size, '') AS size,
+                     on_hand AS bq, 0 AS eq, on_hand * price AS bv, 0 AS ev FROM begin_inventory
+              UNION ALL
+              SELECT brand, COALESCE(description, ''), COALESCE(size, ''), 0, on_hand, 0,
+                     on_hand * price FROM end_inventory)
+        GROUP BY brand, description, size),
+p AS (SELECT brand, description, size, begin_quantity, end_quantity,
+             end_quantity - begin_quantity AS quantity_change, begin_value, end_value,
+             CAST(end_value - begin_value AS DECIMAL(38,2)) AS value_change,
+             100.0 * CAST(end_value AS DOUBLE)
+               / NULLIF((SELECT CAST(SUM(end_value) AS DOUBLE) FROM a), 0) AS end_value_share
+      FROM a)
+"""
+
+PRODUCT_INVENTORY_SQL = with_loaded_tables(_PRODUCT_STOCK + "SELECT * FROM p")
+
+INVENTORY_RISK_THRESHOLDS_SQL = with_loaded_tables(_PRODUCT_STOCK + """
+SELECT quantile_cont(CAST(quantity_change AS DOUBLE), 0.01) AS quantity_change_p01,
+       quantile_cont(CAST(quantity_change AS DOUBLE), 0.99) AS quantity_change_p99,
+       quantile_cont(CAST(value_change AS DOUBLE), 0.01) AS value_change_p01,
+       quantile_cont(CAST(value_change AS DOUBLE), 0.99) AS value_change_p99,
+       quantile_cont(CAST(end_value AS DOUBLE), 0.99) AS end_value_p99
+FROM p""")
+
 # Jobs over a folder of raw exports.
 
 def _snapshots(spark, raw_dir):

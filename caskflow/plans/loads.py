@@ -4,8 +4,8 @@ Every job reads its file by header name, types and trims it, checks the
 required fields, and then either fails without touching the stored table
 (``strict``) or sets the failing rows aside with their reasons
 (``quarantine``) and replaces the tenant's rows with the rest.  The cleaned
-rows are checkpointed once to the shared checkpoint folder, so the raw file is
-read a single time and a lost executor does not force a re-read.  After the
+rows are staged once as Parquet in the shared checkpoint folder, so the raw
+file is read a single time and a lost executor does not force a re-read.  After the
 write the stored rows are audited against the staged counts."""
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from caskflow.plans.data import RetailData
 from caskflow.plans.masters import product_master, store_master, vendor_master
-from caskflow.session import ensure_checkpoint_dir
+from caskflow.operators import materialize
 from caskflow.sources import (BEGIN_INVENTORY, END_INVENTORY, PRICE_LIST, PURCHASES, REASONS,
                               SALES, VENDOR_INVOICES, SchemaError, TableStore, clean,
                               invalid_rows, missing_headers, scan_raw, valid_rows,
@@ -48,8 +48,7 @@ def _require_headers(raw: DataFrame, layout: Layout) -> None:
 
 
 def _stage(spark: SparkSession, cleaned: DataFrame) -> tuple[DataFrame, int, int]:
-    ensure_checkpoint_dir(spark)
-    staged = cleaned.checkpoint(eager=True)
+    staged = materialize(cleaned)
     counts = staged.agg(F.count_if(F.size(REASONS) == 0).alias("ok"),
                         F.count_if(F.size(REASONS) > 0).alias("bad")).first()
     return staged, int(counts["ok"]), int(counts["bad"])
@@ -159,8 +158,7 @@ def invoice_null_report(invoices: DataFrame) -> DataFrame:
 def load_vendor_invoices(spark: SparkSession, raw: DataFrame, store: TableStore,
                          business_id: int = 1, mode: str = STRICT) -> LoadResult:
     _require_headers(raw, VENDOR_INVOICES)
-    ensure_checkpoint_dir(spark)
-    staged = clean(raw, VENDOR_INVOICES, business_id).checkpoint(eager=True)
+    staged = materialize(clean(raw, VENDOR_INVOICES, business_id))
     rejected = rejected_invoices(staged)
     n_bad = rejected.count()
     if mode == STRICT and n_bad:

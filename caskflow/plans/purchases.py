@@ -131,6 +131,18 @@ SELECT store_number, q AS purchase_quantity, d AS purchase_spending, line_count,
        CAST(DENSE_RANK() OVER (ORDER BY d DESC) AS INTEGER) AS spending_rank
 FROM s""")
 
+MONTHLY_PURCHASE_TREND_SQL = with_loaded_tables("""
+, m AS (SELECT strftime(po_date, '%Y-%m') AS month, CAST(SUM(quantity) AS BIGINT) AS q,
+               CAST(SUM(dollars) AS DECIMAL(38,2)) AS d, COUNT(dollars) AS line_count
+        FROM purchases GROUP BY 1)
+SELECT month, q AS purchase_quantity, d AS purchase_spending, line_count,
+       LAG(d) OVER (ORDER BY month) AS previous_spending,
+       CAST(d - LAG(d) OVER (ORDER BY month) AS DECIMAL(38,2)) AS spending_change,
+       100.0 * CAST(d - LAG(d) OVER (ORDER BY month) AS DOUBLE)
+         / NULLIF(CAST(LAG(d) OVER (ORDER BY month) AS DOUBLE), 0) AS growth_percent,
+       d = (SELECT MAX(d) FROM m) AS is_highest, d = (SELECT MIN(d) FROM m) AS is_lowest
+FROM m""")
+
 # Jobs over a folder of raw exports.
 
 def _purchases(spark, raw_dir) -> DataFrame:

@@ -312,6 +312,19 @@ l AS (SELECT DISTINCT brand, vendor_number FROM price_list_clean)
 SELECT b.brand, b.vendor_number, b.purchase_lines, l.brand IS NOT NULL AS matched
 FROM b LEFT JOIN l ON b.brand = l.brand AND b.vendor_number = l.vendor_number""")
 
+def quarantine_reasons(cleaned: dict[str, tuple[DataFrame, object]]) -> DataFrame:
+    """Rows a quarantine-mode load would set aside, per dataset and broken rule
+    (a row breaking two rules counts under both), with the distinct rows."""
+    from caskflow.sources import with_reasons
+    parts = []
+    for dataset, (df, layout) in cleaned.items():
+        flagged = with_reasons(df, layout).where(F.size("reasons") > 0)
+        parts.append(flagged.select(F.lit(dataset).alias("dataset"),
+                                    F.explode("reasons").alias("reason"))
+                     .groupBy("dataset", "reason").agg(F.count(F.lit(1)).alias("rows")))
+    return _union(parts)
+
+
 # Jobs over a folder of raw exports.
 
 def _raw(spark, raw_dir) -> dict[str, DataFrame]:
@@ -323,16 +336,34 @@ def schema_contract_from_raw(spark, raw_dir):
     return schema_contract(_raw(spark, raw_dir))
 
 
-def required_field_audit_from_raw(spark, raw_dir, business_id: int = 1):
-    d = RetailData(spark, raw_dir, business_id)
-    cleaned = {
+def _cleaned_facts(d: RetailData) -> dict:
+    return {
         "sales": (d.cleaned("pos_sales", SALES), SALES),
         "purchases": (d.cleaned("purchase_lines", PURCHASES), PURCHASES),
         "begin_inventory": (d.cleaned("opening_stock", BEGIN_INVENTORY), BEGIN_INVENTORY),
         "end_inventory": (d.cleaned("closing_stock", END_INVENTORY), END_INVENTORY),
         "vendor_invoices": (d.cleaned("vendor_invoice", VENDOR_INVOICES), VENDOR_INVOICES),
     }
-    return required_field_audit(cleaned, business_id)
+
+
+def required_field_audit_from_raw(spark, raw_dir, business_id: int = 1):
+    return required_field_audit(_cleaned_facts(RetailData(spark, raw_dir, business_id)),
+                                business_id)
+
+
+def quarantine_reasons_from_raw(spark, raw_dir):
+    return quarantine_reasons(_cleaned_facts(RetailData(spark, raw_dir)))
+
+
+def invoice_null_report_from_raw(spark, raw_dir):
+    from caskflow.plans.loads import invoice_null_report
+    d = RetailData(spark, raw_dir)
+    return invoice_null_report(d.vendor_invoices)
+
+
+def vendor_name_conflicts_from_raw(spark, raw_dir):
+    from caskflow.plans.masters import vendor_name_conflicts
+    return vendor_name_conflicts(RetailData(spark, raw_dir).vendors)
 
 
 def unique_key_audit_from_raw(spark, raw_dir):

@@ -385,6 +385,10 @@ def recommendation_feed_from_raw(spark, raw_dir):
     return recommendation_feed(business_recommendations_from_raw(spark, raw_dir))
 
 
+def recommendation_priority_counts_from_raw(spark, raw_dir):
+    return priority_counts(recommendation_feed_from_raw(spark, raw_dir))
+
+
 def build_recommendation_feed_from_raw(spark, raw_dir):
     """Whole job: load the raw files into the table store, build the strict
     inventory mart, opportunities and recommendations, and save the feed."""

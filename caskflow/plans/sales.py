@@ -333,6 +333,30 @@ a AS (SELECT 'amount' AS list, COUNT(*) OVER () AS above_count,
       FROM sales WHERE sales_dollars > 275.88)
 SELECT * FROM q WHERE rank <= 20 UNION ALL SELECT * FROM a WHERE rank <= 20""")
 
+SALES_CONCENTRATION_SQL = with_loaded_tables("""
+, g AS (
+  SELECT 'store' AS dimension, SUM(sales_dollars) AS r FROM sales GROUP BY store_number
+  UNION ALL SELECT 'product', SUM(sales_dollars) FROM sales GROUP BY brand, description, size
+  UNION ALL SELECT 'vendor', SUM(sales_dollars) FROM sales GROUP BY vendor_number, vendor_name
+  UNION ALL SELECT 'classification', SUM(sales_dollars) FROM sales
+            WHERE classification IS NOT NULL GROUP BY classification),
+ranked AS (SELECT dimension, r, ROW_NUMBER() OVER (PARTITION BY dimension ORDER BY r DESC) AS pos
+           FROM g),
+ns AS (SELECT * FROM (VALUES ('store', 5), ('store', 10), ('store', 20), ('product', 5),
+                             ('product', 10), ('product', 20), ('product', 50), ('product', 100),
+                             ('vendor', 5), ('vendor', 10), ('vendor', 20), ('classification', 3),
+                             ('classification', 5), ('classification', 10)) t(dimension, top_n)),
+out AS (
+  SELECT ns.dimension, CAST(ns.top_n AS INTEGER) AS top_n,
+         (SELECT COUNT(*) FROM g WHERE g.dimension = ns.dimension) AS groups,
+         CAST(COALESCE((SELECT SUM(r) FROM ranked WHERE ranked.dimension = ns.dimension
+                        AND pos <= ns.top_n), 0) AS DECIMAL(38,2)) AS top_revenue,
+         (SELECT CAST(SUM(r) AS DOUBLE) FROM g WHERE g.dimension = ns.dimension) AS total
+  FROM ns)
+SELECT dimension, top_n, groups, top_revenue,
+       100.0 * CAST(top_revenue AS DOUBLE) / NULLIF(total, 0) AS share_percent
+FROM out""")
+
 # Jobs over a folder of raw exports.
 
 def _sales(spark: SparkSession, raw_dir: str) -> DataFrame:
