@@ -4,12 +4,13 @@ from caskflow.operators.aggregate import (PURCHASE_SIDE, purchase_sums, SALES_PU
                                           SALES_SIDE, Totals, align, grand_total, grand_totals,
                                           materialize, sales_against_purchases, sales_sums,
                                           summarise, with_shares)
-from caskflow.operators.quantiles import exact_quantiles, median_of
+from caskflow.operators.quantiles import (exact_quantiles, exact_quantiles_by, median_of,
+                                          medians_of)
 from caskflow.operators.ranking import concentration, rank_by, top_n
 
 __all__ = [
     "align", "grand_total", "grand_totals", "Totals", "materialize", "sales_against_purchases",
     "summarise", "with_shares",
     "sales_sums", "purchase_sums", "SALES_SIDE", "PURCHASE_SIDE", "SALES_PURCHASE_KINDS",
-    "exact_quantiles", "median_of", "concentration", "rank_by", "top_n",
+    "exact_quantiles", "exact_quantiles_by", "median_of", "medians_of", "concentration", "rank_by", "top_n",
 ]

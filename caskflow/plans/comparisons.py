@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caskflow.functions import pct, ratio, text_key
-from caskflow.operators import grand_totals, materialize, median_of, sales_against_purchases
+from caskflow.operators import grand_totals, materialize, medians_of, sales_against_purchases
 from caskflow.plans.data import RetailData
 from caskflow.plans.sql_prelude import with_loaded_tables
 from caskflow.plans.sales import PRODUCT, VENDOR, named_vendors
@@ -129,8 +129,8 @@ def quadrant(sales_median: Column, spending_median: Column) -> tuple[Column, Col
 
 def _segmentation(aligned: DataFrame, keys: list[str]) -> DataFrame:
     aligned = materialize(aligned)
-    sales_scale, purchase_scale = quadrant(median_of(aligned, "sales_revenue"),
-                                           median_of(aligned, "purchase_spending"))
+    medians = medians_of(aligned, {"r": "sales_revenue", "s": "purchase_spending"})
+    sales_scale, purchase_scale = quadrant(medians["r"], medians["s"])
     return aligned.select(*keys, *SUMS, _gap("quantity_gap"), *_shares(aligned),
                           F.concat(sales_scale, F.lit(" / "), purchase_scale).alias("segment"))
 
@@ -146,8 +146,8 @@ def product_segmentation(sales: DataFrame, purchases: DataFrame) -> DataFrame:
 
 def vendor_segmentation(sales: DataFrame, purchases: DataFrame) -> DataFrame:
     compared = materialize(vendor_sales_vs_purchase(sales, purchases).drop("asp", "unit_cost"))
-    sales_scale, purchase_scale = quadrant(median_of(compared, "sales_revenue"),
-                                           median_of(compared, "purchase_spending"))
+    medians = medians_of(compared, {"r": "sales_revenue", "s": "purchase_spending"})
+    sales_scale, purchase_scale = quadrant(medians["r"], medians["s"])
     balance = (F.when(F.col("quantity_ratio").isNull(), "No Purchase Data")
                .when(F.col("quantity_ratio") > 1, "Sales > Purchases")
                .when(F.col("quantity_ratio") < 1, "Sales < Purchases")

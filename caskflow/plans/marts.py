@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from caskflow.functions import (LOOSE, money_sum, pct, qty_sum, ratio, ratio_or_zero,
                                 with_product_key)
-from caskflow.operators import grand_totals, materialize, median_of, sales_against_purchases
+from caskflow.operators import grand_totals, materialize, medians_of, sales_against_purchases
 from caskflow.plans.comparisons import quadrant
 from caskflow.plans.data import RetailData
 from caskflow.plans.sql_prelude import with_loaded_tables
@@ -92,8 +92,8 @@ def _contributions(aligned: DataFrame) -> list[Column]:
 
 def _intelligence(aligned: DataFrame, keys: list[str], segment: str) -> DataFrame:
     aligned = materialize(aligned)
-    sales_scale, purchase_scale = quadrant(median_of(aligned, "sales_revenue"),
-                                           median_of(aligned, "purchase_spending"))
+    medians = medians_of(aligned, {"r": "sales_revenue", "s": "purchase_spending"})
+    sales_scale, purchase_scale = quadrant(medians["r"], medians["s"])
     balance = F.col("purchase_quantity") - F.col("sales_quantity")
     return aligned.select(
         *keys, *SUMS, *_contributions(aligned), _balance(),
@@ -222,8 +222,8 @@ def product_intelligence(master: DataFrame, sales: DataFrame, purchases: DataFra
     facts = materialize(keyed_product_facts(master, sales, purchases, begin, end, LOOSE)
                         .drop("_attribute_source", "begin_inventory_present",
                               "end_inventory_present"))
-    sales_scale, purchase_scale = quadrant(median_of(facts, "sales_revenue"),
-                                           median_of(facts, "purchase_spending"))
+    medians = medians_of(facts, {"r": "sales_revenue", "s": "purchase_spending"})
+    sales_scale, purchase_scale = quadrant(medians["r"], medians["s"])
     balance = F.col("purchase_quantity") - F.col("sales_quantity")
     qty_change = F.col("end_inventory_quantity") - F.col("begin_inventory_quantity")
     value_change = F.col("end_inventory_value") - F.col("begin_inventory_value")

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caskflow.functions import STRICT, pct, ratio
-from caskflow.operators import materialize, median_of
+from caskflow.operators import materialize, medians_of
 from caskflow.plans.comparisons import quadrant
 from caskflow.plans.data import RetailData
 from caskflow.plans.sql_prelude import STRICT_FACTS_SQL, with_loaded_tables
@@ -170,8 +170,9 @@ def opportunity_recommendations(risk: DataFrame) -> DataFrame:
     """Opportunity and recommendation labels per strict key from the risk view.
     Revenue median over all rows, stock median over rows in the closing count."""
     risk = materialize(risk)
-    revenue_median = median_of(risk, "sales_revenue")
-    stock_median = median_of(risk.where(F.col("in_end")), "end_value")
+    medians = medians_of(risk, {"revenue": "sales_revenue",
+                                "stock": F.when(F.col("in_end"), F.col("end_value"))})
+    revenue_median, stock_median = medians["revenue"], medians["stock"]
     conds = _rule_conditions(revenue_median, stock_median, F.col("sales_quantity"),
                              F.col("sales_revenue"), F.col("purchase_quantity"), F.col("in_begin"),
                              F.col("in_end"), F.col("end_value"), F.col("quantity_change"),
@@ -189,10 +190,12 @@ def business_opportunities(mart: DataFrame) -> DataFrame:
     in_end, in_begin = F.col("end_inventory_present"), F.col("begin_inventory_present")
     sq, pq = F.col("sales_quantity"), F.col("purchase_quantity")
     end_value = F.col("end_inventory_value")
-    revenue_median = median_of(mart, "sales_revenue")
-    quantity_median = median_of(mart, "sales_quantity")
-    stock_median = median_of(mart.where(in_end), "end_inventory_value")
-    sales_scale, purchase_scale = quadrant(revenue_median, median_of(mart, "purchase_spending"))
+    medians = medians_of(mart, {"revenue": "sales_revenue", "quantity": "sales_quantity",
+                                "stock": F.when(in_end, F.col("end_inventory_value")),
+                                "spending": "purchase_spending"})
+    revenue_median, quantity_median = medians["revenue"], medians["quantity"]
+    stock_median = medians["stock"]
+    sales_scale, purchase_scale = quadrant(revenue_median, medians["spending"])
     balance = F.col("quantity_balance")
     change = F.col("inventory_quantity_change")
     conds = _rule_conditions(revenue_median, stock_median, sq, F.col("sales_revenue"), pq,
