@@ -161,6 +161,40 @@ SELECT brand, description, size, {loose_key_sql('brand', 'description', 'size')}
        {strict_key_sql('brand', 'description', 'size')} AS strict_key
 FROM spellings""")
 
+EXACT_PRODUCT_MATCH_SQL = with_loaded_tables("""
+, m AS (SELECT DISTINCT COALESCE(CAST(brand AS VARCHAR), '<NULL>') || '|' || COALESCE(description, '<NULL>')
+                        || '|' || COALESCE(size, '<NULL>') AS k FROM price_list_clean),
+s AS (SELECT 'sales' AS source, COALESCE(CAST(brand AS VARCHAR), '<NULL>') || '|'
+             || COALESCE(description, '<NULL>') || '|' || COALESCE(size, '<NULL>') AS k FROM sales
+      UNION SELECT 'purchases', COALESCE(CAST(brand AS VARCHAR), '<NULL>') || '|'
+             || COALESCE(description, '<NULL>') || '|' || COALESCE(size, '<NULL>') FROM purchases)
+SELECT src.source, (SELECT COUNT(*) FROM m) AS master_keys,
+       (SELECT COUNT(*) FROM s WHERE s.source = src.source) AS source_keys,
+       (SELECT COUNT(*) FROM s WHERE s.source = src.source AND k IN (SELECT k FROM m)) AS matched,
+       (SELECT COUNT(*) FROM s WHERE s.source = src.source AND k NOT IN (SELECT k FROM m))
+         AS source_only,
+       (SELECT COUNT(*) FROM m WHERE k NOT IN (SELECT k FROM s WHERE s.source = src.source))
+         AS master_only
+FROM (VALUES ('sales'), ('purchases')) src(source)""")
+
+MASTER_MISSING_KEYS_SQL = with_loaded_tables("""
+SELECT DISTINCT brand, description, size, brand IS NULL AS missing_brand,
+       description IS NULL AS missing_description, size IS NULL AS missing_size
+FROM price_list_clean WHERE brand IS NULL OR description IS NULL OR size IS NULL""")
+
+INCOMPLETE_SOURCE_PRODUCTS_SQL = with_loaded_tables("""
+, t AS (SELECT 'sales' AS source, brand, description, size, sales_quantity AS q,
+               CAST(sales_dollars AS DECIMAL(38,2)) AS v FROM sales
+        UNION ALL SELECT 'purchases', brand, description, size, quantity, dollars FROM purchases
+        UNION ALL SELECT 'begin_inventory', brand, description, size, on_hand, on_hand * price
+                  FROM begin_inventory
+        UNION ALL SELECT 'end_inventory', brand, description, size, on_hand, on_hand * price
+                  FROM end_inventory)
+SELECT source, brand, description, size, COUNT(*) AS row_count,
+       CAST(COALESCE(SUM(q), 0) AS BIGINT) AS quantity, CAST(COALESCE(SUM(v), 0) AS DECIMAL(38,2)) AS value
+FROM t WHERE brand IS NULL OR description IS NULL OR size IS NULL
+GROUP BY source, brand, description, size""")
+
 # Jobs over a folder of raw exports.
 
 def _fact_sources(data: RetailData) -> dict[str, DataFrame]:

@@ -228,6 +228,43 @@ SELECT quantile_cont(CAST(quantity_change AS DOUBLE), 0.01) AS quantity_change_p
        quantile_cont(CAST(end_value AS DOUBLE), 0.99) AS end_value_p99
 FROM p""")
 
+_ITEMS = """
+, items AS (
+  SELECT COALESCE(e.inventory_id, b.inventory_id) AS inventory_id,
+         CASE WHEN e.inventory_id IS NOT NULL THEN e.store_number ELSE b.store_number END AS store_number,
+         CASE WHEN e.inventory_id IS NOT NULL THEN e.brand ELSE b.brand END AS brand,
+         CASE WHEN e.inventory_id IS NOT NULL THEN e.description ELSE b.description END AS description,
+         CASE WHEN e.inventory_id IS NOT NULL THEN e.size ELSE b.size END AS size,
+         COALESCE(b.on_hand, 0) AS bq, COALESCE(e.on_hand, 0) AS eq,
+         CAST(COALESCE(b.on_hand * b.price, 0) AS DECIMAL(38,2)) AS bv,
+         CAST(COALESCE(e.on_hand * e.price, 0) AS DECIMAL(38,2)) AS ev
+  FROM begin_inventory b FULL OUTER JOIN end_inventory e ON b.inventory_id = e.inventory_id),
+keyed AS (
+  SELECT 'store' AS level, COALESCE(CAST(store_number AS VARCHAR), '<NULL>') AS group_key, * FROM items
+  UNION ALL
+  SELECT 'product', COALESCE(CAST(brand AS VARCHAR), '<NULL>') || '|' || COALESCE(description, '<NULL>')
+         || '|' || COALESCE(size, '<NULL>'), * FROM items)
+"""
+
+INVENTORY_QUANTITY_CHANGE_SQL = with_loaded_tables(_ITEMS + """
+SELECT level, group_key, COUNT(*) AS items, CAST(SUM(bq) AS BIGINT) AS begin_quantity,
+       CAST(SUM(eq) AS BIGINT) AS end_quantity, CAST(SUM(eq - bq) AS BIGINT) AS quantity_change,
+       COUNT(*) FILTER (WHERE eq - bq > 0) AS increased_items,
+       COUNT(*) FILTER (WHERE eq - bq < 0) AS decreased_items,
+       COUNT(*) FILTER (WHERE eq - bq = 0) AS unchanged_items
+FROM keyed GROUP BY level, group_key""")
+
+INVENTORY_VALUE_ANALYSIS_SQL = with_loaded_tables(_ITEMS + """
+, all_levels AS (SELECT * FROM keyed UNION ALL SELECT 'all', 'all', * FROM items)
+SELECT level, group_key, COUNT(*) AS items, CAST(SUM(bv) AS DECIMAL(38,2)) AS begin_value,
+       CAST(SUM(ev) AS DECIMAL(38,2)) AS end_value, CAST(SUM(ev - bv) AS DECIMAL(38,2)) AS value_change,
+       COALESCE(100.0 * CAST(SUM(ev - bv) AS DOUBLE) / NULLIF(CAST(SUM(bv) AS DOUBLE), 0), 0)
+         AS growth_percent,
+       COUNT(*) FILTER (WHERE ev - bv > 0) AS value_increased_items,
+       COUNT(*) FILTER (WHERE ev - bv < 0) AS value_decreased_items,
+       COUNT(*) FILTER (WHERE ev - bv = 0) AS unchanged_items
+FROM all_levels GROUP BY level, group_key""")
+
 # Jobs over a folder of raw exports.
 
 def _snapshots(spark, raw_dir):

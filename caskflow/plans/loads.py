@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caskflow.plans.data import RetailData
+from caskflow.plans.sql_prelude import with_loaded_tables
 from caskflow.plans.masters import product_master, store_master, vendor_master
 from caskflow.operators import materialize
 from caskflow.sources import (BEGIN_INVENTORY, END_INVENTORY, PRICE_LIST, PURCHASES, REASONS,
@@ -225,7 +226,32 @@ def upload_sales(spark: SparkSession, raw: DataFrame, store: TableStore, busines
                                  "total_rows long")
 
 
-# Jobs over a folder of raw exports, storing into the shared table store.
+# Reference SQL (DuckDB) for the invoice load and the masters.
+LOAD_VENDOR_INVOICES_SQL = with_loaded_tables("SELECT * FROM vendor_invoices")
+
+BUILD_PRODUCT_MASTER_SQL = with_loaded_tables("""
+SELECT 1::BIGINT AS business_id, brand, description, size,
+       first(volume ORDER BY volume ASC NULLS LAST, classification ASC NULLS LAST) AS volume,
+       first(classification ORDER BY volume ASC NULLS LAST, classification ASC NULLS LAST)
+         AS classification
+FROM price_list_clean GROUP BY brand, description, size""")
+
+BUILD_STORE_MASTER_SQL = with_loaded_tables("""
+, c AS (SELECT store_number, CASE WHEN trim(city) IN ('', 'nan', 'None') THEN NULL
+                                  ELSE trim(city) END AS city
+        FROM (SELECT store_number, city FROM begin_inventory
+              UNION ALL SELECT store_number, city FROM end_inventory)
+        WHERE store_number IS NOT NULL)
+SELECT 1::BIGINT AS business_id, store_number, MIN(city) AS city FROM c GROUP BY store_number""")
+
+BUILD_VENDOR_MASTER_SQL = with_loaded_tables("""
+SELECT DISTINCT 1::BIGINT AS business_id, vendor_number, vendor_name FROM (
+  SELECT vendor_number, vendor_name FROM purchases
+  UNION ALL SELECT vendor_number, vendor_name FROM vendor_invoices
+  UNION ALL SELECT vendor_number, vendor_name FROM price_list_clean)
+WHERE vendor_number IS NOT NULL AND vendor_name IS NOT NULL""")
+
+# Jobs over a folder of raw exports. They store into the shared table store.
 
 def load_sales_from_raw(spark: SparkSession, raw_dir: str, business_id: int = 1) -> DataFrame:
     data = RetailData(spark, raw_dir, business_id)

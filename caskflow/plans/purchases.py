@@ -143,6 +143,23 @@ SELECT month, q AS purchase_quantity, d AS purchase_spending, line_count,
        d = (SELECT MAX(d) FROM m) AS is_highest, d = (SELECT MIN(d) FROM m) AS is_lowest
 FROM m""")
 
+PURCHASE_PRICE_ANALYSIS_SQL = with_loaded_tables("""
+, v AS (SELECT vendor_number, vendor_name,
+               SUM(CASE WHEN purchase_price IS NOT NULL AND quantity IS NOT NULL
+                        THEN purchase_price * quantity END) AS pv,
+               SUM(CASE WHEN purchase_price IS NOT NULL AND quantity IS NOT NULL
+                        THEN quantity END) AS pu,
+               COUNT(dollars) AS line_count, COUNT(DISTINCT description) AS distinct_descriptions,
+               CAST(SUM(dollars) AS DECIMAL(38,2)) AS purchase_spending
+        FROM purchases GROUP BY 1, 2)
+SELECT vendor_number, vendor_name, CAST(pv AS DOUBLE) / NULLIF(CAST(pu AS DOUBLE), 0) AS weighted_price,
+       (SELECT CAST(SUM(pv) AS DOUBLE) / NULLIF(CAST(SUM(pu) AS DOUBLE), 0) FROM v)
+         AS overall_weighted_price,
+       line_count, distinct_descriptions, purchase_spending,
+       100.0 * CAST(purchase_spending AS DOUBLE)
+         / NULLIF((SELECT CAST(SUM(purchase_spending) AS DOUBLE) FROM v), 0) AS spending_share
+FROM v""")
+
 # Jobs over a folder of raw exports.
 
 def _purchases(spark, raw_dir) -> DataFrame:

@@ -325,6 +325,19 @@ def quarantine_reasons(cleaned: dict[str, tuple[DataFrame, object]]) -> DataFram
     return _union(parts)
 
 
+KEY_OVERLAP_SQL = with_loaded_tables("""
+, k AS (
+  SELECT 'inventory_id' AS comparison, inventory_id AS key, 1 AS side FROM begin_inventory
+  UNION ALL SELECT 'inventory_id', inventory_id, 2 FROM end_inventory
+  UNION ALL SELECT 'po_number', CAST(po_number AS VARCHAR), 1 FROM purchases
+  UNION ALL SELECT 'po_number', CAST(po_number AS VARCHAR), 2 FROM vendor_invoices),
+p AS (SELECT comparison, key, bool_or(side = 1) AS l, bool_or(side = 2) AS r
+      FROM k WHERE key IS NOT NULL GROUP BY 1, 2)
+SELECT comparison, COUNT(*) FILTER (WHERE l) AS left_keys, COUNT(*) FILTER (WHERE r) AS right_keys,
+       COUNT(*) FILTER (WHERE l AND r) AS shared_keys, COUNT(*) FILTER (WHERE l AND NOT r) AS left_only,
+       COUNT(*) FILTER (WHERE r AND NOT l) AS right_only
+FROM p GROUP BY comparison""")
+
 # Jobs over a folder of raw exports.
 
 def _raw(spark, raw_dir) -> dict[str, DataFrame]:

@@ -357,6 +357,31 @@ SELECT dimension, top_n, groups, top_revenue,
        100.0 * CAST(top_revenue AS DOUBLE) / NULLIF(total, 0) AS share_percent
 FROM out""")
 
+SALES_BY_CITY_SQL = with_loaded_tables("""
+, c AS (SELECT store_number, CASE WHEN trim(city) IN ('', 'nan', 'None') THEN NULL
+                                  ELSE trim(city) END AS city
+        FROM (SELECT store_number, city FROM begin_inventory
+              UNION ALL SELECT store_number, city FROM end_inventory)),
+stores AS (SELECT store_number, MIN(city) AS city FROM c GROUP BY store_number)
+SELECT st.city, CAST(SUM(s.sales_quantity) AS BIGINT) AS sales_quantity,
+       CAST(SUM(s.sales_dollars) AS DECIMAL(38,2)) AS sales_revenue,
+       COUNT(DISTINCT s.store_number) AS store_count
+FROM sales s LEFT JOIN stores st ON s.store_number = st.store_number
+GROUP BY st.city""")
+
+MONTHLY_SEASONALITY_SQL = with_loaded_tables("""
+, m AS (SELECT CAST(month(sales_date) AS INTEGER) AS month_number, monthname(sales_date) AS month_name,
+               CAST(SUM(sales_quantity) AS BIGINT) AS q, CAST(SUM(sales_dollars) AS DECIMAL(38,2)) AS r
+        FROM sales GROUP BY 1, 2),
+t AS (SELECT CAST(SUM(r) AS DOUBLE) AS tr, CAST(SUM(q) AS DOUBLE) AS tq,
+             AVG(CAST(r AS DOUBLE)) AS mean FROM m)
+SELECT month_number, month_name, q AS sales_quantity, r AS sales_revenue,
+       100.0 * CAST(r AS DOUBLE) / NULLIF((SELECT tr FROM t), 0) AS revenue_share,
+       100.0 * CAST(q AS DOUBLE) / NULLIF((SELECT tq FROM t), 0) AS quantity_share,
+       100.0 * (CAST(r AS DOUBLE) - (SELECT mean FROM t)) / NULLIF((SELECT mean FROM t), 0)
+         AS percent_vs_mean
+FROM m""")
+
 # Jobs over a folder of raw exports.
 
 def _sales(spark: SparkSession, raw_dir: str) -> DataFrame:

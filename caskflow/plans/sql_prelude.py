@@ -66,6 +66,19 @@ purchases AS (
 ),
 begin_inventory AS ({_stock('opening_stock', 'startDate')}),
 end_inventory AS ({_stock('closing_stock', 'endDate')}),
+invoice_rows AS (
+  SELECT DISTINCT 1::BIGINT AS business_id, VendorNumber AS vendor_number,
+         trim(VendorName) AS vendor_name, {_date('InvoiceDate')} AS invoice_date,
+         PONumber AS po_number, {_date('PODate')} AS po_date, {_date('PayDate')} AS pay_date,
+         Quantity AS quantity, {_money('Dollars')} AS dollars, {_money('Freight')} AS freight,
+         trim(Approval) AS approval
+  FROM vendor_invoice
+),
+vendor_invoices AS (
+  SELECT * FROM invoice_rows WHERE po_number IN (
+    SELECT po_number FROM invoice_rows WHERE po_number IS NOT NULL
+    GROUP BY po_number HAVING COUNT(*) = 1)
+),
 price_list_clean AS (
   SELECT Brand AS brand, trim(Description) AS description, {_money('Price')} AS price,
          trim(Size) AS size, trim(Volume) AS volume, trim(Classification) AS classification,
