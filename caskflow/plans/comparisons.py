@@ -286,6 +286,93 @@ SELECT vendor_number, vendor_name, sales_quantity, sales_revenue, purchase_quant
          AS balance_label
 FROM r""")
 
+PRODUCT_PURCHASE_VS_SALES_SQL = with_loaded_tables("""
+, a AS (SELECT brand, description, size, CAST(SUM(sq) AS BIGINT) AS sales_quantity,
+               CAST(SUM(sr) AS DECIMAL(38,2)) AS sales_revenue,
+               CAST(SUM(pq) AS BIGINT) AS purchase_quantity,
+               CAST(SUM(ps) AS DECIMAL(38,2)) AS purchase_spending
+        FROM (SELECT brand, description, size, sales_quantity AS sq, sales_dollars AS sr, 0 AS pq,
+                     CAST(0 AS DECIMAL(18,2)) AS ps FROM sales 
+              UNION ALL
+              SELECT brand, description, size, 0, CAST(0 AS DECIMAL(18,2)), quantity, dollars FROM purchases )
+        GROUP BY brand, description, size)
+
+SELECT brand, description, size, sales_quantity, sales_revenue, purchase_quantity, purchase_spending,
+       sales_quantity - purchase_quantity AS quantity_difference,
+       CAST(sales_quantity AS DOUBLE) / NULLIF(CAST(purchase_quantity AS DOUBLE), 0) AS quantity_ratio,
+       CAST(sales_revenue AS DOUBLE) / NULLIF(CAST(purchase_spending AS DOUBLE), 0) AS value_ratio,
+       100.0 * CAST(sales_revenue AS DOUBLE)
+         / NULLIF((SELECT CAST(SUM(sales_revenue) AS DOUBLE) FROM a), 0) AS sales_share,
+       100.0 * CAST(purchase_spending AS DOUBLE)
+         / NULLIF((SELECT CAST(SUM(purchase_spending) AS DOUBLE) FROM a), 0) AS purchase_share
+FROM a""")
+
+PURCHASE_VS_SALES_VALUE_SQL = with_loaded_tables("""
+, a AS (SELECT vendor_number, vendor_name, CAST(SUM(sq) AS BIGINT) AS sales_quantity,
+               CAST(SUM(sr) AS DECIMAL(38,2)) AS sales_revenue,
+               CAST(SUM(pq) AS BIGINT) AS purchase_quantity,
+               CAST(SUM(ps) AS DECIMAL(38,2)) AS purchase_spending
+        FROM (SELECT vendor_number, vendor_name, sales_quantity AS sq, sales_dollars AS sr, 0 AS pq,
+                     CAST(0 AS DECIMAL(18,2)) AS ps FROM sales 
+              UNION ALL
+              SELECT vendor_number, vendor_name, 0, CAST(0 AS DECIMAL(18,2)), quantity, dollars FROM purchases )
+        GROUP BY vendor_number, vendor_name)
+
+, u AS (SELECT *, CAST(purchase_spending AS DOUBLE) / NULLIF(CAST(purchase_quantity AS DOUBLE), 0)
+                    AS unit_cost,
+               CAST(sales_revenue AS DOUBLE) / NULLIF(CAST(sales_quantity AS DOUBLE), 0) AS unit_value
+        FROM a)
+SELECT vendor_number, vendor_name, sales_quantity, sales_revenue, purchase_quantity,
+       purchase_spending, unit_cost, unit_value,
+       CASE WHEN unit_cost IS NOT NULL AND unit_value IS NOT NULL AND unit_cost <> 0
+            THEN unit_value - unit_cost END AS value_difference,
+       CASE WHEN unit_cost IS NOT NULL AND unit_value IS NOT NULL AND unit_cost <> 0
+            THEN unit_value / unit_cost END AS value_ratio
+FROM u""")
+
+CLASSIFICATION_SALES_VS_PURCHASE_SQL = with_loaded_tables("""
+, a AS (SELECT classification, CAST(SUM(sq) AS BIGINT) AS sales_quantity,
+               CAST(SUM(sr) AS DECIMAL(38,2)) AS sales_revenue,
+               CAST(SUM(pq) AS BIGINT) AS purchase_quantity,
+               CAST(SUM(ps) AS DECIMAL(38,2)) AS purchase_spending
+        FROM (SELECT classification, sales_quantity AS sq, sales_dollars AS sr, 0 AS pq,
+                     CAST(0 AS DECIMAL(18,2)) AS ps FROM sales WHERE classification IS NOT NULL
+              UNION ALL
+              SELECT classification, 0, CAST(0 AS DECIMAL(18,2)), quantity, dollars FROM purchases WHERE classification IS NOT NULL)
+        GROUP BY classification)
+
+, c AS (SELECT classification, sales_quantity, sales_revenue, purchase_quantity, purchase_spending,
+               sales_quantity - purchase_quantity AS quantity_gap,
+               CAST(sales_quantity AS DOUBLE) / NULLIF(CAST(purchase_quantity AS DOUBLE), 0) AS quantity_ratio,
+       CAST(sales_revenue AS DOUBLE) / NULLIF(CAST(purchase_spending AS DOUBLE), 0) AS value_ratio,
+       100.0 * CAST(sales_revenue AS DOUBLE)
+         / NULLIF((SELECT CAST(SUM(sales_revenue) AS DOUBLE) FROM a), 0) AS sales_share,
+       100.0 * CAST(purchase_spending AS DOUBLE)
+         / NULLIF((SELECT CAST(SUM(purchase_spending) AS DOUBLE) FROM a), 0) AS purchase_share
+        FROM a)
+SELECT *, sales_share - purchase_share AS share_difference,
+       CASE WHEN quantity_gap > 0 THEN 'positive' WHEN quantity_gap < 0 THEN 'negative'
+            ELSE 'zero' END AS gap_sign
+FROM c""")
+
+MONTHLY_PURCHASE_VS_SALES_SQL = with_loaded_tables("""
+, a AS (SELECT month, CAST(SUM(sq) AS BIGINT) AS sales_quantity,
+               CAST(SUM(sr) AS DECIMAL(38,2)) AS sales_revenue,
+               CAST(SUM(pq) AS BIGINT) AS purchase_quantity,
+               CAST(SUM(ps) AS DECIMAL(38,2)) AS purchase_spending
+        FROM (SELECT strftime(sales_date, '%Y-%m') AS month, sales_quantity AS sq, sales_dollars AS sr, 0 AS pq,
+                     CAST(0 AS DECIMAL(18,2)) AS ps FROM sales 
+              UNION ALL
+              SELECT strftime(po_date, '%Y-%m') AS month, 0, CAST(0 AS DECIMAL(18,2)), quantity, dollars FROM purchases )
+        GROUP BY month)
+
+SELECT month, sales_quantity, sales_revenue, purchase_quantity, purchase_spending,
+       sales_quantity - purchase_quantity AS quantity_difference,
+       CAST(sales_revenue - purchase_spending AS DECIMAL(38,2)) AS amount_difference,
+       CAST(sales_quantity AS DOUBLE) / NULLIF(CAST(purchase_quantity AS DOUBLE), 0) AS quantity_ratio,
+       CAST(sales_revenue AS DOUBLE) / NULLIF(CAST(purchase_spending AS DOUBLE), 0) AS amount_ratio
+FROM a""")
+
 # Jobs over a folder of raw exports.
 
 def _sides(spark, raw_dir):

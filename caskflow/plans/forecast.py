@@ -108,6 +108,38 @@ SELECT store_number, date, strftime(date, '%B %Y') AS forecast_month,
        intercept + slope * (n + k) AS forecast_sales_revenue, slope, intercept
 FROM d""")
 
+_TREND = """
+, m AS (SELECT strftime(sales_date, '%Y-%m') AS month, SUM(sales_dollars) AS r FROM sales GROUP BY 1),
+p AS (SELECT month, CAST(ROW_NUMBER() OVER (ORDER BY month) AS INTEGER) AS position,
+             CAST(r AS DOUBLE) AS sales_revenue FROM m),
+f AS (SELECT COALESCE(regr_slope(sales_revenue, position), 0) AS slope,
+             COALESCE(regr_intercept(sales_revenue, position), AVG(sales_revenue)) AS intercept,
+             COUNT(*) AS n, MAX(month) AS last_month FROM p),
+fit AS (SELECT month, position, sales_revenue, intercept + slope * position AS fitted_revenue,
+               slope, intercept FROM p, f)
+"""
+
+SALES_TREND_FIT_SQL = with_loaded_tables(_TREND + "SELECT * FROM fit")
+
+SALES_TREND_METRICS_SQL = with_loaded_tables(_TREND + """
+, e AS (SELECT sales_revenue - fitted_revenue AS err, sales_revenue,
+               (SELECT AVG(sales_revenue) FROM fit) AS mean FROM fit)
+SELECT COUNT(*) AS months,
+       CASE WHEN SUM((sales_revenue - mean) ^ 2) <> 0
+            THEN 1 - SUM(err * err) / SUM((sales_revenue - mean) ^ 2) END AS r2,
+       AVG(ABS(err)) AS mae, SQRT(AVG(err * err)) AS rmse
+FROM e""")
+
+SALES_FORECAST_SQL = with_loaded_tables(_TREND + """
+, k AS (SELECT range AS k FROM range(1, 4)),
+d AS (SELECT f.*, k.k, CAST(CAST(last_month || '-01' AS DATE) + to_months(CAST(k.k AS INTEGER))
+                          AS DATE) AS date FROM f, k)
+SELECT date, strftime(date, '%B %Y') AS forecast_month,
+       intercept + slope * (n + k) AS forecast_sales_revenue
+FROM d""")
+
+BUILD_SALES_FORECAST_SQL = SALES_FORECAST_SQL
+
 # Jobs over a folder of raw exports.
 
 def _fit(spark, raw_dir) -> DataFrame:

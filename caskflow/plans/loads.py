@@ -251,6 +251,21 @@ SELECT DISTINCT 1::BIGINT AS business_id, vendor_number, vendor_name FROM (
   UNION ALL SELECT vendor_number, vendor_name FROM price_list_clean)
 WHERE vendor_number IS NOT NULL AND vendor_name IS NOT NULL""")
 
+LOAD_SALES_SQL = with_loaded_tables("SELECT * FROM sales")
+
+LOAD_PURCHASES_SQL = with_loaded_tables("SELECT * FROM purchases")
+
+LOAD_INVENTORY_SNAPSHOTS_SQL = with_loaded_tables("""
+SELECT business_id, 'begin' AS snapshot, inventory_id, store_number, city, brand, description, size,
+       on_hand, price, snapshot_date FROM begin_inventory
+UNION ALL
+SELECT business_id, 'end', inventory_id, store_number, city, brand, description, size, on_hand,
+       price, snapshot_date FROM end_inventory""")
+
+LOAD_PRICE_LIST_SQL = with_loaded_tables("SELECT * FROM price_list_clean")
+
+SCAN_SALES_RANGE_SQL = with_loaded_tables("SELECT * FROM sales")
+
 # Jobs over a folder of raw exports. They store into the shared table store.
 
 def load_sales_from_raw(spark: SparkSession, raw_dir: str, business_id: int = 1) -> DataFrame:

@@ -301,6 +301,109 @@ SELECT (SELECT CAST(COALESCE(SUM(sales_dollars), 0) AS DECIMAL(38,2)) FROM sales
        (SELECT CAST(COALESCE(SUM(on_hand), 0) AS BIGINT) FROM begin_inventory) AS begin_quantity,
        (SELECT CAST(COALESCE(SUM(on_hand), 0) AS BIGINT) FROM end_inventory) AS end_quantity""")
 
+VENDOR_STORE_INTELLIGENCE_SQL = with_loaded_tables("""
+, a AS (SELECT store_number, vendor_number, vendor_name, CAST(SUM(sq) AS BIGINT) AS sales_quantity,
+               CAST(SUM(sr) AS DECIMAL(38,2)) AS sales_revenue,
+               CAST(SUM(pq) AS BIGINT) AS purchase_quantity,
+               CAST(SUM(ps) AS DECIMAL(38,2)) AS purchase_spending
+        FROM (SELECT store_number, vendor_number, vendor_name, sales_quantity AS sq, sales_dollars AS sr, 0 AS pq,
+                     CAST(0 AS DECIMAL(18,2)) AS ps FROM sales 
+              UNION ALL
+              SELECT store_number, vendor_number, vendor_name, 0, CAST(0 AS DECIMAL(18,2)), quantity, dollars FROM purchases )
+        GROUP BY store_number, vendor_number, vendor_name)
+
+SELECT store_number, vendor_number, vendor_name, sales_quantity, sales_revenue, purchase_quantity, purchase_spending,
+       purchase_quantity - sales_quantity AS quantity_balance,
+       CAST(sales_revenue - purchase_spending AS DECIMAL(38,2)) AS revenue_minus_spending,
+       COALESCE(CAST(sales_revenue AS DOUBLE) / NULLIF(CAST(purchase_spending AS DOUBLE), 0), 0)
+         AS sales_purchase_value_ratio,
+       COALESCE(100.0 * CAST(sales_revenue AS DOUBLE)
+         / NULLIF((SELECT CAST(SUM(sales_revenue) AS DOUBLE) FROM a), 0), 0) AS sales_contribution_percent,
+       COALESCE(100.0 * CAST(purchase_spending AS DOUBLE)
+         / NULLIF((SELECT CAST(SUM(purchase_spending) AS DOUBLE) FROM a), 0), 0)
+         AS purchase_contribution_percent,
+       COALESCE(100.0 * CAST(purchase_quantity - sales_quantity AS DOUBLE)
+         / NULLIF(CAST(purchase_quantity AS DOUBLE), 0), 0) AS quantity_balance_percent,
+       CASE WHEN purchase_quantity = 0 AND sales_quantity > 0 THEN 'Sales Without Purchase'
+            WHEN sales_quantity = 0 AND purchase_quantity > 0 THEN 'Purchase Without Sales'
+            WHEN purchase_quantity - sales_quantity < 0 THEN 'Sales Exceed Purchases'
+            WHEN purchase_quantity - sales_quantity > 0 THEN 'Purchases Exceed Sales'
+            ELSE 'Balanced Activity' END AS cross_signal
+FROM a""")
+
+STORE_PRODUCT_INTELLIGENCE_SQL = with_loaded_tables("""
+, a AS (SELECT store_number, brand, description, size, CAST(SUM(sq) AS BIGINT) AS sales_quantity,
+               CAST(SUM(sr) AS DECIMAL(38,2)) AS sales_revenue,
+               CAST(SUM(pq) AS BIGINT) AS purchase_quantity,
+               CAST(SUM(ps) AS DECIMAL(38,2)) AS purchase_spending
+        FROM (SELECT store_number, brand, description, size, sales_quantity AS sq, sales_dollars AS sr, 0 AS pq,
+                     CAST(0 AS DECIMAL(18,2)) AS ps FROM sales 
+              UNION ALL
+              SELECT store_number, brand, description, size, 0, CAST(0 AS DECIMAL(18,2)), quantity, dollars FROM purchases )
+        GROUP BY store_number, brand, description, size)
+
+SELECT store_number, brand, description, size, sales_quantity, sales_revenue, purchase_quantity, purchase_spending,
+       purchase_quantity - sales_quantity AS quantity_balance,
+       CAST(sales_revenue - purchase_spending AS DECIMAL(38,2)) AS revenue_minus_spending,
+       COALESCE(CAST(sales_revenue AS DOUBLE) / NULLIF(CAST(purchase_spending AS DOUBLE), 0), 0)
+         AS sales_purchase_value_ratio,
+       CASE WHEN purchase_quantity = 0 AND sales_quantity > 0 THEN 'Sales Without Purchase'
+            WHEN sales_quantity = 0 AND purchase_quantity > 0 THEN 'Purchase Without Sales'
+            WHEN purchase_quantity - sales_quantity < 0 THEN 'Sales Exceed Purchases'
+            WHEN purchase_quantity - sales_quantity > 0 THEN 'Purchases Exceed Sales'
+            ELSE 'Balanced Activity' END AS cross_signal
+FROM a""")
+
+VENDOR_PRODUCT_INTELLIGENCE_SQL = with_loaded_tables("""
+, a AS (SELECT vendor_number, vendor_name, brand, description, size, CAST(SUM(sq) AS BIGINT) AS sales_quantity,
+               CAST(SUM(sr) AS DECIMAL(38,2)) AS sales_revenue,
+               CAST(SUM(pq) AS BIGINT) AS purchase_quantity,
+               CAST(SUM(ps) AS DECIMAL(38,2)) AS purchase_spending
+        FROM (SELECT vendor_number, vendor_name, brand, description, size, sales_quantity AS sq, sales_dollars AS sr, 0 AS pq,
+                     CAST(0 AS DECIMAL(18,2)) AS ps FROM sales 
+              UNION ALL
+              SELECT vendor_number, vendor_name, brand, description, size, 0, CAST(0 AS DECIMAL(18,2)), quantity, dollars FROM purchases )
+        GROUP BY vendor_number, vendor_name, brand, description, size)
+
+SELECT vendor_number, vendor_name, brand, description, size, sales_quantity, sales_revenue, purchase_quantity, purchase_spending,
+       purchase_quantity - sales_quantity AS quantity_balance,
+       CAST(sales_revenue - purchase_spending AS DECIMAL(38,2)) AS revenue_minus_spending,
+       COALESCE(CAST(sales_revenue AS DOUBLE) / NULLIF(CAST(purchase_spending AS DOUBLE), 0), 0)
+         AS sales_purchase_value_ratio,
+       CASE WHEN purchase_quantity = 0 AND sales_quantity > 0 THEN 'Sales Without Purchase'
+            WHEN sales_quantity = 0 AND purchase_quantity > 0 THEN 'Purchase Without Sales'
+            WHEN purchase_quantity - sales_quantity < 0 THEN 'Sales Exceed Purchases'
+            WHEN purchase_quantity - sales_quantity > 0 THEN 'Purchases Exceed Sales'
+            ELSE 'Balanced Activity' END AS cross_signal
+FROM a""")
+
+OVERALL_KPIS_SQL = with_loaded_tables("""
+, cities AS (SELECT store_number, CASE WHEN trim(city) IN ('', 'nan', 'None') THEN NULL
+                                       ELSE trim(city) END AS city
+             FROM (SELECT store_number, city FROM begin_inventory
+                   UNION ALL SELECT store_number, city FROM end_inventory)
+             WHERE store_number IS NOT NULL)
+SELECT (SELECT COUNT(*) FROM sales) AS sales_rows,
+       (SELECT CAST(COALESCE(SUM(sales_quantity), 0) AS BIGINT) FROM sales) AS sales_quantity,
+       (SELECT CAST(COALESCE(SUM(sales_dollars), 0) AS DECIMAL(38,2)) FROM sales) AS sales_revenue,
+       (SELECT COUNT(*) FROM purchases) AS purchase_rows,
+       (SELECT CAST(COALESCE(SUM(quantity), 0) AS BIGINT) FROM purchases) AS purchase_quantity,
+       (SELECT CAST(COALESCE(SUM(dollars), 0) AS DECIMAL(38,2)) FROM purchases) AS purchase_spending,
+       (SELECT CAST(COALESCE(SUM(on_hand), 0) AS BIGINT) FROM begin_inventory) AS begin_quantity,
+       (SELECT CAST(COALESCE(SUM(on_hand * price), 0) AS DECIMAL(38,2)) FROM begin_inventory)
+         AS begin_value,
+       (SELECT CAST(COALESCE(SUM(on_hand), 0) AS BIGINT) FROM end_inventory) AS end_quantity,
+       (SELECT CAST(COALESCE(SUM(on_hand * price), 0) AS DECIMAL(38,2)) FROM end_inventory)
+         AS end_value,
+       (SELECT COUNT(*) FROM (SELECT DISTINCT vendor_number, vendor_name FROM (
+          SELECT vendor_number, vendor_name FROM purchases
+          UNION ALL SELECT vendor_number, vendor_name FROM vendor_invoices
+          UNION ALL SELECT vendor_number, vendor_name FROM price_list_clean)
+          WHERE vendor_number IS NOT NULL AND vendor_name IS NOT NULL)) AS vendor_count,
+       (SELECT COUNT(DISTINCT store_number) FROM cities) AS store_count,
+       (SELECT COUNT(*) FROM (SELECT DISTINCT brand, description, size FROM price_list_clean))
+         AS product_count""")
+
 # Jobs over a folder of raw exports.
 
 def overall_kpis_from_raw(spark, raw_dir):

@@ -160,6 +160,16 @@ SELECT vendor_number, vendor_name, CAST(pv AS DOUBLE) / NULLIF(CAST(pu AS DOUBLE
          / NULLIF((SELECT CAST(SUM(purchase_spending) AS DOUBLE) FROM v), 0) AS spending_share
 FROM v""")
 
+VENDOR_PURCHASE_PERFORMANCE_SQL = with_loaded_tables("""
+, v AS (SELECT vendor_number, COALESCE(vendor_name, 'UNKNOWN') AS vendor_name,
+               CAST(SUM(quantity) AS BIGINT) AS q, CAST(SUM(dollars) AS DECIMAL(38,2)) AS d
+        FROM purchases WHERE vendor_number IS NOT NULL GROUP BY 1, 2)
+SELECT vendor_number, vendor_name, q AS purchase_quantity, d AS purchase_spending,
+       COALESCE(CAST(d AS DOUBLE) / NULLIF(CAST(q AS DOUBLE), 0), 0) AS unit_cost,
+       100.0 * CAST(d AS DOUBLE) / NULLIF((SELECT CAST(SUM(d) AS DOUBLE) FROM v), 0) AS spending_share,
+       100.0 * CAST(q AS DOUBLE) / NULLIF((SELECT CAST(SUM(q) AS DOUBLE) FROM v), 0) AS quantity_share
+FROM v""")
+
 # Jobs over a folder of raw exports.
 
 def _purchases(spark, raw_dir) -> DataFrame:

@@ -382,6 +382,16 @@ SELECT month_number, month_name, q AS sales_quantity, r AS sales_revenue,
          AS percent_vs_mean
 FROM m""")
 
+VENDOR_SALES_PERFORMANCE_SQL = with_loaded_tables("""
+, v AS (SELECT vendor_number, COALESCE(vendor_name, 'UNKNOWN') AS vendor_name,
+               CAST(SUM(sales_quantity) AS BIGINT) AS q, CAST(SUM(sales_dollars) AS DECIMAL(38,2)) AS r
+        FROM sales WHERE vendor_number IS NOT NULL GROUP BY 1, 2)
+SELECT vendor_number, vendor_name, q AS sales_quantity, r AS sales_revenue,
+       COALESCE(CAST(r AS DOUBLE) / NULLIF(CAST(q AS DOUBLE), 0), 0) AS asp,
+       100.0 * CAST(r AS DOUBLE) / NULLIF((SELECT CAST(SUM(r) AS DOUBLE) FROM v), 0) AS revenue_share,
+       100.0 * CAST(q AS DOUBLE) / NULLIF((SELECT CAST(SUM(q) AS DOUBLE) FROM v), 0) AS quantity_share
+FROM v""")
+
 # Jobs over a folder of raw exports.
 
 def _sales(spark: SparkSession, raw_dir: str) -> DataFrame:
