@@ -373,6 +373,70 @@ SELECT month, sales_quantity, sales_revenue, purchase_quantity, purchase_spendin
        CAST(sales_revenue AS DOUBLE) / NULLIF(CAST(purchase_spending AS DOUBLE), 0) AS amount_ratio
 FROM a""")
 
+VENDOR_PURCHASE_VS_SALES_SQL = with_loaded_tables("""
+, a AS (SELECT vendor_number, vendor_name, CAST(SUM(sq) AS BIGINT) AS sales_quantity,
+               CAST(SUM(sr) AS DECIMAL(38,2)) AS sales_revenue,
+               CAST(SUM(pq) AS BIGINT) AS purchase_quantity,
+               CAST(SUM(ps) AS DECIMAL(38,2)) AS purchase_spending
+        FROM (SELECT vendor_number, vendor_name, sales_quantity AS sq, sales_dollars AS sr, 0 AS pq,
+                     CAST(0 AS DECIMAL(18,2)) AS ps FROM sales 
+              UNION ALL
+              SELECT vendor_number, vendor_name, 0, CAST(0 AS DECIMAL(18,2)), quantity, dollars FROM purchases )
+        GROUP BY vendor_number, vendor_name)
+
+SELECT vendor_number, vendor_name, sales_quantity, sales_revenue, purchase_quantity, purchase_spending,
+       sales_quantity - purchase_quantity AS quantity_difference,
+       CAST(sales_revenue - purchase_spending AS DECIMAL(38,2)) AS amount_difference,
+       CAST(sales_quantity AS DOUBLE) / NULLIF(CAST(purchase_quantity AS DOUBLE), 0) AS quantity_ratio,
+       CAST(sales_revenue AS DOUBLE) / NULLIF(CAST(purchase_spending AS DOUBLE), 0) AS value_ratio,
+       100.0 * CAST(sales_revenue AS DOUBLE) / NULLIF((SELECT CAST(SUM(sales_revenue) AS DOUBLE) FROM a), 0) AS sales_share, 100.0 * CAST(purchase_spending AS DOUBLE) / NULLIF((SELECT CAST(SUM(purchase_spending) AS DOUBLE) FROM a), 0) AS purchase_share,
+       (SELECT CAST(SUM(sales_quantity) AS DOUBLE) / NULLIF(CAST(SUM(purchase_quantity) AS DOUBLE), 0)
+        FROM a) AS overall_quantity_ratio,
+       (SELECT CAST(SUM(sales_revenue) AS DOUBLE) / NULLIF(CAST(SUM(purchase_spending) AS DOUBLE), 0)
+        FROM a) AS overall_value_ratio
+FROM a""")
+
+VENDOR_SALES_VS_PURCHASE_SQL = with_loaded_tables("""
+, a AS (SELECT vendor_number, vendor_name, CAST(SUM(sq) AS BIGINT) AS sales_quantity,
+               CAST(SUM(sr) AS DECIMAL(38,2)) AS sales_revenue,
+               CAST(SUM(pq) AS BIGINT) AS purchase_quantity,
+               CAST(SUM(ps) AS DECIMAL(38,2)) AS purchase_spending
+        FROM (SELECT vendor_number, COALESCE(vendor_name, 'UNKNOWN') AS vendor_name, sales_quantity AS sq, sales_dollars AS sr, 0 AS pq,
+                     CAST(0 AS DECIMAL(18,2)) AS ps FROM sales WHERE vendor_number IS NOT NULL
+              UNION ALL
+              SELECT vendor_number, COALESCE(vendor_name, 'UNKNOWN') AS vendor_name, 0, CAST(0 AS DECIMAL(18,2)), quantity, dollars FROM purchases WHERE vendor_number IS NOT NULL)
+        GROUP BY vendor_number, vendor_name)
+
+SELECT vendor_number, vendor_name, sales_quantity, sales_revenue, purchase_quantity, purchase_spending,
+       sales_quantity - purchase_quantity AS quantity_gap, CAST(sales_quantity AS DOUBLE) / NULLIF(CAST(purchase_quantity AS DOUBLE), 0) AS quantity_ratio,
+       CAST(sales_revenue AS DOUBLE) / NULLIF(CAST(purchase_spending AS DOUBLE), 0) AS value_ratio,
+       CAST(sales_revenue AS DOUBLE) / NULLIF(CAST(sales_quantity AS DOUBLE), 0) AS asp,
+       CAST(purchase_spending AS DOUBLE) / NULLIF(CAST(purchase_quantity AS DOUBLE), 0) AS unit_cost,
+       100.0 * CAST(sales_revenue AS DOUBLE) / NULLIF((SELECT CAST(SUM(sales_revenue) AS DOUBLE) FROM a), 0) AS sales_share, 100.0 * CAST(purchase_spending AS DOUBLE) / NULLIF((SELECT CAST(SUM(purchase_spending) AS DOUBLE) FROM a), 0) AS purchase_share
+FROM a""")
+
+PRODUCT_SEGMENTATION_SQL = with_loaded_tables("""
+, a AS (SELECT brand, description, size, CAST(SUM(sq) AS BIGINT) AS sales_quantity,
+               CAST(SUM(sr) AS DECIMAL(38,2)) AS sales_revenue,
+               CAST(SUM(pq) AS BIGINT) AS purchase_quantity,
+               CAST(SUM(ps) AS DECIMAL(38,2)) AS purchase_spending
+        FROM (SELECT brand, description, size, sales_quantity AS sq, sales_dollars AS sr, 0 AS pq,
+                     CAST(0 AS DECIMAL(18,2)) AS ps FROM sales 
+              UNION ALL
+              SELECT brand, description, size, 0, CAST(0 AS DECIMAL(18,2)), quantity, dollars FROM purchases )
+        GROUP BY brand, description, size)
+
+, m AS (SELECT quantile_cont(CAST(sales_revenue AS DOUBLE), 0.5) AS mr,
+               quantile_cont(CAST(purchase_spending AS DOUBLE), 0.5) AS mp FROM a)
+SELECT brand, description, size, sales_quantity, sales_revenue, purchase_quantity, purchase_spending,
+       sales_quantity - purchase_quantity AS quantity_gap,
+       100.0 * CAST(sales_revenue AS DOUBLE) / NULLIF((SELECT CAST(SUM(sales_revenue) AS DOUBLE) FROM a), 0) AS sales_share, 100.0 * CAST(purchase_spending AS DOUBLE) / NULLIF((SELECT CAST(SUM(purchase_spending) AS DOUBLE) FROM a), 0) AS purchase_share,
+       (CASE WHEN CAST(sales_revenue AS DOUBLE) >= (SELECT mr FROM m) THEN 'High Sales'
+             ELSE 'Lower Sales' END) || ' / ' ||
+       (CASE WHEN CAST(purchase_spending AS DOUBLE) >= (SELECT mp FROM m) THEN 'High Purchase'
+             ELSE 'Lower Purchase' END) AS segment
+FROM a""")
+
 # Jobs over a folder of raw exports.
 
 def _sides(spark, raw_dir):

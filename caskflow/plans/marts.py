@@ -404,6 +404,37 @@ SELECT (SELECT COUNT(*) FROM sales) AS sales_rows,
        (SELECT COUNT(*) FROM (SELECT DISTINCT brand, description, size FROM price_list_clean))
          AS product_count""")
 
+STORE_INTELLIGENCE_SQL = with_loaded_tables("""
+, a AS (SELECT store_number, CAST(SUM(sq) AS BIGINT) AS sales_quantity,
+               CAST(SUM(sr) AS DECIMAL(38,2)) AS sales_revenue,
+               CAST(SUM(pq) AS BIGINT) AS purchase_quantity,
+               CAST(SUM(ps) AS DECIMAL(38,2)) AS purchase_spending
+        FROM (SELECT store_number, sales_quantity AS sq, sales_dollars AS sr, 0 AS pq,
+                     CAST(0 AS DECIMAL(18,2)) AS ps FROM sales 
+              UNION ALL
+              SELECT store_number, 0, CAST(0 AS DECIMAL(18,2)), quantity, dollars FROM purchases )
+        GROUP BY store_number)
+
+, m AS (SELECT quantile_cont(CAST(sales_revenue AS DOUBLE), 0.5) AS mr,
+               quantile_cont(CAST(purchase_spending AS DOUBLE), 0.5) AS mp FROM a)
+SELECT store_number, sales_quantity, sales_revenue, purchase_quantity, purchase_spending,
+       COALESCE(100.0 * CAST(sales_revenue AS DOUBLE) / NULLIF((SELECT CAST(SUM(sales_revenue) AS DOUBLE) FROM a), 0), 0) AS sales_contribution_percent,
+       COALESCE(100.0 * CAST(purchase_spending AS DOUBLE) / NULLIF((SELECT CAST(SUM(purchase_spending) AS DOUBLE) FROM a), 0), 0) AS purchase_contribution_percent,
+       purchase_quantity - sales_quantity AS quantity_balance,
+       COALESCE(CAST(sales_revenue AS DOUBLE) / NULLIF(CAST(purchase_spending AS DOUBLE), 0), 0)
+         AS sales_purchase_value_ratio,
+       COALESCE(CAST(sales_revenue AS DOUBLE) / NULLIF(CAST(sales_quantity AS DOUBLE), 0), 0)
+         AS average_sales_value,
+       COALESCE(CAST(purchase_spending AS DOUBLE) / NULLIF(CAST(purchase_quantity AS DOUBLE), 0), 0)
+         AS average_purchase_cost,
+       COALESCE(100.0 * CAST(purchase_quantity - sales_quantity AS DOUBLE)
+         / NULLIF(CAST(purchase_quantity AS DOUBLE), 0), 0) AS quantity_balance_percent,
+       (CASE WHEN CAST(sales_revenue AS DOUBLE) >= (SELECT mr FROM m) THEN 'High Sales'
+             ELSE 'Lower Sales' END) || ' / ' ||
+       (CASE WHEN CAST(purchase_spending AS DOUBLE) >= (SELECT mp FROM m) THEN 'High Purchase'
+             ELSE 'Lower Purchase' END) AS store_segment
+FROM a""")
+
 # Jobs over a folder of raw exports.
 
 def overall_kpis_from_raw(spark, raw_dir):

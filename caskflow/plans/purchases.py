@@ -170,6 +170,42 @@ SELECT vendor_number, vendor_name, q AS purchase_quantity, d AS purchase_spendin
        100.0 * CAST(q AS DOUBLE) / NULLIF((SELECT CAST(SUM(q) AS DOUBLE) FROM v), 0) AS quantity_share
 FROM v""")
 
+PURCHASE_BY_VENDOR_SQL = with_loaded_tables("""
+, a AS (SELECT vendor_number, vendor_name, CAST(SUM(quantity) AS BIGINT) AS purchase_quantity,
+               CAST(SUM(dollars) AS DECIMAL(38,2)) AS purchase_spending, COUNT(dollars) AS line_count
+        FROM purchases GROUP BY 1, 2)
+SELECT vendor_number, vendor_name, purchase_quantity, purchase_spending, line_count,
+       100.0 * CAST(purchase_spending AS DOUBLE) / NULLIF((SELECT CAST(SUM(purchase_spending) AS DOUBLE) FROM a), 0) AS spending_share, 100.0 * CAST(purchase_quantity AS DOUBLE) / NULLIF((SELECT CAST(SUM(purchase_quantity) AS DOUBLE) FROM a), 0) AS quantity_share,
+       CAST(DENSE_RANK() OVER (ORDER BY purchase_spending DESC) AS INTEGER) AS spending_rank
+FROM a""")
+
+STORE_PURCHASE_PERFORMANCE_SQL = with_loaded_tables("""
+, a AS (SELECT store_number, CAST(SUM(quantity) AS BIGINT) AS purchase_quantity,
+               CAST(SUM(dollars) AS DECIMAL(38,2)) AS purchase_spending FROM purchases GROUP BY 1)
+SELECT store_number, purchase_quantity, purchase_spending,
+       CAST(purchase_spending AS DOUBLE) / NULLIF(CAST(purchase_quantity AS DOUBLE), 0) AS unit_cost,
+       100.0 * CAST(purchase_spending AS DOUBLE) / NULLIF((SELECT CAST(SUM(purchase_spending) AS DOUBLE) FROM a), 0) AS spending_share,
+       CAST(DENSE_RANK() OVER (ORDER BY purchase_spending DESC) AS INTEGER) AS spending_rank
+FROM a""")
+
+PRODUCT_PURCHASE_PERFORMANCE_SQL = with_loaded_tables("""
+, a AS (SELECT brand, description, size, CAST(SUM(quantity) AS BIGINT) AS purchase_quantity,
+               CAST(SUM(dollars) AS DECIMAL(38,2)) AS purchase_spending
+        FROM purchases GROUP BY 1, 2, 3)
+SELECT brand, description, size, purchase_quantity, purchase_spending,
+       CAST(purchase_spending AS DOUBLE) / NULLIF(CAST(purchase_quantity AS DOUBLE), 0) AS unit_cost,
+       100.0 * CAST(purchase_spending AS DOUBLE) / NULLIF((SELECT CAST(SUM(purchase_spending) AS DOUBLE) FROM a), 0) AS spending_share, 100.0 * CAST(purchase_quantity AS DOUBLE) / NULLIF((SELECT CAST(SUM(purchase_quantity) AS DOUBLE) FROM a), 0) AS quantity_share
+FROM a""")
+
+CLASSIFICATION_PURCHASE_PERFORMANCE_SQL = with_loaded_tables("""
+, a AS (SELECT classification, CAST(SUM(quantity) AS BIGINT) AS purchase_quantity,
+               CAST(SUM(dollars) AS DECIMAL(38,2)) AS purchase_spending
+        FROM purchases WHERE classification IS NOT NULL GROUP BY 1)
+SELECT classification, purchase_quantity, purchase_spending,
+       CAST(purchase_spending AS DOUBLE) / NULLIF(CAST(purchase_quantity AS DOUBLE), 0) AS unit_cost,
+       100.0 * CAST(purchase_spending AS DOUBLE) / NULLIF((SELECT CAST(SUM(purchase_spending) AS DOUBLE) FROM a), 0) AS spending_share, 100.0 * CAST(purchase_quantity AS DOUBLE) / NULLIF((SELECT CAST(SUM(purchase_quantity) AS DOUBLE) FROM a), 0) AS quantity_share
+FROM a""")
+
 # Jobs over a folder of raw exports.
 
 def _purchases(spark, raw_dir) -> DataFrame:

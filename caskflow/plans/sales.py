@@ -392,6 +392,42 @@ SELECT vendor_number, vendor_name, q AS sales_quantity, r AS sales_revenue,
        100.0 * CAST(q AS DOUBLE) / NULLIF((SELECT CAST(SUM(q) AS DOUBLE) FROM v), 0) AS quantity_share
 FROM v""")
 
+STORE_SALES_CONTRIBUTION_SQL = with_loaded_tables("""
+, a AS (SELECT store_number, COUNT(*) AS line_count, CAST(SUM(sales_quantity) AS BIGINT) AS sales_quantity,
+               CAST(SUM(sales_dollars) AS DECIMAL(38,2)) AS sales_revenue FROM sales GROUP BY 1)
+SELECT store_number, line_count, sales_quantity, sales_revenue,
+       100.0 * CAST(sales_revenue AS DOUBLE) / NULLIF((SELECT CAST(SUM(sales_revenue) AS DOUBLE) FROM a), 0) AS revenue_share, 100.0 * CAST(sales_quantity AS DOUBLE) / NULLIF((SELECT CAST(SUM(sales_quantity) AS DOUBLE) FROM a), 0) AS quantity_share,
+       CAST(DENSE_RANK() OVER (ORDER BY sales_revenue DESC) AS INTEGER) AS revenue_rank
+FROM a""")
+
+STORE_SALES_PERFORMANCE_SQL = with_loaded_tables("""
+, a AS (SELECT store_number, CAST(SUM(sales_quantity) AS BIGINT) AS sales_quantity,
+               CAST(SUM(sales_dollars) AS DECIMAL(38,2)) AS sales_revenue FROM sales GROUP BY 1)
+SELECT store_number, sales_quantity, sales_revenue,
+       CAST(sales_revenue AS DOUBLE) / NULLIF(CAST(sales_quantity AS DOUBLE), 0) AS asp,
+       100.0 * CAST(sales_revenue AS DOUBLE) / NULLIF((SELECT CAST(SUM(sales_revenue) AS DOUBLE) FROM a), 0) AS revenue_share,
+       CAST(DENSE_RANK() OVER (ORDER BY sales_revenue DESC) AS INTEGER) AS revenue_rank
+FROM a""")
+
+PRODUCT_SALES_SQL = with_loaded_tables("""
+SELECT brand, description, size, CAST(SUM(sales_quantity) AS BIGINT) AS sales_quantity,
+       CAST(SUM(sales_dollars) AS DECIMAL(38,2)) AS sales_revenue
+FROM sales GROUP BY brand, description, size""")
+
+PRODUCT_SALES_PERFORMANCE_SQL = with_loaded_tables("""
+, a AS (SELECT brand, description, size, CAST(SUM(sales_quantity) AS BIGINT) AS sales_quantity,
+               CAST(SUM(sales_dollars) AS DECIMAL(38,2)) AS sales_revenue
+        FROM sales GROUP BY brand, description, size)
+SELECT brand, description, size, sales_quantity, sales_revenue,
+       CAST(sales_revenue AS DOUBLE) / NULLIF(CAST(sales_quantity AS DOUBLE), 0) AS asp,
+       100.0 * CAST(sales_revenue AS DOUBLE) / NULLIF((SELECT CAST(SUM(sales_revenue) AS DOUBLE) FROM a), 0) AS revenue_share, 100.0 * CAST(sales_quantity AS DOUBLE) / NULLIF((SELECT CAST(SUM(sales_quantity) AS DOUBLE) FROM a), 0) AS quantity_share
+FROM a""")
+
+MONTHLY_SALES_SQL = with_loaded_tables("""
+SELECT strftime(sales_date, '%Y-%m') AS month, CAST(SUM(sales_quantity) AS BIGINT) AS sales_quantity,
+       CAST(SUM(sales_dollars) AS DECIMAL(38,2)) AS sales_revenue
+FROM sales GROUP BY 1""")
+
 # Jobs over a folder of raw exports.
 
 def _sales(spark: SparkSession, raw_dir: str) -> DataFrame:
