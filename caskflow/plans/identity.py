@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from caskflow.functions import LOOSE, STRICT, money_sum, qty_sum, text_key, with_product_key
 from caskflow.plans.data import RetailData
-from caskflow.plans.sql_prelude import loose_key_sql, strict_key_sql, with_loaded_tables
+from caskflow.plans.sql_prelude import (loose_key_or_null_sql, loose_key_sql, strict_key_sql,
+                                       with_loaded_tables)
 
 PRODUCT = ["brand", "description", "size"]
 
@@ -195,6 +196,42 @@ SELECT source, brand, description, size, COUNT(*) AS row_count,
 FROM t WHERE brand IS NULL OR description IS NULL OR size IS NULL
 GROUP BY source, brand, description, size""")
 
+_LOOSE_SOURCES = f"""
+, master AS (SELECT DISTINCT {loose_key_or_null_sql('brand', 'description', 'size')} AS k
+             FROM price_list_clean),
+src AS (
+  SELECT DISTINCT 'sales' AS source, {loose_key_or_null_sql('brand', 'description', 'size')} AS k
+  FROM sales
+  UNION SELECT 'purchases', {loose_key_or_null_sql('brand', 'description', 'size')} FROM purchases
+  UNION SELECT 'begin_inventory', {loose_key_or_null_sql('brand', 'description', 'size')}
+        FROM begin_inventory
+  UNION SELECT 'end_inventory', {loose_key_or_null_sql('brand', 'description', 'size')}
+        FROM end_inventory)
+"""
+
+NORMALIZED_PRODUCT_MATCH_SQL = with_loaded_tables(_LOOSE_SOURCES + """
+SELECT s.source, (SELECT COUNT(*) FROM master WHERE k IS NOT NULL) AS master_keys,
+       COUNT(*) AS source_keys,
+       COUNT(*) FILTER (WHERE k IN (SELECT k FROM master WHERE k IS NOT NULL)) AS matched,
+       COUNT(*) FILTER (WHERE k NOT IN (SELECT k FROM master WHERE k IS NOT NULL)) AS source_only,
+       (SELECT COUNT(*) FROM master m WHERE m.k IS NOT NULL AND m.k NOT IN
+          (SELECT k FROM src s2 WHERE s2.source = s.source AND s2.k IS NOT NULL)) AS master_only
+FROM src s WHERE k IS NOT NULL GROUP BY s.source""")
+
+PRODUCT_UNIVERSE_SQL = with_loaded_tables(_LOOSE_SOURCES + """
+, allk AS (SELECT 'master' AS source, k FROM master UNION ALL SELECT source, k FROM src)
+SELECT k AS loose_key, bool_or(source = 'master') AS in_master, bool_or(source = 'sales') AS in_sales,
+       bool_or(source = 'purchases') AS in_purchases, bool_or(source = 'begin_inventory') AS in_begin,
+       bool_or(source = 'end_inventory') AS in_end
+FROM allk WHERE k IS NOT NULL GROUP BY k""")
+
+MASTER_KEY_COLLISIONS_SQL = with_loaded_tables(f"""
+, m AS (SELECT DISTINCT brand, description, size FROM price_list_clean),
+k AS (SELECT *, {loose_key_or_null_sql('brand', 'description', 'size')} AS loose_key FROM m),
+g AS (SELECT loose_key, COUNT(*) AS group_rows FROM k GROUP BY loose_key HAVING COUNT(*) > 1)
+SELECT k.brand, k.description, k.size, k.loose_key, g.group_rows
+FROM k JOIN g ON k.loose_key IS NOT DISTINCT FROM g.loose_key""")
+
 # Jobs over a folder of raw exports.
 
 def _fact_sources(data: RetailData) -> dict[str, DataFrame]:

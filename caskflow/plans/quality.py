@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from caskflow.functions import clean_text, money_sum, parse_date, qty_sum, text_key
 from caskflow.plans.comparisons import classification_sales_vs_purchase
 from caskflow.plans.data import RetailData
-from caskflow.plans.sql_prelude import with_loaded_tables
+from caskflow.plans.sql_prelude import date_sql, with_loaded_tables
 from caskflow.plans.marts import store_intelligence, vendor_intelligence
 from caskflow.sources import (BEGIN_INVENTORY, END_INVENTORY, PURCHASES, RAW_TABLES, SALES,
                               VENDOR_INVOICES, missing_headers, rule_checks)
@@ -338,6 +338,130 @@ SELECT comparison, COUNT(*) FILTER (WHERE l) AS left_keys, COUNT(*) FILTER (WHER
        COUNT(*) FILTER (WHERE r AND NOT l) AS right_only
 FROM p GROUP BY comparison""")
 
+def _date_profile_sql() -> str:
+    parts = []
+    for table, columns in DATE_COLUMNS.items():
+        for column in columns:
+            parts.append(f"""SELECT '{table}' AS table_name, '{column}' AS column_name,
+       COUNT(*) FILTER (WHERE t IS NULL OR t = '') AS missing,
+       COUNT(*) FILTER (WHERE NOT (t IS NULL OR t = '') AND d IS NULL) AS unparseable,
+       COUNT(d) AS parsed, MIN(d) AS min_date, MAX(d) AS max_date
+FROM (SELECT trim({column}) AS t, {date_sql(column)} AS d FROM {table})""")
+    return with_loaded_tables("\nUNION ALL\n".join(parts))
+
+
+DATE_PROFILE_SQL = _date_profile_sql()
+
+
+def _required_field_audit_sql() -> str:
+    typed = {"sales": ("sales_typed", SALES), "purchases": ("purchases_typed", PURCHASES),
+             "begin_inventory": ("begin_typed", BEGIN_INVENTORY),
+             "end_inventory": ("end_typed", END_INVENTORY),
+             "vendor_invoices": ("invoice_typed", VENDOR_INVOICES)}
+    parts = []
+    for dataset, (table, layout) in typed.items():
+        checks = [(f"null:{c}", f"{c} IS NULL") for c in layout.required]
+        checks += [(f"blank:{c}", f"{c} IS NULL OR {c} = ''") for c in layout.nonblank]
+        checks.append(("tenant", "business_id <> 1"))
+        for name, condition in checks:
+            parts.append(f"SELECT '{dataset}' AS dataset, '{name}' AS check, "
+                         f"COUNT(*) FILTER (WHERE {condition}) AS failing_rows FROM {table}")
+    union = "\nUNION ALL\n".join(parts)
+    return with_loaded_tables(f", r AS ({union})\nSELECT *, failing_rows = 0 AS passed FROM r")
+
+
+REQUIRED_FIELD_AUDIT_SQL = _required_field_audit_sql()
+
+UNIQUE_KEY_AUDIT_SQL = with_loaded_tables("""
+SELECT 'begin_inventory' AS dataset, COALESCE(inventory_id, '<NULL>') AS key_value,
+       COUNT(*) AS occurrences FROM begin_typed GROUP BY inventory_id HAVING COUNT(*) > 1
+UNION ALL
+SELECT 'end_inventory', COALESCE(inventory_id, '<NULL>'), COUNT(*) FROM end_typed
+GROUP BY inventory_id HAVING COUNT(*) > 1
+UNION ALL
+SELECT 'vendor_invoices', COALESCE(CAST(po_number AS VARCHAR), '<NULL>'), COUNT(*) FROM invoice_typed
+GROUP BY po_number HAVING COUNT(*) > 1
+UNION ALL
+SELECT 'purchase_prices', COALESCE(CAST(brand AS VARCHAR), '<NULL>') || '|'
+       || COALESCE(description, '<NULL>') || '|' || COALESCE(size, '<NULL>'), COUNT(*)
+FROM price_list_clean GROUP BY brand, description, size HAVING COUNT(*) > 1""")
+
+
+def _schema_contract_sql() -> str:
+    parts = []
+    for table, layout in RAW_TABLES.items():
+        headers = ", ".join(f"'{h}'" for h in layout.headers)
+        parts.append(f"""SELECT '{table}' AS dataset,
+       COALESCE((SELECT list_sort(list(h)) FROM (SELECT unnest([{headers}]) AS h)
+                 WHERE h NOT IN (SELECT column_name FROM information_schema.columns
+                                 WHERE table_name = '{table}')), []::VARCHAR[]) AS missing_columns,
+       (SELECT COUNT(*) FROM {table}) AS row_count""")
+    union = "\nUNION ALL\n".join(parts)
+    return (f"WITH r AS ({union})\n"
+            "SELECT *, len(missing_columns) = 0 AND row_count > 0 AS passed FROM r")
+
+
+SCHEMA_CONTRACT_SQL = _schema_contract_sql()
+
+DEPENDENCY_CONFLICTS_SQL = with_loaded_tables("""
+, pairs AS (
+  SELECT DISTINCT 'inventory' AS source, 'store_number->city' AS relation, store_number AS key_value,
+         city AS v FROM (SELECT store_number, city FROM begin_inventory
+                         UNION ALL SELECT store_number, city FROM end_inventory)
+  UNION SELECT 'sales', 'vendor_number->vendor_name', vendor_number, vendor_name FROM sales
+  UNION SELECT 'purchases', 'vendor_number->vendor_name', vendor_number, vendor_name FROM purchases
+  UNION SELECT 'vendor_invoices', 'vendor_number->vendor_name', vendor_number, vendor_name
+        FROM vendor_invoices
+  UNION SELECT 'price_list', 'vendor_number->vendor_name', vendor_number, vendor_name
+        FROM price_list_clean
+  UNION SELECT 'price_list', 'brand->description', brand, description FROM price_list_clean
+  UNION SELECT 'price_list', 'brand->size', brand, size FROM price_list_clean
+  UNION SELECT 'price_list', 'brand->vendor_number', brand, CAST(vendor_number AS VARCHAR)
+        FROM price_list_clean)
+SELECT source, relation, key_value, COUNT(*) AS value_count, list_sort(list(v)) AS attr_values
+FROM pairs WHERE key_value IS NOT NULL AND v IS NOT NULL
+GROUP BY source, relation, key_value HAVING COUNT(*) > 1""")
+
+LOAD_AUDIT_SQL = with_loaded_tables("""
+, m AS (
+  SELECT 'sales' AS dataset, 'rows' AS metric, CAST(COUNT(*) AS VARCHAR) AS actual FROM sales
+  UNION ALL SELECT 'sales', 'min_date', strftime(MIN(sales_date), '%Y-%m-%d') FROM sales
+  UNION ALL SELECT 'sales', 'max_date', strftime(MAX(sales_date), '%Y-%m-%d') FROM sales
+  UNION ALL SELECT 'sales', 'total_quantity', CAST(CAST(COALESCE(SUM(sales_quantity), 0) AS BIGINT)
+            AS VARCHAR) FROM sales
+  UNION ALL SELECT 'sales', 'total_dollars', CAST(CAST(COALESCE(SUM(sales_dollars), 0)
+            AS DECIMAL(38,2)) AS VARCHAR) FROM sales
+  UNION ALL SELECT 'purchases', 'rows', CAST(COUNT(*) AS VARCHAR) FROM purchases
+  UNION ALL SELECT 'purchases', 'min_date', strftime(MIN(po_date), '%Y-%m-%d') FROM purchases
+  UNION ALL SELECT 'purchases', 'max_date', strftime(MAX(po_date), '%Y-%m-%d') FROM purchases
+  UNION ALL SELECT 'purchases', 'distinct_po', CAST(COUNT(DISTINCT po_number) AS VARCHAR)
+            FROM purchases
+  UNION ALL SELECT 'purchases', 'total_quantity', CAST(CAST(COALESCE(SUM(quantity), 0) AS BIGINT)
+            AS VARCHAR) FROM purchases
+  UNION ALL SELECT 'purchases', 'total_dollars', CAST(CAST(COALESCE(SUM(dollars), 0)
+            AS DECIMAL(38,2)) AS VARCHAR) FROM purchases
+  UNION ALL SELECT 'begin_inventory', 'rows', CAST(COUNT(*) AS VARCHAR) FROM begin_inventory
+  UNION ALL SELECT 'begin_inventory', 'total_on_hand', CAST(CAST(COALESCE(SUM(on_hand), 0)
+            AS BIGINT) AS VARCHAR) FROM begin_inventory
+  UNION ALL SELECT 'begin_inventory', 'total_value', CAST(CAST(COALESCE(SUM(on_hand * price), 0)
+            AS DECIMAL(38,2)) AS VARCHAR) FROM begin_inventory
+  UNION ALL SELECT 'end_inventory', 'rows', CAST(COUNT(*) AS VARCHAR) FROM end_inventory
+  UNION ALL SELECT 'end_inventory', 'total_on_hand', CAST(CAST(COALESCE(SUM(on_hand), 0)
+            AS BIGINT) AS VARCHAR) FROM end_inventory
+  UNION ALL SELECT 'end_inventory', 'total_value', CAST(CAST(COALESCE(SUM(on_hand * price), 0)
+            AS DECIMAL(38,2)) AS VARCHAR) FROM end_inventory
+  UNION ALL SELECT 'vendor_invoices', 'rows', CAST(COUNT(*) AS VARCHAR) FROM vendor_invoices
+  UNION ALL SELECT 'vendor_invoices', 'distinct_po', CAST(COUNT(DISTINCT po_number) AS VARCHAR)
+            FROM vendor_invoices
+  UNION ALL SELECT 'vendor_invoices', 'total_quantity', CAST(CAST(COALESCE(SUM(quantity), 0)
+            AS BIGINT) AS VARCHAR) FROM vendor_invoices
+  UNION ALL SELECT 'vendor_invoices', 'total_dollars', CAST(CAST(COALESCE(SUM(dollars), 0)
+            AS DECIMAL(38,2)) AS VARCHAR) FROM vendor_invoices
+  UNION ALL SELECT 'vendor_invoices', 'total_freight', CAST(CAST(COALESCE(SUM(freight), 0)
+            AS DECIMAL(38,2)) AS VARCHAR) FROM vendor_invoices)
+SELECT dataset, metric, actual, CAST(NULL AS VARCHAR) AS expected, CAST(NULL AS BOOLEAN) AS passed
+FROM m""")
+
 # Jobs over a folder of raw exports.
 
 def _raw(spark, raw_dir) -> dict[str, DataFrame]:

@@ -16,25 +16,32 @@ def _date(column: str) -> str:
             f"THEN CAST(try_strptime({text}, '%m/%d/%Y') AS DATE) END")
 
 
+def date_sql(column: str) -> str:
+    """DuckDB form of the strict date parsing of one raw text column."""
+    return _date(column)
+
+
 def _money(column: str) -> str:
     return f"TRY_CAST({column} AS DECIMAL(18,2))"
 
 
-def _stock(table: str, date_column: str) -> str:
-    return f"""SELECT * FROM (
-    SELECT 1::BIGINT AS business_id, trim(InventoryId) AS inventory_id, Store AS store_number,
+def _stock_typed(table: str, date_column: str) -> str:
+    return f"""SELECT 1::BIGINT AS business_id, trim(InventoryId) AS inventory_id, Store AS store_number,
            trim(City) AS city, Brand AS brand, trim(Description) AS description,
            trim(Size) AS size, onHand AS on_hand, {_money('Price')} AS price,
            {_date(date_column)} AS snapshot_date
-    FROM {table})
+    FROM {table}"""
+
+
+def _stock(typed: str) -> str:
+    return f"""SELECT * FROM {typed}
   WHERE inventory_id IS NOT NULL AND inventory_id <> '' AND store_number IS NOT NULL
     AND brand IS NOT NULL AND description IS NOT NULL AND on_hand IS NOT NULL
     AND price IS NOT NULL AND snapshot_date IS NOT NULL"""
 
 
 LOADED_TABLES_SQL = f"""
-WITH sales AS (
-  SELECT * FROM (
+WITH sales_typed AS (
     SELECT 1::BIGINT AS business_id, trim(InventoryId) AS inventory_id, Store AS store_number,
            Brand AS brand, trim(Description) AS description, trim(Size) AS size,
            SalesQuantity AS sales_quantity, {_money('SalesDollars')} AS sales_dollars,
@@ -42,13 +49,15 @@ WITH sales AS (
            trim(Volume) AS volume, trim(Classification) AS classification,
            {_money('ExciseTax')} AS excise_tax, VendorNo AS vendor_number,
            trim(VendorName) AS vendor_name
-    FROM pos_sales)
+    FROM pos_sales
+),
+sales AS (
+  SELECT * FROM sales_typed
   WHERE inventory_id IS NOT NULL AND inventory_id <> '' AND store_number IS NOT NULL
     AND brand IS NOT NULL AND sales_quantity IS NOT NULL AND sales_dollars IS NOT NULL
     AND sales_price IS NOT NULL AND sales_date IS NOT NULL AND vendor_number IS NOT NULL
 ),
-purchases AS (
-  SELECT * FROM (
+purchases_typed AS (
     SELECT 1::BIGINT AS business_id, trim(InventoryId) AS inventory_id, Store AS store_number,
            Brand AS brand, trim(Description) AS description, trim(Size) AS size,
            VendorNumber AS vendor_number, trim(VendorName) AS vendor_name,
@@ -57,23 +66,29 @@ purchases AS (
            {_date('PayDate')} AS pay_date, {_money('PurchasePrice')} AS purchase_price,
            Quantity AS quantity, {_money('Dollars')} AS dollars,
            trim(Classification) AS classification
-    FROM purchase_lines)
+    FROM purchase_lines
+),
+purchases AS (
+  SELECT * FROM purchases_typed
   WHERE inventory_id IS NOT NULL AND inventory_id <> '' AND store_number IS NOT NULL
     AND brand IS NOT NULL AND vendor_number IS NOT NULL AND vendor_name IS NOT NULL
     AND po_number IS NOT NULL AND po_date IS NOT NULL AND receiving_date IS NOT NULL
     AND invoice_date IS NOT NULL AND pay_date IS NOT NULL AND purchase_price IS NOT NULL
     AND quantity IS NOT NULL AND dollars IS NOT NULL AND classification IS NOT NULL
 ),
-begin_inventory AS ({_stock('opening_stock', 'startDate')}),
-end_inventory AS ({_stock('closing_stock', 'endDate')}),
-invoice_rows AS (
-  SELECT DISTINCT 1::BIGINT AS business_id, VendorNumber AS vendor_number,
+begin_typed AS ({_stock_typed('opening_stock', 'startDate')}),
+end_typed AS ({_stock_typed('closing_stock', 'endDate')}),
+begin_inventory AS ({_stock('begin_typed')}),
+end_inventory AS ({_stock('end_typed')}),
+invoice_typed AS (
+  SELECT 1::BIGINT AS business_id, VendorNumber AS vendor_number,
          trim(VendorName) AS vendor_name, {_date('InvoiceDate')} AS invoice_date,
          PONumber AS po_number, {_date('PODate')} AS po_date, {_date('PayDate')} AS pay_date,
          Quantity AS quantity, {_money('Dollars')} AS dollars, {_money('Freight')} AS freight,
          trim(Approval) AS approval
   FROM vendor_invoice
 ),
+invoice_rows AS (SELECT DISTINCT * FROM invoice_typed),
 vendor_invoices AS (
   SELECT * FROM invoice_rows WHERE po_number IN (
     SELECT po_number FROM invoice_rows WHERE po_number IS NOT NULL
@@ -173,3 +188,18 @@ counted AS (
            + large_value_increase::INT + high_ending_inventory_value::INT AS INTEGER) AS risk_count
   FROM flagged)
 """
+
+
+def loose_key_or_null_sql(brand: str, description: str, size: str) -> str:
+    """DuckDB form of the loose key without placeholders (NULL when a part is)."""
+    desc = f"trim(regexp_replace(lower({description}), '[^a-z0-9]+', ' ', 'g'))"
+    text = f"lower(trim({size}))"
+    number = "([+-]?(?:\\d+\\.?\\d*|\\.\\d+)(?:e[+-]?\\d+)?)"
+    litres = f"TRY_CAST(NULLIF(regexp_extract({text}, '^{number}\\s*l$', 1), '') AS DOUBLE)"
+    millis = f"TRY_CAST(NULLIF(regexp_extract({text}, '^{number}\\s*ml$', 1), '') AS DOUBLE)"
+    norm = (f"CASE WHEN {text} IN ('liter', 'liters', 'litre', 'litres') THEN '1000ml' "
+            f"WHEN {litres} IS NOT NULL THEN "
+            f"CAST(CAST(round_even({litres} * 1000, 0) AS BIGINT) AS VARCHAR) || 'ml' "
+            f"WHEN {millis} IS NOT NULL THEN "
+            f"CAST(CAST(round_even({millis}, 0) AS BIGINT) AS VARCHAR) || 'ml' ELSE {text} END")
+    return f"(CAST({brand} AS VARCHAR) || '|' || {desc} || '|' || ({norm}))"
