@@ -54,9 +54,11 @@ def inventory_begin_vs_end(begin: DataFrame, end: DataFrame) -> DataFrame:
 
 
 def _levels(items: DataFrame, levels: list[tuple[str, Column]], measures: dict[str, Column]):
-    keyed = reduce(lambda a, b: a.unionByName(b),
-                   [items.select(F.lit(level).alias("level"), key.alias("group_key"), "*")
-                    for level, key in levels])
+    """Roll items up at several levels in one pass: each item is tagged with
+    its (level, group key) pairs by ``explode`` and grouped once."""
+    tags = F.array(*[F.struct(F.lit(level).alias("level"), key.alias("group_key"))
+                     for level, key in levels])
+    keyed = items.select(F.explode(tags).alias("_tag"), "*").select("_tag.*", *items.columns)
     return keyed.groupBy("level", "group_key").agg(
         F.count(F.lit(1)).alias("items"), *[e.alias(n) for n, e in measures.items()])
 

@@ -155,20 +155,29 @@ DATE_COLUMNS = {
 
 
 def date_profile(raw_tables: dict[str, DataFrame]) -> DataFrame:
+    """Missing, unparseable and parsed counts and the parsed range of every raw
+    date column; one aggregate per table covers all its date columns."""
     parts = []
     for name, raw in raw_tables.items():
-        for column in DATE_COLUMNS.get(name, []):
+        columns = DATE_COLUMNS.get(name, [])
+        if not columns:
+            continue
+        aggs = []
+        for i, column in enumerate(columns):
             text = clean_text(F.col(column))
             parsed = parse_date(F.col(column), raw.schema[column].dataType)
             missing = text.isNull() | (text == "")
-            parts.append(raw.agg(
-                F.count_if(missing).alias("missing"),
-                F.count_if(~missing & parsed.isNull()).alias("unparseable"),
-                F.count(parsed).alias("parsed"), F.min(parsed).alias("min_date"),
-                F.max(parsed).alias("max_date")).select(
-                F.lit(name).alias("table_name"), F.lit(column).alias("column_name"),
-                *[F.col(c).cast("long").alias(c) for c in ("missing", "unparseable", "parsed")],
-                "min_date", "max_date"))
+            aggs += [F.count_if(missing).alias(f"m{i}"),
+                     F.count_if(~missing & parsed.isNull()).alias(f"u{i}"),
+                     F.count(parsed).alias(f"p{i}"), F.min(parsed).alias(f"lo{i}"),
+                     F.max(parsed).alias(f"hi{i}")]
+        rows = [F.struct(F.lit(c).alias("column_name"), F.col(f"m{i}").cast("long").alias("missing"),
+                         F.col(f"u{i}").cast("long").alias("unparseable"),
+                         F.col(f"p{i}").cast("long").alias("parsed"),
+                         F.col(f"lo{i}").alias("min_date"), F.col(f"hi{i}").alias("max_date"))
+                for i, c in enumerate(columns)]
+        parts.append(raw.agg(*aggs).select(F.explode(F.array(*rows)).alias("r"))
+                     .select(F.lit(name).alias("table_name"), "r.*"))
     return _union(parts)
 
 

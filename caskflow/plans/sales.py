@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from caskflow.functions import money_sum, pct, qty_sum, ratio, ratio_or_zero
+from caskflow.functions import money_sum, pct, qty_sum, ratio, ratio_or_zero, text_key
 from caskflow.operators import sales_sums, concentration, grand_totals, rank_by, summarise
 from caskflow.operators.quantiles import exact_quantiles_by
 from caskflow.plans.data import RetailData
@@ -226,17 +226,38 @@ CONCENTRATION = [("store", ["store_number"], [5, 10, 20]),
 
 
 def sales_concentration(sales: DataFrame) -> DataFrame:
-    parts = []
-    for dimension, keys, ns in CONCENTRATION:
-        source = sales.where(F.col("classification").isNotNull()) \
-            if dimension == "classification" else sales
-        grouped = summarise(source, keys, {"sales_revenue": money_sum("sales_dollars")})
-        parts.append(concentration(grouped, "sales_revenue", ns, keys)
-                     .select(F.lit(dimension).alias("dimension"), "*"))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    """Top-n revenue shares for every dimension from one pass over sales: each
+    line is tagged with its group in every dimension, revenues are summed per
+    (dimension, group), and only the largest groups per dimension are kept
+    before the shuffle (a per-dimension top-k)."""
+    tags = F.array(*[F.struct(F.lit(d).alias("dimension"),
+                              text_key(*[F.col(k) for k in keys]).alias("group_key"),
+                              (F.col("classification").isNotNull() if d == "classification"
+                               else F.lit(True)).alias("_keep"))
+                     for d, keys, _ in CONCENTRATION])
+    tagged = sales.select(F.explode(tags).alias("t"), "sales_dollars") \
+        .where("t._keep").select("t.dimension", "t.group_key", "sales_dollars")
+    grouped = tagged.groupBy("dimension", "group_key").agg(
+        F.sum("sales_dollars").alias("sales_revenue"))
+    largest = max(n for _, _, ns in CONCENTRATION for n in ns)
+    order = Window.partitionBy("dimension").orderBy(F.col("sales_revenue").desc(), "group_key")
+    top = grouped.withColumn("_pos", F.row_number().over(order)).where(F.col("_pos") <= largest)
+    per_dimension = grouped.groupBy("dimension").agg(
+        F.count(F.lit(1)).alias("groups"), F.sum("sales_revenue").alias("_total"))
+    wanted = F.explode(F.array(*[F.struct(F.lit(d).alias("dimension"), F.lit(n).alias("top_n"))
+                                 for d, _, ns in CONCENTRATION for n in ns]))
+    targets = (sales.sparkSession.range(1).select(wanted.alias("w")).select("w.*")
+               .join(F.broadcast(per_dimension), "dimension", "left"))
+    sums = top.join(F.broadcast(targets.select("dimension", "top_n")), "dimension") \
+        .where(F.col("_pos") <= F.col("top_n")) \
+        .groupBy("dimension", "top_n").agg(F.sum("sales_revenue").alias("_top"))
+    out = targets.join(sums, ["dimension", "top_n"], "left")
+    top_revenue = F.coalesce(F.col("_top"), F.lit(0)).cast("decimal(38,2)")
+    return out.select("dimension", F.col("top_n").cast("int"),
+                      F.coalesce(F.col("groups"), F.lit(0)).cast("long").alias("groups"),
+                      top_revenue.alias("top_revenue"),
+                      F.try_divide(top_revenue.cast("double") * F.lit(100.0),
+                                   F.col("_total").cast("double")).alias("share_percent"))
 
 
 # Reference SQL (DuckDB) for the sales reports.
