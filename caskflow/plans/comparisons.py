@@ -437,6 +437,44 @@ SELECT brand, description, size, sales_quantity, sales_revenue, purchase_quantit
              ELSE 'Lower Purchase' END) AS segment
 FROM a""")
 
+_SEGMENT_MEMBERS = "WITH st AS (" + STORE_SEGMENTATION_SQL + "), pr AS (" + \
+    PRODUCT_SEGMENTATION_SQL + "), ve AS (" + VENDOR_SEGMENTATION_SQL + """),
+members AS (
+  SELECT 'store' AS dimension, CAST(store_number AS VARCHAR) AS member, segment, sales_quantity,
+         sales_revenue, purchase_quantity, purchase_spending, quantity_gap FROM st
+  UNION ALL
+  SELECT 'product', COALESCE(CAST(brand AS VARCHAR), '<NULL>') || '|' || COALESCE(description, '<NULL>')
+         || '|' || COALESCE(size, '<NULL>'), segment, sales_quantity, sales_revenue, purchase_quantity,
+         purchase_spending, quantity_gap FROM pr
+  UNION ALL
+  SELECT 'vendor', COALESCE(CAST(vendor_number AS VARCHAR), '<NULL>') || '|'
+         || COALESCE(vendor_name, '<NULL>'), segment, sales_quantity, sales_revenue,
+         purchase_quantity, purchase_spending, quantity_gap FROM ve)
+"""
+
+SEGMENT_SUMMARY_SQL = _SEGMENT_MEMBERS + """
+, s AS (SELECT dimension, segment, COUNT(*) AS members,
+               CAST(SUM(sales_quantity) AS BIGINT) AS sales_quantity,
+               CAST(SUM(sales_revenue) AS DECIMAL(38,2)) AS sales_revenue,
+               CAST(SUM(purchase_quantity) AS BIGINT) AS purchase_quantity,
+               CAST(SUM(purchase_spending) AS DECIMAL(38,2)) AS purchase_spending,
+               CAST(SUM(quantity_gap) AS BIGINT) AS quantity_gap
+        FROM members GROUP BY dimension, segment)
+SELECT *, 100.0 * CAST(sales_revenue AS DOUBLE)
+            / NULLIF(CAST(SUM(sales_revenue) OVER (PARTITION BY dimension) AS DOUBLE), 0) AS sales_share,
+       100.0 * CAST(purchase_spending AS DOUBLE)
+            / NULLIF(CAST(SUM(purchase_spending) OVER (PARTITION BY dimension) AS DOUBLE), 0)
+         AS purchase_share
+FROM s"""
+
+SEGMENT_LEADERS_SQL = _SEGMENT_MEMBERS + """
+, r AS (SELECT dimension, segment, CAST(ROW_NUMBER() OVER (PARTITION BY dimension, segment
+               ORDER BY sales_revenue DESC, member ASC) AS INTEGER) AS rank, member, sales_revenue,
+               purchase_spending FROM members)
+SELECT * FROM r
+WHERE rank <= CASE WHEN dimension = 'vendor' AND segment IN
+                        ('High Sales / Lower Purchase', 'Lower Sales / High Purchase') THEN 10 ELSE 5 END"""
+
 # Jobs over a folder of raw exports.
 
 def _sides(spark, raw_dir):

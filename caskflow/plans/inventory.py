@@ -267,6 +267,27 @@ SELECT level, group_key, COUNT(*) AS items, CAST(SUM(bv) AS DECIMAL(38,2)) AS be
        COUNT(*) FILTER (WHERE ev - bv = 0) AS unchanged_items
 FROM all_levels GROUP BY level, group_key""")
 
+INVENTORY_RISK_SQL = "WITH p AS (" + PRODUCT_INVENTORY_SQL + "), t AS (" + \
+    INVENTORY_RISK_THRESHOLDS_SQL + """),
+f AS (SELECT p.brand, p.description, p.size, p.end_value,
+             p.end_quantity = 0 AS zero_ending_inventory,
+             COALESCE(p.quantity_change <= t.quantity_change_p01, false) AS large_quantity_decrease,
+             COALESCE(p.quantity_change >= t.quantity_change_p99, false) AS large_quantity_increase,
+             COALESCE(CAST(p.value_change AS DOUBLE) <= t.value_change_p01, false)
+               AS large_value_decrease,
+             COALESCE(CAST(p.value_change AS DOUBLE) >= t.value_change_p99, false)
+               AS large_value_increase,
+             COALESCE(CAST(p.end_value AS DOUBLE) >= t.end_value_p99, false)
+               AS high_ending_inventory_value
+      FROM p, t)
+SELECT *, CAST(zero_ending_inventory::INT + large_quantity_decrease::INT + large_quantity_increase::INT
+               + large_value_decrease::INT + large_value_increase::INT
+               + high_ending_inventory_value::INT AS INTEGER) AS risk_count,
+       zero_ending_inventory::INT + large_quantity_decrease::INT + large_quantity_increase::INT
+         + large_value_decrease::INT + large_value_increase::INT
+         + high_ending_inventory_value::INT >= 2 AS multiple_risk
+FROM f"""
+
 # Jobs over a folder of raw exports.
 
 def _snapshots(spark, raw_dir):

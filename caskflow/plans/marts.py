@@ -435,6 +435,26 @@ SELECT store_number, sales_quantity, sales_revenue, purchase_quantity, purchase_
              ELSE 'Lower Purchase' END) AS store_segment
 FROM a""")
 
+BUSINESS_HEALTH_SQL = """
+SELECT CAST(sales_revenue AS DOUBLE) / NULLIF(CAST(purchase_spending AS DOUBLE), 0)
+         AS sales_to_purchase_value,
+       CAST(purchase_quantity AS DOUBLE) / NULLIF(CAST(sales_quantity AS DOUBLE), 0)
+         AS purchase_to_sales_quantity,
+       end_quantity - begin_quantity AS stock_quantity_change,
+       100.0 * CAST(end_quantity - begin_quantity AS DOUBLE) / NULLIF(CAST(begin_quantity AS DOUBLE), 0)
+         AS stock_quantity_change_percent,
+       CAST(end_value - begin_value AS DECIMAL(38,2)) AS stock_value_change,
+       100.0 * CAST(end_value - begin_value AS DOUBLE) / NULLIF(CAST(begin_value AS DOUBLE), 0)
+         AS stock_value_change_percent,
+       CAST(sales_revenue AS DOUBLE) / NULLIF(CAST(sales_quantity AS DOUBLE), 0) AS asp,
+       CAST(purchase_spending AS DOUBLE) / NULLIF(CAST(purchase_quantity AS DOUBLE), 0) AS unit_cost,
+       CAST(sales_revenue - purchase_spending AS DECIMAL(38,2)) AS revenue_minus_spending,
+       100.0 * CAST(end_value AS DOUBLE) / NULLIF(CAST(sales_revenue AS DOUBLE), 0)
+         AS closing_value_percent_of_revenue,
+       CAST(sales_revenue AS DOUBLE) / NULLIF(CAST(store_count AS DOUBLE), 0) AS revenue_per_store,
+       CAST(end_value AS DOUBLE) / NULLIF(CAST(store_count AS DOUBLE), 0) AS closing_value_per_store
+FROM (""" + OVERALL_KPIS_SQL + ") k"
+
 # Jobs over a folder of raw exports.
 
 def overall_kpis_from_raw(spark, raw_dir):

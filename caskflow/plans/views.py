@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caskflow.plans.data import RetailData
-from caskflow.plans.marts import headline_kpis, product_intelligence, store_intelligence, \
-    vendor_intelligence
+from caskflow.plans.marts import (VENDOR_INTELLIGENCE_SQL, headline_kpis, product_intelligence,
+                                 store_intelligence, vendor_intelligence)
 from caskflow.plans.rules import (business_opportunities, business_recommendations,
                                   inventory_intelligence, recommendation_feed,
                                   strict_product_facts)
@@ -97,6 +97,14 @@ def mart_listings(marts: dict[str, DataFrame]) -> DataFrame:
     return union.orderBy("view", F.col("sort_key").asc_nulls_last(), "item")
 
 
+# Reference SQL (DuckDB) for the vendor scorecard of the top-revenue vendor.
+VENDOR_SCORECARD_SQL = "WITH vi AS (" + VENDOR_INTELLIGENCE_SQL + """),
+top AS (SELECT vendor_number FROM vi GROUP BY vendor_number ORDER BY SUM(sales_revenue) DESC LIMIT 1)
+SELECT vendor_number, vendor_name, sales_quantity, sales_revenue, purchase_quantity, purchase_spending
+FROM (SELECT *, ROW_NUMBER() OVER (ORDER BY sales_revenue DESC, vendor_name ASC) AS rn
+      FROM vi WHERE vendor_number = (SELECT vendor_number FROM top))
+WHERE rn = 1"""
+
 # Jobs over a folder of raw exports.
 
 def headline_kpis_from_raw(spark, raw_dir):

@@ -11,9 +11,9 @@ checkpoint in the shared folder records which files were consumed."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from caskflow.sources import REASONS, SALES, TableStore, clean, invalid_rows, with_reasons
+from caskflow.plans.sql_prelude import with_loaded_tables
+from caskflow.sources import SALES, TableStore, clean, invalid_rows, with_reasons
 from caskflow.sources.raw import valid_rows
 
 # Raw layout of an uploaded sales file, as the stream must read it.
@@ -70,6 +70,11 @@ def _empty_schema() -> str:
     return ", ".join(["business_id bigint"] + [f"{f.name} {types[f.kind]}" for f in SALES.fields])
 
 
+# Reference SQL (DuckDB): the valid rows of the uploaded file, as the stream
+# appends them.
+STREAM_SALES_UPLOADS_SQL = with_loaded_tables("SELECT * FROM uploads")
+
+
 def stream_sales_uploads_from_raw(spark: SparkSession, raw_dir: str,
                                   business_id: int = 1) -> DataFrame:
     """Run the upload stream over the folder's sales upload file until it has
