@@ -97,6 +97,17 @@ def strict_size(col: Column) -> Column:
     return normalize_size(col, STRICT)
 
 
+def normalize_description(col: Column, profile: str) -> Column:
+    """Normalised description under the ``loose`` or ``strict`` profile."""
+    return strict_description(col) if profile == STRICT else loose_description(col)
+
+
+def product_key(brand: Column, description: Column, size: Column, profile: str) -> Column:
+    """Product key with placeholders under the ``loose`` or ``strict`` profile."""
+    return strict_key(brand, description, size) if profile == STRICT else \
+        loose_key(brand, description, size)
+
+
 def _missing(col: Column, placeholder: str) -> Column:
     return F.when(col.isNull() | (col == F.lit("")), F.lit(placeholder)).otherwise(col)
 

@@ -97,6 +97,17 @@ def grand_total(df: DataFrame, column: str) -> Column:
     return Totals(df, [column])[column]
 
 
+def share_of_total(df: DataFrame, measure: str, out: str | None = None) -> DataFrame:
+    """Add 100 * value / grand total of ``measure`` (NULL when the total is 0)."""
+    return with_shares(df, {out or f"{measure}_share": measure})
+
+
+def label_counts(df: DataFrame, label: Column | str, out: str = "rows") -> DataFrame:
+    """Rows per label (or per any derived value, such as the sign of a balance)."""
+    col = F.col(label) if isinstance(label, str) else label
+    return df.groupBy(col).agg(F.count(F.lit(1)).alias(out))
+
+
 def with_shares(df: DataFrame, shares: dict[str, str]) -> DataFrame:
     """Add ``{share column: measure}`` shares of the grand total."""
     totals = Totals(df, list(shares.values()))

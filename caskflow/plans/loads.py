@@ -183,6 +183,33 @@ def load_price_list(spark: SparkSession, raw: DataFrame, store: TableStore) -> D
     return store.read("purchase_prices").select(*PRICE_LIST.columns)
 
 
+def replace_load(spark: SparkSession, raw: DataFrame, dataset: str, store: TableStore,
+                 business_id: int = 1, mode: str = STRICT) -> LoadResult:
+    """Load one dataset (``sales``, ``purchases`` or ``vendor_invoices``): audit
+    first, then replace only this tenant's rows."""
+    loaders = {"sales": load_sales, "purchases": load_purchases,
+               "vendor_invoices": load_vendor_invoices}
+    return loaders[dataset](spark, raw, store, business_id, mode)
+
+
+def stage_batch(spark: SparkSession, raw: DataFrame, dataset: str, store: TableStore,
+                business_id: int = 1) -> DataFrame:
+    """Accept an uploaded file of a known dataset with every header and at
+    least one row, and stage its cleaned rows (with reasons) in the store."""
+    from caskflow.sources import RAW_TABLES
+    layout = {"sales": SALES, "purchases": PURCHASES, "vendor_invoices": VENDOR_INVOICES,
+              "begin_inventory": BEGIN_INVENTORY, "end_inventory": END_INVENTORY,
+              "purchase_prices": PRICE_LIST}.get(dataset)
+    if layout is None:
+        raise SchemaError(f"unknown dataset {dataset!r}; expected one of {sorted(RAW_TABLES)}")
+    _require_headers(raw, layout)
+    if not raw.take(1):
+        raise SchemaError(f"{dataset}: the file has no rows")
+    staged = with_reasons(clean(raw, layout, business_id), layout)
+    store.replace(staged, f"staging/{dataset}")
+    return store.read(f"staging/{dataset}")
+
+
 def scan_sales(store: TableStore, business_id: int = 1, start: date | str | None = None,
                end: date | str | None = None) -> DataFrame:
     """The tenant's stored sales, optionally within an inclusive date range.
@@ -195,6 +222,12 @@ def scan_sales(store: TableStore, business_id: int = 1, start: date | str | None
     return df
 
 
+def append_sales(spark: SparkSession, raw: DataFrame, store: TableStore, business_id: int = 1,
+                 dry_run: bool = False) -> DataFrame:
+    """Alias of :func:`upload_sales`: append an uploaded sales file."""
+    return upload_sales(spark, raw, store, business_id, dry_run)
+
+
 def upload_sales(spark: SparkSession, raw: DataFrame, store: TableStore, business_id: int = 1,
                  dry_run: bool = False) -> DataFrame:
     """Check an uploaded sales file and append it to the tenant's sales.

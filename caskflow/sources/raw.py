@@ -24,6 +24,11 @@ def scan_raw(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     return spark.read.format(fmt).load(path)
 
 
+def scan_raw_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A headered CSV export read by header name, every value as text."""
+    return scan_raw(spark, path, "csv")
+
+
 def missing_headers(raw: DataFrame, layout: Layout) -> list[str]:
     present = {c.strip() if layout.trim_headers else c for c in raw.columns}
     return sorted(h for h in layout.headers if h not in present)
@@ -102,3 +107,30 @@ def valid_rows(typed: DataFrame, layout: Layout) -> DataFrame:
 
 def invalid_rows(with_reason: DataFrame) -> DataFrame:
     return with_reason.where(F.size(REASONS) > 0)
+
+
+def clean_sales(raw: DataFrame, business_id: int = 1) -> DataFrame:
+    from caskflow.sources.layouts import SALES
+    return clean(raw, SALES, business_id)
+
+
+def clean_purchases(raw: DataFrame, business_id: int = 1) -> DataFrame:
+    from caskflow.sources.layouts import PURCHASES
+    return clean(raw, PURCHASES, business_id)
+
+
+def clean_inventory(raw: DataFrame, snapshot: str, business_id: int = 1) -> DataFrame:
+    """One stock count; ``snapshot`` is ``begin`` (opening) or ``end`` (closing)."""
+    from caskflow.sources.layouts import BEGIN_INVENTORY, END_INVENTORY
+    layout = BEGIN_INVENTORY if snapshot == "begin" else END_INVENTORY
+    return clean(raw, layout, business_id, {"snapshot": F.lit(snapshot)})
+
+
+def clean_purchase_prices(raw: DataFrame) -> DataFrame:
+    from caskflow.sources.layouts import PRICE_LIST
+    return clean(raw, PRICE_LIST)
+
+
+def clean_vendor_invoices(raw: DataFrame, business_id: int = 1) -> DataFrame:
+    from caskflow.sources.layouts import VENDOR_INVOICES
+    return clean(raw, VENDOR_INVOICES, business_id)
