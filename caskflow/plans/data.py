@@ -73,3 +73,40 @@ class RetailData:
         from caskflow.plans.masters import vendor_master
         return vendor_master(self.purchases, self.vendor_invoices, self.price_list,
                              self.business_id)
+
+
+class StoredRetailData(RetailData):
+    """The same tables read from a table store written by the load jobs, so a
+    day of reports reads the cleaned Parquet of one tenant (its folder alone)
+    instead of re-cleaning the raw exports for every report."""
+
+    def __init__(self, store, business_id: int = 1):
+        super().__init__(store.spark, store.root, business_id)
+        self.store = store
+
+    def _table(self, name: str, columns: list[str]) -> DataFrame:
+        return self.store.read(name, business_id=self.business_id).select(*columns)
+
+    @cached_property
+    def sales(self) -> DataFrame:
+        return self._table("sales", ["business_id", *SALES.columns])
+
+    @cached_property
+    def purchases(self) -> DataFrame:
+        return self._table("purchases", ["business_id", *PURCHASES.columns])
+
+    @cached_property
+    def begin_inventory(self) -> DataFrame:
+        return self._table("begin_inventory", ["business_id", "snapshot", *BEGIN_INVENTORY.columns])
+
+    @cached_property
+    def end_inventory(self) -> DataFrame:
+        return self._table("end_inventory", ["business_id", "snapshot", *END_INVENTORY.columns])
+
+    @cached_property
+    def price_list(self) -> DataFrame:
+        return self.store.read("purchase_prices").select(*PRICE_LIST.columns)
+
+    @cached_property
+    def vendor_invoices(self) -> DataFrame:
+        return self._table("vendor_invoices", ["business_id", *VENDOR_INVOICES.columns])

@@ -66,3 +66,17 @@ def test_stream_restart_neither_loses_nor_repeats(spark, data_root, scratch_stor
     from caskflow.sources import SALES, clean, is_valid
     expected = 2 * clean(raw, SALES).where(is_valid(SALES)).count()
     assert streamed_sales(scratch_store).count() == expected
+
+
+def test_reports_from_the_store_equal_reports_from_raw(spark, data_root, scratch_store):
+    from caskflow.plans import marts, loads
+    from caskflow.plans.data import RetailData, StoredRetailData
+    raw_dir = f"{data_root}/odd"
+    raw = RetailData(spark, raw_dir)
+    loads.load_sales(spark, raw.raw("pos_sales"), scratch_store, mode=QUARANTINE)
+    loads.load_purchases(spark, raw.raw("purchase_lines"), scratch_store, mode=QUARANTINE)
+    stored = StoredRetailData(scratch_store)
+    from_store = marts.vendor_intelligence(stored.sales, stored.purchases)
+    from_raw = marts.vendor_intelligence(raw.sales, raw.purchases)
+    assert from_store.exceptAll(from_raw).count() == 0
+    assert from_raw.exceptAll(from_store).count() == 0
