@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from caskflow.functions import LOOSE, STRICT, money_sum, qty_sum, text_key, with_product_key
 from caskflow.plans.data import RetailData
-from caskflow.plans.sql_prelude import (loose_key_or_null_sql, loose_key_sql, strict_key_sql,
-                                       with_loaded_tables)
+from caskflow.plans.sql_prelude import (loose_key_or_null_sql, loose_key_sql, loose_size_sql,
+                                       strict_key_sql, with_loaded_tables)
 
 PRODUCT = ["brand", "description", "size"]
 
@@ -232,6 +232,28 @@ g AS (SELECT loose_key, COUNT(*) AS group_rows FROM k GROUP BY loose_key HAVING
 SELECT k.brand, k.description, k.size, k.loose_key, g.group_rows
 FROM k JOIN g ON k.loose_key IS NOT DISTINCT FROM g.loose_key""")
 
+PRODUCT_MATCH_CANDIDATES_SQL = with_loaded_tables(f"""
+, mk AS (SELECT brand, description, size,
+                {loose_key_or_null_sql('brand', 'description', 'size')} AS k,
+                {loose_size_sql('size')} AS sz
+         FROM (SELECT DISTINCT brand, description, size FROM price_list_clean)),
+cand AS (SELECT brand AS cb, sz,
+                ROW_NUMBER() OVER (PARTITION BY brand, sz ORDER BY description ASC NULLS LAST,
+                                   size ASC NULLS LAST) AS candidate_rank,
+                brand AS master_brand, description AS master_description, size AS master_size
+         FROM mk),
+facts AS (SELECT 'sales' AS source, brand, description, size FROM sales
+          UNION ALL SELECT 'purchases', brand, description, size FROM purchases
+          UNION ALL SELECT 'begin_inventory', brand, description, size FROM begin_inventory
+          UNION ALL SELECT 'end_inventory', brand, description, size FROM end_inventory),
+src AS (SELECT DISTINCT source, {loose_key_or_null_sql('brand', 'description', 'size')} AS source_key,
+               brand, {loose_size_sql('size')} AS sz FROM facts),
+un AS (SELECT * FROM src WHERE source_key IS NOT NULL
+         AND source_key NOT IN (SELECT k FROM mk WHERE k IS NOT NULL))
+SELECT source, source_key, CAST(candidate_rank AS INTEGER) AS candidate_rank, master_brand,
+       master_description, master_size
+FROM un JOIN cand ON un.brand = cand.cb AND un.sz = cand.sz WHERE candidate_rank <= 5""")
+
 # Jobs over a folder of raw exports.
 
 def _fact_sources(data: RetailData) -> dict[str, DataFrame]:

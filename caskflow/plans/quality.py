@@ -12,10 +12,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caskflow.functions import clean_text, money_sum, parse_date, qty_sum, text_key
-from caskflow.plans.comparisons import classification_sales_vs_purchase
+from caskflow.plans.comparisons import (CLASSIFICATION_SALES_VS_PURCHASE_SQL,
+                                       classification_sales_vs_purchase)
+from caskflow.plans.loads import BUILD_VENDOR_MASTER_SQL
 from caskflow.plans.data import RetailData
 from caskflow.plans.sql_prelude import date_sql, with_loaded_tables
-from caskflow.plans.marts import store_intelligence, vendor_intelligence
+from caskflow.plans.marts import (STORE_INTELLIGENCE_SQL, VENDOR_INTELLIGENCE_SQL,
+                                 store_intelligence, vendor_intelligence)
 from caskflow.sources import (BEGIN_INVENTORY, END_INVENTORY, PURCHASES, RAW_TABLES, SALES,
                               VENDOR_INVOICES, missing_headers, rule_checks)
 
@@ -471,6 +474,74 @@ LOAD_AUDIT_SQL = with_loaded_tables("""
 SELECT dataset, metric, actual, CAST(NULL AS VARCHAR) AS expected, CAST(NULL AS BOOLEAN) AS passed
 FROM m""")
 
+RECONCILE_TOTALS_SQL = ("WITH v AS (" + VENDOR_INTELLIGENCE_SQL + "), s AS (" + STORE_INTELLIGENCE_SQL
+                        + "), c AS (" + CLASSIFICATION_SALES_VS_PURCHASE_SQL + "), f AS ("
+                        + with_loaded_tables("""
+SELECT (SELECT CAST(SUM(sales_quantity) AS DOUBLE) FROM sales) AS sq,
+       (SELECT CAST(SUM(sales_dollars) AS DOUBLE) FROM sales) AS sr,
+       (SELECT CAST(SUM(quantity) AS DOUBLE) FROM purchases) AS pq,
+       (SELECT CAST(SUM(dollars) AS DOUBLE) FROM purchases) AS ps,
+       (SELECT CAST(SUM(sales_quantity) AS DOUBLE) FROM sales WHERE classification IS NOT NULL) AS csq,
+       (SELECT CAST(SUM(sales_dollars) AS DOUBLE) FROM sales WHERE classification IS NOT NULL) AS csr,
+       (SELECT CAST(SUM(quantity) AS DOUBLE) FROM purchases WHERE classification IS NOT NULL) AS cpq,
+       (SELECT CAST(SUM(dollars) AS DOUBLE) FROM purchases WHERE classification IS NOT NULL) AS cps""")
+                        + """),
+r AS (
+  SELECT 'vendor_intelligence' AS mart, 'sales_quantity' AS check, sq AS expected,
+         (SELECT CAST(SUM(sales_quantity) AS DOUBLE) FROM v) AS actual, 0.0 AS tol FROM f
+  UNION ALL SELECT 'vendor_intelligence', 'sales_revenue', sr,
+         (SELECT CAST(SUM(sales_revenue) AS DOUBLE) FROM v), 0.01 FROM f
+  UNION ALL SELECT 'vendor_intelligence', 'purchase_quantity', pq,
+         (SELECT CAST(SUM(purchase_quantity) AS DOUBLE) FROM v), 0.0 FROM f
+  UNION ALL SELECT 'vendor_intelligence', 'purchase_spending', ps,
+         (SELECT CAST(SUM(purchase_spending) AS DOUBLE) FROM v), 0.01 FROM f
+  UNION ALL SELECT 'vendor_intelligence', 'sales_share', 100.0,
+         (SELECT SUM(sales_contribution_percent) FROM v), 0.01
+  UNION ALL SELECT 'vendor_intelligence', 'purchase_share', 100.0,
+         (SELECT SUM(purchase_contribution_percent) FROM v), 0.01
+  UNION ALL SELECT 'store_intelligence', 'sales_quantity', sq,
+         (SELECT CAST(SUM(sales_quantity) AS DOUBLE) FROM s), 0.0 FROM f
+  UNION ALL SELECT 'store_intelligence', 'sales_revenue', sr,
+         (SELECT CAST(SUM(sales_revenue) AS DOUBLE) FROM s), 0.01 FROM f
+  UNION ALL SELECT 'store_intelligence', 'purchase_quantity', pq,
+         (SELECT CAST(SUM(purchase_quantity) AS DOUBLE) FROM s), 0.0 FROM f
+  UNION ALL SELECT 'store_intelligence', 'purchase_spending', ps,
+         (SELECT CAST(SUM(purchase_spending) AS DOUBLE) FROM s), 0.01 FROM f
+  UNION ALL SELECT 'store_intelligence', 'sales_share', 100.0,
+         (SELECT SUM(sales_contribution_percent) FROM s), 0.01
+  UNION ALL SELECT 'store_intelligence', 'purchase_share', 100.0,
+         (SELECT SUM(purchase_contribution_percent) FROM s), 0.01
+  UNION ALL SELECT 'classification_sales_vs_purchase', 'sales_quantity', csq,
+         (SELECT CAST(SUM(sales_quantity) AS DOUBLE) FROM c), 0.0 FROM f
+  UNION ALL SELECT 'classification_sales_vs_purchase', 'sales_revenue', csr,
+         (SELECT CAST(SUM(sales_revenue) AS DOUBLE) FROM c), 0.01 FROM f
+  UNION ALL SELECT 'classification_sales_vs_purchase', 'purchase_quantity', cpq,
+         (SELECT CAST(SUM(purchase_quantity) AS DOUBLE) FROM c), 0.0 FROM f
+  UNION ALL SELECT 'classification_sales_vs_purchase', 'purchase_spending', cps,
+         (SELECT CAST(SUM(purchase_spending) AS DOUBLE) FROM c), 0.01 FROM f
+  UNION ALL SELECT 'classification_sales_vs_purchase', 'sales_share', 100.0,
+         (SELECT SUM(sales_share) FROM c), 0.01
+  UNION ALL SELECT 'classification_sales_vs_purchase', 'purchase_share', 100.0,
+         (SELECT SUM(purchase_share) FROM c), 0.01)
+SELECT mart, "check", expected, actual,
+       abs(COALESCE(expected, 0) - COALESCE(actual, 0)) <= tol + 1e-9 AS passed
+FROM r""")
+
+VENDOR_NAME_CONFLICTS_SQL = ("SELECT vendor_number, COUNT(*) AS name_count, "
+                             "list_sort(list(vendor_name)) AS names FROM ("
+                             + BUILD_VENDOR_MASTER_SQL + ") GROUP BY vendor_number "
+                             "HAVING COUNT(*) > 1")
+
+INVOICE_NULL_REPORT_SQL = with_loaded_tables("\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, COUNT(*) FILTER (WHERE {c} IS NULL) AS null_count "
+    f"FROM vendor_invoices"
+    for c in ["vendor_number", "vendor_name", "invoice_date", "po_date", "pay_date", "quantity",
+              "dollars", "freight", "approval"]))
+
+QUARANTINE_REASONS_SQL = ("SELECT dataset, \"check\" AS reason, failing_rows AS rows FROM ("
+                          + REQUIRED_FIELD_AUDIT_SQL + ") WHERE \"check\" <> 'tenant' "
+                          "AND failing_rows > 0")
+
 # Jobs over a folder of raw exports.
 
 def _raw(spark, raw_dir) -> dict[str, DataFrame]:

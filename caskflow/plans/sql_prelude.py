@@ -204,6 +204,19 @@ counted AS (
 """
 
 
+def loose_size_sql(size: str) -> str:
+    """DuckDB form of the loose size normalisation."""
+    text = f"lower(trim({size}))"
+    number = "([+-]?(?:\\d+\\.?\\d*|\\.\\d+)(?:e[+-]?\\d+)?)"
+    litres = f"TRY_CAST(NULLIF(regexp_extract({text}, '^{number}\\s*l$', 1), '') AS DOUBLE)"
+    millis = f"TRY_CAST(NULLIF(regexp_extract({text}, '^{number}\\s*ml$', 1), '') AS DOUBLE)"
+    return (f"(CASE WHEN {text} IN ('liter', 'liters', 'litre', 'litres') THEN '1000ml' "
+            f"WHEN {litres} IS NOT NULL THEN "
+            f"CAST(CAST(round_even({litres} * 1000, 0) AS BIGINT) AS VARCHAR) || 'ml' "
+            f"WHEN {millis} IS NOT NULL THEN "
+            f"CAST(CAST(round_even({millis}, 0) AS BIGINT) AS VARCHAR) || 'ml' ELSE {text} END)")
+
+
 def loose_key_or_null_sql(brand: str, description: str, size: str) -> str:
     """DuckDB form of the loose key without placeholders (NULL when a part is)."""
     desc = f"trim(regexp_replace(lower({description}), '[^a-z0-9]+', ' ', 'g'))"
