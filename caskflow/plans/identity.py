@@ -46,23 +46,28 @@ def _loose_key(df: DataFrame, out: str = "key", size_out: str | None = None) ->
 
 def key_match(master: DataFrame, sources: dict[str, DataFrame], key_of) -> DataFrame:
     """Per source: distinct keys of master and source, matched and one-sided.
-    Keys are computed once per distinct spelling; NULL keys are dropped."""
-    master_keys = key_of(product_spellings([master])).select("key") \
-        .where(F.col("key").isNotNull())
-    stacked = []
-    for name, df in sources.items():
-        source_keys = key_of(product_spellings([df])).select("key")
-        stacked.append(source_keys.select(F.lit(name).alias("source"), "key",
-                                          F.lit(False).alias("_m"), F.lit(True).alias("_s")))
-        stacked.append(master_keys.select(F.lit(name).alias("source"), "key",
-                                          F.lit(True).alias("_m"), F.lit(False).alias("_s")))
-    per_key = (_union(stacked).where(F.col("key").isNotNull())
-               .groupBy("source", "key").agg(F.max("_m").alias("m"), F.max("_s").alias("s")))
-    m, s = F.col("m"), F.col("s")
-    return per_key.groupBy("source").agg(
-        F.count_if(m).alias("master_keys"), F.count_if(s).alias("source_keys"),
-        F.count_if(m & s).alias("matched"), F.count_if(s & ~m).alias("source_only"),
-        F.count_if(m & ~s).alias("master_only"))
+
+    Every table contributes its distinct spellings tagged with the table name;
+    keys are computed once on those spellings, grouped once by key into
+    presence flags, and counted in one pass.  NULL keys are dropped."""
+    names = list(sources)
+    tagged = _union([master.select(F.lit("_master").alias("_src"), *PRODUCT)] +
+                    [df.select(F.lit(name).alias("_src"), *PRODUCT) for name, df in sources.items()])
+    keyed = key_of(tagged.distinct()).where(F.col("key").isNotNull())
+    flags = keyed.groupBy("key").agg(
+        F.max(F.col("_src") == "_master").alias("m"),
+        *[F.max(F.col("_src") == name).alias(f"s{i}") for i, name in enumerate(names)])
+    m = F.col("m")
+    counts = flags.agg(F.count_if(m).alias("master_keys"),
+                       *[e for i in range(len(names)) for e in (
+                           F.count_if(F.col(f"s{i}")).alias(f"k{i}"),
+                           F.count_if(F.col(f"s{i}") & m).alias(f"b{i}"))])
+    rows = [F.struct(F.lit(name).alias("source"), F.col("master_keys"),
+                     F.col(f"k{i}").alias("source_keys"), F.col(f"b{i}").alias("matched"),
+                     (F.col(f"k{i}") - F.col(f"b{i}")).alias("source_only"),
+                     (F.col("master_keys") - F.col(f"b{i}")).alias("master_only"))
+            for i, name in enumerate(names)]
+    return counts.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
 
 
 def exact_product_match(master: DataFrame, sales: DataFrame, purchases: DataFrame) -> DataFrame:
@@ -109,14 +114,13 @@ SOURCE_FLAGS = ["in_master", "in_sales", "in_purchases", "in_begin", "in_end"]
 def product_universe(master: DataFrame, sales: DataFrame, purchases: DataFrame,
                      begin: DataFrame, end: DataFrame) -> DataFrame:
     """Every loose key of the master and the four fact tables, with flags
-    telling which of them hold it."""
+    telling which of them hold it; keys are computed once on the distinct
+    tagged spellings."""
     tables = [master, sales, purchases, begin, end]
-    stacked = _union([
-        _loose_key(product_spellings([df]), "loose_key").select(
-            "loose_key", *[F.lit(i == j).alias(flag) for j, flag in enumerate(SOURCE_FLAGS)])
-        for i, df in enumerate(tables)])
-    return (stacked.where(F.col("loose_key").isNotNull()).groupBy("loose_key")
-            .agg(*[F.max(flag).alias(flag) for flag in SOURCE_FLAGS]))
+    tagged = _union([df.select(F.lit(i).alias("_src"), *PRODUCT) for i, df in enumerate(tables)])
+    keyed = _loose_key(tagged.distinct(), "loose_key").where(F.col("loose_key").isNotNull())
+    return keyed.groupBy("loose_key").agg(
+        *[F.max(F.col("_src") == i).alias(flag) for i, flag in enumerate(SOURCE_FLAGS)])
 
 
 def master_key_collisions(master: DataFrame) -> DataFrame:
