@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caskflow.functions import clean_text
@@ -74,8 +74,3 @@ def repeated_product_rows(prices: DataFrame) -> DataFrame:
         "rows", groups.agg(F.count(F.lit(1))).scalar().alias("products"),
         (F.col("rows") - groups.agg(F.count(F.lit(1))).scalar()).alias("repeated_rows"))
 
-
-def first_in_order(df: DataFrame, keys: list[str], order: list) -> DataFrame:
-    """The first row per key in the given order."""
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")

@@ -47,3 +47,22 @@ def test_rank_by_ascending(spark):
     df = spark.createDataFrame([(1, 5.0), (2, 1.0), (3, 5.0)], "id long, v double")
     got = {r["id"]: r["r"] for r in rank_by(df, "v", "r", dense=False, descending=False).collect()}
     assert got == {2: 1, 1: 2, 3: 2}
+
+
+def test_concentration_kernel_agrees_with_sales_concentration(spark, data_root):
+    from caskflow.functions import money_sum
+    from caskflow.operators import concentration, summarise
+    from caskflow.plans import sales
+    from caskflow.plans.data import RetailData
+    data = RetailData(spark, f"{data_root}/odd")
+    grouped = summarise(data.sales, ["store_number"],
+                        {"sales_revenue": money_sum("sales_dollars")})
+    kernel = {r["top_n"]: r for r in concentration(grouped, "sales_revenue", [5, 10, 20],
+                                                   ["store_number"]).collect()}
+    report = {r["top_n"]: r for r in sales.sales_concentration(data.sales)
+              .where("dimension = 'store'").collect()}
+    assert set(kernel) == set(report)
+    for n, row in kernel.items():
+        assert row["top_revenue"] == report[n]["top_revenue"]
+        assert row["groups"] == report[n]["groups"]
+        assert row["share_percent"] == pytest.approx(report[n]["share_percent"])
