@@ -30,9 +30,27 @@ def materialize(df: DataFrame) -> DataFrame:
     a lost executor re-reads files instead of recomputing the plan."""
     path = f"{shared_dir(df.sparkSession)}/caskflow-intermediate/{uuid.uuid4().hex}"
     df.write.parquet(path)
+    _WRITTEN.append(path)
     return df.sparkSession.read.parquet(path)
 
 
+_WRITTEN: list[str] = []
+
+
+def drop_intermediates(spark) -> int:
+    """Delete the intermediate folders :func:`materialize` wrote in this
+    process, and nothing else.  Call it when the DataFrames built on them are
+    no longer needed; returns how many folders were removed."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    removed = 0
+    while _WRITTEN:
+        path = jvm.org.apache.hadoop.fs.Path(_WRITTEN.pop())
+        if path.getFileSystem(conf).delete(path, True):
+            removed += 1
+    return removed
+
+
 def summarise(df: DataFrame, keys: list[str], measures: dict[str, Column]) -> DataFrame:
     return df.groupBy(*keys).agg(*[expr.alias(name) for name, expr in measures.items()])
 

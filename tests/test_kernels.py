@@ -66,3 +66,12 @@ def test_concentration_kernel_agrees_with_sales_concentration(spark, data_root):
         assert row["top_revenue"] == report[n]["top_revenue"]
         assert row["groups"] == report[n]["groups"]
         assert row["share_percent"] == pytest.approx(report[n]["share_percent"])
+
+
+def test_intermediates_are_written_once_and_dropped(spark):
+    from caskflow.operators import drop_intermediates, materialize
+    df = spark.range(10).withColumn("x", F.col("id") * 2)
+    saved = materialize(df)
+    assert saved.count() == 10
+    assert drop_intermediates(spark) >= 1
+    assert drop_intermediates(spark) == 0
