@@ -286,6 +286,17 @@ WHERE vendor_number IS NOT NULL AND vendor_name IS NOT NULL""")
 
 LOAD_SALES_SQL = with_loaded_tables("SELECT * FROM sales")
 
+# The upload job reloads the tenant's sales first, so its one row follows from
+# the two files: a file with any invalid row is rejected, else it is appended.
+UPLOAD_SALES_BATCH_SQL = with_loaded_tables("""
+, c AS (SELECT (SELECT COUNT(*) FROM sales_upload) AS uploaded,
+               (SELECT COUNT(*) FROM sales_upload) - (SELECT COUNT(*) FROM uploads) AS bad,
+               (SELECT COUNT(*) FROM sales) AS loaded)
+SELECT CASE WHEN bad > 0 THEN 'rejected' ELSE 'appended' END AS status, uploaded AS uploaded_rows,
+       CASE WHEN bad > 0 THEN 0 ELSE uploaded END AS inserted_rows,
+       loaded + CASE WHEN bad > 0 THEN 0 ELSE uploaded END AS total_rows
+FROM c""")
+
 LOAD_PURCHASES_SQL = with_loaded_tables("SELECT * FROM purchases")
 
 LOAD_INVENTORY_SNAPSHOTS_SQL = with_loaded_tables("""
