@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from caskflow.llm.text_arrays import TextBlock, text_blocks
 from caskflow.operators.aggregate import materialize
@@ -34,17 +35,19 @@ def training_texts(documents: DataFrame, labels: DataFrame, label: str, rows: in
                        .join(F.broadcast(chosen), "doc_id").select("label", "text"))
 
 
-def scored(documents: DataFrame, score: Callable[[TextBlock], np.ndarray]) -> DataFrame:
-    """``doc_id`` and the ``score`` that a function gives each whole text."""
+def scored(documents: DataFrame, score: Callable[[TextBlock], np.ndarray],
+           keep: list[str]) -> DataFrame:
+    """The columns ``keep`` and the ``score`` that a function gives each whole text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = [score(block) for block in text_blocks(batch.column(1))]
+            scores = [score(block) for block in text_blocks(batch.column("_text"))]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(np.concatenate(scores or [np.zeros(0)]))],
-                names=["doc_id", "score"])
+                [*[batch.column(c) for c in keep], pa.array(np.concatenate(scores or [np.zeros(0)]))],
+                names=[*keep, "score"])
 
-    kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, score double")
+    kept = documents.select(*keep)
+    return documents.select(*keep, F.col("text").alias("_text")).mapInArrow(
+        run, StructType([*kept.schema.fields, StructField("score", DoubleType())]))
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:

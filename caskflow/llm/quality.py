@@ -117,15 +117,16 @@ def fit_quality(training: DataFrame, pairs: int = PAIRS) -> QualityModel:
 
 
 def score_quality(documents: DataFrame, labels: DataFrame,
-                  training_rows: int = TRAINING_ROWS) -> DataFrame:
-    """``doc_id``, ``held_out``, ``score`` (0 to 1) and ``predicted`` of every row.
+                  training_rows: int = TRAINING_ROWS, keep: list[str] | None = None) -> DataFrame:
+    """``doc_id`` (or the columns ``keep``), ``held_out``, ``score`` (0 to 1) and ``predicted`` of every row.
 
     Learns from at most ``training_rows`` labelled rows and scores every whole
     text.  NULL and empty texts are scored as texts whose measures are all zero.
     Repeated rows are scored alike; other columns are not read."""
     model = fit_quality(training_texts(documents, labels, "quality", training_rows))
-    return scored(documents, model.score).select(
-        "doc_id", held_out("doc_id").alias("held_out"), "score",
+    keep = keep or ["doc_id"]
+    return scored(documents, model.score, list(dict.fromkeys([*keep, "doc_id"]))).select(
+        *keep, held_out("doc_id").alias("held_out"), "score",
         (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
 
 
