@@ -8,7 +8,7 @@ byte, those of an earlier document or place; that first occurrence stays."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caskflow.operators.aggregate import materialize
@@ -19,34 +19,37 @@ LONG_LINE_WORDS = 50
 _ROW = ["doc_id", "text_hash"]
 
 
-def _with_places(rows: DataFrame) -> DataFrame:
-    """Add ``lines`` and ``places``: for every pair of neighbouring lines, and
-    for each line long enough to be a passage by itself, (line, span, hash)."""
-    rows = rows.withColumn("lines", F.split("text", "\n", -1)).withColumn(
-        "hashes", F.transform("lines", lambda x: F.xxhash64(x)))
-    pairs = F.transform(F.sequence(F.lit(0), F.size("lines") - 2), lambda i: F.struct(
-        i.alias("line"), F.lit(2).alias("span"),
-        F.xxhash64(F.get("hashes", i), F.get("hashes", i + 1)).alias("hash")))
-    long_lines = F.filter(F.transform("lines", lambda x, i: F.struct(
-        i.alias("line"),
-        F.when(_word_count(x) >= LONG_LINE_WORDS, 1).otherwise(0).alias("span"),
-        F.get("hashes", i).alias("hash"))), lambda p: p.span > 0)
-    return rows.withColumn("places", F.concat(
-        F.when(F.size("lines") > 1, pairs).otherwise(F.array().cast(
-            "array<struct<line:int,span:int,hash:bigint>>")), long_lines))
-
-
-def _word_count(line):
+def _once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column that is computed once per row.  As a plain projection it would
+    be merged into the functions that use it and run again for every line."""
+    return rows.select("*", F.explode(F.array(value)).alias(name))
+
+
+def _places(rows: DataFrame) -> DataFrame:
+    """(doc_id, text_hash, line, span, hash) of every pair of neighbouring lines,
+    and of each line long enough to be a passage by itself."""
+    rows = _once(rows, "lines", F.transform(F.split("text", "\n", -1), lambda x: F.struct(
+        F.xxhash64(x).alias("hash"), (_word_count(x) >= LONG_LINE_WORDS).alias("long"))))
+    pairs = F.transform(F.sequence(F.lit(1), F.size("lines") - 1), lambda i: F.struct(
+        (i - 1).alias("line"), F.lit(2).alias("span"),
+        F.xxhash64(F.get("lines", i - 1).hash, F.get("lines", i).hash).alias("hash")))
+    single = F.filter(F.transform("lines", lambda x, i: F.struct(
+        i.alias("line"), F.when(x.long, 1).otherwise(0).alias("span"), x.hash.alias("hash"))),
+        lambda p: p.span > 0)
+    return rows.select(*_ROW, F.explode(F.concat(
+        F.when(F.size("lines") > 1, pairs).otherwise(F.array()), single)).alias("p")).select(*_ROW, "p.*")
+
+
+def _word_count(line: Column) -> Column:
     return F.length(line) - F.length(F.translate(line, " ", "")) + 1
 
 
 def repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """(doc_id, text_hash, removed): the numbers of the lines to remove from each
-    document that has any."""
+    """(doc_id, text_hash, removed): the first and last line of every passage to
+    remove, for each document that has any."""
     rows = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn(
         "text_hash", F.xxhash64("text"))
-    places = materialize(_with_places(rows).select(*_ROW, F.explode("places").alias("p"))
-                         .select(*_ROW, "p.line", "p.span", "p.hash"))
+    places = materialize(_places(rows))
     again = materialize(places.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1"))
     marked = (places.join(again, "hash").groupBy(*_ROW)
               .agg(F.collect_set(F.struct("line", "span", "hash")).alias("places")))
@@ -55,8 +58,7 @@ def repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFram
         p.line.alias("line"), p.span.alias("span"), p.hash.alias("hash"),
         F.array_join(F.slice("lines", p.line + 1, p.span), "\n").alias("bytes")))
     held = materialize(
-        _join_rows(rows, marked)
-        .withColumn("lines", F.split("text", "\n", -1))
+        _once(_join_rows(rows, marked), "lines", F.split("text", "\n", -1))
         .select(*_ROW, F.explode(bytes_of).alias("p")).select(*_ROW, "p.*"))
     place = F.struct("doc_id", "text_hash", "line")
     first = materialize(held.groupBy("hash", "span", "bytes").agg(F.min(place).alias("first")))
@@ -67,9 +69,9 @@ def repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFram
         *_ROW, "x.line", _word_count(F.col("x.bytes")).alias("words")).distinct()
     run = F.col("line") - F.row_number().over(Window.partitionBy(*_ROW).orderBy("line"))
     return (lines.withColumn("run", run).groupBy(*_ROW, "run")
-            .agg(F.sum("words").alias("words"), F.collect_list("line").alias("lines"))
+            .agg(F.sum("words").alias("words"), F.min("line").alias("from"), F.max("line").alias("to"))
             .where(F.col("words") >= min_words).groupBy(*_ROW)
-            .agg(F.flatten(F.collect_list("lines")).alias("removed")))
+            .agg(F.collect_list(F.struct("from", "to")).alias("removed")))
 
 
 def _join_rows(rows: DataFrame, other: DataFrame, how: str = "inner") -> DataFrame:
@@ -93,13 +95,14 @@ def remove_repeated_chunks(documents: DataFrame, min_words: int = MIN_WORDS,
     removed = materialize(repeated_lines(documents, min_words))
     rows = documents.select("doc_id", "text", F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash"),
                             *(keep or []))
-    lines = F.split("text", "\n", -1)
-    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed")
+    kept = F.filter(F.split("text", "\n", -1), lambda x, i: ~F.exists(
+        "removed", lambda r: (r["from"] <= i) & (i <= r["to"])))
+    count = F.aggregate("removed", F.lit(0), lambda n, r: n + r["to"] - r["from"] + 1)
     return _join_rows(rows, removed, "left").select(
         "doc_id",
         F.when(F.col("removed").isNull(), F.col("text")).otherwise(
-            F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n")).alias("text"),
-        F.coalesce(F.size(F.col("removed")), F.lit(0)).alias("removed_lines"), *(keep or []))
+            F.array_join(kept, "\n")).alias("text"),
+        F.coalesce(count, F.lit(0)).alias("removed_lines"), *(keep or []))
 
 
 def documents_without_repeated_chunks(spark, sf_dir: str) -> DataFrame:
