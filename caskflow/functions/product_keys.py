@@ -44,8 +44,9 @@ def _whole_ml(number: Column) -> Column:
 
 
 def _six_significant(number: Column) -> Column:
+    """Up to six significant digits; zeros go only after a decimal point."""
     printed = F.format_string("%.6g", number)
-    return F.regexp_replace(printed, r"\.?0+(e|$)", "$1")
+    return F.regexp_replace(printed, r"(?:\.0*|(\.[0-9]*[1-9])0+)(e|$)", "$1$2")
 
 
 def loose_description(col: Column) -> Column:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import uuid
 from functools import reduce
+from weakref import WeakValueDictionary
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,10 +32,12 @@ def materialize(df: DataFrame) -> DataFrame:
     path = f"{shared_dir(df.sparkSession)}/caskflow-intermediate/{uuid.uuid4().hex}"
     df.write.parquet(path)
     _WRITTEN.append(path)
-    return df.sparkSession.read.parquet(path)
+    _FRAMES[path] = written = df.sparkSession.read.parquet(path)
+    return written
 
 
 _WRITTEN: list[str] = []
+_FRAMES: WeakValueDictionary[str, DataFrame] = WeakValueDictionary()
 
 
 def drop_intermediates(spark) -> int:
@@ -51,6 +54,17 @@ def drop_intermediates(spark) -> int:
     return removed
 
 
+def drop_intermediate(df: DataFrame) -> None:
+    """Delete the folder behind one result of :func:`materialize`."""
+    spark = df.sparkSession
+    path = next((p for p in _WRITTEN if df is _FRAMES.get(p)), None)
+    if path:
+        _WRITTEN.remove(path)
+        _FRAMES.pop(path)
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def summarise(df: DataFrame, keys: list[str], measures: dict[str, Column]) -> DataFrame:
     return df.groupBy(*keys).agg(*[expr.alias(name) for name, expr in measures.items()])
 

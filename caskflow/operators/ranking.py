@@ -15,12 +15,9 @@ from pyspark.sql import functions as F
 
 from caskflow.operators.aggregate import materialize
 
-MAX_BUCKETS = 256
-
-
 def bucket_count(df: DataFrame) -> int:
     partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(2, min(partitions, MAX_BUCKETS))
+    return max(2, partitions)
 
 
 def range_bucket(value: Column, bounds: list[float]) -> Column:

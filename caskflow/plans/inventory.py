@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caskflow.functions import money_sum, pct, qty_sum, text_key
+from caskflow.functions import money_sum, pct, qty_sum
 from caskflow.operators import align, exact_quantiles, grand_totals, materialize
 from caskflow.plans.data import RetailData
 from caskflow.plans.sql_prelude import with_loaded_tables
@@ -59,14 +59,16 @@ def _levels(items: DataFrame, levels: list[tuple[str, Column]], measures: dict[s
     tags = F.array(*[F.struct(F.lit(level).alias("level"), key.alias("group_key"))
                      for level, key in levels])
     keyed = items.select(F.explode(tags).alias("_tag"), "*").select("_tag.*", *items.columns)
-    return keyed.groupBy("level", "group_key").agg(
+    rolled = keyed.groupBy("level", "group_key").agg(
         F.count(F.lit(1)).alias("items"), *[e.alias(n) for n, e in measures.items()])
+    # The parts are joined after grouping, so text that holds a bar merges nothing.
+    return rolled.withColumn("group_key", F.array_join("group_key", "|", "<NULL>"))
 
 
 def _group_keys(with_all: bool) -> list[tuple[str, Column]]:
-    keys = [("store", text_key(F.col("store_number"))),
-            ("product", text_key(F.col("brand"), F.col("description"), F.col("size")))]
-    return ([("all", F.lit("all"))] if with_all else []) + keys
+    keys = [("store", ["store_number"]), ("product", ["brand", "description", "size"])]
+    parts = [(level, F.array(*[F.col(c).cast("string") for c in columns])) for level, columns in keys]
+    return ([("all", F.array(F.lit("all")))] if with_all else []) + parts
 
 
 def inventory_quantity_change(items: DataFrame) -> DataFrame:

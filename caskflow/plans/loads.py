@@ -5,8 +5,8 @@ required fields, and then either fails without touching the stored table
 (``strict``) or sets the failing rows aside with their reasons
 (``quarantine``) and replaces the tenant's rows with the rest.  The cleaned
 rows are staged once as Parquet in the shared checkpoint folder, so the raw
-file is read a single time and a lost executor does not force a re-read.  After the
-write the stored rows are audited against the staged counts."""
+file is read a single time and a lost executor does not force a re-read.  The new
+rows are audited as written, and only then do readers see them."""
 
 from __future__ import annotations
 
@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 
 from caskflow.plans.data import RetailData
 from caskflow.plans.sql_prelude import with_loaded_tables
-from caskflow.plans.masters import product_master, store_master, vendor_master
+from caskflow.plans.masters import (product_master, repeated_product_rows, store_master,
+                                    vendor_master, vendor_name_conflicts)
 from caskflow.operators import materialize
+from caskflow.operators.aggregate import drop_intermediate
 from caskflow.sources import (BEGIN_INVENTORY, END_INVENTORY, PRICE_LIST, PURCHASES, REASONS,
                               SALES, VENDOR_INVOICES, SchemaError, TableStore, clean,
                               invalid_rows, missing_headers, scan_raw, valid_rows,
@@ -55,19 +57,35 @@ def _stage(spark: SparkSession, cleaned: DataFrame) -> tuple[DataFrame, int, int
     return staged, int(counts["ok"]), int(counts["bad"])
 
 
-def _write_checked(store: TableStore, table: str, layout_columns: list[str], staged: DataFrame,
-                   good: DataFrame, n_good: int, n_bad: int, business_id: int,
-                   mode: str) -> LoadResult:
-    if mode == STRICT and n_bad:
-        raise LoadError(f"{table}: {n_bad} rows break required-field rules; nothing written")
-    store.replace_tenant(good, table, business_id)
-    store.replace_tenant(invalid_rows(staged), f"{table}_quarantine", business_id)
-    loaded = store.read(table, business_id=business_id).select(*layout_columns)
-    stored = loaded.count()
-    if stored != n_good:
-        raise LoadError(f"{table}: audit found {stored} stored rows, expected {n_good}")
-    quarantine = store.read(f"{table}_quarantine", business_id=business_id)
-    return LoadResult(loaded, quarantine, n_good, n_bad)
+def _figures(rows: DataFrame) -> tuple:
+    """What a load is audited by: rows, totals, date spans and distinct orders."""
+    checks = [F.count(F.lit(1)).alias("rows")]
+    for field in rows.schema.fields:
+        if field.dataType.typeName() == "date":
+            checks += [F.min(field.name).alias(f"first_{field.name}"),
+                       F.max(field.name).alias(f"last_{field.name}")]
+        elif field.dataType.typeName() == "decimal" or "quantity" in field.name or field.name == "on_hand":
+            checks.append(F.sum(field.name).alias(f"total_{field.name}"))
+        elif field.name == "po_number":
+            checks.append(F.count_distinct(field.name).alias("orders"))
+    return rows.agg(*checks).first()
+
+
+def _write_checked(store: TableStore, table: str, columns: list[str], good: DataFrame,
+                   rejected: DataFrame, n_good: int, n_bad: int, business_id: int) -> LoadResult:
+    """Replace the tenant's rows after the new ones, as written, agree with
+    ``good`` in every figure; else the stored rows stay."""
+    expected = _figures(good.drop("business_id"))
+
+    def audit(written: DataFrame) -> None:
+        found = _figures(written.select(*[c for c in good.columns if c != "business_id"]))
+        if found != expected:
+            raise LoadError(f"{table}: stored {found}, expected {expected}; old rows kept")
+
+    store.replace_tenant(rejected, f"{table}_quarantine", business_id)
+    store.replace_tenant(good, table, business_id, audit)
+    return LoadResult(store.read(table, business_id=business_id).select(*columns),
+                      store.read(f"{table}_quarantine", business_id=business_id), n_good, n_bad)
 
 
 def _load(spark: SparkSession, raw: DataFrame, layout: Layout, store: TableStore, table: str,
@@ -75,9 +93,14 @@ def _load(spark: SparkSession, raw: DataFrame, layout: Layout, store: TableStore
     _require_headers(raw, layout)
     cleaned = with_reasons(clean(raw, layout, business_id, extra), layout)
     staged, n_good, n_bad = _stage(spark, cleaned)
-    columns = [c for c in staged.columns if c != REASONS]
-    return _write_checked(store, table, columns, staged, valid_rows(staged, layout), n_good,
-                          n_bad, business_id, mode)
+    try:
+        if mode == STRICT and n_bad:
+            raise LoadError(f"{table}: {n_bad} rows break required-field rules; nothing written")
+        columns = [c for c in staged.columns if c != REASONS]
+        return _write_checked(store, table, columns, valid_rows(staged, layout),
+                              invalid_rows(staged), n_good, n_bad, business_id)
+    finally:
+        drop_intermediate(staged)
 
 
 def load_sales(spark: SparkSession, raw: DataFrame, store: TableStore, business_id: int = 1,
@@ -102,26 +125,31 @@ def _repeated_ids(staged: DataFrame) -> DataFrame:
 def load_inventory_snapshots(spark: SparkSession, opening: DataFrame, closing: DataFrame,
                              store: TableStore, business_id: int = 1,
                              mode: str = STRICT) -> tuple[LoadResult, LoadResult]:
-    """Load both stock counts.  An inventory id repeated within one snapshot
-    fails that snapshot in either mode; both are checked before writing."""
-    staged = []
-    for raw, layout, snapshot in ((opening, BEGIN_INVENTORY, "begin"),
-                                  (closing, END_INVENTORY, "end")):
-        _require_headers(raw, layout)
-        cleaned = with_reasons(clean(raw, layout, business_id, {"snapshot": F.lit(snapshot)}),
-                               layout)
-        frame, n_good, n_bad = _stage(spark, cleaned)
-        if _repeated_ids(frame).take(1):
-            raise LoadError(f"{layout.dataset}: inventory_id repeats; nothing written")
-        staged.append((layout, frame, n_good, n_bad))
-    if mode == STRICT and any(n_bad for _, _, _, n_bad in staged):
-        raise LoadError("inventory: rows break required-field rules; nothing written")
-    results = []
-    for layout, frame, n_good, n_bad in staged:
-        columns = [c for c in frame.columns if c != REASONS]
-        results.append(_write_checked(store, layout.dataset, columns, frame,
-                                      valid_rows(frame, layout), n_good, n_bad, business_id,
-                                      mode))
+    """Load both stock counts.  An inventory id repeated within one snapshot fails
+    that snapshot in either mode, and the other one is still loaded.  In strict
+    mode an invalid row in either keeps both from being written."""
+    staged, failures, results = [], [], []
+    try:
+        for raw, layout, snapshot in ((opening, BEGIN_INVENTORY, "begin"),
+                                      (closing, END_INVENTORY, "end")):
+            _require_headers(raw, layout)
+            cleaned = with_reasons(clean(raw, layout, business_id, {"snapshot": F.lit(snapshot)}),
+                                   layout)
+            staged.append((layout, *_stage(spark, cleaned)))
+        if mode == STRICT and any(n_bad for _, _, _, n_bad in staged):
+            raise LoadError("inventory: rows break required-field rules; nothing written")
+        for layout, frame, n_good, n_bad in staged:
+            if _repeated_ids(frame).take(1):
+                failures.append(layout.dataset)
+                continue
+            columns = [c for c in frame.columns if c != REASONS]
+            results.append(_write_checked(store, layout.dataset, columns, valid_rows(frame, layout),
+                                          invalid_rows(frame), n_good, n_bad, business_id))
+    finally:
+        for _, frame, _, _ in staged:
+            drop_intermediate(frame)
+    if failures:
+        raise LoadError(f"inventory_id repeats in {failures}; their old rows are kept")
     return results[0], results[1]
 
 
@@ -160,20 +188,19 @@ def load_vendor_invoices(spark: SparkSession, raw: DataFrame, store: TableStore,
                          business_id: int = 1, mode: str = STRICT) -> LoadResult:
     _require_headers(raw, VENDOR_INVOICES)
     staged = materialize(clean(raw, VENDOR_INVOICES, business_id))
-    rejected = rejected_invoices(staged)
-    n_bad = rejected.count()
-    if mode == STRICT and n_bad:
-        raise LoadError(f"vendor_invoices: {n_bad} rows with a NULL or conflicting PO number")
-    good = accepted_invoices(staged)
-    n_good = good.count()
-    columns = [c for c in staged.columns if c != REASONS]
-    store.replace_tenant(good, "vendor_invoices", business_id)
-    store.replace_tenant(rejected, "vendor_invoices_quarantine", business_id)
-    loaded = store.read("vendor_invoices", business_id=business_id).select(*columns)
-    if loaded.count() != n_good:
-        raise LoadError("vendor_invoices: stored rows differ from accepted rows")
-    return LoadResult(loaded, store.read("vendor_invoices_quarantine", business_id=business_id),
-                      n_good, n_bad)
+    try:
+        rejected = rejected_invoices(staged)
+        n_bad = rejected.count()
+        if mode == STRICT and n_bad:
+            raise LoadError(f"vendor_invoices: {n_bad} rows with a NULL or conflicting PO number")
+        good = accepted_invoices(staged)
+        columns = [c for c in staged.columns if c != REASONS]
+        result = _write_checked(store, "vendor_invoices", columns, good, rejected, good.count(),
+                                n_bad, business_id)
+    finally:
+        drop_intermediate(staged)
+    store.replace_tenant(invoice_null_report(result.table), "vendor_invoices_null_report", business_id)
+    return result
 
 
 def load_price_list(spark: SparkSession, raw: DataFrame, store: TableStore) -> DataFrame:
@@ -196,12 +223,12 @@ def stage_batch(spark: SparkSession, raw: DataFrame, dataset: str, store: TableS
                 business_id: int = 1) -> DataFrame:
     """Accept an uploaded file of a known dataset with every header and at
     least one row, and stage its cleaned rows (with reasons) in the store."""
-    from caskflow.sources import RAW_TABLES
-    layout = {"sales": SALES, "purchases": PURCHASES, "vendor_invoices": VENDOR_INVOICES,
-              "begin_inventory": BEGIN_INVENTORY, "end_inventory": END_INVENTORY,
-              "purchase_prices": PRICE_LIST}.get(dataset)
+    layouts = {"sales": SALES, "purchases": PURCHASES, "vendor_invoices": VENDOR_INVOICES,
+               "begin_inventory": BEGIN_INVENTORY, "end_inventory": END_INVENTORY,
+               "purchase_prices": PRICE_LIST}
+    layout = layouts.get(dataset)
     if layout is None:
-        raise SchemaError(f"unknown dataset {dataset!r}; expected one of {sorted(RAW_TABLES)}")
+        raise SchemaError(f"unknown dataset {dataset!r}; expected one of {sorted(layouts)}")
     _require_headers(raw, layout)
     if not raw.take(1):
         raise SchemaError(f"{dataset}: the file has no rows")
@@ -358,7 +385,9 @@ def build_vendor_master_from_raw(spark: SparkSession, raw_dir: str,
                                  business_id: int = 1) -> DataFrame:
     data = RetailData(spark, raw_dir, business_id)
     master = vendor_master(data.purchases, data.vendor_invoices, data.price_list, business_id)
-    return _store_master(spark, raw_dir, "vendors", master, business_id)
+    vendors = _store_master(spark, raw_dir, "vendors", master, business_id)
+    _store_master(spark, raw_dir, "vendor_name_conflicts", vendor_name_conflicts(vendors), business_id)
+    return vendors
 
 
 def build_store_master_from_raw(spark: SparkSession, raw_dir: str,
@@ -372,6 +401,8 @@ def build_product_master_from_raw(spark: SparkSession, raw_dir: str,
                                   business_id: int = 1) -> DataFrame:
     data = RetailData(spark, raw_dir, business_id)
     master = product_master(data.price_list, business_id)
+    _store_master(spark, raw_dir, "repeated_product_rows", repeated_product_rows(data.price_list),
+                  business_id)
     return _store_master(spark, raw_dir, "products", master, business_id)
 
 

@@ -246,12 +246,13 @@ def product_intelligence(master: DataFrame, sales: DataFrame, purchases: DataFra
         F.concat(sales_scale, F.lit(" / "), purchase_scale).alias("product_segment"))
 
 
-def save_mart(spark, raw_dir: str, name: str, mart: DataFrame) -> DataFrame:
+def save_mart(spark, raw_dir: str, name: str, mart: DataFrame, order: list | None = None) -> DataFrame:
     """Compute the mart once into the table store, export it as headered CSV
-    next to it, and return the stored copy."""
+    next to it, and return the stored copy; both in ``order`` when given."""
     store = TableStore.for_source(spark, raw_dir)
     store.replace(mart, f"marts/{name}/parquet")
     saved = store.read(f"marts/{name}/parquet").select(*mart.columns)
+    saved = saved.orderBy(*order) if order else saved
     export_csv(saved, store.path(f"marts/{name}/csv"))
     return saved
 

@@ -299,11 +299,14 @@ FEED_COLUMNS = [
 ]
 
 
+def _feed_order() -> list:
+    return [F.col("recommendation_priority_score").desc(), F.col("sales_revenue").desc(),
+            F.col("product_key").asc()]
+
+
 def recommendation_feed(recommendations: DataFrame) -> DataFrame:
     """The published 24-column feed, by score then revenue, descending."""
-    return recommendations.select(*FEED_COLUMNS).orderBy(
-        F.col("recommendation_priority_score").desc(), F.col("sales_revenue").desc(),
-        F.col("product_key").asc())
+    return recommendations.select(*FEED_COLUMNS).orderBy(*_feed_order())
 
 
 def priority_counts(feed: DataFrame) -> DataFrame:
@@ -409,4 +412,4 @@ def build_recommendation_feed_from_raw(spark, raw_dir):
     facts = strict_product_facts(product_master(prices), sales, purchases, begin.table, end.table)
     feed = recommendation_feed(business_recommendations(business_opportunities(
         inventory_intelligence(facts))))
-    return save_mart(spark, raw_dir, "recommendation_feed", feed)
+    return save_mart(spark, raw_dir, "recommendation_feed", feed, _feed_order())

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from caskflow.functions import money_sum, pct, qty_sum, ratio, ratio_or_zero, text_key
+from caskflow.functions import money_sum, pct, qty_sum, ratio, ratio_or_zero
 from caskflow.operators import sales_sums, concentration, grand_totals, rank_by, summarise
 from caskflow.operators.quantiles import exact_quantiles_by
 from caskflow.plans.data import RetailData
@@ -169,7 +169,7 @@ def _stacked_measures(sales: DataFrame) -> DataFrame:
 
 def _distribution(sales: DataFrame, quantiles: DataFrame) -> DataFrame:
     stats = sales.agg(*[e for m in DISTRIBUTION_MEASURES for e in (
-        F.count(m).alias(f"{m}_n"), F.avg(m).cast("double").alias(f"{m}_mean"),
+        F.count(m).alias(f"{m}_n"), F.avg(F.col(m).cast("double")).alias(f"{m}_mean"),
         F.stddev_samp(F.col(m).cast("double")).alias(f"{m}_std"),
         F.min(m).cast("double").alias(f"{m}_min"), F.max(m).cast("double").alias(f"{m}_max"))])
     rows = F.array(*[F.struct(
@@ -231,7 +231,7 @@ def sales_concentration(sales: DataFrame) -> DataFrame:
     (dimension, group), and only the largest groups per dimension are kept
     before the shuffle (a per-dimension top-k)."""
     tags = F.array(*[F.struct(F.lit(d).alias("dimension"),
-                              text_key(*[F.col(k) for k in keys]).alias("group_key"),
+                              F.array(*[F.col(k).cast("string") for k in keys]).alias("group_key"),
                               (F.col("classification").isNotNull() if d == "classification"
                                else F.lit(True)).alias("_keep"))
                      for d, keys, _ in CONCENTRATION])

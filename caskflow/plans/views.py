@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from caskflow.functions import STRICT, with_product_key
 from caskflow.plans.data import RetailData
 from caskflow.plans.marts import (VENDOR_INTELLIGENCE_SQL, headline_kpis, product_intelligence,
                                  store_intelligence, vendor_intelligence)
@@ -32,17 +33,19 @@ def vendor_scorecard(vendor_mart: DataFrame, vendor_number: Column | int) -> Dat
 
 def vendor_recommendations(sales: DataFrame, feed: DataFrame,
                            vendor_number: Column | int) -> DataFrame:
-    """Advice, category and priority for each distinct product the vendor
-    sold, matched to the feed on the raw product columns (NULL equal NULL)."""
+    """Advice, category and priority for each distinct product the vendor sold.
+
+    Products meet the feed by their strict product key, so every spelling of a
+    product counts as one; the smallest spelling is shown."""
     number = vendor_number if isinstance(vendor_number, Column) else F.lit(vendor_number)
     sold = sales.where(F.col("vendor_number") == number).select(*PRODUCT).distinct()
-    advice = feed.select(*[F.col(c).alias(f"_{c}") for c in PRODUCT], "product_key",
-                         "recommendation", "recommendation_category", "recommendation_priority",
-                         "recommendation_priority_score")
-    cond = reduce(lambda a, b: a & b, [sold[c].eqNullSafe(advice[f"_{c}"]) for c in PRODUCT])
-    return sold.join(advice, cond).select(
-        number.cast("long").alias("vendor_number"), *PRODUCT, "product_key", "recommendation",
-        "recommendation_category", "recommendation_priority", "recommendation_priority_score")
+    products = with_product_key(sold, "product_key", STRICT).groupBy("product_key").agg(
+        F.min(F.struct(*PRODUCT)).alias("_sold"))
+    advice = ["recommendation", "recommendation_category", "recommendation_priority",
+              "recommendation_priority_score"]
+    return products.join(feed.select("product_key", *advice), "product_key", "left").select(
+        number.cast("long").alias("vendor_number"), *[F.col(f"_sold.{c}") for c in PRODUCT],
+        "product_key", *advice)
 
 
 def top_vendor_number(sales: DataFrame) -> Column:
@@ -53,9 +56,10 @@ def top_vendor_number(sales: DataFrame) -> Column:
 
 # Listing of each mart view: the projected columns and the sort, first key first.
 LISTINGS = {
-    "vendors": (["vendor_number", "vendor_name", "sales_revenue", "purchase_spending",
-                 "vendor_segment"], [("sales_revenue", False)]),
-    "stores": (["store_number", "sales_revenue", "purchase_spending", "store_segment"],
+    "vendors": (["vendor_number", "vendor_name", "sales_quantity", "sales_revenue",
+                 "purchase_quantity", "purchase_spending", "vendor_segment"], [("sales_revenue", False)]),
+    "stores": (["store_number", "sales_quantity", "sales_revenue", "purchase_quantity",
+                "purchase_spending", "store_segment"],
                [("sales_revenue", False)]),
     "products": (["product_key", "brand", "description", "size", "sales_revenue",
                   "product_segment"], [("sales_revenue", False)]),
@@ -91,7 +95,7 @@ def mart_listings(marts: dict[str, DataFrame]) -> DataFrame:
     """All views at once: view name, its sort key and the row as JSON,
     ordered by view and then each view's own order."""
     parts = [mart.select(F.lit(view).alias("view"), _sort_key(view).alias("sort_key"),
-                         F.to_json(F.struct(*LISTINGS[view][0])).alias("item"))
+                         F.to_json(F.struct(*LISTINGS[view][0]), {"ignoreNullFields": "false"}).alias("item"))
              for view, mart in marts.items()]
     union = reduce(lambda a, b: a.unionByName(b), parts)
     return union.orderBy("view", F.col("sort_key").asc_nulls_last(), "item")

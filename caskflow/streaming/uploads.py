@@ -1,16 +1,16 @@
 """Continuous ingest of uploaded sales files.
 
-A file stream over the upload folder (fixed raw sales schema) is cleaned with
-the same rules as the bulk sales load.  Each micro-batch writes its valid rows
-to the streamed sales table and its invalid rows, with reasons, to the
-quarantine table, both into a folder named after the batch id with overwrite
-mode.  Spark replays an unfinished batch with the same id and the same files,
-so a stop and restart at any point neither loses nor repeats a row; the
-checkpoint in the shared folder records which files were consumed."""
+A file stream over the upload folder is cleaned with the same rules as the bulk
+sales load.  Each micro-batch appends its valid rows to the tenant's sales table and
+its invalid rows, with reasons, to the quarantine table, under the batch's own name.
+Spark replays an unfinished batch with the same id and the same files, so a stop and
+restart at any point neither loses nor repeats a row.  Each tenant has a checkpoint
+of its own, in the shared folder, that records which files were consumed."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from caskflow.plans.sql_prelude import with_loaded_tables
 from caskflow.sources import SALES, TableStore, clean, invalid_rows, with_reasons
@@ -29,39 +29,51 @@ def start_sales_upload_stream(spark: SparkSession, folder: str, store: TableStor
                               max_files_per_trigger: int = 100):
     """Start the stream over the files of ``folder`` (optionally only those
     whose names match ``file_glob``); returns the running query."""
-    reader = (spark.readStream.format(fmt).schema(UPLOAD_SCHEMA)
-              .option("maxFilesPerTrigger", max_files_per_trigger).option("header", True))
+    reader = spark.readStream.option("maxFilesPerTrigger", max_files_per_trigger)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
-    stream = reader.load(folder)
+    if fmt == "csv":
+        # Only the names come from the stream; each file is read by its own header.
+        stream = reader.format("binaryFile").schema(
+            "path string, modificationTime timestamp, length long, content binary").load(folder).select("path")
+    else:
+        stream = reader.format(fmt).schema(UPLOAD_SCHEMA).load(folder)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        staged = with_reasons(clean(batch, SALES, business_id), SALES).persist()
-        try:
-            target = f"business_id={business_id}/batch={batch_id}"
-            (valid_rows(staged, SALES).drop("business_id").write.mode("overwrite")
-             .parquet(f"{store.path('streamed_sales')}/{target}"))
-            (invalid_rows(staged).drop("business_id").write.mode("overwrite")
-             .parquet(f"{store.path('streamed_sales_quarantine')}/{target}"))
-        finally:
-            staged.unpersist()
-
-    writer = (stream.writeStream.foreachBatch(write_batch)
-              .option("checkpointLocation", store.path("_checkpoints/streamed_sales")))
+        if fmt == "csv":
+            batch = _csv_rows(spark, [row.path for row in batch.collect()])
+        rows = with_reasons(clean(batch, SALES, business_id), SALES)
+        store.append_tenant(valid_rows(rows, SALES), "sales", business_id, f"stream-{batch_id}")
+        store.append_tenant(invalid_rows(rows), "streamed_sales_quarantine", business_id,
+                            f"stream-{batch_id}")
+
+    writer = stream.writeStream.foreachBatch(write_batch).option(
+        "checkpointLocation", store.path(f"_checkpoints/sales_uploads/business_id={business_id}"))
     writer = writer.trigger(availableNow=True) if available_now else \
         writer.trigger(processingTime="30 seconds")
     return writer.start()
 
 
+def _csv_rows(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Rows of headered CSV files in the upload layout, whatever the column order."""
+    rows = spark.createDataFrame([], UPLOAD_SCHEMA)
+    for path in paths:
+        file = spark.read.option("header", True).csv(path)
+        rows = rows.unionByName(file.select(*[
+            F.expr(f"try_cast(`{f.name}` AS {f.dataType.simpleString()})").alias(f.name)
+            for f in rows.schema.fields]))
+    return rows
+
+
 def streamed_sales(store: TableStore, business_id: int = 1) -> DataFrame:
-    """The rows appended by the stream, in the columns of the bulk sales load."""
-    if not store.exists("streamed_sales"):
-        return store.spark.createDataFrame([], _empty_schema())
-    return store.read("streamed_sales", business_id=business_id) \
-        .select("business_id", *SALES.columns)
+    """The rows that the stream appended, in the columns of the bulk sales load."""
+    rows = store.read_appended("sales", business_id, "stream-")
+    return store.spark.createDataFrame([], _empty_schema()) if rows is None else \
+        rows.select("business_id", *SALES.columns)
 
 
 def streamed_quarantine(store: TableStore, business_id: int = 1) -> DataFrame:
+    """The invalid rows that the stream set aside, with their reasons."""
     return store.read("streamed_sales_quarantine", business_id=business_id)
 
 

@@ -68,6 +68,36 @@ def test_stream_restart_neither_loses_nor_repeats(spark, data_root, scratch_stor
     assert streamed_sales(scratch_store).count() == expected
 
 
+def test_failed_writes_keep_the_stored_rows(spark, scratch_store):
+    old = spark.createDataFrame([(1, 7), (2, 7)], "business_id long, x int")
+    scratch_store.replace_tenant(old, "t", 1)
+    broken = spark.range(5).select(F.raise_error(F.lit("two cities")).cast("int").alias("x"))
+    with pytest.raises(Exception, match="two cities"):
+        scratch_store.replace_tenant(broken, "t", 1)
+
+    def refuse(rows):
+        raise LoadError(f"{rows.count()} rows")
+    with pytest.raises(LoadError, match="5 rows"):
+        scratch_store.replace_tenant(spark.range(5).selectExpr("cast(id AS int) AS x"), "t", 1, refuse)
+    assert [r.x for r in scratch_store.read("t", business_id=1).collect()] == [7, 7]
+    scratch_store.replace_tenant(old.limit(0), "t", 1)
+    assert scratch_store.read("t", business_id=1).count() == 0
+
+
+def test_csv_uploads_of_two_tenants_reach_their_sales(spark, data_root, scratch_store, tmp_path):
+    raw = _raw(spark, data_root, "sales_upload", "sf0.01")
+    folder = str(tmp_path / "csv")
+    raw.select(*reversed(raw.columns)).coalesce(1).write.option("header", True).csv(folder)
+    from caskflow.sources import SALES, clean, is_valid
+    expected = clean(raw, SALES).where(is_valid(SALES)).count()
+    for tenant in (1, 2):
+        start_sales_upload_stream(spark, folder, scratch_store, tenant, fmt="csv",
+                                  file_glob="*.csv").awaitTermination()
+    for tenant in (1, 2):
+        assert scan_sales(scratch_store, tenant).count() == expected
+        assert scan_sales(scratch_store, tenant).where("sales_dollars > 0").count() > 0
+
+
 def test_reports_from_the_store_equal_reports_from_raw(spark, data_root, scratch_store):
     from caskflow.plans import marts, loads
     from caskflow.plans.data import RetailData, StoredRetailData

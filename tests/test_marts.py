@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from caskflow.functions import STRICT, with_product_key
 from caskflow.plans import marts, quality, rules, sales, views
 from caskflow.plans.data import RetailData
 
@@ -81,16 +82,31 @@ def test_feed_order_columns_and_priority_counts(spark, odd):
     assert all(r["recommendation"] and r["recommended_action"] for r in rows)
 
 
-def test_vendor_advice_is_the_feed_rows_of_the_vendor_products(spark, odd):
+def test_vendor_advice_covers_every_product_sold(spark, odd):
     facts = rules.strict_product_facts(odd.products, odd.sales, odd.purchases,
                                        odd.begin_inventory, odd.end_inventory)
     feed = rules.recommendation_feed(rules.business_recommendations(
         rules.business_opportunities(rules.inventory_intelligence(facts))))
     number = odd.sales.groupBy("vendor_number").agg(F.sum("sales_dollars").alias("r")) \
         .orderBy(F.col("r").desc()).first()["vendor_number"]
-    advice = views.vendor_recommendations(odd.sales, feed, number).toPandas()
-    sold = odd.sales.where(F.col("vendor_number") == number) \
-        .select("brand", "description", "size").distinct().toPandas()
-    table = feed.select("brand", "description", "size", "product_key").toPandas()
-    want = sold.merge(table, on=["brand", "description", "size"])
-    assert sorted(advice["product_key"]) == sorted(want["product_key"])
+    # A re-cased spelling of a product sold, and the same product again.
+    line = odd.sales.where((F.col("vendor_number") == number) & F.col("description").isNotNull()).limit(1)
+    sales = odd.sales.unionByName(line.withColumn("description", F.lower("description")))
+    advice = views.vendor_recommendations(sales, feed, number).collect()
+    sold = with_product_key(odd.sales.where(F.col("vendor_number") == number), "key", STRICT)
+    assert sorted(r.product_key for r in advice) == sorted(
+        r.key for r in sold.select("key").distinct().collect())
+    assert all(r.recommendation for r in advice)
+
+
+def test_saved_mart_keeps_its_order(spark, tmp_path, monkeypatch):
+    from caskflow.plans.marts import save_mart
+    from caskflow.sources import TableStore
+    store = TableStore(spark, str(tmp_path))
+    monkeypatch.setattr(TableStore, "for_source", lambda spark, raw_dir: store)
+    mart = spark.range(2000).repartition(7)
+    saved = save_mart(spark, "any", "numbers", mart, [F.col("id").desc()])
+    assert [r.id for r in saved.collect()] == list(range(1999, -1, -1))
+    files = sorted((tmp_path / "marts/numbers/csv").glob("part-*.csv"))
+    written = [int(x) for f in files for x in f.read_text().split()[1:]]
+    assert written == list(range(1999, -1, -1))
