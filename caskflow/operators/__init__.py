@@ -6,12 +6,13 @@ from caskflow.operators.aggregate import (PURCHASE_SIDE, purchase_sums, SALES_PU
                                           summarise, with_shares)
 from caskflow.operators.quantiles import (exact_quantiles, exact_quantiles_by, median_of,
                                           medians_of)
-from caskflow.operators.ranking import concentration, rank_by, top_n
+from caskflow.operators.ranking import concentration, concentration_by, rank_by, top_n
 
 __all__ = [
     "align", "grand_total", "grand_totals", "Totals", "materialize", "drop_intermediates", "share_of_total",
     "label_counts", "sales_against_purchases",
     "summarise", "with_shares",
     "sales_sums", "purchase_sums", "SALES_SIDE", "PURCHASE_SIDE", "SALES_PURCHASE_KINDS",
-    "exact_quantiles", "exact_quantiles_by", "median_of", "medians_of", "concentration", "rank_by", "top_n",
+    "exact_quantiles", "exact_quantiles_by", "median_of", "medians_of", "concentration", "concentration_by",
+    "rank_by", "top_n",
 ]

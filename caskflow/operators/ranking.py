@@ -99,3 +99,32 @@ def concentration(grouped: DataFrame, measure: str, ns: list[int], tie_keys: lis
         "top_n", totals.getField("groups").cast("long").alias("groups"), "top_revenue",
         F.try_divide(F.col("top_revenue").cast("double") * F.lit(100.0),
                      totals.getField("total").cast("double")).alias("share_percent"))
+
+
+def concentration_by(grouped: DataFrame, tags: list[str], measure: str,
+                     wanted: dict[tuple, list[int]]) -> DataFrame:
+    """Concentration of several sets of groups at once.
+
+    ``tags`` name the set a row of ``grouped`` belongs to, and ``wanted`` lists the
+    sizes n for each set.  Only the largest groups of a set pass the shuffle.
+    Returns the tags, top_n, groups, top_value and share_percent; a set without
+    groups has 0 groups and no share."""
+    largest = max(n for ns in wanted.values() for n in ns)
+    order = Window.partitionBy(*tags).orderBy(F.col(measure).desc())
+    top = grouped.withColumn("_pos", F.row_number().over(order)).where(F.col("_pos") <= largest)
+    per_set = grouped.groupBy(*tags).agg(F.count(F.lit(1)).alias("groups"),
+                                         F.sum(measure).alias("_total"))
+    rows = F.array(*[F.struct(*[F.lit(v).alias(t) for t, v in zip(tags, values)],
+                              F.lit(n).alias("top_n")) for values, ns in wanted.items() for n in ns])
+    targets = (grouped.sparkSession.range(1).select(F.explode(rows).alias("w")).select("w.*")
+               .join(F.broadcast(per_set), tags, "left"))
+    sums = top.join(F.broadcast(targets.select(*tags, "top_n")), tags) \
+        .where(F.col("_pos") <= F.col("top_n")) \
+        .groupBy(*tags, "top_n").agg(F.sum(measure).alias("_top"))
+    top_value = F.coalesce(F.col("_top"), F.lit(0)).cast("decimal(38,2)")
+    return targets.join(sums, [*tags, "top_n"], "left").select(
+        *tags, F.col("top_n").cast("int"),
+        F.coalesce(F.col("groups"), F.lit(0)).cast("long").alias("groups"),
+        top_value.alias("top_value"),
+        F.try_divide(top_value.cast("double") * F.lit(100.0),
+                     F.col("_total").cast("double")).alias("share_percent"))

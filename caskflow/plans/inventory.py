@@ -154,8 +154,8 @@ def risk_count(flags: list[str]) -> Column:
     return reduce(lambda a, b: a + b, [F.col(f).cast("int") for f in flags])
 
 
-def inventory_risk(products: DataFrame, thresholds: DataFrame) -> DataFrame:
-    """Six flags per product against the thresholds, with no presence guard
+def risk_flags(products: DataFrame, thresholds: DataFrame) -> DataFrame:
+    """Add six flags per product against the thresholds, with no presence guard
     (a missing snapshot counts zero), and their count."""
     t = thresholds.select(F.struct("*")).scalar()
     flags = {
@@ -166,12 +166,17 @@ def inventory_risk(products: DataFrame, thresholds: DataFrame) -> DataFrame:
         "large_value_increase": F.col("value_change") >= t.getField("value_change_p99"),
         "high_ending_inventory_value": F.col("end_value") >= t.getField("end_value_p99"),
     }
-    flagged = products.select(*PRODUCT, "end_value",
-                              *[F.coalesce(c, F.lit(False)).alias(n) for n, c in flags.items()])
+    flagged = products.select("*", *[F.coalesce(c, F.lit(False)).alias(n) for n, c in flags.items()])
     return flagged.select("*", risk_count(RISK_FLAGS).alias("risk_count")) \
         .withColumn("multiple_risk", F.col("risk_count") >= 2)
 
 
+def inventory_risk(products: DataFrame, thresholds: DataFrame) -> DataFrame:
+    """Every product with its closing value, risk flags and their count."""
+    return risk_flags(products, thresholds).select(
+        *PRODUCT, "end_value", *RISK_FLAGS, "risk_count", "multiple_risk")
+
+
 # Reference SQL (DuckDB) for stock movement.
 INVENTORY_BEGIN_VS_END_SQL = with_loaded_tables("""
 SELECT COALESCE(e.inventory_id, b.inventory_id) AS inventory_id,

@@ -164,48 +164,43 @@ def keyed_product_facts(master: DataFrame, sales: DataFrame, purchases: DataFram
     """Per product key: attributes (master first, then sales, purchases and
     stock), the eight zero-filled sums and snapshot presence flags.
 
-    The five inputs are stacked and reduced to one row per raw spelling
-    (combined map-side), the key is computed on those distinct spellings only,
-    and a second small aggregation folds spellings into keys."""
-    def attrs(df: DataFrame, priority: int) -> Column:
-        fields = [F.lit(priority).alias("priority")]
-        for c in PRODUCT_ATTRIBUTES:
-            v = F.col(c) if c in df.columns else F.lit(None).cast("string")
-            fields += [v.isNull().alias(f"_{c}_missing"), v.alias(c)]
-        return F.struct(*fields)
-
-    def side(df: DataFrame, priority: int, sums: dict[str, Column],
-             present: str | None) -> DataFrame:
-        cols = [*PRODUCT, attrs(df, priority).alias("_attrs")]
+    The five inputs are stacked and reduced to one row per source and raw
+    spelling (hashed and combined map-side), the key is computed on those distinct
+    spellings only, and a second small aggregation folds spellings into keys."""
+    def side(df: DataFrame, priority: int, sums: dict[str, Column]) -> DataFrame:
+        cols = [F.lit(priority).alias("priority"), *[
+            (F.col(c) if c in df.columns else F.lit(None).cast("string")).alias(c)
+            for c in PRODUCT_ATTRIBUTES]]
         for name, kind in STOCK_SUMS.items():
             dtype = "long" if kind == "long" else "decimal(38,2)"
             cols.append((sums[name] if name in sums else F.lit(None)).cast(dtype).alias(name))
-        cols += [F.lit(present == flag).alias(flag) for flag in ("_in_begin", "_in_end")]
         return df.select(*cols)
 
     value = F.col("on_hand") * F.col("price")
     sides = [
-        side(master, 0, {}, None),
+        side(master, 0, {}),
         side(sales, 1, {"sales_quantity": F.col("sales_quantity"),
-                        "sales_revenue": F.col("sales_dollars")}, None),
+                        "sales_revenue": F.col("sales_dollars")}),
         side(purchases, 2, {"purchase_quantity": F.col("quantity"),
-                            "purchase_spending": F.col("dollars")}, None),
+                            "purchase_spending": F.col("dollars")}),
         side(begin, 3, {"begin_inventory_quantity": F.col("on_hand"),
-                        "begin_inventory_value": value}, "_in_begin"),
+                        "begin_inventory_value": value}),
         side(end, 4, {"end_inventory_quantity": F.col("on_hand"),
-                      "end_inventory_value": value}, "_in_end"),
+                      "end_inventory_value": value}),
     ]
     stacked = reduce(lambda a, b: a.unionByName(b), sides)
 
-    def fold(df: DataFrame, keys: list[str]) -> DataFrame:
-        return df.groupBy(*keys).agg(
-            F.min("_attrs").alias("_attrs"),
-            *[F.sum(n).cast("long" if k == "long" else "decimal(38,2)").alias(n)
-              for n, k in STOCK_SUMS.items()],
-            F.max("_in_begin").alias("_in_begin"), F.max("_in_end").alias("_in_end"))
-
-    spellings = with_product_key(fold(stacked, PRODUCT), "product_key", profile)
-    grouped = fold(spellings, ["product_key"])
+    sums = [F.sum(n).cast("long" if k == "long" else "decimal(38,2)").alias(n)
+            for n, k in STOCK_SUMS.items()]
+    # Attributes are grouping keys here: only numbers can be aggregated by hash.
+    spellings = with_product_key(stacked.groupBy("priority", *PRODUCT_ATTRIBUTES).agg(*sums),
+                                 "product_key", profile)
+    attributes = F.struct("priority", *[x for c in PRODUCT_ATTRIBUTES for x in (
+        F.col(c).isNull().alias(f"_{c}_missing"), F.col(c))])
+    grouped = spellings.groupBy("product_key").agg(
+        F.min(attributes).alias("_attrs"), *sums,
+        F.max(F.col("priority") == 3).alias("_in_begin"),
+        F.max(F.col("priority") == 4).alias("_in_end"))
     return grouped.select(
         "product_key", *[F.col(f"_attrs.{c}").alias(c) for c in PRODUCT_ATTRIBUTES],
         F.col("_attrs.priority").alias("_attribute_source"),

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from caskflow.functions import money_sum, pct, qty_sum, ratio, ratio_or_zero
-from caskflow.operators import grand_totals, purchase_sums, rank_by, summarise
+from caskflow.operators import grand_totals, materialize, purchase_sums, rank_by, summarise
 from caskflow.plans.data import RetailData
 from caskflow.plans.sql_prelude import with_loaded_tables
 from caskflow.plans.sales import PRODUCT, VENDOR, named_vendors
@@ -45,7 +45,7 @@ def monthly_purchase_trend(purchases: DataFrame) -> DataFrame:
 
 
 def _by(purchases: DataFrame, keys: list[str]) -> DataFrame:
-    grouped = summarise(purchases, keys, {**purchase_sums(), "line_count": _lines()})
+    grouped = materialize(summarise(purchases, keys, {**purchase_sums(), "line_count": _lines()}))
     shared = grouped.select(
         "*", pct("purchase_spending", grand_totals(grouped)["purchase_spending"])
         .alias("spending_share"),
@@ -83,7 +83,7 @@ def purchase_price_analysis(purchases: DataFrame) -> DataFrame:
 
 
 def store_purchase_performance(purchases: DataFrame) -> DataFrame:
-    grouped = summarise(purchases, ["store_number"], purchase_sums())
+    grouped = materialize(summarise(purchases, ["store_number"], purchase_sums()))
     shared = grouped.select(
         "*", ratio("purchase_spending", "purchase_quantity").alias("unit_cost"),
         pct("purchase_spending", grand_totals(grouped)["purchase_spending"]).alias("spending_share"))

@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caskflow.operators import Totals
 from caskflow.functions import clean_text, money_sum, parse_date, qty_sum, text_key
 from caskflow.plans.comparisons import (CLASSIFICATION_SALES_VS_PURCHASE_SQL,
                                        classification_sales_vs_purchase)
@@ -242,16 +243,19 @@ def reconcile_totals(sales: DataFrame, purchases: DataFrame, marts: dict[str, Da
         share_cols = (("sales_share", "purchase_share") if classified else
                       ("sales_contribution_percent", "purchase_contribution_percent"))
         checks = []
+        # One subquery per table fetches all its sums.
+        found = Totals(mart, [c for fact in (sales, purchases) for c, _, _ in facts(fact)]
+                       + list(share_cols))
         for fact in (sales, purchases):
             source = fact.where(F.col("classification").isNotNull()) if classified else fact
+            wanted = Totals(source, [column for _, column, _ in facts(fact)])
             for check, column, kind in facts(fact):
-                expected = source.agg(F.sum(column)).scalar().cast("double")
-                actual = mart.agg(F.sum(check)).scalar().cast("double")
+                expected = wanted[column].cast("double")
+                actual = found[check].cast("double")
                 tol = 0.0 if kind == "long" else 0.01
                 checks.append((check, expected, actual, tol))
         for check, column in zip(("sales_share", "purchase_share"), share_cols):
-            actual = mart.agg(F.sum(column)).scalar().cast("double")
-            checks.append((check, F.lit(100.0), actual, 0.01))
+            checks.append((check, F.lit(100.0), found[column].cast("double"), 0.01))
         rows = [F.struct(F.lit(c).alias("check"), e.alias("expected"), a.alias("actual"),
                          (F.abs(F.coalesce(e, F.lit(0.0)) - F.coalesce(a, F.lit(0.0)))
                           <= F.lit(tol + 1e-9)).alias("passed"))

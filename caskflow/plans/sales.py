@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from caskflow.functions import money_sum, pct, qty_sum, ratio, ratio_or_zero
-from caskflow.operators import sales_sums, concentration, grand_totals, rank_by, summarise
+from caskflow.operators import concentration_by, grand_totals, materialize, rank_by, sales_sums, summarise
 from caskflow.operators.quantiles import exact_quantiles_by
 from caskflow.plans.data import RetailData
 from caskflow.plans.sql_prelude import with_loaded_tables
@@ -37,7 +37,8 @@ def store_asp(sales: DataFrame) -> DataFrame:
 
 
 def store_quantity_revenue(sales: DataFrame) -> DataFrame:
-    per_store = store_sales(sales).withColumn("asp", ratio("sales_revenue", "sales_quantity"))
+    per_store = materialize(store_sales(sales).withColumn(
+        "asp", ratio("sales_revenue", "sales_quantity")))
     ranked = rank_by(per_store, "sales_quantity", "quantity_rank", dense=False)
     ranked = rank_by(ranked, "sales_revenue", "revenue_rank", dense=False)
     return ranked.select("store_number", "sales_quantity", "sales_revenue", "asp",
@@ -46,7 +47,7 @@ def store_quantity_revenue(sales: DataFrame) -> DataFrame:
 
 
 def _contribution(sales: DataFrame, keys: list[str]) -> DataFrame:
-    grouped = summarise(sales, keys, {"line_count": F.count(F.lit(1)), **sales_sums()})
+    grouped = materialize(summarise(sales, keys, {"line_count": F.count(F.lit(1)), **sales_sums()}))
     shared = grouped.select(
         "*", pct("sales_revenue", grand_totals(grouped)["sales_revenue"]).alias("revenue_share"),
         pct("sales_quantity", grand_totals(grouped)["sales_quantity"]).alias("quantity_share"))
@@ -60,7 +61,7 @@ def store_sales_contribution(sales: DataFrame) -> DataFrame:
 
 
 def store_sales_performance(sales: DataFrame) -> DataFrame:
-    grouped = store_sales(sales)
+    grouped = materialize(store_sales(sales))
     shared = grouped.select(
         "*", ratio("sales_revenue", "sales_quantity").alias("asp"),
         pct("sales_revenue", grand_totals(grouped)["sales_revenue"]).alias("revenue_share"))
@@ -225,39 +226,24 @@ CONCENTRATION = [("store", ["store_number"], [5, 10, 20]),
                  ("classification", ["classification"], [3, 5, 10])]
 
 
-def sales_concentration(sales: DataFrame) -> DataFrame:
-    """Top-n revenue shares for every dimension from one pass over sales: each
-    line is tagged with its group in every dimension, revenues are summed per
-    (dimension, group), and only the largest groups per dimension are kept
-    before the shuffle (a per-dimension top-k)."""
+def dimension_totals(facts: DataFrame, amount: str) -> DataFrame:
+    """(dimension, group_key, value): ``amount`` summed per store, product, vendor
+    and classification in one pass; each line is tagged with its group in every
+    dimension."""
     tags = F.array(*[F.struct(F.lit(d).alias("dimension"),
                               F.array(*[F.col(k).cast("string") for k in keys]).alias("group_key"),
                               (F.col("classification").isNotNull() if d == "classification"
                                else F.lit(True)).alias("_keep"))
                      for d, keys, _ in CONCENTRATION])
-    tagged = sales.select(F.explode(tags).alias("t"), "sales_dollars") \
-        .where("t._keep").select("t.dimension", "t.group_key", "sales_dollars")
-    grouped = tagged.groupBy("dimension", "group_key").agg(
-        F.sum("sales_dollars").alias("sales_revenue"))
-    largest = max(n for _, _, ns in CONCENTRATION for n in ns)
-    order = Window.partitionBy("dimension").orderBy(F.col("sales_revenue").desc(), "group_key")
-    top = grouped.withColumn("_pos", F.row_number().over(order)).where(F.col("_pos") <= largest)
-    per_dimension = grouped.groupBy("dimension").agg(
-        F.count(F.lit(1)).alias("groups"), F.sum("sales_revenue").alias("_total"))
-    wanted = F.explode(F.array(*[F.struct(F.lit(d).alias("dimension"), F.lit(n).alias("top_n"))
-                                 for d, _, ns in CONCENTRATION for n in ns]))
-    targets = (sales.sparkSession.range(1).select(wanted.alias("w")).select("w.*")
-               .join(F.broadcast(per_dimension), "dimension", "left"))
-    sums = top.join(F.broadcast(targets.select("dimension", "top_n")), "dimension") \
-        .where(F.col("_pos") <= F.col("top_n")) \
-        .groupBy("dimension", "top_n").agg(F.sum("sales_revenue").alias("_top"))
-    out = targets.join(sums, ["dimension", "top_n"], "left")
-    top_revenue = F.coalesce(F.col("_top"), F.lit(0)).cast("decimal(38,2)")
-    return out.select("dimension", F.col("top_n").cast("int"),
-                      F.coalesce(F.col("groups"), F.lit(0)).cast("long").alias("groups"),
-                      top_revenue.alias("top_revenue"),
-                      F.try_divide(top_revenue.cast("double") * F.lit(100.0),
-                                   F.col("_total").cast("double")).alias("share_percent"))
+    return (facts.select(F.explode(tags).alias("t"), amount).where("t._keep")
+            .groupBy("t.dimension", "t.group_key").agg(F.sum(amount).alias("value")))
+
+
+def sales_concentration(sales: DataFrame) -> DataFrame:
+    """Revenue share of the top n stores, products, vendors and classifications."""
+    shares = concentration_by(dimension_totals(sales, "sales_dollars"), ["dimension"], "value",
+                              {(d,): ns for d, _, ns in CONCENTRATION})
+    return shares.withColumnRenamed("top_value", "top_revenue")
 
 
 # Reference SQL (DuckDB) for the sales reports.

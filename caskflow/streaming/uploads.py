@@ -9,6 +9,8 @@ of its own, in the shared folder, that records which files were consumed."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +31,22 @@ def start_sales_upload_stream(spark: SparkSession, folder: str, store: TableStor
                               max_files_per_trigger: int = 100):
     """Start the stream over the files of ``folder`` (optionally only those
     whose names match ``file_glob``); returns the running query."""
+    def append(rows: DataFrame, batch_id: int) -> None:
+        store.append_tenant(valid_rows(rows, SALES), "sales", business_id, f"stream-{batch_id}")
+        store.append_tenant(invalid_rows(rows), "streamed_sales_quarantine", business_id,
+                            f"stream-{batch_id}")
+
+    return stream_sales_files(
+        spark, folder, append, store.path(f"_checkpoints/sales_uploads/business_id={business_id}"),
+        business_id, fmt, file_glob, available_now, max_files_per_trigger)
+
+
+def stream_sales_files(spark: SparkSession, folder: str, take: Callable[[DataFrame, int], None],
+                       checkpoint: str, business_id: int = 1, fmt: str = "parquet",
+                       file_glob: str | None = None, available_now: bool = True,
+                       max_files_per_trigger: int = 100):
+    """Start a stream that hands ``take`` the cleaned rows, with reasons, and the id
+    of each batch of sales files."""
     reader = spark.readStream.option("maxFilesPerTrigger", max_files_per_trigger)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
@@ -42,13 +60,9 @@ def start_sales_upload_stream(spark: SparkSession, folder: str, store: TableStor
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         if fmt == "csv":
             batch = _csv_rows(spark, [row.path for row in batch.collect()])
-        rows = with_reasons(clean(batch, SALES, business_id), SALES)
-        store.append_tenant(valid_rows(rows, SALES), "sales", business_id, f"stream-{batch_id}")
-        store.append_tenant(invalid_rows(rows), "streamed_sales_quarantine", business_id,
-                            f"stream-{batch_id}")
+        take(with_reasons(clean(batch, SALES, business_id), SALES), batch_id)
 
-    writer = stream.writeStream.foreachBatch(write_batch).option(
-        "checkpointLocation", store.path(f"_checkpoints/sales_uploads/business_id={business_id}"))
+    writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else \
         writer.trigger(processingTime="30 seconds")
     return writer.start()
