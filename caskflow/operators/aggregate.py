@@ -22,20 +22,35 @@ from caskflow.session import shared_dir
 LONG = "long"
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, bucket_by: str | None = None) -> DataFrame:
     """Write ``df`` once as Parquet under the shared checkpoint folder and read
     it back, cutting its lineage.
 
     Used where one intermediate feeds several global statistics (medians,
     quantiles) and the final projection, so it is computed a single time and
-    a lost executor re-reads files instead of recomputing the plan."""
-    path = f"{shared_dir(df.sparkSession)}/caskflow-intermediate/{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    a lost executor re-reads files instead of recomputing the plan.
+
+    ``bucket_by`` names a column that later joins use.  The files are then laid
+    out by it, as a table of the session, so those joins do not shuffle them."""
+    spark, name = df.sparkSession, uuid.uuid4().hex
+    path = f"{shared_dir(spark)}/caskflow-intermediate/{name}"
+    if bucket_by is None:
+        df.write.parquet(path)
+        written = spark.read.parquet(path)
+    else:
+        buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        df.write.bucketBy(buckets, bucket_by).format("parquet").option("path", path).saveAsTable(
+            _table(path))
+        written = spark.table(_table(path))
     _WRITTEN.append(path)
-    _FRAMES[path] = written = df.sparkSession.read.parquet(path)
+    _FRAMES[path] = written
     return written
 
 
+def _table(path: str) -> str:
+    return f"caskflow_{path.rsplit('/', 1)[-1]}"
+
+
 _WRITTEN: list[str] = []
 _FRAMES: WeakValueDictionary[str, DataFrame] = WeakValueDictionary()
 
@@ -48,7 +63,9 @@ def drop_intermediates(spark) -> int:
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     removed = 0
     while _WRITTEN:
-        path = jvm.org.apache.hadoop.fs.Path(_WRITTEN.pop())
+        written = _WRITTEN.pop()
+        spark.sql(f"DROP TABLE IF EXISTS {_table(written)}")
+        path = jvm.org.apache.hadoop.fs.Path(written)
         if path.getFileSystem(conf).delete(path, True):
             removed += 1
     return removed
@@ -61,6 +78,7 @@ def drop_intermediate(df: DataFrame) -> None:
     if path:
         _WRITTEN.remove(path)
         _FRAMES.pop(path)
+        spark.sql(f"DROP TABLE IF EXISTS {_table(path)}")
         folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
         folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
 
