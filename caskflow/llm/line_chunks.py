@@ -16,7 +16,15 @@ from caskflow.operators.aggregate import materialize
 MIN_WORDS = 25
 LONG_LINE_WORDS = 50
 
-_ROW = ["doc_id", "text_hash"]
+
+def _laid_out(documents: DataFrame, keep: list[str]) -> DataFrame:
+    """The documents by ``_row``, a digest of id and text, so that both joins with
+    whole texts find them in place.  Copies under other ids lie apart."""
+    text = F.coalesce("text", F.lit(""))
+    row = F.unhex(F.md5(F.concat_ws(":", F.col("doc_id").isNull().cast("string"), F.length(text).cast("string"),
+                                    F.col("doc_id").cast("string"), text).cast("binary")))
+    return materialize(documents.select(row.alias("_row"), "doc_id", "text", *keep).repartition("_row"),
+                       bucket_by="_row")
 
 
 def _once(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -26,9 +34,9 @@ def _once(rows: DataFrame, name: str, value: Column) -> DataFrame:
 
 
 def _places(rows: DataFrame) -> DataFrame:
-    """(doc_id, text_hash, line, span, hash) of every pair of neighbouring lines,
+    """(_row, line, span, hash) of every pair of neighbouring lines,
     and of each line long enough to be a passage by itself."""
-    rows = _once(rows, "lines", F.transform(F.split("text", "\n", -1), lambda x: F.struct(
+    rows = _once(rows, "lines", F.transform(_lines_of("text"), lambda x: F.struct(
         F.xxhash64(x).alias("hash"), (_word_count(x) >= LONG_LINE_WORDS).alias("long"))))
     pairs = F.transform(F.sequence(F.lit(1), F.size("lines") - 1), lambda i: F.struct(
         (i - 1).alias("line"), F.lit(2).alias("span"),
@@ -36,52 +44,46 @@ def _places(rows: DataFrame) -> DataFrame:
     single = F.filter(F.transform("lines", lambda x, i: F.struct(
         i.alias("line"), F.when(x.long, 1).otherwise(0).alias("span"), x.hash.alias("hash"))),
         lambda p: p.span > 0)
-    return rows.select(*_ROW, F.explode(F.concat(
-        F.when(F.size("lines") > 1, pairs).otherwise(F.array()), single)).alias("p")).select(*_ROW, "p.*")
+    return rows.select("_row", F.explode(F.concat(
+        F.when(F.size("lines") > 1, pairs).otherwise(F.array()), single)).alias("p")).select("_row", "p.*")
+
+
+def _lines_of(text: str) -> Column:
+    return F.split(F.coalesce(text, F.lit("")), "\n", -1)
 
 
 def _word_count(line: Column) -> Column:
     return F.length(line) - F.length(F.translate(line, " ", "")) + 1
 
 
-def repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """(doc_id, text_hash, removed): the first and last line of every passage to
+def _repeated_lines(rows: DataFrame, min_words: int) -> DataFrame:
+    """(_row, removed): the first and last line of every passage to
     remove, for each document that has any."""
-    rows = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn(
-        "text_hash", F.xxhash64("text"))
-    places = materialize(_places(rows))
+    places = materialize(_places(rows.select("_row", "text")))
     again = materialize(places.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1"))
-    marked = (places.join(again, "hash").groupBy(*_ROW)
+    marked = (places.join(again, "hash").groupBy("_row")
               .agg(F.collect_set(F.struct("line", "span", "hash")).alias("places")))
     # Only agreeing places carry their bytes from here on.
     bytes_of = F.transform("places", lambda p: F.struct(
         p.line.alias("line"), p.span.alias("span"), p.hash.alias("hash"),
         F.array_join(F.slice("lines", p.line + 1, p.span), "\n").alias("bytes")))
     held = materialize(
-        _once(_join_rows(rows, marked), "lines", F.split("text", "\n", -1))
-        .select(*_ROW, F.explode(bytes_of).alias("p")).select(*_ROW, "p.*"))
-    place = F.struct("doc_id", "text_hash", "line")
+        _once(rows.select("_row", "doc_id", "text").join(marked, "_row"), "lines", _lines_of("text"))
+        .select("_row", "doc_id", F.explode(bytes_of).alias("p")).select("_row", "doc_id", "p.*"))
+    place = F.struct("doc_id", "_row", "line")
     first = materialize(held.groupBy("hash", "span", "bytes").agg(F.min(place).alias("first")))
     extra = held.join(first, ["hash", "span", "bytes"]).where(place != F.col("first"))
-    lines = extra.select(*_ROW, F.explode(F.arrays_zip(
+    lines = extra.select("_row", F.explode(F.arrays_zip(
         F.sequence("line", F.col("line") + F.col("span") - 1).alias("line"),
         F.split("bytes", "\n", -1).alias("bytes"))).alias("x")).select(
-        *_ROW, "x.line", _word_count(F.col("x.bytes")).alias("words")).distinct()
-    run = F.col("line") - F.row_number().over(Window.partitionBy(*_ROW).orderBy("line"))
-    return (lines.withColumn("run", run).groupBy(*_ROW, "run")
+        "_row", "x.line", _word_count(F.col("x.bytes")).alias("words")).distinct()
+    run = F.col("line") - F.row_number().over(Window.partitionBy("_row").orderBy("line"))
+    return (lines.withColumn("run", run).groupBy("_row", "run")
             .agg(F.sum("words").alias("words"), F.min("line").alias("from"), F.max("line").alias("to"))
-            .where(F.col("words") >= min_words).groupBy(*_ROW)
+            .where(F.col("words") >= min_words).groupBy("_row")
             .agg(F.collect_list(F.struct("from", "to")).alias("removed")))
 
 
-def _join_rows(rows: DataFrame, other: DataFrame, how: str = "inner") -> DataFrame:
-    """Join on document id and text, where a NULL id equals a NULL id."""
-    other = other.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"),
-                         *[c for c in other.columns if c not in _ROW])
-    return rows.join(other, rows.doc_id.eqNullSafe(other["_id"]) & (
-        rows.text_hash == other["_hash"]), how).drop("_id", "_hash")
-
-
 def remove_repeated_chunks(documents: DataFrame, min_words: int = MIN_WORDS,
                            keep: list[str] | None = None) -> DataFrame:
     """``doc_id``, the remaining ``text`` and ``removed_lines`` of every document,
@@ -92,13 +94,12 @@ def remove_repeated_chunks(documents: DataFrame, min_words: int = MIN_WORDS,
     place, stays.  A copy of a whole document is left with an empty text, not
     dropped.  NULL texts stay NULL.  Rows that repeat both id and text are the
     same document and are treated alike.  Other columns are not read."""
-    removed = materialize(repeated_lines(documents, min_words))
-    rows = documents.select("doc_id", "text", F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash"),
-                            *(keep or []))
+    rows = _laid_out(documents, keep or [])
+    removed = materialize(_repeated_lines(rows, min_words))
     kept = F.filter(F.split("text", "\n", -1), lambda x, i: ~F.exists(
         "removed", lambda r: (r["from"] <= i) & (i <= r["to"])))
     count = F.aggregate("removed", F.lit(0), lambda n, r: n + r["to"] - r["from"] + 1)
-    return _join_rows(rows, removed, "left").select(
+    return rows.join(removed, "_row", "left").select(
         "doc_id",
         F.when(F.col("removed").isNull(), F.col("text")).otherwise(
             F.array_join(kept, "\n")).alias("text"),
