@@ -53,6 +53,19 @@ def test_near_duplicates_match_brute_force(spark, odd_texts):
     assert found[4] == found[5] == 4
 
 
+def test_copies_edited_independently_join_their_original(spark):
+    # By weight, each copy is 0.83 like the original and at most 0.75 like any other copy.
+    base, texts = prose(8, 400).split(), []
+    for n in range(50):
+        words, rng = list(base), random.Random(n)
+        for at in rng.sample(range(2, 80), 3):
+            words[5 * at - 2] = f"edit{n}"
+        texts.append(" ".join(words))
+    texts.insert(25, " ".join(base))
+    rows = near_duplicates.near_duplicate_classes(documents(spark, texts)).collect()
+    assert len(rows) == 51 and {r.class_id for r in rows} == {0}
+
+
 def test_near_duplicates_of_no_rows(spark):
     assert near_duplicates.near_duplicate_classes(documents(spark, [])).count() == 0
 
