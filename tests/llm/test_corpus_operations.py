@@ -66,6 +66,15 @@ def test_copies_edited_independently_join_their_original(spark):
     assert len(rows) == 51 and {r.class_id for r in rows} == {0}
 
 
+def test_near_copy_of_a_very_frequent_text(spark):
+    # A third of all rows hold one text, and six words of another row differ from it.
+    words = prose(9, 400).split()
+    texts = [" ".join(words)] * 100 + [prose(300 + n, 100) for n in range(200)]
+    words[30:390:60] = ["changed"] * 6
+    rows = near_duplicates.near_duplicate_classes(documents(spark, texts + [" ".join(words)])).collect()
+    assert {r.doc_id for r in rows if r.class_id == 0} == {*range(100), 300}
+
+
 def test_near_duplicates_of_no_rows(spark):
     assert near_duplicates.near_duplicate_classes(documents(spark, [])).count() == 0
 
