@@ -40,13 +40,13 @@ def item_signatures(items: DataFrame, containment: float = CONTAINMENT) -> DataF
     """(item, hash, size, signature) for every distinct shingle of every item.
 
     ``signature`` marks shingles with a minimum hash.  A partition's number of
-    hash functions follows from its smallest items: these need the most of
-    their shingles, so a share rounded up to whole shingles is more likely hit."""
+    hash functions follows from the smallest share of shingles that any of its
+    sizes allows.  One hash is enough only where even the largest size needs all."""
     grams = _exploded(items, ["item"]).distinct()
     sized = grams.withColumn("size", F.count(F.lit(1)).over(Window.partitionBy("item")))
     partition = F.floor(F.log2("size"))
-    least = F.pow(F.lit(2.0), partition)
-    share = F.least(F.ceil(least * containment) / least, F.lit(1 - 1e-9))
+    most = F.pow(F.lit(2.0), partition + 1) - 1
+    share = F.when(F.ceil(most * containment) == most, 1 - 1e-9).otherwise(containment)
     hashes = F.ceil(F.log(F.lit(MISS)) / F.log(1 - share)).cast("int")
     picks = sized.withColumn("seed", F.explode(F.sequence(F.lit(1), hashes))).groupBy(
         "item", "seed").agg(F.min_by("hash", F.xxhash64("hash", "seed")).alias("hash"))

@@ -233,6 +233,15 @@ def test_benchmark_items_are_found_in_long_texts(spark, odd_texts):
     assert min(r.containment for r in found) == pytest.approx(33 / 36)
 
 
+def test_short_benchmark_items_are_found_with_an_end_word_changed(spark):
+    items = [prose(400 + n, 9 + n % 3) for n in range(60)]
+    texts = [f"{prose(500 + n, 30)} " + " ".join(
+        ["changed"] + t.split()[1:] if n % 2 else t.split()[:-1] + ["changed"]) for n, t in enumerate(items)]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = decontamination.contained_items(documents(spark, texts), benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(n, n) for n in range(60)}
+
+
 def test_held_out_rows_follow_the_id(spark):
     import zlib
     rows = spark.range(50).select("id", held_out("id").alias("out")).collect()
