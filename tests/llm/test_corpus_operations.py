@@ -105,6 +105,19 @@ def test_shards_hold_even_counts_and_move_least(spark):
     assert (placed.old_shard != placed.shard).sum() == 70 - counts["size"][0]
 
 
+def test_changed_shards_are_written_whole(spark, tmp_path):
+    from pyspark.sql import functions as F
+    rows = spark.createDataFrame([(i, 1 + i % 9, (i >= 30) + (i >= 46)) for i in range(69)],
+                                 "doc_id long, size long, home int")
+    placed = resharding.reshard(rows, F.col("home"), F.col("size"), 3, ["doc_id"])
+    changed = resharding.write_changed_shards(placed, f"{tmp_path}/shards")
+    moved = {s for r in placed.collect() if r.old_shard != r.shard for s in (r.old_shard, r.shard)}
+    assert changed == sorted(moved) == [0, 1]
+    columns = ["doc_id", "size", "home", "old_shard", "shard", "slot"]
+    written = spark.read.parquet(f"{tmp_path}/shards").select(columns).collect()
+    assert sorted(written) == sorted(placed.where(F.col("shard").isin(changed)).select(columns).collect())
+
+
 def test_flow_takes_the_cheapest_units():
     sent = resharding.minimum_cost_flow([3, 2], [2, 3], [[0, 5], [0, 1]])
     assert sent == [[2, 1], [0, 2]]
