@@ -6,7 +6,7 @@ from caskflow.operators.aggregate import (PURCHASE_SIDE, purchase_sums, SALES_PU
                                           summarise, with_shares)
 from caskflow.operators.quantiles import (exact_quantiles, exact_quantiles_by, median_of,
                                           medians_of)
-from caskflow.operators.ranking import concentration, concentration_by, rank_by, top_n
+from caskflow.operators.ranking import concentration, concentration_by, number_rows, rank_by, top_n
 
 __all__ = [
     "align", "grand_total", "grand_totals", "Totals", "materialize", "drop_intermediates", "share_of_total",
@@ -14,5 +14,5 @@ __all__ = [
     "summarise", "with_shares",
     "sales_sums", "purchase_sums", "SALES_SIDE", "PURCHASE_SIDE", "SALES_PURCHASE_KINDS",
     "exact_quantiles", "exact_quantiles_by", "median_of", "medians_of", "concentration", "concentration_by",
-    "rank_by", "top_n",
+    "rank_by", "number_rows", "top_n",
 ]

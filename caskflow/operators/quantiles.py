@@ -1,26 +1,20 @@
 """Exact quantiles and medians computed across the cluster.
 
 The values are first reduced to a histogram (value, count) with map-side
-combining and written once, then range-bucketed as in
-:mod:`caskflow.operators.ranking`; running counts inside each bucket plus the
-bucket offsets give every distinct value its span of sorted positions.  Only
-the few values covering the wanted positions are kept, so no task ever holds
-the whole column.  A q quantile of n values interpolates linearly at position
-(n - 1) * q, counted from 0.
+combining, sorted by range into partitions and written once.  The partitions'
+counts then tell which of them hold the wanted positions, and only those are
+looked through, so no task ever holds the whole column.  A q quantile of n values
+interpolates linearly at position (n - 1) * q, counted from 0.
 
-:func:`exact_quantiles_by` does the same for a handful of groups at once (for
-example several measures stacked in one column), sharing one histogram pass;
-each group's bucket bounds are fetched to the driver, so groups must be few."""
+:func:`exact_quantiles_by` does the same for many groups at once (for example
+several measures stacked in one column), sharing one histogram pass."""
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from caskflow.operators.aggregate import materialize
-from caskflow.operators.ranking import bucket_count, range_bucket
+from caskflow.operators.ranking import PART, PLACE, in_order
 
 _GROUP = "_group"
 
@@ -28,58 +22,45 @@ _GROUP = "_group"
 def exact_quantiles_by(df: DataFrame, group: str, column: str,
                        probs: dict[str, float]) -> DataFrame:
     """One row per group that has values: the group and a double column per
-    entry of ``probs``."""
-    hist = materialize(
+    entry of ``probs``.  NULL and NaN are left out."""
+    hist = in_order(
         df.select(F.col(group).alias(_GROUP), F.col(column).cast("double").alias("_x"))
           .where(F.col("_x").isNotNull() & ~F.isnan("_x"))
-          .groupBy(_GROUP, "_x").agg(F.count(F.lit(1)).alias("_n")))
-    n_buckets = bucket_count(df)
-    sketch = [i / n_buckets for i in range(1, n_buckets)]
-    stats = {r[_GROUP]: (sorted(set(r["b"] or [])), int(r["n"])) for r in hist.groupBy(_GROUP).agg(
-        F.percentile_approx("_x", sketch, 10000).alias("b"), F.sum("_n").alias("n")).collect()}
-    if not stats:
-        return hist.select(F.col(_GROUP).alias(group),
-                           *[F.lit(None).cast("double").alias(n) for n in probs])
-
-    def per_group(values: dict) -> Column:
-        chain = None
-        for key, value in values.items():
-            cond = F.col(_GROUP).eqNullSafe(F.lit(key))
-            chain = F.when(cond, value) if chain is None else chain.when(cond, value)
-        return chain
-
-    bucket = per_group({k: range_bucket(F.col("_x"), bounds) for k, (bounds, _) in stats.items()})
-    bucketed = hist.withColumn("_bucket", bucket)
-    per_bucket = bucketed.groupBy(_GROUP, "_bucket").agg(F.sum("_n").alias("_in"))
-    before = Window.partitionBy(_GROUP).orderBy("_bucket") \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_bucket.select(_GROUP, "_bucket", F.coalesce(F.sum("_in").over(before), F.lit(0))
-                                .alias("_offset"))
-    running = Window.partitionBy(_GROUP, "_bucket").orderBy("_x") \
-        .rowsBetween(Window.unboundedPreceding, 0)
-    spans = (bucketed.join(offsets, [_GROUP, "_bucket"])
-             .select(_GROUP, "_x", (F.col("_offset") + F.sum("_n").over(running)).alias("_end"),
-                     "_n")
-             .withColumn("_start", F.col("_end") - F.col("_n")))
-
-    positions = {k: {n: (count - 1) * q for n, q in probs.items()} for k, (_, count) in stats.items()}
-    low = {n: per_group({k: F.lit(math.floor(positions[k][n])) for k in stats}) for n in probs}
-    high = {n: per_group({k: F.lit(math.ceil(positions[k][n])) for k in stats}) for n in probs}
-    frac = {n: per_group({k: F.lit(positions[k][n] - math.floor(positions[k][n])) for k in stats})
-            for n in probs}
-    covers = F.lit(False)
-    for n in probs:
-        for pos in (low[n], high[n]):
-            covers = covers | ((F.col("_start") <= pos) & (F.col("_end") > pos))
-
-    def value_at(pos: Column) -> Column:
-        return F.max(F.when((F.col("_start") <= pos) & (F.col("_end") > pos), F.col("_x")))
-
-    picked = spans.where(covers).groupBy(_GROUP).agg(
-        *[value_at(low[n]).alias(f"_lo_{n}") for n in probs],
-        *[value_at(high[n]).alias(f"_hi_{n}") for n in probs])
+          .groupBy(_GROUP, "_x").agg(F.count(F.lit(1)).alias("_n")), [F.col(_GROUP), F.col("_x")])
+    whole = Window.partitionBy(_GROUP)
+    earlier = whole.orderBy(PART).rowsBetween(Window.unboundedPreceding, -1)
+    parts = hist.groupBy(_GROUP, PART).agg(F.sum("_n").alias("_in")).select(
+        _GROUP, PART, "_in", F.coalesce(F.sum("_in").over(earlier), F.lit(0)).alias("_offset"),
+        (F.sum("_in").over(whole) - 1).alias("_last"))
+    wanted = {n: F.col("_last") * F.lit(q) for n, q in probs.items()}
+
+    def covers(position: Column, start: Column, end: Column) -> Column:
+        return (start <= position) & (position < end)
+
+    def any_wanted(start: Column, end: Column) -> Column:
+        found = F.lit(False)
+        for at in wanted.values():
+            found = found | covers(F.floor(at), start, end) | covers(F.ceil(at), start, end)
+        return found
+
+    parts = parts.where(any_wanted(F.col("_offset"), F.col("_offset") + F.col("_in")))
+    running = Window.partitionBy("_of", "_part_of").orderBy(PLACE).rowsBetween(
+        Window.unboundedPreceding, 0)
+    spans = parts.join(hist.select(F.col(_GROUP).alias("_of"), F.col(PART).alias("_part_of"), PLACE,
+                                   "_x", "_n"),
+                       F.col(_GROUP).eqNullSafe(F.col("_of")) & (F.col(PART) == F.col("_part_of"))) \
+        .withColumn("_end", F.col("_offset") + F.sum("_n").over(running)) \
+        .withColumn("_start", F.col("_end") - F.col("_n"))
+
+    def value_at(position: Column) -> Column:
+        return F.max(F.when(covers(position, F.col("_start"), F.col("_end")), F.col("_x")))
+
+    picked = spans.where(any_wanted(F.col("_start"), F.col("_end"))).groupBy(_GROUP).agg(
+        *[value_at(F.floor(at)).alias(f"_lo_{n}") for n, at in wanted.items()],
+        *[value_at(F.ceil(at)).alias(f"_hi_{n}") for n, at in wanted.items()],
+        *[F.max(at - F.floor(at)).alias(f"_between_{n}") for n, at in wanted.items()])
     return picked.select(F.col(_GROUP).alias(group), *[
-        (F.col(f"_lo_{n}") + (F.col(f"_hi_{n}") - F.col(f"_lo_{n}")) * frac[n]).alias(n)
+        (F.col(f"_lo_{n}") + (F.col(f"_hi_{n}") - F.col(f"_lo_{n}")) * F.col(f"_between_{n}")).alias(n)
         for n in probs])
 
 

@@ -1,12 +1,10 @@
-"""Global ranks, top-k lists and concentration without a single-partition sort.
+"""Global ranks, row numbers, top-k lists and concentration without a single-partition sort.
 
-A rank over a whole table would normally need one ordered partition.  Here the
-distinct values are range-bucketed at approximate quantiles (a bounded sketch
-whose few boundary values are fetched once), counted per bucket, and ranked
-inside each bucket by a window partitioned by bucket; a running sum over the
-handful of bucket counts turns in-bucket ranks into global ones.  Equal values
-always share a bucket, so the result is exact, and a value held by many rows
-is one row of the value table."""
+A rank over a whole table would normally need one ordered partition.  Here rows
+are sorted by range into partitions (:func:`in_order`) and written with their
+partition and place.  Each partition's size then shifts the places behind it, so
+the plan stays the same whatever the number of partitions.  A value held by many
+rows is one row of the value table that is ranked."""
 
 from __future__ import annotations
 
@@ -15,32 +13,40 @@ from pyspark.sql import functions as F
 
 from caskflow.operators.aggregate import materialize
 
-def bucket_count(df: DataFrame) -> int:
-    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(2, partitions)
+PART, PLACE = "_part", "_place"
+_PLACE_BITS = 33
 
 
-def range_bucket(value: Column, bounds: list[float]) -> Column:
-    """Number of ``bounds`` (ascending) strictly below ``value``, by a balanced
-    comparison tree: log2(len(bounds)) comparisons per row, all codegen'd."""
-    def search(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(F.lit(bounds[mid]) < value, search(mid + 1, hi)).otherwise(search(lo, mid))
-    return search(0, len(bounds))
+def in_order(df: DataFrame, order: list[Column]) -> DataFrame:
+    """The rows sorted across partitions, with the partition (``_part``, ascending
+    in ``order``) and the place in it (``_place``, from 0).
 
+    The result is written once: another run of the range sort could cut the
+    partitions elsewhere."""
+    # monotonically_increasing_id is the partition number above 33 bits of row number.
+    placed = materialize(df.repartitionByRange(*order).sortWithinPartitions(*order)
+                         .withColumn(PLACE, F.monotonically_increasing_id()))
+    return placed.withColumn(PART, F.shiftright(PLACE, _PLACE_BITS)) \
+        .withColumn(PLACE, F.col(PLACE).bitwiseAND(F.lit((1 << _PLACE_BITS) - 1)))
 
-def sketch_bounds(values: DataFrame, column: str, n_buckets: int,
-                  weight: str | None = None) -> tuple[list[float], int]:
-    """Approximate ``n_buckets``-quantile boundaries of a column and its row
-    count (summing ``weight`` when given), from one small aggregate."""
-    probs = [i / n_buckets for i in range(1, n_buckets)]
-    count = F.sum(weight) if weight else F.count(F.lit(1))
-    row = values.agg(F.percentile_approx(F.col(column).cast("double"), probs, 10000).alias("b"),
-                     count.alias("n")).first()
-    bounds = sorted(set(row["b"] or []))
-    return bounds, int(row["n"] or 0)
+
+def part_offsets(placed: DataFrame, sums: dict[str, Column], within: list[str] | None = None) -> DataFrame:
+    """For each partition of :func:`in_order` what the partitions before it add up
+    to, one column per entry of ``sums`` and, with ``within``, per group."""
+    keys = within or []
+    earlier = Window.partitionBy(*keys).orderBy(PART).rowsBetween(Window.unboundedPreceding, -1)
+    return placed.groupBy(*keys, PART).agg(*[s.alias(n) for n, s in sums.items()]).select(
+        *keys, PART, *[F.coalesce(F.sum(n).over(earlier), F.lit(0)).alias(n) for n in sums])
+
+
+def number_rows(df: DataFrame, order: list[Column], out: str) -> DataFrame:
+    """Add ``out``, the row number (long, from 1) in ``order`` over all rows.  Rows
+    that tie in ``order`` are numbered in any sequence."""
+    placed = in_order(df, order)
+    offsets = part_offsets(placed, {"_offset": F.count(F.lit(1))})
+    # One row per partition, so this side is small at any size of the table.
+    return placed.join(F.broadcast(offsets), PART).withColumn(
+        out, F.col("_offset") + F.col(PLACE) + 1).drop(PART, PLACE, "_offset")
 
 
 def rank_by(df: DataFrame, value: str, out: str, dense: bool, descending: bool = True) -> DataFrame:
@@ -48,30 +54,18 @@ def rank_by(df: DataFrame, value: str, out: str, dense: bool, descending: bool =
 
     ``dense`` gives ties one rank and no gaps (30, 30, 10 -> 1, 1, 2); otherwise
     ties share the lowest rank and the next rank skips (1, 1, 3)."""
-    values = materialize(df.groupBy(value).agg(F.count(F.lit(1)).alias("_rows")))
-    bounds, _ = sketch_bounds(values, value, bucket_count(df))
-    ascending_bucket = range_bucket(F.col(value).cast("double"), bounds)
-    bucket = ascending_bucket if not descending else F.lit(len(bounds)) - ascending_bucket
-    bucket = F.when(F.col(value).isNull(), F.lit(len(bounds) + 1)).otherwise(bucket)
-    bucketed = values.withColumn("_bucket", bucket)
-
-    per_bucket = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_values"),
-                                                 F.sum("_rows").alias("_rows_in"))
-    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_bucket.select(
-        "_bucket",
-        F.coalesce(F.sum("_values").over(before), F.lit(0)).alias("_value_offset"),
-        F.coalesce(F.sum("_rows_in").over(before), F.lit(0)).alias("_row_offset"))
-
     order = F.col(value).desc_nulls_last() if descending else F.col(value).asc_nulls_last()
-    within = Window.partitionBy("_bucket").orderBy(order)
+    values = df.groupBy(value).agg(F.count(F.lit(1)).alias("_rows"))
     if dense:
-        rank = F.col("_value_offset") + F.row_number().over(within)
+        ranked = number_rows(values, [order], "_rank")
     else:
-        earlier = F.sum("_rows").over(within.rowsBetween(Window.unboundedPreceding, -1))
-        rank = F.col("_row_offset") + F.coalesce(earlier, F.lit(0)) + F.lit(1)
-    ranked = (bucketed.join(F.broadcast(offsets), "_bucket")
-              .select(F.col(value).alias("_ranked_value"), rank.cast("int").alias(out)))
+        placed = in_order(values, [order])
+        offsets = part_offsets(placed, {"_offset": F.sum("_rows")})
+        before = Window.partitionBy(PART).orderBy(PLACE).rowsBetween(Window.unboundedPreceding, -1)
+        ranked = placed.withColumn("_earlier", F.coalesce(F.sum("_rows").over(before), F.lit(0))) \
+            .join(F.broadcast(offsets), PART) \
+            .withColumn("_rank", F.col("_offset") + F.col("_earlier") + 1)
+    ranked = ranked.select(F.col(value).alias("_ranked_value"), F.col("_rank").cast("int").alias(out))
     return df.join(ranked, F.col(value).eqNullSafe(F.col("_ranked_value"))).drop("_ranked_value")
 
 

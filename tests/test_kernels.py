@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from caskflow.operators import exact_quantiles, rank_by
+from caskflow.operators import exact_quantiles, exact_quantiles_by, number_rows, rank_by
 
 
 @pytest.mark.parametrize("seed", [1, 2])
@@ -49,6 +49,45 @@ def test_rank_by_ascending(spark):
     assert got == {2: 1, 1: 2, 3: 2}
 
 
+@pytest.fixture()
+def many_partitions(spark):
+    """A cluster-like number of shuffle partitions."""
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "4000")
+    yield
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_ranks_and_quantiles_with_thousands_of_partitions(spark, many_partitions):
+    df = spark.range(40000).select("id", (F.col("id") % 20000).cast("double").alias("v"))
+    for dense, step in ((True, 1), (False, 2)):
+        ranked = rank_by(df, "v", "r", dense)
+        assert len(ranked._jdf.queryExecution().analyzed().toString()) < 20000
+        assert ranked.where(F.col("r") != (19999 - F.col("v")) * step + 1).count() == 0
+    assert exact_quantiles(df, "v", {"m": 0.5}).first()["m"] == 9999.5
+
+
+def test_row_numbers_follow_the_order(spark):
+    rng = random.Random(5)
+    rows = [(i, rng.choice([None, 1.0, 2.0, 3.5])) for i in range(500)]
+    df = spark.createDataFrame(rows, "id long, v double").repartition(7)
+    got = number_rows(df, [F.desc_nulls_last("v"), F.asc("id")], "n").collect()
+    want = sorted(rows, key=lambda r: (r[1] is None, -(r[1] or 0), r[0]))
+    assert [(r.id, r.n) for r in sorted(got, key=lambda r: r.n)] == \
+        [(i, n) for n, (i, _) in enumerate(want, 1)]
+
+
+def test_quantiles_of_many_groups(spark):
+    rng = random.Random(8)
+    rows = [(rng.choice(["a", "b", None, "c"]), rng.choice([None, float("nan"), rng.gauss(0, 5), 1.0]))
+            for _ in range(2000)]
+    df = spark.createDataFrame(rows, "g string, x double").repartition(5)
+    got = {r.g: (r.q1, r.q9) for r in exact_quantiles_by(df, "g", "x", {"q1": 0.1, "q9": 0.9}).collect()}
+    for group in ("a", "b", None, "c"):
+        values = [x for g, x in rows if g == group and x is not None and x == x]
+        assert got[group] == pytest.approx(tuple(np.quantile(values, [0.1, 0.9])))
+
+
 def test_concentration_kernel_agrees_with_sales_concentration(spark, data_root):
     from caskflow.functions import money_sum
     from caskflow.operators import concentration, summarise
