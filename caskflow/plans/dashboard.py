@@ -22,13 +22,17 @@ from caskflow.plans.rules import (business_opportunities, business_recommendatio
 from caskflow.plans.sales import monthly_sales
 from caskflow.sources import SALES, TableStore, clean, invalid_rows, valid_rows, with_reasons
 
-GROUP = "dashboard"
 SALES_MARTS = ["vendor_intelligence", "store_intelligence", "product_intelligence",
                "inventory_intelligence", "vendor_store_intelligence", "store_product_intelligence",
                "vendor_product_intelligence", "business_opportunities", "business_recommendations",
                "recommendation_feed"]
 
 
+def marts_of(business_id: int) -> str:
+    """Name of the group under which one business's marts are published."""
+    return f"dashboard/business_{business_id}"
+
+
 def append_upload(upload: DataFrame, store: TableStore, name: str, business_id: int = 1) -> None:
     """Append a file's valid rows to the tenant's sales and set the others aside.
     Appending under the same ``name`` again changes nothing."""
@@ -73,7 +77,7 @@ def publish_marts(data: RetailData, store: TableStore) -> None:
             if (row.sales_revenue or 0) != expected:
                 raise LoadError(f"{row.mart}: revenue {row.sales_revenue}, expected {expected}")
 
-    store.publish(GROUP, build, check)
+    store.publish(marts_of(data.business_id), build, check)
 
 
 def manifest(read) -> DataFrame:
@@ -107,4 +111,4 @@ def refresh_dashboard_from_raw(spark: SparkSession, raw_dir: str, business_id: i
     load_price_list(spark, raw("price_list"), store)
     append_upload(raw("sales_upload"), store, "sales-upload", business_id)
     publish_marts(StoredRetailData(store, business_id), store)
-    return manifest(lambda name: store.read_published(GROUP, name))
+    return manifest(store.published(marts_of(business_id)))

@@ -72,9 +72,11 @@ def _figures(rows: DataFrame) -> tuple:
 
 
 def _write_checked(store: TableStore, table: str, columns: list[str], good: DataFrame,
-                   rejected: DataFrame, n_good: int, n_bad: int, business_id: int) -> LoadResult:
-    """Replace the tenant's rows after the new ones, as written, agree with
-    ``good`` in every figure; else the stored rows stay."""
+                   rejected: DataFrame, n_good: int, n_bad: int, business_id: int,
+                   retire_uploads: bool = False) -> LoadResult:
+    """Replace the tenant's loaded rows after the new ones, as written, agree with
+    ``good`` in every figure; else the stored rows stay.  Uploaded batches stay
+    too, unless they are retired."""
     expected = _figures(good.drop("business_id"))
 
     def audit(written: DataFrame) -> None:
@@ -83,13 +85,13 @@ def _write_checked(store: TableStore, table: str, columns: list[str], good: Data
             raise LoadError(f"{table}: stored {found}, expected {expected}; old rows kept")
 
     store.replace_tenant(rejected, f"{table}_quarantine", business_id)
-    store.replace_tenant(good, table, business_id, audit)
-    return LoadResult(store.read(table, business_id=business_id).select(*columns),
-                      store.read(f"{table}_quarantine", business_id=business_id), n_good, n_bad)
+    store.replace_tenant(good, table, business_id, audit, retire_uploads)
+    return LoadResult(store.read_loaded(table, business_id).select(*columns),
+                      store.read_loaded(f"{table}_quarantine", business_id), n_good, n_bad)
 
 
 def _load(spark: SparkSession, raw: DataFrame, layout: Layout, store: TableStore, table: str,
-          business_id: int, mode: str, extra=None) -> LoadResult:
+          business_id: int, mode: str, extra=None, retire_uploads: bool = False) -> LoadResult:
     _require_headers(raw, layout)
     cleaned = with_reasons(clean(raw, layout, business_id, extra), layout)
     staged, n_good, n_bad = _stage(spark, cleaned)
@@ -98,16 +100,18 @@ def _load(spark: SparkSession, raw: DataFrame, layout: Layout, store: TableStore
             raise LoadError(f"{table}: {n_bad} rows break required-field rules; nothing written")
         columns = [c for c in staged.columns if c != REASONS]
         return _write_checked(store, table, columns, valid_rows(staged, layout),
-                              invalid_rows(staged), n_good, n_bad, business_id)
+                              invalid_rows(staged), n_good, n_bad, business_id, retire_uploads)
     finally:
         drop_intermediate(staged)
 
 
 def load_sales(spark: SparkSession, raw: DataFrame, store: TableStore, business_id: int = 1,
-               mode: str = STRICT) -> LoadResult:
+               mode: str = STRICT, retire_uploads: bool = False) -> LoadResult:
+    """Replace the rows of the tenant's last bulk load.  Uploaded sales stay beside
+    them, unless the new export already holds them (``retire_uploads``)."""
     if not raw.take(1):
         raise SchemaError("sales: the file has no rows")
-    return _load(spark, raw, SALES, store, "sales", business_id, mode)
+    return _load(spark, raw, SALES, store, "sales", business_id, mode, retire_uploads=retire_uploads)
 
 
 def load_purchases(spark: SparkSession, raw: DataFrame, store: TableStore, business_id: int = 1,
@@ -219,22 +223,43 @@ def replace_load(spark: SparkSession, raw: DataFrame, dataset: str, store: Table
     return loaders[dataset](spark, raw, store, business_id, mode)
 
 
+UPLOADS = {"sales": SALES, "purchases": PURCHASES, "vendor_invoices": VENDOR_INVOICES,
+           "begin_inventory": BEGIN_INVENTORY, "end_inventory": END_INVENTORY,
+           "purchase_prices": PRICE_LIST}
+
+
 def stage_batch(spark: SparkSession, raw: DataFrame, dataset: str, store: TableStore,
-                business_id: int = 1) -> DataFrame:
-    """Accept an uploaded file of a known dataset with every header and at
-    least one row, and stage its cleaned rows (with reasons) in the store."""
-    layouts = {"sales": SALES, "purchases": PURCHASES, "vendor_invoices": VENDOR_INVOICES,
-               "begin_inventory": BEGIN_INVENTORY, "end_inventory": END_INVENTORY,
-               "purchase_prices": PRICE_LIST}
-    layout = layouts.get(dataset)
+                business_id: int = 1, batch: str = "upload") -> DataFrame:
+    """Accept an uploaded file of a known dataset with every header and at least one
+    row, and stage its cleaned rows (with reasons) for the tenant.
+
+    Staging again under the same ``batch`` replaces that batch only."""
+    layout = UPLOADS.get(dataset)
     if layout is None:
-        raise SchemaError(f"unknown dataset {dataset!r}; expected one of {sorted(layouts)}")
+        raise SchemaError(f"unknown dataset {dataset!r}; expected one of {sorted(UPLOADS)}")
     _require_headers(raw, layout)
     if not raw.take(1):
         raise SchemaError(f"{dataset}: the file has no rows")
     staged = with_reasons(clean(raw, layout, business_id), layout)
-    store.replace(staged, f"staging/{dataset}")
-    return store.read(f"staging/{dataset}")
+    store.append_tenant(staged, f"staging/{dataset}", business_id, f"{batch}/")
+    return store.read_appended(f"staging/{dataset}", business_id, f"{batch}/")
+
+
+def promote_batch(store: TableStore, dataset: str, business_id: int, batch: str = "upload") -> None:
+    """Move a staged batch of sales or purchase lines into the tenant's table, and
+    its invalid rows into the quarantine table.
+
+    A batch counts once, also when a stop makes the step run again.  Only these two
+    datasets grow by uploads; the others are replaced by their load jobs."""
+    if dataset not in ("sales", "purchases"):
+        raise SchemaError(f"{dataset} does not grow by uploads; run its load job")
+    staged = store.read_appended(f"staging/{dataset}", business_id, f"{batch}/")
+    if staged is None:
+        raise LoadError(f"{dataset}: no staged batch {batch!r} of business {business_id}")
+    name = f"staged-{batch}"
+    store.append_tenant(invalid_rows(staged), f"{dataset}_quarantine", business_id, name)
+    store.append_tenant(valid_rows(staged, UPLOADS[dataset]), dataset, business_id, name)
+    store.retire_batch(f"staging/{dataset}", business_id, f"{batch}/")
 
 
 def scan_sales(store: TableStore, business_id: int = 1, start: date | str | None = None,
@@ -266,8 +291,15 @@ def upload_sales(spark: SparkSession, raw: DataFrame, store: TableStore, busines
     _require_headers(raw, SALES)
     if not raw.take(1):
         raise SchemaError("sales upload: the file has no rows")
-    cleaned = with_reasons(clean(raw, SALES, business_id), SALES)
-    staged, n_good, n_bad = _stage(spark, cleaned)
+    staged, n_good, n_bad = _stage(spark, with_reasons(clean(raw, SALES, business_id), SALES))
+    try:
+        return _append_staged(store, staged, n_good, n_bad, business_id, dry_run)
+    finally:
+        drop_intermediate(staged)
+
+
+def _append_staged(store: TableStore, staged: DataFrame, n_good: int, n_bad: int, business_id: int,
+                   dry_run: bool) -> DataFrame:
     uploaded = n_good + n_bad
     before = store.read("sales", business_id=business_id).count() if store.exists("sales") else 0
     if n_bad:
@@ -281,9 +313,9 @@ def upload_sales(spark: SparkSession, raw: DataFrame, store: TableStore, busines
     expected = before + (inserted if status == "appended" else 0)
     if after != expected:
         raise LoadError(f"sales upload: count rose by {after - before}, expected {inserted}")
-    return spark.createDataFrame([(status, uploaded, inserted, after)],
-                                 "status string, uploaded_rows long, inserted_rows long, "
-                                 "total_rows long")
+    return store.spark.createDataFrame([(status, uploaded, inserted, after)],
+                                       "status string, uploaded_rows long, inserted_rows long, "
+                                       "total_rows long")
 
 
 # Reference SQL (DuckDB) for the invoice load and the masters.
@@ -408,7 +440,7 @@ def build_product_master_from_raw(spark: SparkSession, raw_dir: str,
 
 def scan_sales_range_from_raw(spark: SparkSession, raw_dir: str, business_id: int = 1,
                               start: str | None = None, end: str | None = None) -> DataFrame:
-    store = TableStore.for_source(spark, raw_dir)
+    store = TableStore.for_source(spark, raw_dir, "scan")
     data = RetailData(spark, raw_dir, business_id)
     load_sales(spark, data.raw("pos_sales"), store, business_id, QUARANTINE)
     return scan_sales(store, business_id, start, end)
@@ -416,7 +448,8 @@ def scan_sales_range_from_raw(spark: SparkSession, raw_dir: str, business_id: in
 
 def upload_sales_batch_from_raw(spark: SparkSession, raw_dir: str, business_id: int = 1,
                                 dry_run: bool = False) -> DataFrame:
-    store = TableStore.for_source(spark, raw_dir)
+    """Load the folder's sales as the only ones, then upload its sales file."""
+    store = TableStore.for_source(spark, raw_dir, "upload")
     data = RetailData(spark, raw_dir, business_id)
-    load_sales(spark, data.raw("pos_sales"), store, business_id, QUARANTINE)
+    load_sales(spark, data.raw("pos_sales"), store, business_id, QUARANTINE, retire_uploads=True)
     return upload_sales(spark, data.raw("sales_upload"), store, business_id, dry_run)

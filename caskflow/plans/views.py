@@ -9,14 +9,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caskflow.functions import STRICT, with_product_key
+from caskflow.plans.dashboard import marts_of, publish_marts
 from caskflow.plans.data import RetailData
-from caskflow.plans.marts import (VENDOR_INTELLIGENCE_SQL, headline_kpis, product_intelligence,
-                                 store_intelligence, vendor_intelligence)
+from caskflow.plans.marts import VENDOR_INTELLIGENCE_SQL, headline_kpis, vendor_intelligence
 from caskflow.plans.rules import (business_opportunities, business_recommendations,
                                   inventory_intelligence, recommendation_feed,
                                   strict_product_facts)
-from caskflow.plans.forecast import sales_forecast, sales_trend_fit
-from caskflow.plans.sales import PRODUCT, monthly_sales
+from caskflow.plans.sales import PRODUCT
+from caskflow.sources import TableStore
 
 
 def vendor_scorecard(vendor_mart: DataFrame, vendor_number: Column | int) -> DataFrame:
@@ -135,19 +135,22 @@ def vendor_recommendations_from_raw(spark, raw_dir, vendor_number: int | None =
     return vendor_recommendations(d.sales, _feed(d), number)
 
 
-def mart_listing_from_raw(spark, raw_dir):
-    d = RetailData(spark, raw_dir)
-    facts = strict_product_facts(d.products, d.sales, d.purchases, d.begin_inventory,
-                                 d.end_inventory)
-    inventory = inventory_intelligence(facts)
-    recommendations = business_recommendations(business_opportunities(inventory))
-    marts = {
-        "vendors": vendor_intelligence(d.sales, d.purchases),
-        "stores": store_intelligence(d.sales, d.purchases),
-        "products": product_intelligence(d.products, d.sales, d.purchases, d.begin_inventory,
-                                         d.end_inventory),
-        "inventory": inventory,
-        "recommendations": recommendations,
-        "forecast": sales_forecast(sales_trend_fit(monthly_sales(d.sales))),
-    }
-    return mart_listings(marts)
+# Published mart behind each view.
+SAVED_MARTS = {"vendors": "vendor_intelligence", "stores": "store_intelligence",
+               "products": "product_intelligence", "inventory": "inventory_intelligence",
+               "recommendations": "business_recommendations", "forecast": "sales_forecast"}
+
+
+def saved_listings(store: TableStore, business_id: int = 1) -> DataFrame:
+    """All views over one published version of the business's marts."""
+    read = store.published(marts_of(business_id))
+    return mart_listings({view: read(name) for view, name in SAVED_MARTS.items()})
+
+
+def mart_listing_from_raw(spark, raw_dir, business_id: int = 1):
+    """Listings of the marts published for the folder, which are built when there
+    are none yet."""
+    store = TableStore.for_source(spark, raw_dir, "marts")
+    if not store.is_published(marts_of(business_id)):
+        publish_marts(RetailData(spark, raw_dir, business_id), store)
+    return saved_listings(store, business_id)

@@ -25,6 +25,10 @@ UPLOAD_SCHEMA = ("InventoryId string, Store bigint, Brand bigint, Description st
                  "VendorNo bigint, VendorName string")
 
 
+# Small batches are merged after this many, so that readers open few files.
+COMPACT_EVERY = 100
+
+
 def start_sales_upload_stream(spark: SparkSession, folder: str, store: TableStore,
                               business_id: int = 1, fmt: str = "parquet",
                               file_glob: str | None = None, available_now: bool = True,
@@ -32,9 +36,12 @@ def start_sales_upload_stream(spark: SparkSession, folder: str, store: TableStor
     """Start the stream over the files of ``folder`` (optionally only those
     whose names match ``file_glob``); returns the running query."""
     def append(rows: DataFrame, batch_id: int) -> None:
-        store.append_tenant(valid_rows(rows, SALES), "sales", business_id, f"stream-{batch_id}")
-        store.append_tenant(invalid_rows(rows), "streamed_sales_quarantine", business_id,
-                            f"stream-{batch_id}")
+        tables = {"sales": valid_rows(rows, SALES), "streamed_sales_quarantine": invalid_rows(rows)}
+        for table, part in tables.items():
+            store.append_tenant(part, table, business_id, f"stream-{batch_id}")
+            if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
+                store.compact(table, business_id, "stream-")
+                store.expire(table, business_id)
 
     return stream_sales_files(
         spark, folder, append, store.path(f"_checkpoints/sales_uploads/business_id={business_id}"),

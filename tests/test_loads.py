@@ -110,3 +110,96 @@ def test_reports_from_the_store_equal_reports_from_raw(spark, data_root, scratch
     from_raw = marts.vendor_intelligence(raw.sales, raw.purchases)
     assert from_store.exceptAll(from_raw).count() == 0
     assert from_raw.exceptAll(from_store).count() == 0
+
+
+def _numbers(rows):
+    return sorted(r.x for r in rows.collect())
+
+
+def test_appended_batches_outlive_a_reload(spark, scratch_store):
+    def rows(*values):
+        return spark.createDataFrame([(v,) for v in values], "x int")
+    scratch_store.replace_tenant(rows(1, 2), "t", 1)
+    scratch_store.append_tenant(rows(10), "t", 1, "a")
+    scratch_store.replace_tenant(rows(3), "t", 1)
+    scratch_store.append_tenant(rows(20, 20), "t", 1, "b")
+    scratch_store.append_tenant(rows(10), "t", 1, "a")
+    assert _numbers(scratch_store.read("t", business_id=1)) == [3, 10, 20, 20]
+    assert _numbers(scratch_store.read_loaded("t", 1)) == [3]
+    assert _numbers(scratch_store.read_appended("t", 1, "b")) == [20, 20]
+    scratch_store.retire_batch("t", 1, "b")
+    assert _numbers(scratch_store.read("t", business_id=1)) == [3, 10]
+    scratch_store.replace_tenant(rows(4), "t", 1, retire_batches=True)
+    assert _numbers(scratch_store.read("t", business_id=1)) == [4]
+
+
+def test_many_batches_and_reloads_leave_few_files(spark, scratch_store):
+    def rows(value):
+        return spark.createDataFrame([(value,)], "x int").coalesce(1)
+    for n in range(12):
+        scratch_store.append_tenant(rows(n), "t", 1, f"stream-{n}")
+        if n % 4 == 3:
+            scratch_store.compact("t", 1, "stream-")
+    for n in (100, 101, 102):
+        scratch_store.replace_tenant(rows(n), "t", 1)
+    reader = scratch_store.read("t", business_id=1)
+    assert scratch_store.expire("t", 1) == []
+    assert _numbers(reader) == [*range(12), 102]
+    # A batch that was merged can still be written again, and counts once.
+    scratch_store.append_tenant(rows(50), "t", 1, "stream-5")
+    expected = sorted([50, *(n for n in range(12) if n != 5), 102])
+    assert _numbers(scratch_store.read("t", business_id=1)) == expected
+    scratch_store.compact("t", 1, "stream-")
+    assert scratch_store.expire("t", 1, keep_seconds=0) == []
+    folder = scratch_store.tenant_path("t", 1)
+    assert len([n for n in scratch_store._names(folder) if n.startswith("part=")]) == 2
+    assert len(scratch_store._names(f"{folder}/_log")) == 1
+    assert _numbers(scratch_store.read("t", business_id=1)) == expected
+
+
+def test_writers_that_race_both_count(spark, scratch_store):
+    """The second writer logs its part between the first one's look and its entry."""
+    row = spark.createDataFrame([(1,)], "x int")
+    scratch_store.append_tenant(row, "t", 1, "first")
+    looked = scratch_store._state
+    raced = []
+
+    def state(folder):
+        found = looked(folder)
+        if not raced:
+            raced.append(True)
+            scratch_store.append_tenant(row, "t", 1, "other")
+        return found
+    scratch_store._state = state
+    scratch_store.append_tenant(row, "t", 1, "mine")
+    assert scratch_store.read("t", business_id=1).count() == 3
+
+
+def test_two_tenants_stage_and_promote_their_own_rows_once(spark, data_root, scratch_store):
+    from caskflow.plans.loads import promote_batch, stage_batch
+    raw = _raw(spark, data_root, "sales_upload", "sf0.01")
+    from caskflow.sources import SALES, clean, is_valid
+    valid = {}
+    for tenant in (1, 2):
+        part = raw.where(F.col("Store") % 2 == tenant - 1)
+        stage_batch(spark, part, "sales", scratch_store, tenant, "week1")
+        valid[tenant] = clean(part, SALES).where(is_valid(SALES)).count()
+    for tenant in (1, 2):
+        promote_batch(scratch_store, "sales", tenant, "week1")
+        with pytest.raises(LoadError):
+            promote_batch(scratch_store, "sales", tenant, "week1")
+    for tenant in (1, 2):
+        assert scan_sales(scratch_store, tenant).count() == valid[tenant] > 0
+
+
+def test_streamed_uploads_survive_a_reload(spark, data_root, scratch_store, tmp_path):
+    folder = str(tmp_path / "uploads")
+    _raw(spark, data_root, "sales_upload", "sf0.01").write.parquet(folder)
+    load_sales(spark, _raw(spark, data_root, "pos_sales"), scratch_store, mode=QUARANTINE)
+    start_sales_upload_stream(spark, folder, scratch_store).awaitTermination()
+    before = scan_sales(scratch_store).count()
+    again = load_sales(spark, _raw(spark, data_root, "pos_sales"), scratch_store, mode=QUARANTINE)
+    start_sales_upload_stream(spark, folder, scratch_store).awaitTermination()
+    uploaded = streamed_sales(scratch_store)
+    assert scan_sales(scratch_store).count() == before == again.valid_rows + uploaded.count()
+    assert uploaded.exceptAll(scan_sales(scratch_store)).count() == 0
