@@ -75,14 +75,19 @@ def median_of(df: DataFrame, column: str) -> Column:
     return exact_quantiles(df, column, {"median": 0.5}).scalar()
 
 
-def medians_of(df: DataFrame, columns: dict[str, Column | str]) -> dict[str, Column]:
-    """Exact medians of several columns (NULLs ignored) from one pass of the
-    grouped kernel; each returned Column reads one shared scalar subquery."""
+def stacked(df: DataFrame, columns: dict[str, Column | str] | list[str]) -> DataFrame:
+    """Several measures under one another: their ``name`` and value ``x``."""
+    columns = columns if isinstance(columns, dict) else dict(zip(columns, columns))
     pairs = F.array(*[F.struct(F.lit(name).alias("name"),
                                (F.col(c) if isinstance(c, str) else c).cast("double").alias("x"))
                       for name, c in columns.items()])
-    stacked = df.select(F.explode(pairs).alias("p")).select("p.name", "p.x")
-    medians = exact_quantiles_by(stacked, "name", "x", {"median": 0.5})
+    return df.select(F.explode(pairs).alias("p")).select("p.name", "p.x")
+
+
+def medians_of(df: DataFrame, columns: dict[str, Column | str]) -> dict[str, Column]:
+    """Exact medians of several columns (NULLs ignored) from one pass of the
+    grouped kernel; each returned Column reads one shared scalar subquery."""
+    medians = exact_quantiles_by(stacked(df, columns), "name", "x", {"median": 0.5})
     row = medians.groupBy().agg(*[F.max(F.when(F.col("name") == name, F.col("median")))
                                   .alias(name) for name in columns])
     shared = row.select(F.struct(*columns)).scalar()

@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caskflow.functions import money_sum, pct, qty_sum
-from caskflow.operators import align, exact_quantiles, grand_totals, materialize
+from caskflow.operators import align, exact_quantiles_by, grand_totals, materialize
+from caskflow.operators.quantiles import stacked
 from caskflow.plans.data import RetailData
 from caskflow.plans.sql_prelude import with_loaded_tables
 
@@ -134,16 +135,13 @@ def product_inventory(begin: DataFrame, end: DataFrame) -> DataFrame:
 def inventory_risk_thresholds(products: DataFrame) -> DataFrame:
     """1st and 99th percentiles of quantity and value change, 99th of closing
     value, each exact and interpolated."""
-    products = materialize(products)
-    quantity = exact_quantiles(products, "quantity_change", {"p01": 0.01, "p99": 0.99})
-    value = exact_quantiles(products, "value_change", {"p01": 0.01, "p99": 0.99}) \
-        .select(F.struct("*")).scalar()
-    closing = exact_quantiles(products, "end_value", {"p99": 0.99}).select("p99").scalar()
-    return quantity.select(F.col("p01").alias("quantity_change_p01"),
-                           F.col("p99").alias("quantity_change_p99"),
-                           value.getField("p01").alias("value_change_p01"),
-                           value.getField("p99").alias("value_change_p99"),
-                           closing.alias("end_value_p99"))
+    extremes = {"p01": 0.01, "p99": 0.99}
+    found = exact_quantiles_by(stacked(products, ["quantity_change", "value_change", "end_value"]),
+                               "name", "x", extremes)
+    return found.groupBy().agg(*[
+        F.max(F.when(F.col("name") == measure, F.col(p))).alias(f"{measure}_{p}")
+        for measure in ("quantity_change", "value_change", "end_value") for p in extremes
+        if (measure, p) != ("end_value", "p01")])
 
 
 RISK_FLAGS = ["zero_ending_inventory", "large_quantity_decrease", "large_quantity_increase",

@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caskflow.operators import Totals
+from caskflow.operators import Totals, materialize
 from caskflow.functions import clean_text, money_sum, parse_date, qty_sum, text_key
 from caskflow.plans.comparisons import (CLASSIFICATION_SALES_VS_PURCHASE_SQL,
                                        classification_sales_vs_purchase)
@@ -231,6 +231,15 @@ def price_list_coverage(purchases: DataFrame, prices: DataFrame) -> DataFrame:
         *pairs, "purchase_lines", F.coalesce("_listed", F.lit(False)).alias("matched"))
 
 
+def mart_cells(facts: DataFrame, measures: dict[str, str]) -> DataFrame:
+    """Facts summed to the finest grain of the reconciled marts (store, vendor and
+    classification) in one read.  The marts and their expected totals all build on
+    these few rows, so no fact table is read twice."""
+    sums = [(qty_sum(c) if kind == "long" else money_sum(c)).alias(c) for c, kind in measures.items()]
+    return materialize(facts.groupBy("store_number", "vendor_number", "vendor_name", "classification")
+                       .agg(*sums))
+
+
 def reconcile_totals(sales: DataFrame, purchases: DataFrame, marts: dict[str, DataFrame]) -> DataFrame:
     """Mart sums against fact sums, and share columns against 100."""
     def facts(df: DataFrame) -> list:
@@ -643,10 +652,12 @@ def price_list_coverage_from_raw(spark, raw_dir):
 
 def reconcile_totals_from_raw(spark, raw_dir):
     d = RetailData(spark, raw_dir)
-    return reconcile_totals(d.sales, d.purchases, {
-        "vendor_intelligence": vendor_intelligence(d.sales, d.purchases),
-        "store_intelligence": store_intelligence(d.sales, d.purchases),
-        "classification_sales_vs_purchase": classification_sales_vs_purchase(d.sales, d.purchases),
+    sales = mart_cells(d.sales, {"sales_quantity": "long", "sales_dollars": "money"})
+    purchases = mart_cells(d.purchases, {"quantity": "long", "dollars": "money"})
+    return reconcile_totals(sales, purchases, {
+        "vendor_intelligence": vendor_intelligence(sales, purchases),
+        "store_intelligence": store_intelligence(sales, purchases),
+        "classification_sales_vs_purchase": classification_sales_vs_purchase(sales, purchases),
     })
 
 

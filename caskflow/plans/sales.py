@@ -206,18 +206,23 @@ OUTLIER_COLUMNS = ["inventory_id", "store_number", "brand", "description", "size
 
 def sales_outliers(sales: DataFrame, quantity_threshold: float = 18,
                    amount_threshold: float = 275.88, n: int = 20) -> DataFrame:
-    """Lines strictly above each threshold: their count and the n largest."""
-    def one_list(name: str, measure: str, other: str, threshold: float) -> DataFrame:
-        above = sales.where(F.col(measure) > F.lit(threshold))
-        order = [F.col(measure).desc(), F.col("sales_date").asc(), F.col("inventory_id").asc(),
-                 F.col("store_number").asc(), F.col(other).desc()]
-        count = above.agg(F.count(F.lit(1))).scalar()
-        top = above.select(*OUTLIER_COLUMNS).orderBy(*order).limit(n)
-        return top.select(F.lit(name).alias("list"), count.alias("above_count"),
-                          F.row_number().over(Window.orderBy(*order)).alias("rank"),
-                          *OUTLIER_COLUMNS)
-    return one_list("quantity", "sales_quantity", "sales_dollars", quantity_threshold).unionByName(
-        one_list("amount", "sales_dollars", "sales_quantity", amount_threshold))
+    """Lines strictly above each threshold: their count and the n largest.
+
+    Sales are read once; a line above both thresholds is tagged for both lists."""
+    lists = {"quantity": ("sales_quantity", "sales_dollars", quantity_threshold),
+             "amount": ("sales_dollars", "sales_quantity", amount_threshold)}
+    tags = F.filter(F.array(*[F.when(F.col(measure) > F.lit(threshold), F.struct(
+        F.lit(name).alias("list"), F.col(measure).cast("double").alias("_first"),
+        F.col(other).cast("double").alias("_last"))) for name, (measure, other, threshold) in lists.items()]),
+        lambda tag: tag.isNotNull())
+    above = materialize(sales.select(*OUTLIER_COLUMNS, F.explode(tags).alias("t")).select(
+        "t.*", *OUTLIER_COLUMNS))
+    order = Window.partitionBy("list").orderBy(
+        F.desc("_first"), F.asc("sales_date"), F.asc("inventory_id"), F.asc("store_number"), F.desc("_last"))
+    # Only the n first lines of each partition pass the shuffle.
+    top = above.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n)
+    counts = above.groupBy("list").agg(F.count(F.lit(1)).alias("above_count"))
+    return top.join(F.broadcast(counts), "list").select("list", "above_count", "rank", *OUTLIER_COLUMNS)
 
 
 CONCENTRATION = [("store", ["store_number"], [5, 10, 20]),
