@@ -16,6 +16,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caskflow.functions import money_sum
 from caskflow.plans.data import RetailData
 from caskflow.plans.sql_prelude import with_loaded_tables
 from caskflow.plans.masters import (product_master, repeated_product_rows, store_master,
@@ -318,6 +319,29 @@ def _append_staged(store: TableStore, staged: DataFrame, n_good: int, n_bad: int
                                        "total_rows long")
 
 
+def sales_months(sales: DataFrame, suffix: str) -> DataFrame:
+    """Lines and revenue per calendar month."""
+    return sales.groupBy(F.date_format("sales_date", "yyyy-MM").alias("month")).agg(
+        F.count(F.lit(1)).alias(f"lines_{suffix}"), money_sum("sales_dollars").alias(f"revenue_{suffix}"))
+
+
+def restate_sales(spark: SparkSession, store: TableStore, first: DataFrame, corrected: DataFrame,
+                  upload_folder: str, business_id: int = 1) -> DataFrame:
+    """Replace a loaded export by its corrected version and show what changed per month.
+
+    Files in ``upload_folder`` are taken in after the first load and looked for again
+    at the end.  Their lines stay through the reload and count once."""
+    from caskflow.streaming.uploads import start_sales_upload_stream
+    load_sales(spark, first, store, business_id, QUARANTINE)
+    start_sales_upload_stream(spark, upload_folder, store, business_id).awaitTermination()
+    before = materialize(sales_months(scan_sales(store, business_id), "before"))
+    load_sales(spark, corrected, store, business_id, QUARANTINE)
+    start_sales_upload_stream(spark, upload_folder, store, business_id).awaitTermination()
+    after = sales_months(scan_sales(store, business_id), "after")
+    return before.join(after, "month", "full").fillna(0).select(
+        "month", "lines_before", "revenue_before", "lines_after", "revenue_after")
+
+
 # Reference SQL (DuckDB) for the invoice load and the masters.
 LOAD_VENDOR_INVOICES_SQL = with_loaded_tables("SELECT * FROM vendor_invoices")
 
