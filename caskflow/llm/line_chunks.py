@@ -4,7 +4,7 @@ Lines are hashed, and a rolling hash over each line and its successor marks the
 places where a document agrees with another.  A chunk is a run of such places:
 it begins and ends where the agreement does, so text inserted before a passage
 shifts no boundary.  A chunk is removed only where its lines equal, byte for
-byte, those of an earlier document or place; that first occurrence stays."""
+byte, as many lines in a row of one earlier document or place, all of which stay."""
 
 from __future__ import annotations
 
@@ -73,17 +73,30 @@ def _repeated_lines(rows: DataFrame, min_words: int) -> DataFrame:
     place = F.struct("doc_id", "_row", "line")
     first = materialize(held.groupBy("hash", "span", "bytes").agg(F.min(place).alias("first")))
     extra = held.join(first, ["hash", "span", "bytes"]).where(place != F.col("first"))
-    lines = extra.select("_row", F.explode(F.arrays_zip(
-        F.sequence("line", F.col("line") + F.col("span") - 1).alias("line"),
-        F.split("bytes", "\n", -1).alias("bytes"))).alias("x")).select(
-        "_row", "x.line", _word_count(F.col("x.bytes")).alias("words")).distinct()
+    lines = extra.select("_row", "line", F.col("first._row").alias("source"), F.col("first.line").alias("from"),
+                         F.posexplode(F.split("bytes", "\n", -1)).alias("k", "text")).select(
+        "_row", (F.col("line") + F.col("k")).alias("line"), "source",
+        (F.col("from") + F.col("k")).alias("source_line"), _word_count(F.col("text")).alias("words")).distinct()
+    found = materialize(_long_runs(lines, min_words))
+    # A line whose source goes too is no copy of anything that stays.
+    gone = found.select(F.col("_row").alias("source"), F.col("line").alias("source_line")).distinct()
+    standing = _long_runs(found.join(gone, ["source", "source_line"], "left_anti"), min_words)
     run = F.col("line") - F.row_number().over(Window.partitionBy("_row").orderBy("line"))
-    return (lines.withColumn("run", run).groupBy("_row", "run")
-            .agg(F.sum("words").alias("words"), F.min("line").alias("from"), F.max("line").alias("to"))
-            .where(F.col("words") >= min_words).groupBy("_row")
+    return (standing.select("_row", "line").distinct().withColumn("run", run).groupBy("_row", "run")
+            .agg(F.min("line").alias("from"), F.max("line").alias("to")).groupBy("_row")
             .agg(F.collect_list(F.struct("from", "to")).alias("removed")))
 
 
+def _long_runs(lines: DataFrame, min_words: int) -> DataFrame:
+    """The lines that stand in a run of at least ``min_words`` words which follows
+    one and the same run of a source document, line by line."""
+    same = ["_row", "source", F.col("line") - F.col("source_line")]
+    run = F.col("line") - F.row_number().over(Window.partitionBy(*same).orderBy("line"))
+    return lines.withColumn("run", run).withColumn(
+        "total", F.sum("words").over(Window.partitionBy(*same, "run"))).where(
+        F.col("total") >= min_words).drop("run", "total")
+
+
 def remove_repeated_chunks(documents: DataFrame, min_words: int = MIN_WORDS,
                            keep: list[str] | None = None) -> DataFrame:
     """``doc_id``, the remaining ``text`` and ``removed_lines`` of every document,
@@ -91,7 +104,7 @@ def remove_repeated_chunks(documents: DataFrame, min_words: int = MIN_WORDS,
 
     A passage counts from ``min_words`` words over at least two lines, or as a
     single line of ``LONG_LINE_WORDS`` words.  Its first occurrence, by doc_id and
-    place, stays.  A copy of a whole document is left with an empty text, not
+    place, stays.  Where passages overlap, lines stay rather than stand nowhere.  A copy of a whole document is left with an empty text, not
     dropped.  NULL texts stay NULL.  Rows that repeat both id and text are the
     same document and are treated alike.  Other columns are not read."""
     rows = _laid_out(documents, keep or [])

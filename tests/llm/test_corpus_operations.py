@@ -91,6 +91,39 @@ def test_repeated_passages_keep_their_first_place(spark, odd_texts):
     assert result[0].text is None and result[4].text == texts[4] and result[5].text == ""
 
 
+def test_overlapping_passages_leave_each_a_place(spark):
+    a, b, c = (prose(n, 9) for n in (40, 41, 42))
+    joined = [f"{a}\n{b}", f"{b}\n{c}", f"{a}\n{b}\n{c}"]
+    result = line_chunks.remove_repeated_chunks(documents(spark, joined)).orderBy("doc_id").collect()
+    assert [r.text for r in result] == joined
+    a, b, c = (prose(n, 20) for n in (43, 44, 45))
+    result = line_chunks.remove_repeated_chunks(documents(spark, [f"{b}\n{c}", f"{a}\n{b}\n{c}", f"{a}\n{b}"]))
+    assert [r.text for r in result.orderBy("doc_id").collect()] == [f"{b}\n{c}", a, f"{a}\n{b}"]
+
+
+def test_every_removed_passage_still_stands_whole(spark):
+    rng = random.Random(6)
+    lines = [prose(100 + n, rng.choice([5, 9, 14, 30])) for n in range(12)]
+    texts = []
+    for n in range(60):
+        start = rng.randrange(12)
+        texts.append("\n".join([prose(200 + n, 6), *(lines * 2)[start:start + rng.randint(1, 7)], prose(300 + n, 6)]))
+    result = line_chunks.remove_repeated_chunks(documents(spark, texts)).orderBy("doc_id").collect()
+    kept = [f"\n{r.text}\n" for r in result]
+    assert sum(r.removed_lines for r in result) > 50
+    for row, text in zip(result, texts):
+        left, removed = row.text.split("\n"), []
+        for line in text.split("\n") + [None]:
+            if line is not None and (not left or line != left[0]):
+                removed.append(line)
+                continue
+            left = left[1:]
+            words = " ".join(removed).split()
+            assert not removed or len(words) >= 25 and all(
+                any(f"\n{x}\n" in k for k in kept) for x in removed)
+            removed = []
+
+
 def test_shards_hold_even_counts_and_move_least(spark):
     rows = spark.createDataFrame([(i, 1 + i % 90, 0 if i < 70 else 1 + i % 2) for i in range(101)],
                                  "doc_id long, size long, home int")
