@@ -252,6 +252,16 @@ def test_text_scores_follow_word_counts(spark, odd_texts):
     assert rows[len(texts) - 1].n_known == 2
 
 
+def test_random_letters_score_below_new_words_in_the_style_of_the_corpus(spark):
+    rng = random.Random(2)
+    word = lambda: "".join(rng.choices(["ba", "ne", "lo", "ti", "ra"], k=rng.randint(2, 5)))
+    texts = [" ".join(word() for _ in range(60)) for _ in range(80)]
+    texts.append(" ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(60)))
+    docs = documents(spark, texts).selectExpr("doc_id", "text", "doc_id < 79 AS learn")
+    rows = {r.doc_id: r.score for r in suffix_tree.score_texts(docs).collect()}
+    assert rows[80] < 2 * rows[79] < 0
+
+
 def test_sentencepiece_ids_equal_the_library(spark, odd_texts):
     import sentencepiece
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
