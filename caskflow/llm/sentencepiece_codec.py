@@ -3,6 +3,7 @@
 Words of many texts are encoded together.  Their characters lie in one flat
 array; every round finds the best-ranked pair of each word, merges its
 occurrences from the left and closes the gaps, until no word has a pair left.
+Long words merge in many places at once, so time grows with their length only.
 The ids equal those of the sentencepiece library for models with identity
 normalisation, byte fallback and the usual space in front."""
 
@@ -62,6 +63,7 @@ class Vocabulary:
             if len(char) == 1:
                 self.chars[ord(char)] = i
         self.size = size
+        self.longest = max(map(len, pieces), default=1)
         self.bytes = np.array([model.piece_to_id(f"<0x{b:02X}>") for b in range(256)], dtype=np.int32)
         blank = max((len(p) for p in pieces if not p.strip(SPACE)), default=0)
         even = [len(model.encode(" " * (k * blank - 1))) for k in (1, 2)] == [1, 2]
@@ -82,42 +84,91 @@ def _take_ranges(start: np.ndarray, length: np.ndarray) -> np.ndarray:
     return np.arange(ends[-1] if len(ends) else 0) + np.repeat(start - ends + length, length)
 
 
+def _least_around(rank: np.ndarray, reach: int) -> np.ndarray:
+    """The least of each rank and the ``reach`` ranks on either side of it."""
+    least, held = np.pad(rank, reach, constant_values=_NONE), 1
+    while held < 2 * reach + 1:
+        step = min(held, 2 * reach + 1 - held)
+        least = np.minimum(least[:-step], least[step:])
+        held += step
+    return least
+
+
+def _undisturbed(hit: np.ndarray, symbol: np.ndarray, part: np.ndarray, piece: np.ndarray,
+                 rank: np.ndarray, v: Vocabulary) -> np.ndarray:
+    """Those of equal merges close to each other that can be done at once: all, if
+    none brings up a better pair with its neighbours, else the leftmost alone."""
+    if not len(hit):
+        return hit
+    made = piece[hit].astype(np.int64)
+    before, after = np.maximum(hit - 1, 0), np.minimum(hit + 2, len(symbol) - 1)
+    left, joined = symbol[before], np.append(False, np.diff(hit) == 2)
+    left[joined] = made[:-1][joined[1:]]
+    better = np.zeros(len(hit), dtype=bool)
+    for a, b, there in ((left, made, (part[before] == part[hit]) & (hit > 0)),
+                        (made, symbol[after], (part[after] == part[hit]) & (after == hit + 2))):
+        pair = np.where(there & (a >= 0) & (b >= 0), a * v.radix + b, -1)
+        at = np.searchsorted(v.pairs, pair)
+        better |= (v.pairs[at] == pair) & (v.rank[v.merged[at]] <= rank[hit])
+    leading = np.append(True, (np.diff(hit) > 2 * v.longest) | (part[hit[1:]] != part[hit[:-1]]))
+    group = np.flatnonzero(leading)
+    alone = np.repeat(np.logical_or.reduceat(better, group), np.diff(np.append(group, len(hit))))
+    return hit[leading | ~alone]
+
+
 def merge_words(words: list[str], vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
-    """Ids of all words, one after another, and the number of ids of each."""
+    """Ids of all words, one after another, and the number of ids of each.
+
+    In a long word a pair need not wait for the best pair of the whole word.  What
+    could take one of its symbols first is a piece of at most ``longest`` characters,
+    and that piece would have to start from a better pair so close by.  So the best
+    pair of each neighbourhood merges, and stretches without pairs are finished."""
     v = vocabulary
     code = np.frombuffer("".join(words).encode("utf-32-le"), dtype=np.uint32)
-    word = np.repeat(np.arange(len(words)), [len(w) for w in words])
+    owner = np.repeat(np.arange(len(words)), [len(w) for w in words])
     symbol = v.chars[np.minimum(code, len(v.chars) - 1)]
     # Unknown characters keep their code point below zero and never merge.
     symbol = np.where(symbol < 0, -code.astype(np.int64) - 1, symbol)
-    place = np.arange(len(symbol))
+    place, part = np.arange(len(symbol)), owner
     done = []
     while len(symbol):
-        key = np.where((symbol[:-1] >= 0) & (symbol[1:] >= 0) & (word[:-1] == word[1:]),
+        key = np.where((symbol[:-1] >= 0) & (symbol[1:] >= 0) & (part[:-1] == part[1:]),
                        symbol[:-1] * v.radix + symbol[1:], -1)
         at = np.searchsorted(v.pairs, key)
         piece = v.merged[at]
         rank = np.append(np.where(v.pairs[at] == key, v.rank[piece], _NONE), _NONE)
-        first = np.flatnonzero(np.append(True, word[1:] != word[:-1]))
-        best = np.repeat(np.minimum.reduceat(rank, first), np.diff(np.append(first, len(word))))
+        first = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
+        size = np.diff(np.append(first, len(part)))
+        best = np.repeat(np.minimum.reduceat(rank, first), size)
+        wide = best
+        if size.max() > 4 * v.longest:
+            long = np.repeat(size > 4 * v.longest, size)
+            best = np.where(long, _least_around(rank, v.longest), best)
+            # Where a merge can bring up a better pair, its surroundings must be at rest too.
+            wide = np.where(long, _least_around(rank, 2 * v.longest), wide)
         over = best == _NONE
-        hit = np.flatnonzero((rank == best) & ~over)
-        # In a run of overlapping pairs every other one merges, from the left.
-        new = np.append(True, np.diff(hit) > 1)[:len(hit)]
-        run = np.maximum.accumulate(np.where(new, np.arange(len(hit)), 0))
-        hit = hit[(np.arange(len(hit)) - run) % 2 == 0]
-        leading = np.append(True, word[hit[1:]] != word[hit[:-1]])[:len(hit)]
-        hit = hit[leading | ~v.single[piece[hit]]]
+        # In a run of overlapping pairs every other one merges, from the left.  A run
+        # whose start has to wait for a better pair waits as a whole.
+        run = np.flatnonzero(np.append(True, rank[1:] != rank[:-1]))
+        ready = np.repeat(rank[run] == best[run], np.diff(np.append(run, len(rank))))
+        run = np.repeat(run, np.diff(np.append(run, len(rank))))
+        hit = np.flatnonzero((rank == best) & ready & ~over)
+        hit = hit[(hit - run[hit]) % 2 == 0]
+        careful = v.single[piece[hit]]
+        hit = np.sort(np.append(hit[~careful], _undisturbed(
+            hit[careful & (rank[hit] == wide[hit])], symbol, part, piece, rank, v)))
         symbol[hit] = piece[hit]
         keep = ~over
         keep[hit + 1] = False
-        done.append((place[over], word[over], symbol[over]))
-        place, word, symbol = place[keep], word[keep], symbol[keep]
+        done.append((place[over], symbol[over]))
+        # What stands on both sides of a finished stretch is no longer adjacent.
+        part = np.cumsum(np.append(True, (part[1:] != part[:-1]) | over[:-1]))[keep]
+        place, symbol = place[keep], symbol[keep]
     if not done:
         return np.zeros(0, np.int32), np.zeros(len(words), np.int64)
-    place, word, symbol = (np.concatenate(x) for x in zip(*done))
+    place, symbol = (np.concatenate(x) for x in zip(*done))
     order = np.argsort(place)
-    word, symbol = word[order], symbol[order]
+    word, symbol = owner[place[order]], symbol[order]
     missing = np.flatnonzero((symbol < 0) | (symbol >= v.size))
     if len(missing):
         known = {int(i): chr(c) for c, i in enumerate(v.chars) if i >= v.size}

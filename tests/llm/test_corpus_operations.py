@@ -274,6 +274,21 @@ def test_sentencepiece_ids_equal_the_library(spark, odd_texts):
         assert row.token_ids == ids and row.decoded == model.decode(ids)
 
 
+def test_long_words_get_the_ids_of_the_library():
+    import sentencepiece
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    model = sentencepiece.SentencePieceProcessor(model_file=path)
+    encoder = sentencepiece_codec.Encoder(sentencepiece_codec.Vocabulary(path))
+    rng = random.Random(9)
+    pieces = [model.id_to_piece(i).strip("▁") for i in range(300, 32_000)]
+    texts = ["".join(rng.choices(letters, k=size)) for size in (65, 300, 4000) for letters in (
+        "abcdefghijklmnopqrstuvwxyz", "etaoins", "0123456789", pieces, ["x" * 7, "-=" * 20, "a", "é中"])]
+    texts += [word * 700 for word in ("x", "the", "banana", "-=")] + ["".join(rng.choices("abcdefgh", k=300_000))]
+    ids, counts = encoder.encode(texts)
+    for text, found in zip(texts, np.split(ids, np.cumsum(counts)[:-1])):
+        assert found.tolist() == model.encode(text)
+
+
 def test_benchmark_items_are_found_in_long_texts(spark, odd_texts):
     item = prose(50, 40)
     cut = " ".join(item.split()[:37])
