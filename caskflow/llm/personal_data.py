@@ -1,10 +1,11 @@
 """Personal data in texts: fixed formats first, then bootstrapped contexts.
 
 E-mail and IP addresses, card and phone numbers are found by their formats.
-These seed a graph of identifiers and the lexical patterns around them (the two
-words before and the identifier's shape).  A few rounds of scoring tell which
-patterns announce one kind of data.  What else stands in such a pattern is
-reported too, although it fits none of the formats."""
+These seed a graph of identifiers and the lexical patterns that announce them (up
+to two words before).  A few rounds of scoring tell which patterns announce one
+kind of data.  Other tokens that look like identifiers and stand in such a pattern
+are reported too, although they fit none of the formats.  A token looks like one if
+it has four digits, or a sign other than ' and - between letters or digits."""
 
 from __future__ import annotations
 
@@ -28,26 +29,51 @@ _FORMATS = {
 }
 _NEEDED = {"email": "@", "ip": ".", "card": "", "phone": "+"}
 _PART = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
-_TOKEN = r"(?<![^\s])(?=[^\s]{6})(?:[^\s0-9]*+[0-9]){4}[^\s]*+"
+_JOINED = r"[^\s]*?[\p{L}0-9][^\s\p{L}0-9'’,-]{1,3}[\p{L}0-9]"
+_TOKEN = rf"(?<![^\s])(?=[^\s]{{6}})(?=(?:[^\s0-9]*+[0-9]){{4}}|{_JOINED})[^\s]*[\p{{L}}0-9]"
+# Matches are placed in blocks, because an array is copied whenever it grows.
+_BLOCK = 128
+_SPANS = "array<struct<start:int,kind:int,end:int,value:string,pattern:string>>"
+
+
+def _with(value: Column, use) -> Column:
+    """``use(value)``, where ``value`` is worked out once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
 def _matches(text: Column, pattern: str) -> Column:
     """(start, end, found, before) of each match, in code points from 0.
     ``before`` is the text between the match and the one before it."""
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    between = F.split(text, pattern, -1)
+    # The text after the last match has no match beside it and is dropped at the end.
+    pairs = F.arrays_zip(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("found"),
+                         F.split(text, pattern, -1).alias("before"))
+    width = lambda p: F.length(p.before) + F.coalesce(F.length(p.found), F.lit(0))
     empty = F.array().cast("array<struct<start:int,end:int,found:string,before:string>>")
 
-    def step(held: Column, pair: Column) -> Column:
-        start = held.at + F.length(pair.before)
-        end = start + F.length(pair.found)
-        return F.struct(end.alias("at"), F.concat(held.spans, F.array(F.struct(
-            start.alias("start"), end.alias("end"), pair.found.alias("found"),
-            pair.before.alias("before")))).alias("spans"))
+    def place(block: Column, at: Column) -> Column:
+        def step(held: Column, pair: Column) -> Column:
+            end = held.at + width(pair)
+            return F.struct(end.alias("at"), F.concat(held.spans, F.array(F.struct(
+                (held.at + F.length(pair.before)).alias("start"), end.alias("end"),
+                pair.found.alias("found"), pair.before.alias("before")))).alias("spans"))
+        return F.aggregate(block, F.struct(at.alias("at"), empty.alias("spans")), step, lambda held: held.spans)
+
+    def place_all(blocks: Column) -> Column:
+        starts = F.aggregate(
+            F.transform(blocks, lambda b: F.aggregate(b, F.lit(0), lambda n, p: n + width(p))),
+            F.array(F.lit(0)), lambda held, n: F.concat(held, F.array(F.element_at(held, -1) + n)))
+        return _with(starts, lambda s: F.flatten(F.transform(blocks, lambda b, n: place(b, F.get(s, n)))))
+
+    blocks = _with(pairs, lambda p: F.transform(
+        F.sequence(F.lit(1), F.size(p), F.lit(_BLOCK)), lambda first: F.slice(p, first, F.lit(_BLOCK))))
+    return F.filter(_with(blocks, place_all), lambda m: m.found.isNotNull())
 
-    pairs = F.arrays_zip(found.alias("found"), F.slice(between, F.lit(1), F.size(found)).alias("before"))
-    return F.aggregate(pairs, F.struct(F.lit(0).alias("at"), empty.alias("spans")), step,
-                       lambda held: held.spans)
+
+def _announcement(before: Column) -> Column:
+    """The last two words of ``before`` with their spaces, digits as 0.  Reversed, so
+    that the search starts at the end."""
+    words = F.reverse(F.regexp_extract(F.reverse(before), r"^\s++[^\s]++(?:\s++[^\s]++)?+", 0))
+    return F.regexp_replace(F.regexp_replace(words, "[0-9]+", "0"), r"\s+", " ")
 
 
 def _passes(kind: str, found: Column) -> Column:
@@ -66,32 +92,42 @@ def _passes(kind: str, found: Column) -> Column:
     return F.lit(True)
 
 
-def format_spans(text: Column) -> Column:
-    """Spans (start, kind, end) of all four formats, by start and then kind;
-    ``kind`` is the place in ``KINDS``."""
-    return F.array_sort(F.concat(*[_kind_spans(text, n, kind) for n, kind in enumerate(KINDS)]))
-
-
 def _kind_spans(text: Column, number: int, kind: str) -> Column:
     spans = F.transform(
         F.filter(_matches(text, _FORMATS[kind]), lambda m: _passes(kind, m.found)),
-        lambda m: F.struct(m.start.alias("start"), F.lit(number).alias("kind"), m.end.alias("end")))
-    none = F.array().cast("array<struct<start:int,kind:int,end:int>>")
-    return F.when(F.contains(text, F.lit(_NEEDED[kind])), spans).otherwise(none)
+        lambda m: F.struct(m.start.alias("start"), F.lit(number).alias("kind"), m.end.alias("end"),
+                           m.found.alias("value"), _announcement(m.before).alias("pattern")))
+    return F.when(F.contains(text, F.lit(_NEEDED[kind])), spans).otherwise(F.array().cast(_SPANS))
+
+
+def format_spans(text: Column) -> Column:
+    """For each of ``KINDS`` the spans of its format in order: start, kind (its place
+    in ``KINDS``), end, value and the words that announce it."""
+    return F.array(*[_kind_spans(text, n, kind) for n, kind in enumerate(KINDS)])
+
+
+def _meets(spans: Column, start: Column, end: Column) -> Column:
+    """Whether one of ``spans``, which lie one after another, overlaps start to end.
+    Halving finds the first span that ends after ``start``."""
+    def halve(held: Column, _: Column) -> Column:
+        middle = F.shiftright(held.low + held.high, 1)
+        return F.when(held.low >= held.high, held).when(
+            F.get(spans, middle).end > start, F.struct(held.low.alias("low"), middle.alias("high"))).otherwise(
+            F.struct((middle + 1).alias("low"), held.high.alias("high")))
+
+    found = F.aggregate(F.sequence(F.lit(1), F.length(F.bin(F.size(spans)))),
+                        F.struct(F.lit(0).alias("low"), F.size(spans).alias("high")), halve,
+                        lambda held: F.coalesce(F.get(spans, held.low).start < end, F.lit(False)))
+    return (F.size(spans) > 0) & found
 
 
-def _candidates(text: Column, base: Column) -> Column:
-    """Tokens with four digits or more: place, value, pattern, and the kind of
-    the format span that they are part of, if any."""
-    def describe(m: Column) -> Column:
-        around = F.filter(base, lambda s: (s.start < m.end) & (s.end > m.start))
-        shape = F.regexp_replace(F.regexp_replace(m.found, "[0-9]+", "0"), r"\p{L}+", "a")
-        words = F.regexp_replace(F.regexp_extract(
-            F.right(m.before, F.lit(80)), r"([^\s]*\s*[^\s]+\s+)$", 1), "[0-9]+", "0")
-        return F.struct(m.start.alias("start"), m.end.alias("end"), m.found.alias("value"),
-                        F.concat(words, F.substring(shape, 1, 80)).alias("pattern"),
-                        F.get(around, F.lit(0)).kind.alias("kind"))
-    return F.transform(_matches(text, _TOKEN), describe)
+def _candidates(text: Column, formats: Column) -> Column:
+    """Tokens that look like identifiers and overlap no span of a format."""
+    free = F.filter(_matches(text, _TOKEN), lambda m: ~F.exists(
+        formats, lambda spans: _meets(spans, m.start, m.end)))
+    return F.transform(free, lambda m: F.struct(
+        m.start.alias("start"), F.lit(None).cast("int").alias("kind"), m.end.alias("end"),
+        m.found.alias("value"), _announcement(m.before).alias("pattern")))
 
 
 def pattern_kinds(edges: DataFrame, rounds: int = ROUNDS) -> DataFrame:
@@ -132,15 +168,20 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     are reported each.  Other columns are not read."""
     text = F.coalesce("text", F.lit(""))
     rows = materialize(
-        documents.select("doc_id", text.alias("text")).withColumn("base", format_spans(F.col("text")))
-        .select("doc_id", "base", _candidates(F.col("text"), F.col("base")).alias("tokens"),
+        documents.select("doc_id", text.alias("text")).withColumn("formats", format_spans(F.col("text")))
+        .select("doc_id", F.flatten("formats").alias("known"),
+                _candidates(F.col("text"), F.col("formats")).alias("tokens"),
                 F.monotonically_increasing_id().alias("row")))
-    tokens = rows.select("row", F.explode("tokens").alias("t")).select("row", "t.*")
-    kinds = materialize(pattern_kinds(tokens.select("pattern", "value", "kind")))
-    added = tokens.where("kind is null").drop("kind").join(kinds, "pattern").groupBy("row").agg(
+    announced = F.col("pattern") != ""
+    edges = rows.select(F.explode(F.concat("known", "tokens")).alias("t")).select("t.pattern", "t.value", "t.kind")
+    kinds = materialize(pattern_kinds(edges.where(announced)))
+    added = rows.select("row", F.explode("tokens").alias("t")).select(
+        "row", "t.start", "t.end", "t.pattern").where(announced).join(kinds, "pattern").groupBy("row").agg(
         F.array_sort(F.collect_list(F.struct("start", "kind", "end"))).alias("added"))
     none = F.array().cast("array<struct<start:int,kind:int,end:int>>")
-    return rows.select("row", "doc_id", "base").join(added, "row", "left").select(
+    base = F.array_sort(F.transform("known", lambda s: F.struct(
+        s.start.alias("start"), s.kind.alias("kind"), s.end.alias("end"))))
+    return rows.select("row", "doc_id", base.alias("base")).join(added, "row", "left").select(
         "doc_id", "base", F.coalesce("added", none).alias("added"))
 
 

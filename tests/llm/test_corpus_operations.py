@@ -220,6 +220,23 @@ def test_contexts_reveal_identifiers_without_a_format(spark):
     assert added == {30: [(15, 2, 23)]}
 
 
+def test_contexts_reveal_a_new_spelling_of_addresses(spark):
+    # Made-up addresses; the last ones are spelled in a way that no format covers.
+    texts = [f"{prose(n, 4)} write to user{n}@mail.example {prose(n, 3)}" for n in range(30)]
+    texts += ["please write to eve(at)mail.example.", "we went to eve(at)mail.example.", "write to everybody"]
+    rows = personal_data.find_personal_data(documents(spark, texts)).collect()
+    assert {r.doc_id: [tuple(s) for s in r.added] for r in rows if r.added} == {30: [(16, 0, 35)]}
+
+
+def test_long_lists_of_numbers_are_read_in_linear_time(spark):
+    # Made-up numbers; each address stands between two others, a megabyte in all.
+    texts = ["".join(f"10.0.{n % 256}.{n % 199} a{n}@b.example 123456{n}, " for n in range(25_000))]
+    row = personal_data.find_personal_data(documents(spark, texts)).first()
+    assert [tuple(s) for s in row.base if s.kind == 1] == [
+        (m.start(), 1, m.end()) for m in re.finditer(r"10(\.[0-9]+){3}", texts[0])]
+    assert sum(s.kind == 0 for s in row.base) == 25_000
+
+
 def test_nearest_vectors_equal_a_full_scan(spark):
     rng = np.random.default_rng(4)
     data = rng.integers(-40, 40, (300, 8))
