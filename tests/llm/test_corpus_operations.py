@@ -279,6 +279,42 @@ def test_random_letters_score_below_new_words_in_the_style_of_the_corpus(spark):
     assert rows[80] < 2 * rows[79] < 0
 
 
+def test_word_chances_match_a_plain_suffix_tree(spark):
+    rng = random.Random(12)
+    words = ["".join(rng.choices(["ba", "nel", "o", "ti", "é"], k=rng.randint(1, 5))) for _ in range(900)]
+    words = list(dict.fromkeys([*words, "a" * 400, "zq", "\n"]))
+    times = {w: 0 if n % 9 == 4 else rng.randint(1, 60) for n, w in enumerate(words)}
+
+    spelt = {w: b" " + w.encode() + b" " for w in words}
+    tree = {}
+    for w, text in spelt.items():
+        for at in range(1, len(text)):
+            for depth in range(min(at, suffix_tree.DEPTH) + 1):
+                after = tree.setdefault(text[at - depth:at], {})
+                after[text[at]] = after.get(text[at], 0) + times[w]
+
+    def kept(context):
+        after, shorter = tree[context], tree[context[1:]]
+        total, above = sum(after.values()), sum(shorter.values())
+        return not context or suffix_tree.DIVERGENCE < sum(
+            n * np.log(n / total / (shorter[c] / above)) for c, n in after.items() if n)
+
+    keeps = {context: kept(context) for context in tree}
+
+    def chance(context, letter):
+        before = chance(context[1:], letter) if context else 1 / 256
+        after = tree[context]
+        return (after[letter] + suffix_tree.PRIOR * before) / (
+            sum(after.values()) + suffix_tree.PRIOR) if keeps[context] else before
+
+    rows = spark.createDataFrame(list(times.items()), "word string, times long")
+    found = sorted((r.seen, r.letters) for r in suffix_tree.spell_words(rows).collect())
+    want = sorted((times[w], sum(np.log10(chance(text[max(0, at - suffix_tree.DEPTH):at], text[at]))
+                                 for at in range(1, len(text)))) for w, text in spelt.items())
+    assert any(keeps[c] for c in tree if len(c) == 3) and not all(keeps.values())
+    assert np.allclose(found, want)
+
+
 def test_sentencepiece_ids_equal_the_library(spark, odd_texts):
     import sentencepiece
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
