@@ -4,8 +4,10 @@ An item is the set of its runs of five words, and a document contains it when it
 holds at least 80 % of them.  Items are partitioned by size.  Each partition has
 its own number of minimum hashes, so that a containing document holds at least
 one of an item's signature shingles almost surely: that happens with the
-containment itself per hash, however long the document is.  The candidates are
-verified by their exact containment."""
+containment itself per hash, however long the document is.
+
+Documents are searched for signature shingles first.  Only those that hold one are
+read again, to verify the exact containment by all shingles."""
 
 from __future__ import annotations
 
@@ -55,25 +57,39 @@ def item_signatures(items: DataFrame, containment: float = CONTAINMENT) -> DataF
         "item", "hash", "size", F.coalesce("picked", F.lit(False)).alias("signature"))
 
 
+def text_id() -> Column:
+    """Tells rows without a doc_id apart; NULL for rows with one."""
+    return F.when(F.col("doc_id").isNull(), F.sha2(F.coalesce("text", F.lit("")), 256))
+
+
 def contained_items(documents: DataFrame, benchmark: DataFrame,
                     containment: float = CONTAINMENT) -> DataFrame:
-    """``doc_id``, ``item_id`` and exact ``containment`` of each item that a
-    document contains.
+    """``doc_id``, ``text_id``, ``item_id`` and exact ``containment`` of each item
+    that a document contains.
 
     Items of fewer than five words match only texts that equal them, and items
     without words match nothing.  Rows that repeat a doc_id count as one document;
-    equal items are reported under each of their ids.  Other columns are not read."""
+    equal items are reported under each of their ids.  Rows without an id are told
+    apart by ``text_id``, a hash of their text, which is NULL for all others.  Other
+    columns are not read."""
     items = benchmark.select(F.col("item_id"), "text").where("text is not null").withColumn(
         "item", F.sha2("text", 256))
     grams = materialize(item_signatures(items.select("item", "text").dropDuplicates(["item"]), containment))
     # A benchmark is small; one that is not meets the documents by a shuffle.
-    side = F.broadcast(grams) if grams.count() <= BROADCAST_ROWS else grams
-    hits = _exploded(documents, ["doc_id"]).join(side, "hash").groupBy(
-        "doc_id", "item", "hash").agg(F.first("size").alias("size"), F.first("signature").alias("signature"))
-    found = hits.groupBy("doc_id", "item").agg(
+    small = grams.count() <= BROADCAST_ROWS
+    side = F.broadcast if small else (lambda rows: rows)
+    texts = documents.select("doc_id", text_id().alias("text_id"), "text")
+    signatures = grams.where("signature").select("hash").distinct()
+    suspects = materialize(_exploded(texts, ["doc_id", "text_id"]).join(side(signatures), "hash", "left_semi")
+                           .select("doc_id", "text_id").distinct())
+    same = texts.doc_id.eqNullSafe(suspects.doc_id) & texts.text_id.eqNullSafe(suspects.text_id)
+    hits = _exploded(texts.join(suspects, same, "left_semi"), ["doc_id", "text_id"]).join(side(grams), "hash")
+    found = hits.groupBy("doc_id", "text_id", "item", "hash").agg(
+        F.first("size").alias("size"), F.first("signature").alias("signature")).groupBy(
+        "doc_id", "text_id", "item").agg(
         F.max("signature").alias("candidate"), (F.count(F.lit(1)) / F.first("size")).alias("containment"))
     return found.where(F.col("candidate") & (F.col("containment") >= containment)).join(
-        items.select("item", "item_id"), "item").select("doc_id", "item_id", "containment")
+        items.select("item", "item_id"), "item").select("doc_id", "text_id", "item_id", "containment")
 
 
 def benchmark_leaks(spark, sf_dir: str) -> DataFrame:

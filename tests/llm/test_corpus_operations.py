@@ -1,6 +1,7 @@
 """Corpus operations on small tables made up here, odd rows included: NULLs,
 empty texts, repeated rows, very long texts and columns with clashing names."""
 
+import hashlib
 import os
 import random
 import re
@@ -366,6 +367,20 @@ def test_short_benchmark_items_are_found_with_an_end_word_changed(spark):
     assert {(r.doc_id, r.item_id) for r in found} == {(n, n) for n in range(60)}
 
 
+def test_rows_without_an_id_are_searched_for_benchmark_items_each(spark):
+    item = prose(600, 40)
+    halves = [" ".join(item.split()[:22]), " ".join(item.split()[18:])]
+    texts = [f"{prose(601, 50)} {item}", *halves, None, prose(602, 50), item]
+    docs = documents(spark, texts, ids=[None, None, None, None, None, 7])
+    found = decontamination.contained_items(
+        docs, spark.createDataFrame([(1, item)], "item_id long, text string")).collect()
+    assert {(r.doc_id, r.text_id) for r in found} == {
+        (None, hashlib.sha256(texts[0].encode()).hexdigest()), (7, None)}
+    assert [r.containment for r in found] == [1.0, 1.0]
+    assert not decontamination.contained_items(docs.limit(0), docs.limit(0).selectExpr(
+        "doc_id AS item_id", "text")).collect()
+
+
 def test_held_out_rows_follow_the_id(spark):
     import zlib
     rows = spark.range(50).select("id", held_out("id").alias("out")).collect()
