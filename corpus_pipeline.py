@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caskflow.llm.decontamination import contained_items
+from caskflow.llm.decontamination import contained_items, text_id
 from caskflow.llm.line_chunks import remove_repeated_chunks
 from caskflow.llm.near_duplicates import near_duplicate_classes
 from caskflow.llm.quality import score_quality
@@ -48,9 +48,11 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain a benchmark item.  Those without an id stay."""
-    leaks = contained_items(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(*COLUMNS)
+    """Drop the documents that contain a benchmark item."""
+    leaks = contained_items(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")).select(
+        F.col("doc_id").alias("_id"), F.col("text_id").alias("_text")).distinct()
+    return docs.join(leaks, docs.doc_id.eqNullSafe(leaks["_id"]) & text_id().eqNullSafe(leaks["_text"]),
+                     "left_anti").select(*COLUMNS)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
