@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import date
+from functools import reduce
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +20,9 @@ from caskflow.plans.rules import inventory_risk_categories, opportunity_recommen
 from caskflow.plans.sales import PRODUCT
 from caskflow.plans.sql_prelude import strict_key_sql, with_loaded_tables
 
+# Numbers in one matrix of a task: stores by stores, or products by stores.
+CELLS = 1 << 22
+
 
 def _whole_keys(products: DataFrame) -> DataFrame:
     """Rows with the product key, without those whose key lacks a part."""
@@ -29,26 +37,88 @@ def assortment_recommendations(sales: DataFrame, closing: DataFrame, n: int = 10
 
     Two stores are as similar as the cosine of their revenue per product.  A product
     scores the sum, over the other stores, of similarity times its share of that
-    store's revenue.  Lines are first summed per store and product, so the joins see
-    one row for each, however many lines there are."""
+    store's revenue.  One row per product holds the stores that know it, so neither
+    pairs of stores nor scores of single products are ever rows to shuffle: tasks
+    multiply blocks of products and return sums and the best products only."""
     spellings = sales.groupBy("store_number", *PRODUCT).agg(F.sum("sales_dollars").alias("revenue"))
-    sold = materialize(_whole_keys(spellings).groupBy("store_number", "product_key").agg(
-        F.sum("revenue").cast("double").alias("revenue")))
-    stores = sold.groupBy("store_number").agg(
-        F.sum("revenue").alias("_total"), F.sqrt(F.sum(F.col("revenue") ** 2)).alias("_length")).where("_total > 0")
-    parts = materialize(sold.where("revenue <> 0").join(stores, "store_number").select(
-        "store_number", "product_key", (F.col("revenue") / F.col("_length")).alias("part"),
-        (F.col("revenue") / F.col("_total")).alias("share")))
-    other = parts.select(F.col("store_number").alias("other"), "product_key", F.col("part").alias("other_part"))
-    alike = parts.join(other, "product_key").where("store_number <> other").groupBy("store_number", "other").agg(
-        F.sum(F.col("part") * F.col("other_part")).alias("similarity"))
-    scores = alike.join(parts.select(F.col("store_number").alias("other"), "product_key", "share"), "other").groupBy(
-        "store_number", "product_key").agg(F.sum(F.col("similarity") * F.col("share")).alias("score"))
-    stocked = _whole_keys(closing.select("store_number", *PRODUCT).distinct())
-    known = sold.select("store_number", "product_key").union(stocked.select("store_number", "product_key"))
+    stocked = closing.select("store_number", *PRODUCT).distinct().withColumn("revenue", F.lit(None).cast("decimal(38,2)"))
+    products = materialize(
+        _whole_keys(spellings.unionByName(stocked)).groupBy("product_key", "store_number").agg(
+            F.coalesce(F.sum("revenue").cast("double"), F.lit(0.0)).alias("revenue"))
+        .groupBy("product_key").agg(F.sort_array(F.collect_list(F.struct("store_number", "revenue"))).alias("known")))
+    stores = products.select(F.inline("known")).groupBy("store_number").agg(
+        F.sum("revenue").alias("total"), F.sqrt(F.sum(F.col("revenue") ** 2)).alias("length")).where(
+        "total > 0").orderBy("store_number").toArrow()
+    number, total, length = (np.array(stores.column(c)) for c in ("store_number", "total", "length"))
+    width = max(1, CELLS // max(len(number), 1))
+    scores = [_best_products(products, number, total, length, slice(first, first + width), n)
+              for first in range(0, max(len(number), 1), width)]
     best = Window.partitionBy("store_number").orderBy(F.desc("score"), "product_key")
-    return scores.where("score > 0").join(known, ["store_number", "product_key"], "left_anti").withColumn(
-        "rank", F.row_number().over(best)).where(F.col("rank") <= n).select("store_number", "rank", "product_key", "score")
+    return reduce(DataFrame.unionByName, scores).withColumn("rank", F.row_number().over(best)).where(
+        F.col("rank") <= n).select("store_number", "rank", "product_key", "score")
+
+
+def _blocks(batches: Iterator[pa.RecordBatch], number: np.ndarray):
+    """Blocks of products, by key, as (keys, product, store, revenue): one entry for
+    each of the stores ``number`` that knows a product, with positions for both."""
+    for batch in batches:
+        for first in range(0, batch.num_rows, max(1, CELLS // max(len(number), 1))):
+            block = batch.slice(first, max(1, CELLS // max(len(number), 1)))
+            block = block.take(pc.sort_indices(block.column("product_key")))
+            known = block.column("known")
+            product = np.repeat(np.arange(len(known)), np.array(pc.list_value_length(known)))
+            store, revenue = (np.array(x) for x in known.flatten().flatten())
+            at = np.minimum(np.searchsorted(number, store), len(number) - 1)
+            taking_part = number[at] == store
+            yield block.column("product_key"), product[taking_part], at[taking_part], revenue[taking_part]
+
+
+def _best_products(products: DataFrame, number: np.ndarray, total: np.ndarray, length: np.ndarray,
+                   part: slice, n: int) -> DataFrame:
+    """(store_number, product_key, score): for the stores ``number[part]``, rows that
+    hold the ``n`` best products that each does not know."""
+    schema, sc = "store_number long, product_key string, score double", products.sparkSession.sparkContext
+    if not len(number):
+        return products.sparkSession.createDataFrame([], schema)
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((len(number[part]), len(number)))
+        for keys, product, store, revenue in _blocks(batches, number):
+            parts = np.zeros((len(keys), len(number)))
+            parts[product, store] = revenue / length[store]
+            sums += parts[:, part].T @ parts
+        row, other = np.nonzero(sums)
+        yield pa.RecordBatch.from_arrays([pa.array(row), pa.array(other), pa.array(sums[row, other])],
+                                         names=["row", "other", "similarity"])
+
+    found = products.mapInArrow(multiply, "row long, other long, similarity double").groupBy("row", "other").agg(
+        F.sum("similarity").alias("similarity")).toArrow()
+    row, other = (np.array(found.column(c)) for c in ("row", "other"))
+    alike = np.zeros((len(number), len(number[part])))
+    alike[other, row] = np.array(found.column("similarity"))
+    shared = sc.broadcast(alike)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        alike, targets = shared.value, number[part]
+        for keys, product, store, revenue in _blocks(batches, number):
+            count = np.bincount(product, minlength=len(keys))
+            first, order = np.cumsum(count) - count, np.argsort(-count, kind="stable")
+            scores = np.zeros((len(keys), len(targets)))
+            # Every product adds its stores in the same order, so equal ones tie exactly.
+            for k in range(count.max(initial=0)):
+                rows = order[:np.count_nonzero(count > k)]
+                at = first[rows] + k
+                scores[rows] += alike[store[at]] * (revenue[at] / total[store[at]])[:, None]
+            inside = (store >= part.start) & (store < part.stop)
+            scores[product[inside], store[inside] - part.start] = 0
+            best = np.argsort(-scores, axis=0, kind="stable")[:n]
+            value = np.take_along_axis(scores, best, axis=0)
+            rank, target = np.nonzero(value > 0)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(targets[target]), keys.take(pa.array(best[rank, target])), pa.array(value[rank, target])],
+                names=["store_number", "product_key", "score"])
+
+    return products.mapInArrow(score, schema)
 
 
 def book_stock(opening: DataFrame, purchases: DataFrame, sales: DataFrame, day: date) -> DataFrame:

@@ -49,3 +49,29 @@ def test_restated_sales_keep_uploads_and_count_them_once(spark, data_root, scrat
     assert sum(r.lines_before for r in months) == valid(raw.where("Brand % 2 = 0")).count() + valid(upload).count()
     assert sum(r.revenue_after for r in months) == sum(
         valid(df).agg(F.sum("sales_dollars")).first()[0] for df in (raw, upload))
+
+
+def test_assortment_scores_are_summed_without_joining_stores_to_products(spark, monkeypatch):
+    sold = {(1, "a"): 6, (1, "b"): 2, (2, "a"): 3, (2, "c"): 4, (2, "d"): 4, (3, "b"): 5, (3, "d"): 1, (3, "e"): 2, (4, "f"): 0}
+    product = "store_number long, brand long, description string, size string"
+    sales = spark.createDataFrame([(s, 1, p, "1L", v) for (s, p), v in sold.items()], f"{product}, d int").select(
+        "store_number", "brand", "description", "size", F.col("d").cast("decimal(18,2)").alias("sales_dollars"))
+    closing = spark.createDataFrame([(1, 1, "e", "1L"), (4, 1, "a", "1L")], product)
+    # Three stores sell; similarities of two at a time fit this limit.
+    monkeypatch.setattr(advice, "CELLS", 6)
+    found = advice.assortment_recommendations(sales, closing, 2)
+    assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+    stores, products = (1, 2, 3), "abcdef"
+    value = lambda s, p: sold.get((s, p), 0)
+    length = lambda s: sum(value(s, p) ** 2 for p in products) ** 0.5
+    alike = lambda s, o: sum(value(s, p) * value(o, p) for p in products) / length(s) / length(o)
+    expected = {}
+    for s in stores:
+        scores = [(-sum(alike(s, o) * value(o, p) / sum(value(o, q) for q in products) for o in stores if o != s), p)
+                  for p in products if (s, p) not in sold and (s, p) != (1, "e")]
+        expected.update({(s, rank): (p.upper(), -score) for rank, (score, p) in
+                         enumerate(sorted(x for x in scores if x[0] < 0)[:2], 1)})
+    rows = {(r.store_number, r["rank"]): (r.product_key.split("|")[1].upper(), r.score) for r in found.collect()}
+    assert {k: v[0] for k, v in rows.items()} == {k: v[0] for k, v in expected.items()}
+    assert all(abs(rows[k][1] - expected[k][1]) < 1e-12 for k in rows)
