@@ -13,7 +13,7 @@ from caskflow.functions import money_sum, qty_sum
 from caskflow.plans.sql_prelude import with_loaded_tables
 from caskflow.sources import SALES, TableStore, invalid_rows
 from caskflow.sources.raw import valid_rows
-from caskflow.streaming.uploads import stream_sales_files
+from caskflow.streaming.uploads import export_files, stream_sales_files
 
 DAY = ["store_number", "sales_date"]
 
@@ -50,6 +50,5 @@ FROM sales GROUP BY 1, 2""")
 def stream_store_daily_sales_from_raw(spark: SparkSession, raw_dir: str, business_id: int = 1) -> DataFrame:
     """Stream the folder's sales lines until all are consumed; return the totals."""
     store = TableStore.for_source(spark, raw_dir)
-    start_daily_sales_stream(spark, raw_dir.rstrip("/"), store, business_id,
-                             file_glob="pos_sales.parquet").awaitTermination()
+    start_daily_sales_stream(spark, export_files(raw_dir, "pos_sales"), store, business_id).awaitTermination()
     return store_daily_sales(store, business_id)

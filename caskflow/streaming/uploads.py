@@ -29,6 +29,12 @@ UPLOAD_SCHEMA = ("InventoryId string, Store bigint, Brand bigint, Description st
 COMPACT_EVERY = 100
 
 
+def export_files(raw_dir: str, name: str) -> str:
+    """Where a stream finds one export of a folder, be it a file or a folder of files.
+    As a pattern, it may name a file."""
+    return f"{raw_dir.rstrip('/')}/{{{name}}}.parquet"
+
+
 def start_sales_upload_stream(spark: SparkSession, folder: str, store: TableStore,
                               business_id: int = 1, fmt: str = "parquet",
                               file_glob: str | None = None, available_now: bool = True,
@@ -113,7 +119,6 @@ def stream_sales_uploads_from_raw(spark: SparkSession, raw_dir: str,
     """Run the upload stream over the folder's sales upload file until it has
     consumed everything, then return the streamed sales rows."""
     store = TableStore.for_source(spark, raw_dir)
-    query = start_sales_upload_stream(spark, raw_dir.rstrip("/"), store, business_id,
-                                      file_glob="sales_upload.parquet")
+    query = start_sales_upload_stream(spark, export_files(raw_dir, "sales_upload"), store, business_id)
     query.awaitTermination()
     return streamed_sales(store, business_id)
