@@ -130,12 +130,23 @@ def load_audit(tables: dict[str, DataFrame],
     return _union(parts)
 
 
+def _fingerprint(df: DataFrame) -> DataFrame:
+    """128 bits for each row, the same for equal rows.  Hashes skip NULLs, so they also
+    take in which columns are NULL."""
+    columns = [F.col(f"`{c}`") for c in df.columns]
+    return df.select(*[F.xxhash64(F.lit(seed), *[c.isNull() for c in columns], *columns).alias(f"h{seed}")
+                       for seed in (1, 2)])
+
+
 def table_profile(raw_tables: dict[str, DataFrame]) -> DataFrame:
-    """Per raw table and column: type, NULL count, rows and repeated rows."""
+    """Per raw table and column: type, NULL count, rows and repeated rows.
+
+    Different rows are counted by fingerprints of 16 bytes, so a task never holds
+    whole rows.  Two of a billion different rows share one with a chance below 1e-20."""
     parts = []
     for name, raw in raw_tables.items():
         fields = raw.schema.fields
-        distinct = raw.distinct().agg(F.count(F.lit(1))).scalar()
+        distinct = _fingerprint(raw).distinct().agg(F.count(F.lit(1))).scalar()
         counts = raw.agg(F.count(F.lit(1)).alias("_rows"),
                          *[F.count_if(F.col(f"`{f.name}`").isNull()).alias(f"n{i}")
                            for i, f in enumerate(fields)])
