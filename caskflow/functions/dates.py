@@ -9,7 +9,9 @@ from pyspark.sql.types import DataType, DateType, TimestampNTZType, TimestampTyp
 from caskflow.functions.text import clean_text
 
 # Accepted date layouts: ISO and US month/day/year; anything else is NULL.
-DATE_FORMATS = ["yyyy-MM-dd", "M/d/yyyy"]
+ISO, US = "yyyy-MM-dd", "M/d/yyyy"
+# Texts that a plain cast reads as the ISO layout does, many times faster.
+PLAIN_ISO = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def parse_date(col: Column, source_type: DataType | None = None) -> Column:
@@ -21,4 +23,5 @@ def parse_date(col: Column, source_type: DataType | None = None) -> Column:
     if isinstance(source_type, (TimestampType, TimestampNTZType)):
         return F.to_date(col)
     text = clean_text(col)
-    return F.coalesce(*[F.try_to_date(text, fmt) for fmt in DATE_FORMATS])
+    return F.when(text.rlike(PLAIN_ISO), text.try_cast("date")).when(
+        text.contains("/"), F.try_to_date(text, US)).otherwise(F.try_to_date(text, ISO))

@@ -11,6 +11,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caskflow.operators import materialize
 from caskflow.sources import (BEGIN_INVENTORY, END_INVENTORY, PRICE_LIST, PURCHASES, SALES,
                               VENDOR_INVOICES, clean, scan_raw, valid_rows, with_reasons)
 from caskflow.sources.layouts import Layout
@@ -31,6 +32,12 @@ class RetailData:
     def cleaned(self, name: str, layout: Layout, extra=None) -> DataFrame:
         return clean(self.raw(name), layout, self.business_id, extra)
 
+    def clean_once(self) -> "RetailData":
+        """Store the cleaned tables behind the marts, for jobs that read them many times."""
+        for name in ("sales", "purchases", "begin_inventory", "end_inventory", "price_list"):
+            self.__dict__[name] = materialize(getattr(self, name))
+        return self
+
     @cached_property
     def sales(self) -> DataFrame:
         return valid_rows(self.cleaned("pos_sales", SALES), SALES)

@@ -152,5 +152,5 @@ def mart_listing_from_raw(spark, raw_dir, business_id: int = 1):
     are none yet."""
     store = TableStore.for_source(spark, raw_dir, "marts")
     if not store.is_published(marts_of(business_id)):
-        publish_marts(RetailData(spark, raw_dir, business_id), store)
+        publish_marts(RetailData(spark, raw_dir, business_id).clean_once(), store)
     return saved_listings(store, business_id)
