@@ -36,10 +36,8 @@ HUB_MEMBERS = 64
 # Members of a bucket whose samples are looked at together, and how many are in all groups.
 GROUP = 1_000
 CENTRAL = 8
-# Pairs that share fewer of the 24 samples are not compared: of those at similarity
-# 0.8, fewer than one in a thousand.
+# A hub is compared with the rows that share as many of the 24 samples.
 LEAST_SHARED = 12
-PARTNERS = 4
 BROADCAST_ROWS = 1_000_000
 _SAMPLES = BANDS * ROWS
 _POOL = 1 << 14
@@ -193,82 +191,142 @@ def _agreement(samples: np.ndarray) -> np.ndarray:
     return shared
 
 
-def pairs_to_compare(samples: np.ndarray, label: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which rows of a group to compare, such that similar ones end up connected.
+def pairs_to_compare(samples: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which rows of a group to compare first, such that most similar ones end up
+    connected.
 
-    Labels say which rows are connected already.  While all are apart, the row that
-    agrees most with the others is their hub: an original connects copies that are
-    unlike each other.  Rows that share too few samples with it get a hub of their
-    own.  Later, rows outside the largest class are compared with their closest
-    rows of other classes."""
+    The row that agrees most with the others is their hub: an original connects
+    copies that are unlike each other.  Rows that share too few samples with it get a
+    hub of their own.  What stays apart is left to :func:`links_apart`."""
     count = len(samples)
     if count == 2:
         return np.array([1]), np.array([0])
     shared, member, hub = _agreement(samples), [], []
-    names, label, sizes = np.unique(label, return_inverse=True, return_counts=True)
-    if len(names) == count:
-        left = np.arange(count)
-        while len(left) > 1:
-            among = shared[np.ix_(left, left)]
-            centre = int(among.sum(axis=1).argmax())
-            near = among[centre] >= LEAST_SHARED
-            member.append(left[near])
-            hub.append(np.full(near.sum(), left[centre]))
-            near[centre] = True
-            left = left[~near]
-        return np.concatenate(member), np.concatenate(hub)
-    apart = np.flatnonzero(label != sizes.argmax())
-    candidates = np.where(label[apart][:, None] != label[None, :], shared[apart], 0)
-    closest = np.argsort(-candidates, axis=1, kind="stable")[:, :PARTNERS]
-    fine = np.take_along_axis(candidates, closest, axis=1) >= LEAST_SHARED
-    return np.repeat(apart, closest.shape[1])[fine.ravel()], closest.ravel()[fine.ravel()]
+    left = np.arange(count)
+    while len(left) > 1:
+        among = shared[np.ix_(left, left)]
+        centre = int(among.sum(axis=1).argmax())
+        near = among[centre] >= LEAST_SHARED
+        member.append(left[near])
+        hub.append(np.full(near.sum(), left[centre]))
+        near[centre] = True
+        left = left[~near]
+    return np.concatenate(member), np.concatenate(hub)
+
+
+def links_apart(texts: pa.Array, label: np.ndarray, apart: np.ndarray, idf: np.ndarray,
+                similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """Links that connect each row marked ``apart`` with every class that holds a
+    similar row.  Each is compared with all rows of other labels, as whole texts."""
+    label, member, other = label.copy(), [], []
+    text, hashed, weight = _weighted_shingles(next(text_blocks(texts, block_bytes=1 << 62)), idf)
+    names, column = np.unique(hashed, return_inverse=True)
+    total, own = np.bincount(text, weight, minlength=len(texts)), np.zeros(len(names))
+    starts = np.searchsorted(text, np.arange(len(texts) + 1))
+    for row in np.flatnonzero(apart):
+        mine = slice(starts[row], starts[row + 1])
+        own[column[mine]] = weight[mine]
+        shared = np.bincount(text, np.minimum(weight, own[column]), minlength=len(texts))
+        own[column[mine]] = 0
+        similar = np.flatnonzero((label != label[row])
+                                 & (shared >= similarity * (total + total[row] - shared) - 1e-9))
+        classes, first = np.unique(label[similar], return_index=True)
+        member.append(np.full(len(first), row))
+        other.append(similar[first])
+        label[np.isin(label, classes)] = label[row]
+    return tuple(np.concatenate([np.zeros(0, dtype=np.int64), *x]) for x in (member, other))
 
 
 def _candidates(members: DataFrame, signatures: DataFrame) -> DataFrame:
-    """Pairs (id, hub) to compare among ``members`` (bucket, id, label).
+    """Pairs (id, hub) to compare among ``members`` (bucket, id).
 
     Large buckets are dealt into groups of about ``GROUP`` members.  The members that
     meet most others over all their buckets are in every group of a bucket, so that
     the groups connect."""
-    mixed = members.groupBy("bucket").agg(
-        F.count(F.lit(1)).alias("size"), F.min("label").alias("least"),
-        F.max("label").alias("most")).where("least < most").select("bucket", "size")
-    members = materialize(members.join(mixed, "bucket").withColumn("groups", F.ceil(F.col("size") / GROUP)))
+    shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    members = materialize(members.join(shared, "bucket").withColumn("groups", F.ceil(F.col("size") / GROUP)))
     large = members.where("groups > 1")
     met = large.groupBy("id").agg(F.sum("size").alias("met"))
     first = Window.partitionBy("bucket").orderBy(F.desc("met"), "id")
     central = large.join(met, "id").withColumn("n", F.row_number().over(first)).where(F.col("n") <= CENTRAL)
     place = F.explode(F.sequence(F.lit(0).cast("long"), F.col("groups") - 1))
-    dealt = members.select("bucket", F.pmod(F.xxhash64("id"), "groups").alias("part"), "id", "label").union(
-        central.select("bucket", place.alias("part"), "id", "label")).dropDuplicates(["bucket", "part", "id"])
+    dealt = members.select("bucket", F.pmod(F.xxhash64("id"), "groups").alias("part"), "id").union(
+        central.select("bucket", place.alias("part"), "id")).dropDuplicates(["bucket", "part", "id"])
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None
-        for batch in _and_none(batches):
-            if batch is not None:
-                table = pa.Table.from_batches([batch])
-                held = table if held is None else pa.concat_tables([held, table])
-            if held is None or not held.num_rows:
-                continue
-            bucket, part = (held.column(c).to_numpy() for c in ("bucket", "part"))
-            starts = np.flatnonzero(np.append(True, (bucket[1:] != bucket[:-1]) | (part[1:] != part[:-1])))
-            # The last group may go on in the next batch.
-            ends = np.append(starts[1:], held.num_rows) if batch is None else starts[1:]
+        for held, starts, ends in _groups(batches, ["bucket", "part"]):
             samples = held.column("samples").combine_chunks().flatten().to_numpy().reshape(-1, _SAMPLES)
-            label = held.column("label").combine_chunks().dictionary_encode().indices.to_numpy()
             found = [(s + m, s + h) for s, e in zip(starts, ends) if e - s > 1
-                     for m, h in [pairs_to_compare(samples[s:e], label[s:e])]]
-            if found:
-                ids = held.column("id").combine_chunks()
-                member, hub = (pa.array(np.concatenate(x).astype(np.int64)) for x in zip(*found))
-                yield pa.RecordBatch.from_arrays([ids.take(member), ids.take(hub)], names=["id", "hub"])
-            held = held.slice(ends[-1] if len(ends) else 0)
+                     for m, h in [pairs_to_compare(samples[s:e])]]
+            yield from _pairs(held, found)
 
     return dealt.join(signatures, "id").repartition("bucket", "part").sortWithinPartitions(
-        "bucket", "part", "id").select("bucket", "part", "id", "label", "samples").mapInArrow(
+        "bucket", "part", "id").select("bucket", "part", "id", "samples").mapInArrow(
         choose, "id string, hub string").distinct()
 
 
+def _groups(batches: Iterator[pa.RecordBatch], keys: list[str]):
+    """Tables of whole groups of rows that are equal in ``keys``, with the groups'
+    starts and ends.  The rows come sorted by ``keys``."""
+    held = None
+    for batch in _and_none(batches):
+        if batch is not None:
+            table = pa.Table.from_batches([batch])
+            held = table if held is None else pa.concat_tables([held, table])
+        if held is None or not held.num_rows:
+            continue
+        values = np.array([held.column(k).to_numpy() for k in keys])
+        starts = np.flatnonzero(np.append(True, (values[:, 1:] != values[:, :-1]).any(axis=0)))
+        # The last group may go on in the next batch.
+        ends = np.append(starts[1:], held.num_rows) if batch is None else starts[1:]
+        if len(ends):
+            yield held, starts, ends
+            held = held.slice(ends[-1])
+
+
+def _pairs(held: pa.Table, found: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    if found:
+        ids = held.column("id").combine_chunks()
+        member, hub = (pa.array(np.concatenate(x).astype(np.int64)) for x in zip(*found))
+        yield pa.RecordBatch.from_arrays([ids.take(member), ids.take(hub)], names=["id", "hub"])
+
+
+def _links_apart(members: DataFrame, documents: DataFrame, idf, similarity: float) -> DataFrame:
+    """Verified links (id, hub) between the classes that still meet in a bucket of
+    ``members`` (bucket, id, label).
+
+    All rows outside a bucket's largest class are compared with all of its rows, so no
+    link is missed.  Both sides are dealt into blocks of about ``GROUP`` rows, and a
+    group holds one block of each; pairs exist only inside a task."""
+    sizes = members.groupBy("bucket", "label").agg(F.count(F.lit(1)).alias("rows"))
+    mixed = sizes.groupBy("bucket").agg(
+        F.max_by("label", F.struct("rows", "label")).alias("largest"), F.sum("rows").alias("size"),
+        (F.sum("rows") - F.max("rows")).alias("outside")).where("outside > 0")
+    members = materialize(members.join(mixed, "bucket").select(
+        "bucket", "id", "label", (F.col("label") != F.col("largest")).alias("apart"),
+        F.ceil(F.col("outside") / GROUP).alias("rows"), F.ceil(F.col("size") / GROUP).alias("columns")))
+    every = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
+    block = lambda count: F.pmod(F.xxhash64("id"), count)
+    dealt = members.select("bucket", every("rows").alias("row"), block("columns").alias("column"), "id", "label",
+                           F.lit(False).alias("apart")).union(
+        members.where("apart").select("bucket", block("rows").alias("row"), every("columns").alias("column"),
+                                      "id", "label", "apart")).groupBy("bucket", "row", "column", "id", "label").agg(
+        F.max("apart").alias("apart"))
+    texts = documents.select("id", "text").join(members.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for held, starts, ends in _groups(batches, ["bucket", "row", "column"]):
+            label = held.column("label").combine_chunks().dictionary_encode().indices.to_numpy()
+            text, apart = held.column("text").combine_chunks(), np.array(held.column("apart"))
+            yield from _pairs(held, [
+                (s + m, s + h) for s, e in zip(starts, ends)
+                for m, h in [links_apart(text.slice(s, e - s), label[s:e], apart[s:e], idf.value, similarity)]])
+
+    return materialize(dealt.join(texts, "id").repartition("bucket", "row", "column").sortWithinPartitions(
+        "bucket", "row", "column", "id").select("bucket", "row", "column", "id", "label", "apart", "text").mapInArrow(
+        compare, "id string, hub string").distinct())
+
+
 def _and_none(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | None]:
     yield from batches
     yield None
@@ -277,15 +335,15 @@ def _and_none(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | No
 def _links(signatures: DataFrame, documents: DataFrame, idf, similarity: float) -> DataFrame:
     """Verified links that connect similar documents that share a band.
 
-    The first round compares each member of a bucket with a hub.  The second takes
-    the members that are still apart from others in a bucket."""
+    Most members of a bucket are connected by comparing each with a hub.  Those that
+    are still apart from others are then compared with all of them."""
     bands = F.array(*[F.xxhash64(F.lit(b), *[F.col("samples")[b * ROWS + r] for r in range(ROWS)])
                       for b in range(BANDS)])
-    members = signatures.select(F.explode(bands).alias("bucket"), "id", F.col("id").alias("label"))
+    members = signatures.select(F.explode(bands).alias("bucket"), "id")
     links = _similar(_candidates(members, signatures), documents, idf, similarity)
     members = members.join(_classes(links), "id", "left").select(
         "bucket", "id", F.coalesce("root", "id").alias("label"))
-    return links.unionByName(_similar(_candidates(members, signatures), documents, idf, similarity))
+    return links.unionByName(_links_apart(members, documents, idf, similarity))
 
 
 def _classes(links: DataFrame) -> DataFrame:

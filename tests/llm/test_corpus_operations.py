@@ -8,6 +8,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from caskflow.llm import (decontamination, line_chunks, near_duplicates, personal_data, quality,
                           resharding, sentencepiece_codec, suffix_tree, toxicity, vector_search)
@@ -76,6 +77,24 @@ def test_near_copy_of_a_very_frequent_text(spark):
     assert {r.doc_id for r in rows if r.class_id == 0} == {*range(100), 300}
 
 
+def test_rows_apart_are_compared_with_all_others_of_their_bucket(spark, monkeypatch):
+    """Copies with 30 new words at places of their own are near their original only.
+    Twelve texts that share two thirds of the words with it are near none."""
+    words = [f"w{n}" for n in range(400)]
+    edited = lambda name, first, count: " ".join(
+        f"{name}{n}" if first <= n < first + count else w for n, w in enumerate(words))
+    texts = {f"a{n:02}": edited(f"s{n}x", 10 * n, 130) for n in range(12)}
+    texts |= {f"b{n}": edited(f"c{n}x", 60 * n, 30) for n in range(6)} | {"c": " ".join(words)}
+    rows = spark.createDataFrame(list(texts.items()), "id string, text string")
+    members = rows.select(F.lit(1).cast("long").alias("bucket"), "id", F.col("id").alias("label"))
+    idf = spark.sparkContext.broadcast(np.ones(near_duplicates.FREQUENCY_SLOTS))
+    for group in (1_000, 4):
+        monkeypatch.setattr(near_duplicates, "GROUP", group)
+        links = near_duplicates._links_apart(members, rows, idf, 0.8)
+        roots = {r.id: r.root for r in near_duplicates._classes(links).collect()}
+        assert roots == {name: "b0" for name in texts if name[0] in "bc"}
+
+
 def test_near_duplicates_of_no_rows(spark):
     assert near_duplicates.near_duplicate_classes(documents(spark, [])).count() == 0
 
