@@ -1,18 +1,15 @@
-"""Score texts with a probabilistic suffix tree over the letters of words.
+"""Score texts with a probabilistic suffix tree.
 
-The tree predicts each letter of a word, and its end, from up to ``DEPTH`` bytes
-before it.  A longer context is kept only where its next-letter distribution
-diverges enough from that of the context without its first byte.  Distributions
-are smoothed towards those of shorter contexts.  A letter is predicted from the
-longest context kept.
+The tree predicts each letter of a text, and its end, from up to ``DEPTH`` bytes
+before it, which reach into earlier words.  A longer context is kept only where its
+next-letter distribution diverges enough from that of the context without its first
+byte.  Distributions are smoothed towards those of shorter contexts.  A letter is
+predicted from the longest context kept, and a text's probability is the product
+over its letters.  Word counts play no part in it; they give a plain base score.
 
-A word's probability joins its own count with the tree's, which has the weight of
-as many words as there are distinct ones.  A word not met in training has the
-tree's part alone.  A text's probability is the product over its words.
-
-All counts come from the words of the whole training corpus.  The tree is a table
-that grows with the corpus, and no context is left out for being rare.  Frequent
-words are scored where the texts are read, rare ones by a join."""
+All counts come from the whole training corpus.  The tree is a table that grows with
+the corpus, and no context is left out for being rare.  Frequent words and contexts
+are scored where the texts are read, rare ones by a join."""
 
 from __future__ import annotations
 
@@ -26,75 +23,104 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caskflow.llm.labelled import held_out
-from caskflow.llm.text_arrays import counted, find_words, mix, text_blocks, word_strings
+from caskflow.llm.text_arrays import BLANK, LOWER, TextBlock, Words, counted, find_words, mix, text_blocks
 from caskflow.operators.aggregate import materialize
 
 DEPTH = 5
 DEPTH_BITS = 8 * (DEPTH + 1)
 DIVERGENCE = 12.0
 PRIOR = 4.0
-FREQUENT_SHARE = 2e-5
-FREQUENT_WINDOWS = 2e-6
-END_OF_TEXT = "\n"
+FREQUENT_WORDS = 2e-7
+FREQUENT_WINDOWS = 1e-7
+SLOT_BITS = 22
+HELD_KEYS = 1 << 21
+BATCH_ROWS = 1 << 16
+# A text's end counts as a word with this hash.
+END_OF_TEXT = 0
 
 
-def corpus_words(documents: DataFrame) -> DataFrame:
-    """(word, times): every word of ``documents`` (text, learn) with its count in
-    the rows to learn from, and ``END_OF_TEXT`` once a text."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            learn = np.array(batch.column("learn")).astype(np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([END_OF_TEXT]), pa.array([int(learn.sum())])], names=["word", "times"])
-            for block in text_blocks(batch.column("text"), 4 << 20):
-                words = find_words(block)
-                order = np.argsort(words.hash)
-                hashed = words.hash[order]
-                first = np.flatnonzero(np.append(True, hashed[1:] != hashed[:-1])[:len(hashed)])
-                if len(first):
-                    times = np.add.reduceat(learn[block.first + words.text[order]], first)
-                    at = order[first]
-                    yield pa.RecordBatch.from_arrays(
-                        [word_strings(block, words.start[at], words.end[at]), pa.array(times)],
-                        names=["word", "times"])
+def letter_windows(block: TextBlock, words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Every letter of every text, and its end, with up to ``DEPTH`` bytes before it
+    as one number, and the index of its text.
+
+    From high to low, the number holds how many bytes stand before the letter,
+    these bytes, and the letter.  Words are in lower case with one space after each.
+    Each text has a space in front, as context only, and a line feed as its end."""
+    length, texts = words.end - words.start, len(block)
+    size = np.bincount(words.text, length + 1, minlength=texts).astype(np.int64) + 2
+    end = np.cumsum(size)
+    start = end - size
+    data = np.full(end[-1], ord(" "), dtype=np.int64)
+    letters = LOWER[block.data[~BLANK[block.data]]]
+    shift = np.arange(len(length)) + 2 * words.text + 1
+    data[np.arange(len(letters)) + np.repeat(shift, length)] = letters
+    data[end - 1] = ord("\n")
+    window = data.copy()
+    for k in range(1, DEPTH + 1):
+        window[k:] |= data[:-k] << (8 * k)
+    window |= DEPTH << DEPTH_BITS
+    for depth in range(1, DEPTH):
+        at = (start + depth)[depth < size]
+        window[at] = window[at] & ((1 << 8 * (depth + 1)) - 1) | depth << DEPTH_BITS
+    return np.delete(window, start), np.repeat(np.arange(texts), size - 1)
 
-    return (documents.select("text", "learn").mapInArrow(count, "word string, times long")
-            .groupBy("word").agg(F.sum("times").alias("times")))
 
+def _words_and_ends(words: Words, texts: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and text index of every word and of each text's end."""
+    return (np.append(words.hash.view(np.int64), np.full(texts, END_OF_TEXT)),
+            np.append(words.text, np.arange(texts)))
 
-def letter_windows(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Every letter of every word, and its end, with up to ``DEPTH`` bytes before
-    it as one number, and the index of its word.
 
-    From high to low, the number holds how many bytes stand before the letter,
-    these bytes, and the letter.  Each word has a space in front, as context only,
-    and one at its end."""
-    block = next(text_blocks(pa.compute.binary_join_element_wise("", words, "", " "), 1 << 62))
-    word = np.repeat(np.arange(len(words)), np.diff(block.offsets))
-    at = np.flatnonzero(np.append(False, word[1:] == word[:-1]))
-    window, depth = block.data[at].astype(np.int64), np.zeros(len(at), dtype=np.int64)
-    for k in range(1, DEPTH + 1):
-        held = (at >= k) & (word[np.maximum(at - k, 0)] == word[at])
-        window |= np.where(held, block.data[np.maximum(at - k, 0)].astype(np.int64), 0) << (8 * k)
-        depth += held
-    return window | (depth << DEPTH_BITS), word[at]
+def _summed(keys: list[np.ndarray], times: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in order, with the sum of their times."""
+    keys, times = np.concatenate(keys), np.concatenate(times)
+    order = np.argsort(keys)
+    keys = keys[order]
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[:len(keys)])
+    return keys[first], np.add.reduceat(times[order], first) if len(first) else times
 
 
-def count_windows(words: DataFrame) -> DataFrame:
-    """(window, times, places): how often each window occurs in training, and in
-    the list of distinct words."""
+def count_corpus(documents: DataFrame) -> DataFrame:
+    """(is_word, key, times): every word's hash and every letter window of
+    ``documents`` (text, learn) with its count in the rows to learn from.
+
+    Tasks add up counts of up to ``HELD_KEYS`` keys before they hand them on."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            window, word = letter_windows(batch.column("word"))
-            found, which = np.unique(window, return_inverse=True)
-            # Whole numbers below 2^53 are exact in these sums.
-            times = np.bincount(which, np.array(batch.column("times"))[word], minlength=len(found))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(found), pa.array(times.astype(np.int64)),
-                 pa.array(np.bincount(which, minlength=len(found)))], names=["window", "times", "places"])
+        held = {True: ([], []), False: ([], [])}
+
+        def hand_on(is_word: bool) -> Iterator[pa.RecordBatch]:
+            keys, times = held[is_word]
+            for at in range(0, len(keys[0]) if keys else 0, BATCH_ROWS):
+                part = keys[0][at:at + BATCH_ROWS]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(part), is_word)), pa.array(part), pa.array(times[0][at:at + BATCH_ROWS])],
+                    names=["is_word", "key", "times"])
+            held[is_word] = [], []
 
-    return (words.select("word", "times").mapInArrow(count, "window long, times long, places long")
-            .groupBy("window").agg(F.sum("times").alias("times"), F.sum("places").alias("places")))
+        for batch in batches:
+            learn = np.array(batch.column("learn")).astype(bool)
+            for block in text_blocks(batch.column("text"), 1 << 20):
+                words = find_words(block)
+                for is_word, (found, text) in ((True, _words_and_ends(words, len(block))),
+                                               (False, letter_windows(block, words))):
+                    learned, (keys, times) = learn[block.first + text], held[is_word]
+                    for part, weight in ((learned, 1), (~learned, 0)):
+                        distinct, count = np.unique(found[part], return_counts=True)
+                        keys.append(distinct)
+                        times.append(count * weight)
+                    if sum(map(len, keys)) > HELD_KEYS:
+                        keys, times = _summed(keys, times)
+                        held[is_word] = [keys], [times]
+                        if len(keys) > HELD_KEYS // 2:
+                            yield from hand_on(is_word)
+        for is_word, (keys, times) in held.items():
+            if keys:
+                keys, times = _summed(keys, times)
+                held[is_word] = [keys], [times]
+                yield from hand_on(is_word)
+
+    return (documents.select("text", "learn").mapInArrow(count, "is_word boolean, key long, times long")
+            .groupBy("is_word", "key").agg(F.sum("times").alias("times")))
 
 
 def _shortened(window: str, depth: int) -> Column:
@@ -131,54 +157,35 @@ def fit_suffix_tree(windows: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, levels).select("window", "chance")
 
 
-def spell_words(words: DataFrame) -> DataFrame:
-    """(hash, seen, letters): each distinct word's hash, its count in training and
-    the tree's log10 probability of its letters and end.
+def _sorted_arrays(rows: DataFrame) -> dict[str, np.ndarray]:
+    """The columns of a small table, in the order of its ``key``."""
+    table = rows.toArrow()
+    order = np.argsort(np.array(table.column("key")))
+    return {name: np.array(table.column(name))[order] for name in table.column_names}
 
-    The most frequent windows are looked up where the words are read.  They are at
-    most 1 / ``FREQUENT_WINDOWS``, at any scale.  The others meet the tree by a join."""
-    spark = words.sparkSession
-    windows = materialize(count_windows(words))
-    tree = fit_suffix_tree(windows).select("window", F.log10("chance").alias("chance"))
-    places = windows.agg(F.coalesce(F.sum("places"), F.lit(0))).first()[0]
-    frequent = (windows.where(F.col("places") >= max(1.0, places * FREQUENT_WINDOWS))
-                .join(tree, "window").select("window", "chance").toArrow())
-    keys, chances = (np.array(frequent.column(c)) for c in ("window", "chance"))
-    order = np.argsort(keys)
-    shared = spark.sparkContext.broadcast((keys[order], chances[order]))
 
-    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, chances = shared.value
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            window, word = letter_windows(batch.column("word"))
-            at = np.minimum(np.searchsorted(keys, window), max(len(keys) - 1, 0))
-            hit = keys[at] == window if len(keys) else np.zeros(len(window), dtype=bool)
-            letters = np.bincount(word[hit], chances[at[hit]], minlength=batch.num_rows)
-            rare, window, count = counted(word[~hit], window[~hit])
-            hashed, blank = _hashes(batch.column("word")), np.zeros(len(rare), dtype=np.int64)
-            # A word's own row has a negative number, which no window has.
-            own = (mix(hashed) | np.uint64(1 << 63)).view(np.int64)
-            yield pa.RecordBatch.from_arrays([
-                pa.array(np.append(hashed, hashed[rare]).view(np.int64)), pa.array(np.append(own, window)),
-                pa.array(np.append(np.zeros(len(own), dtype=np.int64), count)),
-                pa.array(np.append(np.array(batch.column("times")), blank)),
-                pa.array(np.append(letters, blank))], names=["hash", "window", "count", "seen", "letters"])
-
-    return (words.select("word", "times")
-            .mapInArrow(spell, "hash long, window long, count long, seen long, letters double")
-            .join(tree, "window", "left").groupBy("hash").agg(
-                F.sum("seen").alias("seen"),
-                F.sum(F.col("letters") + F.col("count") * F.coalesce("chance", F.lit(0.0))).alias("letters")))
-
-
-def _hashes(words: pa.Array) -> np.ndarray:
-    """The hash that ``find_words`` gives each word; ``END_OF_TEXT`` gets 0."""
-    block = next(text_blocks(words, 1 << 62))
-    found, out = find_words(block), np.zeros(len(words), dtype=np.uint64)
-    out[found.text] = found.hash
-    return out
+class _Prices:
+    """Prices of keys that every task holds.  Most are found in one step by a slot of
+    their hash, and those that share it with another by search."""
+
+    def __init__(self, table: dict[str, np.ndarray]):
+        self.table, self.keys = table, table["key"]
+        self.place = np.zeros(1 << SLOT_BITS, dtype=np.int32)
+        self.place[self._slot(self.keys)] = np.arange(len(self.keys))
+
+    def _slot(self, keys: np.ndarray) -> np.ndarray:
+        return (keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - SLOT_BITS)
+
+    def find(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each wanted key stands in the table, and whether it is there."""
+        if not len(self.keys):
+            return np.zeros(len(wanted), dtype=np.int64), np.zeros(len(wanted), dtype=bool)
+        at = self.place[self._slot(wanted)]
+        hit = self.keys[at] == wanted
+        left = np.flatnonzero(~hit)
+        at[left] = np.minimum(np.searchsorted(self.keys, wanted[left]), len(self.keys) - 1)
+        hit[left] = self.keys[at[left]] == wanted[left]
+        return at, hit
 
 
 def score_texts(documents: DataFrame) -> DataFrame:
@@ -191,62 +198,65 @@ def score_texts(documents: DataFrame) -> DataFrame:
     and ``score`` (the suffix tree).  NULL and empty texts have just their end.
     Repeated rows are scored each."""
     spark = documents.sparkSession
-    words = materialize(corpus_words(documents))
-    total, distinct = words.where("times > 0").agg(
-        F.coalesce(F.sum("times"), F.lit(0)), F.count(F.lit(1))).first()
-    spread = math.log10(total + distinct + 1)
-    # A long word's probability is too small for anything but its logarithm.
-    letters = F.col("letters") + math.log10(distinct + 1)
-    priced = materialize(spell_words(words).select(
-        "hash", "seen", (F.log10(F.col("seen") + 1) - spread).alias("base"),
-        (F.when(F.col("seen") > 0, F.log10(F.col("seen") + F.pow(F.lit(10.0), letters))).otherwise(letters)
-         - spread).alias("fine")))
-    # A share of all tokens can be reached by 1 / share words at most.
-    often = F.col("seen") >= max(1.0, total * FREQUENT_SHARE)
-    frequent = priced.where(often | (F.col("hash") == 0)).orderBy(F.col("hash")).toArrow()
-    table = {c: np.array(frequent.column(c)) for c in ("hash", "seen", "base", "fine")}
-    order = np.argsort(table["hash"].view(np.uint64))
-    shared = spark.sparkContext.broadcast({c: v[order] for c, v in table.items()})
+    counts = materialize(count_corpus(documents))
+    totals = {r.is_word: r for r in counts.groupBy("is_word").agg(
+        F.sum("times").alias("times"), F.count_if(F.col("times") > 0).alias("distinct")).collect()}
+    total, distinct = (totals[True].times, totals[True].distinct) if totals else (0, 0)
+    letters = totals[False].times if totals else 0
+    # Both kinds of keys have a price; a share of all can be reached by 1 / share keys at most.
+    words = counts.where("is_word").select(
+        "is_word", "key", (F.col("times") > 0).alias("known"),
+        (F.log10(F.col("times") + 1) - math.log10(total + distinct + 1)).alias("price"),
+        ((F.col("times") >= max(1.0, total * FREQUENT_WORDS)) | (F.col("key") == END_OF_TEXT)).alias("often"))
+    windows = counts.where("NOT is_word").select(F.col("key").alias("window"), "times")
+    tree = fit_suffix_tree(windows).join(windows, "window").select(
+        F.lit(False).alias("is_word"), F.col("window").alias("key"), F.lit(False).alias("known"),
+        F.log10("chance").alias("price"), (F.col("times") >= max(1.0, letters * FREQUENT_WINDOWS)).alias("often"))
+    prices = materialize(words.unionByName(tree))
+    shared = spark.sparkContext.broadcast([
+        _sorted_arrays(prices.where(F.col("often") & (F.col("is_word") == kind)).select("key", "known", "price"))
+        for kind in (True, False)])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
-        known = shared.value
-        keys, row = known["hash"].view(np.uint64), TaskContext.get().partitionId() << 40
+        row, prices = TaskContext.get().partitionId() << 40, [_Prices(table) for table in shared.value]
         for batch in batches:
             for block in text_blocks(batch.column("text")):
                 found, size = find_words(block), len(block)
-                at = np.minimum(np.searchsorted(keys, found.hash), len(keys) - 1)
-                hit = keys[at] == found.hash
-                text, at = np.append(found.text[hit], np.arange(size)), np.append(at[hit], np.zeros(size, int))
-                sums = [np.bincount(text, w, minlength=size) for w in (
-                    (known["seen"][at] > 0).astype(float), known["base"][at], known["fine"][at])]
-                rare, hashed, times = counted(found.text[~hit], found.hash[~hit])
                 rows = row + np.arange(size)
                 row += size
+                rare, sums = [], []
+                for known, (keys, text) in zip(prices, (_words_and_ends(found, size), letter_windows(block, found))):
+                    at, hit = known.find(keys)
+                    at, own = at[hit], text[hit]
+                    sums.append([np.bincount(own, known.table[c][at], minlength=size) for c in ("known", "price")])
+                    rare.append(counted(text[~hit], keys[~hit]))
+                text, keys, times = (np.concatenate(x) for x in zip(*rare))
+                blank = np.zeros(len(text))
                 ids = batch.column("doc_id").slice(block.first, size)
-                blank = np.zeros(len(rare))
-                # A text's own row carries its number as hash, which spreads these
-                # rows; its negative count keeps them apart from words.
+                # A text's own row carries its number as key, which spreads these
+                # rows; it has neither kind, so it meets no price.
+                kind = pa.array(np.repeat([True, False], [len(r[0]) for r in rare]))
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(np.append(rows, rows[rare])),
-                    pa.concat_arrays([ids, pa.nulls(len(rare), ids.type)]),
-                    pa.array(np.append(mix(rows.astype(np.uint64)), hashed).view(np.int64)),
-                    pa.array(np.append(-1 - np.bincount(found.text, minlength=size), times)),
-                    *[pa.array(np.append(s, blank)) for s in sums]],
-                    names=["row", "doc_id", "hash", "times", "known", "base_sum", "fine_sum"])
+                    pa.array(np.append(rows, rows[text])),
+                    pa.concat_arrays([ids, pa.nulls(len(text), ids.type)]),
+                    pa.concat_arrays([pa.nulls(size, pa.bool_()), kind]),
+                    pa.array(np.append(mix(rows.astype(np.uint64)).view(np.int64), keys)),
+                    pa.array(np.append(1 + np.bincount(found.text, minlength=size), times)),
+                    *[pa.array(np.append(s, blank)) for s in (sums[0][0], sums[0][1], sums[1][1])]],
+                    names=["row", "doc_id", "is_word", "key", "times", "known_sum", "base_sum", "tree_sum"])
 
     kind = documents.schema["doc_id"].dataType.simpleString()
     tokens = documents.select("doc_id", "text").mapInArrow(
-        read, f"row long, doc_id {kind}, hash long, times long, known double, base_sum double, fine_sum double")
-    rare = priced.where(~often).withColumn("is_word", F.lit(True))
-    is_word = F.col("times") > 0
-    each = F.when(is_word, F.col("times")).otherwise(0)
-    scores = tokens.withColumn("is_word", is_word).join(rare, ["hash", "is_word"], "left").groupBy("row").agg(
+        read, f"row long, doc_id {kind}, is_word boolean, key long, times long, "
+              "known_sum double, base_sum double, tree_sum double")
+    priced = F.col("times") * F.col("price")
+    scores = tokens.join(prices.where("NOT often"), ["is_word", "key"], "left").groupBy("row").agg(
         F.max("doc_id").alias("doc_id"),
-        F.sum(F.when(~is_word, -F.col("times"))).alias("n_tokens"),
-        F.sum(F.col("known") + F.when(F.col("seen") > 0, each).otherwise(0)).cast("long").alias("n_known"),
-        F.sum(F.col("base_sum") + each * F.coalesce("base", F.lit(0.0))).alias("base_score"),
-        F.sum(F.col("fine_sum") + each * F.coalesce("fine", F.lit(0.0))).alias("score"))
+        F.sum(F.when(F.col("is_word").isNull(), F.col("times"))).alias("n_tokens"),
+        F.sum(F.col("known_sum") + F.when(F.col("known"), F.col("times")).otherwise(0)).cast("long").alias("n_known"),
+        F.sum(F.col("base_sum") + F.when(F.col("is_word"), priced).otherwise(0.0)).alias("base_score"),
+        F.sum(F.col("tree_sum") + F.when(~F.col("is_word"), priced).otherwise(0.0)).alias("score"))
     return scores.select("doc_id", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"),
                          "base_score", "score")
 

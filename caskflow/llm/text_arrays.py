@@ -113,17 +113,6 @@ def find_words(block: TextBlock, blank: np.ndarray = BLANK) -> Words:
     return Words(start, end, np.searchsorted(block.offsets, start, side="right") - 1, hashed)
 
 
-def word_strings(block: TextBlock, start: np.ndarray, end: np.ndarray) -> pa.Array:
-    """The lower-case words at the given byte ranges as an Arrow column."""
-    length = end - start
-    offsets = np.zeros(len(start) + 1, dtype=np.int64)
-    np.cumsum(length, out=offsets[1:])
-    take = np.arange(offsets[-1]) + np.repeat(start - offsets[:-1], length)
-    data = LOWER[block.data[take]]
-    return pa.LargeStringArray.from_buffers(
-        len(start), pa.py_buffer(offsets), pa.py_buffer(data)).cast(pa.string())
-
-
 def shingles(words: Words, texts: int, width: int) -> tuple[np.ndarray, np.ndarray]:
     """(text index, hash) of every run of ``width`` words.  A text with fewer
     words, but at least one, has a single shingle of all its words."""

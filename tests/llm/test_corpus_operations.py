@@ -299,19 +299,33 @@ def test_random_letters_score_below_new_words_in_the_style_of_the_corpus(spark):
     assert rows[80] < 2 * rows[79] < 0
 
 
+def test_text_scores_depend_on_the_order_of_words(spark, monkeypatch):
+    rng = random.Random(4)
+    texts = [" ".join(rng.choice(["red fox", "old owl"]) for _ in range(40)) for _ in range(60)]
+    texts += ["red fox old owl " * 9, "red owl old fox " * 9]
+    docs = documents(spark, texts).selectExpr("doc_id", "text", "doc_id < 60 AS learn")
+    scores = {r.doc_id: r.score for r in suffix_tree.score_texts(docs).collect()}
+    assert scores[61] < 3 * scores[60] < 0
+    for share in ("FREQUENT_WORDS", "FREQUENT_WINDOWS"):
+        monkeypatch.setattr(suffix_tree, share, 0.02)
+    joined = {r.doc_id: r.score for r in suffix_tree.score_texts(docs).collect()}
+    assert joined == pytest.approx(scores)
+
+
 def test_word_chances_match_a_plain_suffix_tree(spark):
     rng = random.Random(12)
     words = ["".join(rng.choices(["ba", "nel", "o", "ti", "é"], k=rng.randint(1, 5))) for _ in range(900)]
-    words = list(dict.fromkeys([*words, "a" * 400, "zq", "\n"]))
-    times = {w: 0 if n % 9 == 4 else rng.randint(1, 60) for n, w in enumerate(words)}
+    words = list(dict.fromkeys([*words, "a" * 400, "zq"]))
+    texts = [" ".join(rng.choices(words, k=rng.randint(0, 40))) for _ in range(900)] + ["a" * 400 + "  zq"]
+    learn = [n % 9 != 4 for n in range(len(texts))]
 
-    spelt = {w: b" " + w.encode() + b" " for w in words}
+    spelt = [b" " + "".join(w + " " for w in text.split()).encode() + b"\n" for text in texts]
     tree = {}
-    for w, text in spelt.items():
+    for n, text in enumerate(spelt):
         for at in range(1, len(text)):
             for depth in range(min(at, suffix_tree.DEPTH) + 1):
                 after = tree.setdefault(text[at - depth:at], {})
-                after[text[at]] = after.get(text[at], 0) + times[w]
+                after[text[at]] = after.get(text[at], 0) + learn[n]
 
     def kept(context):
         after, shorter = tree[context], tree[context[1:]]
@@ -327,10 +341,10 @@ def test_word_chances_match_a_plain_suffix_tree(spark):
         return (after[letter] + suffix_tree.PRIOR * before) / (
             sum(after.values()) + suffix_tree.PRIOR) if keeps[context] else before
 
-    rows = spark.createDataFrame(list(times.items()), "word string, times long")
-    found = sorted((r.seen, r.letters) for r in suffix_tree.spell_words(rows).collect())
-    want = sorted((times[w], sum(np.log10(chance(text[max(0, at - suffix_tree.DEPTH):at], text[at]))
-                                 for at in range(1, len(text)))) for w, text in spelt.items())
+    docs = documents(spark, texts).withColumn("learn", F.col("doc_id") % 9 != 4)
+    found = [r.score for r in suffix_tree.score_texts(docs).orderBy("doc_id").collect()]
+    want = [sum(np.log10(chance(text[max(0, at - suffix_tree.DEPTH):at], text[at])) for at in range(1, len(text)))
+            for text in spelt]
     assert any(keeps[c] for c in tree if len(c) == 3) and not all(keeps.values())
     assert np.allclose(found, want)
 
