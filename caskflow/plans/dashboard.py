@@ -12,6 +12,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caskflow.operators import materialize
+from caskflow.operators.aggregate import drop_intermediate
 from caskflow.plans import marts
 from caskflow.plans.data import RetailData, StoredRetailData
 from caskflow.plans.forecast import sales_forecast, sales_trend_fit
@@ -19,7 +21,7 @@ from caskflow.plans.loads import (QUARANTINE, LoadError, load_inventory_snapshot
                                   load_purchases, load_sales)
 from caskflow.plans.rules import (business_opportunities, business_recommendations,
                                   inventory_intelligence, recommendation_feed, strict_product_facts)
-from caskflow.plans.sales import monthly_sales
+from caskflow.plans.sales import VENDOR, monthly_sales
 from caskflow.sources import SALES, TableStore, clean, invalid_rows, valid_rows, with_reasons
 
 SALES_MARTS = ["vendor_intelligence", "store_intelligence", "product_intelligence",
@@ -55,10 +57,19 @@ def load_exports(spark: SparkSession, exports: dict[str, DataFrame], store: Tabl
     load_stock_and_purchases(spark, exports, store, business_id)
 
 
+def mart_sums(facts: DataFrame, quantity: str, dollars: str) -> DataFrame:
+    """Sums of a fact table for each combination of the marts' keys and product
+    attributes.  Every mart adds these up instead of reading all lines again."""
+    keys = [c for c in ("store_number", *VENDOR, *marts.PRODUCT_ATTRIBUTES) if c in facts.columns]
+    return materialize(facts.groupBy(*keys).agg(
+        F.sum(quantity).alias(quantity), F.sum(dollars).cast("decimal(38,2)").alias(dollars)))
+
+
 def publish_marts(data: RetailData, store: TableStore) -> None:
     """Build every mart from ``data`` and publish all of them, or none."""
     def build(save) -> None:
-        facts = (data.sales, data.purchases)
+        facts = (mart_sums(data.sales, "sales_quantity", "sales_dollars"),
+                 mart_sums(data.purchases, "quantity", "dollars"))
         stock = (data.begin_inventory, data.end_inventory)
         for name in ("vendor_intelligence", "store_intelligence", "vendor_store_intelligence",
                      "store_product_intelligence", "vendor_product_intelligence"):
@@ -70,6 +81,8 @@ def publish_marts(data: RetailData, store: TableStore) -> None:
         advice = save("business_recommendations", business_recommendations(opportunities))
         save("recommendation_feed", recommendation_feed(advice))
         save("sales_forecast", sales_forecast(sales_trend_fit(monthly_sales(data.sales))))
+        for sums in facts:
+            drop_intermediate(sums)
 
     def check(read) -> None:
         expected = data.sales.agg(F.sum("sales_dollars")).first()[0] or 0

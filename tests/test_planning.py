@@ -5,7 +5,7 @@ import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from caskflow.plans import dashboard, leaders, planning
+from caskflow.plans import dashboard, leaders, marts, planning
 from caskflow.plans.data import RetailData, StoredRetailData
 from caskflow.plans.loads import LoadError
 
@@ -80,3 +80,18 @@ def test_reloading_one_business_keeps_the_other(spark, data_root, scratch_store)
     dashboard.load_stock_and_purchases(spark, exports, scratch_store, 2)
     assert dashboard.business_headlines(scratch_store, [1, 2]).collect() == before
     assert StoredRetailData(scratch_store, 1).sales.count() == data.sales.count()
+
+
+def test_marts_from_sums_equal_marts_from_all_lines(spark):
+    attributes = "brand long, description string, size string, volume string, classification string"
+    keys = f"store_number long, vendor_number long, vendor_name string, {attributes}"
+    row = lambda store, brand, *sums: (store, 7, None, brand, f"wine {brand}", "750mL", None, "1", *sums)
+    lines = [row(s, b, q, d) for s in (1, 2, None) for b in (5, 6) for q, d in ((3, 4.25), (None, 1.5), (2, None))]
+    sales = spark.createDataFrame(lines, f"{keys}, sales_quantity long, sales_dollars double").withColumn(
+        "sales_dollars", F.col("sales_dollars").cast("decimal(18,2)"))
+    bought = sales.where("brand = 5").withColumnsRenamed({"sales_quantity": "quantity", "sales_dollars": "dollars"})
+    facts = (dashboard.mart_sums(sales, "sales_quantity", "sales_dollars"),
+             dashboard.mart_sums(bought, "quantity", "dollars"))
+    assert [f.count() for f in facts] == [6, 3]
+    for mart in (marts.vendor_intelligence, marts.store_intelligence, marts.store_product_intelligence):
+        assert sorted(map(str, mart(*facts).collect())) == sorted(map(str, mart(sales, bought).collect()))
